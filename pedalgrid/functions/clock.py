@@ -33,6 +33,11 @@ def from_micros(value: Column | int) -> Column:
     return F.expr(_EPOCH) + duration(value)
 
 
+def now() -> Column:
+    """The current time."""
+    return from_micros(F.unix_micros(F.current_timestamp()))
+
+
 def end_of_time() -> Column:
     """A time after every real one, to stand for an open end."""
     return from_micros(FOREVER)

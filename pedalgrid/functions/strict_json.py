@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 _MARK = "~"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _DIGITS = r"\A[0-9]+\z"
 
 
 def _parse(text: Column, object_type: str) -> Column:
     marked = F.regexp_replace(text, '"' + _STRING_BODY, f'"{_MARK}$1')
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":1}]')), f"array<{object_type}>", _STRICT)
+    wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":1}]}'))
+    # The parser reads on after some syntax errors, and only the corrupt-record field tells.
+    parsed = F.from_json(wrapped, f"pair array<{object_type}>, corrupt string", _STRICT)
 
-    def whole_document(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1)["end"].isNotNull(), F.get(pair, 0))
+    def whole_document(result: Column) -> Column:
+        document, sentinel = (F.get(result["pair"], index) for index in (0, 1))
+        return F.when(result["corrupt"].isNull() & sentinel["end"].isNotNull(), document)
 
     # A generator is evaluated once; a plain expression would be copied into every filter that uses a field.
     return F.explode_outer(F.transform(F.array(parsed), whole_document))

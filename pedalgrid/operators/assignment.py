@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pedalgrid.operators.grouped import Arrays, per_group_pair, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
 from pedalgrid.operators.ordered import along, running_count
-from pedalgrid.operators.tiles import Tiles
-from pedalgrid.sources.folders import materialize
+from pedalgrid.operators.tiles import ITEM, Tiles
+from pedalgrid.sources.folders import concurrently, materialize
 from pedalgrid.sources.stores import empty
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ class Sizes:
 
 
 _WIDENING = 8
-_RECENT_PASSES = 2
+_RECENT_PASSES = 3
 _REQUEST = ["probe_id", "zone", "market", "tick", "lat", "lon", "reach", "width"]
 _HELD = {
     "item_id": "bigint",
@@ -76,6 +76,7 @@ _HELD = {
     "until": "bigint",
     "distance": "double",
 }
+_PROPOSAL = "probe_id bigint, tick bigint, status int, " + ", ".join(map(" ".join, _HELD.items()))
 _POOL = "block string, item_id bigint, lat double, lon double, since bigint, until bigint, holder bigint"
 _SERVED = "turn bigint, item_id bigint, item_lat double, item_lon double, distance double, waited bigint"
 _NOBODY = 2**63 - 1
@@ -87,46 +88,57 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
 
     Requests have ``zone``, ``market``, ``tick``, ``lat``, ``lon`` and a unique ``turn`` that rises with ``tick``.
     Only requests of one market compete with each other, and a market lies within one zone. Returns one row per
-    served request: ``turn``, ``item_id``, ``item_lat``, ``item_lon``, ``distance`` and ``waited`` ticks.
+    served request: ``turn``, ``item_id``, ``item_lat``, ``item_lon``, ``distance`` and ``waited`` ticks. Both
+    inputs are read several times and so should be stored tables.
     """
-    total, first_tick, last_tick = requests.agg(F.count("*"), F.min("tick"), F.max("tick")).first()
-    if not total:
+    summary = requests.selectExpr("count(*)", "min(tick)", "max(tick)", "bool_and(market = zone)")
+    (request_count, first_tick, last_tick, zones_are_markets), item_count = concurrently(summary.first, items.count)
+    if not request_count:
         return empty(requests.sparkSession, _SERVED)
-    present = items.where((F.col("until") > first_tick) & (F.col("since") <= last_tick + rule.patience))
-    tiles = Tiles.build(present.withColumn("since", F.greatest("since", F.lit(first_tick))), sizes.tile)
-    probes = requests.withColumns(
-        {"probe_id": F.col("turn"), "reach": F.lit(rule.reach), "width": F.lit(sizes.width).cast("bigint")}
+    probes = requests.withColumnRenamed("turn", "probe_id")
+    present = items.where(f"until > {first_tick} AND since <= {last_tick + rule.patience}")
+    if zones_are_markets and request_count <= sizes.block and item_count <= sizes.pool:
+        state = _serve_one_block_per_zone(probes, present, rule)
+    else:
+        tiles = Tiles.build(present.withColumn("since", F.greatest("since", F.lit(first_tick))), sizes.tile)
+        state = _serve_in_passes(probes, tiles, rule, sizes)
+    return state.where(F.col("status") == _HOLDS).selectExpr(
+        "probe_id AS turn", "item_id", "item_lat", "item_lon", "distance", "greatest(since - tick, 0) AS waited"
     )
+
+
+def _serve_one_block_per_zone(probes: DataFrame, items: DataFrame, rule: Rule) -> DataFrame:
+    """Input that fits one block, as a micro-batch does, needs no tiles and leaves nothing to dispute."""
+    askers = probes.selectExpr("zone", "probe_id", "tick", "lat", "lon", "double('inf') AS horizon", "0 AS horizon_id")
+    pool = items.select(*ITEM, F.lit(_NOBODY).alias("holder"))
+    return materialize(per_group_pair(askers, pool, ["zone"], partial(_proposals, rule), _PROPOSAL))
+
+
+def _serve_in_passes(probes: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes) -> DataFrame:
+    probes = probes.withColumns({"reach": F.lit(rule.reach), "width": F.lit(sizes.width).cast("bigint")})
     state = materialize(_route(probes, tiles, rule, 0))
-    working = state
+    finest = len(tiles.levels)
+    open_to_change, depth, waited_before = state, finest, math.inf
     for pass_no in count(1):
-        if total > sizes.block:
-            blocks = materialize(_blocks(working, pass_no, len(tiles.levels), sizes.block))
-        else:
-            blocks = working.withColumn("block", F.col("market"))
+        blocks = materialize(_blocks(open_to_change, pass_no, depth, sizes.block))
         proposals = _propose(blocks, _pools(blocks, tiles, state), tiles, rule, sizes)
         state = materialize(_accept(state, proposals, pass_no))
-        waiting, short, earliest = (
-            state.where(F.col("status") >= _NEEDS_TILES)
-            .agg(F.count("*"), F.count_if(F.col("status") == _NEEDS_TILES), F.min("probe_id"))
-            .first()
-        )
-        log.info("pass %d: %d of %d requests wait, %d of them for more tiles", pass_no, waiting, total, short)
+        needs_tiles = F.col("status") == _NEEDS_TILES
+        unserved = state.where(F.col("status").isin(_NEEDS_TILES, _WAITS))
+        waiting, short, earliest = unserved.agg(F.count("*"), F.count_if(needs_tiles), F.min("probe_id")).first()
+        log.info("pass %d at depth %d: %d requests wait, %d of them for more tiles", pass_no, depth, waiting, short)
         if not waiting:
-            break
+            return state
         if short:
-            needs_tiles = F.col("status") == _NEEDS_TILES
             wider = state.where(needs_tiles).withColumn("width", F.col("width") * _WIDENING)
             state = state.where(~needs_tiles).unionByName(materialize(_route(wider, tiles, rule, pass_no)))
-        working = _disturbed(state.where(F.col("probe_id") >= earliest), pass_no)
-    return state.where(F.col("status") == _HOLDS).select(
-        F.col("probe_id").alias("turn"),
-        "item_id",
-        "item_lat",
-        "item_lon",
-        "distance",
-        F.greatest(F.col("since") - F.col("tick"), F.lit(0)).alias("waited"),
-    )
+        open_to_change = state.where((F.col("probe_id") >= earliest) & (F.col("status") != _FOUND_NONE))
+        if waiting > waited_before / 2:
+            # Neighbours keep displacing each other across borders, so try larger areas. At depth 0 blocks follow the
+            # turns alone and each pass settles one for good, which is worth keeping to once few blocks are left.
+            few_left = open_to_change.count() <= 2 * pass_no * sizes.block
+            depth = 0 if few_left else (depth - 1) % (finest + 1)
+        waited_before = waiting
 
 
 def _route(probes: DataFrame, tiles: Tiles, rule: Rule, pass_no: int) -> DataFrame:
@@ -140,29 +152,19 @@ def _route(probes: DataFrame, tiles: Tiles, rule: Rule, pass_no: int) -> DataFra
     )
 
 
-def _disturbed(state: DataFrame, pass_no: int) -> DataFrame:
-    """The requests that wait or lately did, and the later ones of the same tile, which they may push aside."""
-    lately = state.where(F.col("last_waited") >= pass_no - _RECENT_PASSES)
-    firsts = lately.groupBy("home").agg(F.min("probe_id").alias("first_turn"))
-    return (
-        state.where(F.col("status") != _FOUND_NONE)
-        .join(firsts, "home")
-        .where("probe_id >= first_turn")
-        .drop("first_turn")
-    )
-
-
-def _blocks(working: DataFrame, pass_no: int, depth: int, size: int) -> DataFrame:
-    """Cut requests, sorted by area and turn, into blocks.
+def _blocks(state: DataFrame, pass_no: int, depth: int, size: int) -> DataFrame:
+    """The requests to serve in a pass, sorted by area and turn and cut into blocks.
 
-    Areas are usually single tiles. Every other pass they are coarser, so that neighbours who keep displacing each
-    other across a border end up in one block. The cuts also shift from pass to pass.
+    A request's area is the tile at ``depth`` that holds its nearest tile. An area is served from its first request
+    that waits, or lately did, since that one may push aside any later one.
     """
-    levels_up = 0 if pass_no % 2 else (pass_no // 2 - 1) % (depth + 1)
-    placed = working.withColumn("area", F.substring_index("home", "/", depth + 1 - levels_up))
+    placed = state.withColumn("area", F.substring_index("home", "/", depth + 1))
+    if pass_no > 1:
+        lately = placed.where(F.col("last_waited") >= max(pass_no - _RECENT_PASSES, 1))
+        firsts = lately.groupBy("market", "area").agg(F.min("probe_id").alias("first_turn"))
+        placed = placed.join(materialize(firsts), ["market", "area"]).where("probe_id >= first_turn")
     numbered = along(placed, ["market"], ["area", "probe_id"], number=running_count())
-    shift = (pass_no - 1) % 3 * size // 5
-    return numbered.withColumn("block", F.expr(f"concat(market, '#', (number - 1 + {shift}) div {size})"))
+    return numbered.withColumn("block", F.expr(f"concat(market, '#', (number - 1) div {size})"))
 
 
 def _pools(blocks: DataFrame, tiles: Tiles, state: DataFrame) -> DataFrame:
@@ -181,12 +183,10 @@ def _pools(blocks: DataFrame, tiles: Tiles, state: DataFrame) -> DataFrame:
 
 def _propose(blocks: DataFrame, pools: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes) -> DataFrame:
     askers = blocks.select("block", "probe_id", "tick", "lat", "lon", "horizon", "horizon_id")
-    if tiles.size > sizes.pool:
-        visited = blocks.select("block", F.explode("tiles").alias("tile")).distinct()
-        pool_sizes = visited.join(tiles.levels[-1], "tile").groupBy("block").agg(F.sum("size").alias("size"))
-        pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
-    schema = "probe_id bigint, status int, " + ", ".join(f"{name} {kind}" for name, kind in _HELD.items())
-    return per_group_pair(askers, pools, ["block"], partial(_proposals, rule), schema)
+    visited = blocks.select("block", F.explode("tiles").alias("tile")).distinct()
+    pool_sizes = visited.join(tiles.levels[-1], "tile").groupBy("block").agg(F.sum("size").alias("size"))
+    pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
+    return per_group_pair(askers, pools, ["block"], partial(_proposals, rule), _PROPOSAL)
 
 
 def _thin(askers: DataFrame, pools: DataFrame, pool_sizes: DataFrame, rule: Rule, limit: int) -> DataFrame:
@@ -230,6 +230,7 @@ def _proposals(rule: Rule, askers: Arrays, pool: Arrays) -> Arrays:
     return {
         **item,
         "probe_id": askers["probe_id"],
+        "tick": askers["tick"],
         "status": status,
         "item_lat": item["lat"],
         "item_lon": item["lon"],

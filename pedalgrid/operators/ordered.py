@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalgrid.operators.skew import landmark_count, landmarks
+from pedalgrid.operators.skew import is_small, landmark_count, landmarks
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -31,7 +31,7 @@ class Measure:
     inside_chunk: str
     chunk_summary: str
     across_chunks: str
-    combined: str = "coalesce({inside}, {carried})"
+    combined: str = "coalesce({name}, _carried_{name})"
 
 
 def previous(value: Column) -> Measure:
@@ -53,10 +53,10 @@ def running_sum(value: Column) -> Measure:
     """The sum up to and including this row; nulls count as 0."""
     return Measure(
         value,
-        f"sum({{value}}) OVER ({{window}} {_SO_FAR})",
+        f"coalesce(sum({{value}}) OVER ({{window}} {_SO_FAR}), 0)",
         "sum({value})",
         f"sum({{value}}) OVER ({{window}} {_BEFORE})",
-        "coalesce({inside}, 0) + coalesce({carried}, 0)",
+        "{name} + coalesce(_carried_{name}, 0)",
     )
 
 
@@ -71,30 +71,26 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
     ``keys`` may be empty. Key and order columns hold no nulls, and ``rows`` is deterministic, as it is read
     more than once.
     """
-    values = {name: f"_value_{name}" for name in measures}
-    columns = {values[name]: measure.value for name, measure in measures.items()}
-    chunked = _with_chunks(rows.withColumns({**columns, "_place": F.struct(*order)}), keys)
-    chunk_keys = [*keys, "_chunk"]
-
-    def fill(template: str, name: str, alias: str, window: str = "") -> str:
-        return f"{template.format(value=values[name], window=window)} AS {alias}"
-
-    over_rows, over_chunks = _window(chunk_keys, order), _window(keys, ["_chunk"])
-    inside = chunked.selectExpr(
-        *rows.columns, "_chunk", *(fill(m.inside_chunk, name, name, over_rows) for name, m in measures.items())
-    )
+    valued = rows.withColumns({f"_value_{name}": measure.value for name, measure in measures.items()})
+
+    def columns(template: str, alias: str = "{}", window: str = "") -> list[str]:
+        return [
+            getattr(measure, template).format(value=f"_value_{name}", window=window, name=name) + f" AS {alias.format(name)}"
+            for name, measure in measures.items()
+        ]
+
+    if keys and is_small(rows):
+        return valued.selectExpr(*rows.columns, *columns("inside_chunk", window=_window(keys, order)))
+    chunked, chunk_keys = _with_chunks(valued.withColumn("_place", F.struct(*order)), keys), [*keys, "_chunk"]
+    inside = chunked.selectExpr(*rows.columns, "_chunk", *columns("inside_chunk", window=_window(chunk_keys, order)))
+    # There is one summary per chunk of a hot key, so no more than twice as many as landmarks.
     carried = (
         chunked.where("_cuts IS NOT NULL")
         .groupBy(*chunk_keys)
-        .agg(*(F.expr(fill(m.chunk_summary, name, values[name])) for name, m in measures.items()))
-        .selectExpr(
-            *chunk_keys, *(fill(m.across_chunks, name, f"_carried_{name}", over_chunks) for name, m in measures.items())
-        )
-    )
-    return inside.join(F.broadcast(carried), chunk_keys, "left").selectExpr(
-        *rows.columns,
-        *(f"{m.combined.format(inside=name, carried=f'_carried_{name}')} AS {name}" for name, m in measures.items()),
+        .agg(*map(F.expr, columns("chunk_summary", "_value_{}")))
+        .selectExpr(*chunk_keys, *columns("across_chunks", "_carried_{}", _window(keys, ["_chunk"])))
     )
+    return inside.join(F.broadcast(carried), chunk_keys, "left").selectExpr(*rows.columns, *columns("combined"))
 
 
 def as_of(events: DataFrame, facts: DataFrame, keys: Sequence[str], name: str, forward: bool = False) -> DataFrame:

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 MAX_LANDMARKS = 65_535
 _LANDMARKS_PER_PARTITION = 8
+SMALL_INPUT_SETTING = "spark.pedalgrid.smallInputBytes"
+_SMALL_INPUT_BYTES = 8 * 2**20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` are so small that no key is worth splitting. Unknown sizes are large."""
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size())) < limit
 
 
 def landmark_count(rows: DataFrame) -> int:
@@ -46,6 +55,8 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     The rows of a hot key are dealt out over as many salts as the key has landmarks, and only those keys' rows of
     ``few`` are copied.
     """
+    if is_small(many):
+        return many.join(few, list(keys), how)
     salts = F.broadcast(landmarks(many).groupBy(*keys).agg(F.count("*").alias("_salts")).where("_salts > 1"))
     count = F.coalesce("_salts", F.lit(1))
     dealt = many.join(salts, list(keys), "left").withColumn("_salt", F.pmod(F.hash(*many.columns), count))

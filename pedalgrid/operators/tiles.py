@@ -11,7 +11,7 @@ spot. Each step is an aggregate and a join, and leaves a table of that level's t
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions.clock import FOREVER
@@ -32,20 +32,20 @@ class Tiles:
 
     items: DataFrame
     levels: list[DataFrame]
-    size: int
 
     @classmethod
     def build(cls, items: DataFrame, capacity: int) -> "Tiles":
-        placed = materialize(items.select(*ITEM)).withColumns(
+        """Tile ``items``, which are read several times and so should be a stored table."""
+        placed = items.select(*ITEM).withColumns(
             {"tile": F.col("zone"), "parent": F.col("zone"), "first": F.col("since"), "last": F.col("until") - 1}
         )
         levels = []
         while True:
             levels.append(materialize(_describe(placed)))
-            fullest, size = levels[-1].agg(F.max("size"), F.sum("size")).first()
-            if (fullest or 0) <= capacity:
-                return cls(placed.select("tile", *ITEM), levels[1:] or levels, size or 0)
-            placed = _cut(placed, levels[-1].where(F.col("size") > capacity), capacity)
+            crowded = levels[-1].where(F.col("size") > capacity)
+            if crowded.isEmpty():
+                return cls(placed.select("tile", *ITEM), levels[1:] or levels)
+            placed = _cut(placed, crowded, capacity)
             if len(levels) > 1:
                 placed = materialize(placed)
 

@@ -9,7 +9,7 @@ from pedalgrid.operators.nearest import TILE_CAPACITY, nearest
 from pedalgrid.operators.skew import salted_join
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.plans import timeline
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import materialize, materialize_all
 
 NEIGHBOURS_WITHIN = 0.001
 # The squares that can hold a neighbour, each pair seen from one side only.
@@ -62,7 +62,8 @@ def _square_links(placed: DataFrame, within: float) -> DataFrame:
     targets = salted_join(spots, doubtful.selectExpr("b AS square"), ["square"], "left_semi")
     items = targets.selectExpr("*", "square AS zone", "0L AS since", f"{clock.FOREVER} AS until")
     askers = salted_join(spots, doubtful.selectExpr("a AS square", "b AS zone"), ["square"])
-    probes = materialize(askers.selectExpr("*", "monotonically_increasing_id() AS probe_id", "0 AS tick", "1 AS wanted"))
+    probes = askers.selectExpr("*", "monotonically_increasing_id() AS probe_id", "0 AS tick", "1 AS wanted")
+    probes, items = materialize_all(probes, items)
     found = probes.join(nearest(probes, Tiles.build(items, TILE_CAPACITY), within), "probe_id", "left_semi")
     return links.union(found.select("square", "zone"))
 

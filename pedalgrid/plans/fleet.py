@@ -11,7 +11,7 @@ from pedalgrid.operators.ordered import along, following, previous, running_sum
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.plans import timeline
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import materialize, materialize_all
 from pedalgrid.sources.stores import MergedTable, Output
 
 IDLE_AFTER_S = 48 * 3600
@@ -106,7 +106,7 @@ def idle_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the free bikes that nobody has taken for two days, with the requests made near them meanwhile."""
     rows = timeline.read(spark, data_dir).drop("user_id")
     turned_free = timeline.is_location() & ~F.col("before").eqNullSafe(timeline.LOCATION)
-    idle = materialize(
+    idle = (
         timeline.follow(rows, before=previous(F.col("kind")))
         .groupBy("bike_id")
         .agg(
@@ -121,6 +121,7 @@ def idle_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.requests(spark, data_dir).withColumns(
         {"zone": F.lit("all"), "item_id": F.col("seq"), "since": F.lit(-clock.FOREVER), "until": clock.micros("ts") + 1}
     )
+    idle, requests = materialize_all(idle, requests)
     probes = idle.select(
         F.col("bike_id").alias("probe_id"), F.lit("all").alias("zone"), "lat", "lon", clock.micros("idle_since").alias("tick")
     )

@@ -38,9 +38,8 @@ def last_positions(locations: DataFrame) -> DataFrame:
 def inventory_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the saved inventory files into one table, and quarantine the files and entries that can't be read."""
     entries = materialize(files.inventory_entries(tables.read(spark, data_dir, "inventory_files")))
-    out = Output(spark, output)
-    out.table("quarantine", files.inventory_rejects(entries))
-    return out.table("inventory", files.saved_inventory(entries))
+    bikes, rejects = files.saved_inventory(entries), files.inventory_rejects(entries)
+    return Output(spark, output).tables(inventory=bikes, quarantine=rejects)["inventory"]
 
 
 def export(bikes: DataFrame, file_keys: Sequence[str], path: str) -> DataFrame:
@@ -50,7 +49,7 @@ def export(bikes: DataFrame, file_keys: Sequence[str], path: str) -> DataFrame:
     """
     bodies = materialize(files.inventory_bodies(bikes, file_keys))
     versions = Versions(bikes.sparkSession, path, "body string")
-    versions.commit(bodies.select(*file_keys, "body"), partition_by=file_keys, file_format="text")
+    versions.commit(bodies, partition_by=file_keys, file_format="text")
     return bodies
 
 
@@ -137,7 +136,8 @@ class PositionTable:
 
     def read(self) -> DataFrame:
         """The positions; ``overruled`` marks bikes whose last report to arrive was a stale one."""
-        return self._table.read().selectExpr("bike_id", "by_sender.*", "by_sender.seq <> by_arrival.seq AS overruled")
+        stored = [f"by_sender.{name}" for name in ("lat", "lon", "event_ts", "seq")]
+        return self._table.read().selectExpr("bike_id", *stored, "by_sender.seq <> by_arrival.seq AS overruled")
 
 
 def backlog_and_last_day(rows: DataFrame) -> list[DataFrame]:

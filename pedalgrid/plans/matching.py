@@ -5,7 +5,6 @@ makes its bike free there even if it was taken, so a bike's stays follow from it
 handed out once, which is the problem that :func:`pedalgrid.operators.assignment.assign` solves.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,16 +15,16 @@ from pedalgrid.functions import clock, geo, wire
 from pedalgrid.operators.assignment import Rule, Sizes, assign
 from pedalgrid.operators.metrics import METRES
 from pedalgrid.operators.ordered import along, following, running_count
-from pedalgrid.operators.skew import last_per_key
 from pedalgrid.plans import inventory
 from pedalgrid.sources import files, tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import concurrently, materialize, materialize_all
 from pedalgrid.sources.stores import Output
 
 ANSWER = ["status", "bike_id", "bike_lat", "bike_lon", "distance"]
 WALK_LIMIT_M = 500.0
 WAITING = Rule(reach=0.01, patience=60)
 NEARLY_NEAREST = Rule(stretch=1.25, slack=0.0005)
+_REQUEST = ["seq", "user_id", "tick AS batch_id"]
 _BIKES_PER_FILE = 100_000
 
 
@@ -54,11 +53,12 @@ class Matcher:
             first_reports = reports.groupBy("bike_id").agg(F.min("since").alias("until"))
             opening = free_at_start.select("bike_id", "lat", "lon", F.lit(-clock.FOREVER).alias("since"))
             stays = stays.unionByName(opening.join(first_reports, "bike_id", "left"))
-        return stays.withColumn("until", F.coalesce("until", F.lit(clock.FOREVER))).where("since < until")
+        return materialize(stays.withColumn("until", F.coalesce("until", F.lit(clock.FOREVER))).where("since < until"))
 
     def queue(self, requests: DataFrame) -> DataFrame:
-        """Requests, each given once, with their ``tick`` and their ``turn`` from 1."""
-        return materialize(along(requests, [], self.order, turn=running_count()).withColumn("tick", self.tick()))
+        """Requests, each given once, with their ``tick`` and a ``turn`` that rises in their order."""
+        placing = {"turn": F.monotonically_increasing_id(), "tick": self.tick()}
+        return materialize(requests.orderBy(*self.order).withColumns(placing))
 
     def serve(self, queue: DataFrame, stays: DataFrame, last_turn: int = clock.FOREVER) -> DataFrame:
         """Add the ``ANSWER`` columns and ``waited`` to a queue; turns after ``last_turn`` are known to get nothing."""
@@ -71,53 +71,56 @@ class Matcher:
         ).withColumnsRenamed({"item_id": "bike_id", "item_lat": "bike_lat", "item_lon": "bike_lon"})
         return queue.join(served, "turn", "left").withColumn("status", F.expr("nvl2(bike_id, 'matched', 'no_bike')"))
 
-    def run(self, locations: DataFrame, requests: DataFrame, free_at_start: DataFrame | None = None) -> DataFrame:
+    def run(self, locations: DataFrame, requests: DataFrame, free_at_start: DataFrame | None = None) -> "Outcome":
         """Answer every request."""
-        return self.serve(self.queue(requests), self.stays(locations, free_at_start))
+        stays, queue = concurrently(lambda: self.stays(locations, free_at_start), lambda: self.queue(requests))
+        return Outcome(self.serve(queue, stays), stays)
 
-    def left_free(self, locations: DataFrame, answers: DataFrame, free_at_start: DataFrame | None = None) -> DataFrame:
-        """The inventory after :meth:`run`: the bikes that nobody took since they last reported."""
-        reports = locations.select("bike_id", "lat", "lon", *self.order)
-        last_stays = self.stays(materialize(last_per_key(reports, ["bike_id"], self.order)), free_at_start)
-        taken = answers.groupBy("bike_id").agg(F.max(F.col("tick") + F.col("waited")).alias("taken"))
+
+@dataclass(frozen=True)
+class Outcome:
+    """The answered requests of one run of the matcher, and the stays that they chose from."""
+
+    answers: DataFrame
+    stays: DataFrame
+
+    def left_free(self) -> DataFrame:
+        """The final inventory: the bikes that nobody took since they last reported."""
+        taken = self.answers.groupBy("bike_id").agg(F.max(F.col("tick") + F.col("waited")).alias("taken"))
         return (
-            last_stays.where(F.col("until") == clock.FOREVER)
+            self.stays.where(F.col("until") == clock.FOREVER)
             .join(taken, "bike_id", "left")
             .where("taken IS NULL OR taken < since")
             .select("bike_id", "lat", "lon")
         )
 
 
-def _replay(spark: SparkSession, data_dir: str, matcher: Matcher) -> DataFrame:
-    answers = matcher.run(tables.locations(spark, data_dir), tables.requests(spark, data_dir))
-    return answers.withColumn("batch_id", F.col("tick"))
+def _replay(spark: SparkSession, data_dir: str, matcher: Matcher) -> Outcome:
+    return matcher.run(tables.locations(spark, data_dir), tables.requests(spark, data_dir))
 
 
 def match_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the whole history to find the bike that each request should have had, and the bikes left free."""
-    matcher, out = Matcher(), Output(spark, output)
-    answers = _replay(spark, data_dir, matcher).select("seq", "user_id", "batch_id", *ANSWER)
-    matches = out.table("matches", answers)
-    handed_out = matches.selectExpr("bike_id", "batch_id AS tick", "0 AS waited")
-    out.table("inventory", matcher.left_free(tables.locations(spark, data_dir), handed_out))
-    return matches
+    outcome, out = _replay(spark, data_dir, Matcher()), Output(spark, output)
+    matches = outcome.answers.selectExpr(*_REQUEST, *ANSWER)
+    return out.tables(matches=matches, inventory=outcome.left_free())["matches"]
 
 
 def match_replay_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history with each region served on its own, so that nobody gets a bike from another region."""
-    answers = _replay(spark, data_dir, Matcher(by_region=True))
-    return answers.select("seq", "user_id", "batch_id", *ANSWER, *geo.region())
+    answers = _replay(spark, data_dir, Matcher(by_region=True)).answers
+    return answers.select("*", *geo.region()).selectExpr(*_REQUEST, *ANSWER, *geo.REGION)
 
 
 def match_walk_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history by distance over the ground, giving nobody a bike more than 500 metres away."""
-    answers = _replay(spark, data_dir, Matcher(rule=Rule(metric=METRES, reach=WALK_LIMIT_M)))
-    return answers.select("seq", "user_id", "batch_id", *ANSWER).withColumnRenamed("distance", "distance_m")
+    answers = _replay(spark, data_dir, Matcher(rule=Rule(metric=METRES, reach=WALK_LIMIT_M))).answers
+    return answers.selectExpr(*_REQUEST, *ANSWER).withColumnRenamed("distance", "distance_m")
 
 
 def match_with_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history with a queue: a rider with no bike within 0.01 degrees waits up to five minutes for one."""
-    answers = _replay(spark, data_dir, Matcher(rule=WAITING))
+    answers = _replay(spark, data_dir, Matcher(rule=WAITING)).answers
     return answers.selectExpr("seq", "user_id", "status", "bike_id", "distance", "int(waited) AS waited_batches")
 
 
@@ -126,15 +129,16 @@ def match_replay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A request doesn't search further tiles if they could hold nothing much nearer than the bike it has found.
     """
-    answers = _replay(spark, data_dir, Matcher(rule=NEARLY_NEAREST))
-    return answers.select("seq", "user_id", "batch_id", "bike_id", "distance")
+    answers = _replay(spark, data_dir, Matcher(rule=NEARLY_NEAREST)).answers
+    return answers.selectExpr(*_REQUEST, "bike_id", "distance")
 
 
 def clear_backlog(bikes: DataFrame, requests: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
     """Serve all requests from bikes that never come back: as many of the first as there are bikes get one."""
     matcher, bikes = Matcher(sizes=sizes), materialize(bikes)
     stays = bikes.withColumns({"since": F.lit(-clock.FOREVER), "until": F.lit(clock.FOREVER)})
-    return matcher.serve(matcher.queue(requests), stays, last_turn=bikes.count())
+    queue = materialize(along(requests, [], matcher.order, turn=running_count()).withColumn("tick", matcher.tick()))
+    return matcher.serve(queue, stays, last_turn=bikes.count())
 
 
 def match_single_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,19 +150,22 @@ def match_single_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole flow from files: saved inventory and feed files in, match messages and a new inventory out."""
     out = Output(spark, output)
-    records = materialize(files.feed_records(tables.read(spark, data_dir, "feed_files")))
-    entries = materialize(files.inventory_entries(tables.read(spark, data_dir, "inventory_files")))
-    out.table("quarantine/feeds", files.feed_rejects(records))
-    out.table("quarantine/inventory", files.inventory_rejects(entries))
-
-    matcher, saved = Matcher(order=("ts", "file_id")), files.saved_inventory(entries)
-    locations = wire.valid(records, wire.LOCATION)
+    records, entries = materialize_all(
+        files.feed_records(tables.read(spark, data_dir, "feed_files")),
+        files.inventory_entries(tables.read(spark, data_dir, "inventory_files")),
+    )
     requests = wire.valid(records, wire.REQUEST).select("file_id", "record_no", "ts", "user_id", "lat", "lon")
-    answers = materialize(matcher.run(locations, requests, saved))
-    answers.where("status = 'matched'").select(wire.match_message()).write.text(out.path("matches"))
-
-    left = materialize(matcher.left_free(locations, answers, saved))
-    file_count = max(1, math.ceil(left.count() / _BIKES_PER_FILE))
-    filed = left.withColumn("file_id", F.pmod(F.hash("bike_id"), F.lit(file_count)))
-    inventory.export(filed, ["file_id"], out.path("inventory"))
-    return answers.select("file_id", "record_no", "user_id", F.col("tick").alias("batch_id"), *ANSWER)
+    matcher = Matcher(order=("ts", "file_id"))
+    outcome = matcher.run(wire.valid(records, wire.LOCATION), requests, files.saved_inventory(entries))
+    concurrently(
+        lambda: out.tables(feed_quarantine=files.feed_rejects(records), inventory_quarantine=files.inventory_rejects(entries)),
+        lambda: outcome.answers.where("status = 'matched'").select(wire.match_message()).write.text(out.path("matches")),
+        lambda: _save_inventory(outcome.left_free(), out.path("inventory")),
+    )
+    return outcome.answers.selectExpr("file_id", "record_no", "user_id", "tick AS batch_id", *ANSWER)
+
+
+def _save_inventory(bikes: DataFrame, path: str) -> None:
+    bikes = materialize(bikes)
+    file_id = F.pmod(F.hash("bike_id"), F.lit(bikes.count() // _BIKES_PER_FILE + 1))
+    inventory.export(bikes.withColumn("file_id", file_id), ["file_id"], path)

@@ -33,9 +33,8 @@ def _parse_topic(spark: SparkSession, data_dir: str, output: str | None, topic:
     messages = tables.read(spark, data_dir, "topic_messages")
     decoded = wire.decode(messages.where(F.col("topic") == topic).distinct(), F.lit(wire.RECORD_OF_TOPIC[topic]))
     decoded = materialize(decoded.withColumn("payload", wire.rejected_payload()))
-    out = Output(spark, output)
-    out.table("quarantine", rejects(decoded))
-    return out.table("records", wire.valid(decoded).selectExpr("partition_no", "offset_no", "ts", *columns))
+    records = wire.valid(decoded).selectExpr("partition_no", "offset_no", "ts", *columns)
+    return Output(spark, output).tables(records=records, quarantine=rejects(decoded))["records"]
 
 
 def location_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

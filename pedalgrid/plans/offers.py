@@ -16,8 +16,9 @@ from pedalgrid.operators.skew import salted_join
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.operators.transport import cheapest_transport
 from pedalgrid.plans import inventory, rooms, timeline
+from pedalgrid.plans.matching import Matcher
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import materialize, materialize_all
 
 OFFERS_PER_REQUEST = 3
 ANSWER_WINDOW_S = 60
@@ -41,15 +42,15 @@ def nearest_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request the nearest bike by the fleet's last positions, however far, without reserving it."""
     bikes = inventory.last_positions(tables.read(spark, data_dir, "bike_locations"))
     stays = bikes.withColumns({"since": F.lit(0).cast("bigint"), "until": F.lit(clock.FOREVER)})
-    requests = tables.requests(spark, data_dir)
+    requests, stays = materialize_all(tables.requests(spark, data_dir), stays)
     found = nearest_stays(requests, stays, F.lit(0))
     return requests.join(found, "seq", "left").select("seq", "user_id", "bike_id", "bike_lat", "bike_lon", "distance")
 
 
 def nearest_free_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each rider the three nearest bikes that were free at the moment of asking."""
-    stays = timeline.free_stays(timeline.read(spark, data_dir))
-    found = nearest_stays(tables.requests(spark, data_dir), stays, clock.micros("ts"), OFFERS_PER_REQUEST)
+    requests, stays = materialize_all(tables.requests(spark, data_dir), timeline.free_stays(timeline.read(spark, data_dir)))
+    found = nearest_stays(requests, stays, clock.micros("ts"), OFFERS_PER_REQUEST)
     return found.select("seq", "choice", "bike_id", "bike_lat", "bike_lon", "distance")
 
 
@@ -58,7 +59,7 @@ def match_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = timeline.read(spark, data_dir)
     notices = tables.once(rows.where(timeline.is_notice() & F.col("user_id").isNotNull()), "user_id", "lat", "lon")
     requests = tables.requests(spark, data_dir).withColumn("request", F.struct("seq", "ts", "lat", "lon"))
-    answers = materialize(
+    answers = (
         as_of(notices, requests, ["user_id"], "request")
         .where(clock.seconds_between("request.ts", "ts") <= ANSWER_WINDOW_S)
         .select(
@@ -70,7 +71,8 @@ def match_distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             geo.distance("request.lat", "request.lon", "lat", "lon").alias("distance"),
         )
     )
-    best = nearest_stays(answers, timeline.free_stays(rows), clock.micros("ts") - 1)
+    answers, stays = materialize_all(answers, timeline.free_stays(rows))
+    best = nearest_stays(answers, stays, clock.micros("ts") - 1)
     best = best.selectExpr("seq", "bike_id AS nearest_bike_id", "distance AS nearest_distance")
     return answers.select("seq", "request_seq", "distance").join(best, "seq", "left")
 
@@ -81,10 +83,10 @@ def party_offers(travellers: DataFrame, stays: DataFrame, small_party: int = SMA
     The n-th traveller's bike is among their n nearest, so a small party is settled by one fold over those lists.
     They grow with the square of the party, so a large one is run through the matcher as a market of its own.
     """
-    queue = materialize(along(materialize(travellers), [], ["ts", "seq", "user_id"], turn=running_count()))
-    parties = queue.groupBy("seq").agg(F.min("turn").alias("first_turn"), F.count("*").alias("people"))
-    queue = salted_join(queue, parties, ["seq"]).withColumn("place", F.expr("turn - first_turn + 1"))
-    queue = materialize(queue.withColumn("tick", clock.micros("ts")))
+    travellers, stays = materialize_all(travellers, stays)
+    parties = travellers.groupBy("seq").agg(F.count("*").alias("people"))
+    lined_up = along(salted_join(travellers, parties, ["seq"]), ["seq"], ["user_id"], place=running_count())
+    queue = Matcher(order=("ts", "seq", "user_id"), tick_length=1).queue(lined_up)
     small, large = queue.where(F.col("people") <= small_party), queue.where(F.col("people") > small_party)
 
     options = nearest_stays(small.withColumn("seq", F.col("turn")), stays, F.col("tick"), F.col("place"))
@@ -119,7 +121,7 @@ def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE_
     """
     problem, spot = ["batch_id", "zone"], ["batch_id", "zone", "lat", "lon"]
     placed = requests.withColumns({"batch_id": clock.batch_id(), "zone": geo.region_name()})
-    placed = materialize(along(placed, spot, ["seq"], choice=running_count()))
+    placed, stays = materialize_all(along(placed, spot, ["seq"], choice=running_count()), stays)
     spots = placed.groupBy(*spot).agg(F.min("seq").alias("probe_id"), F.count("*").alias("people"))
     spots = salted_join(spots, placed.groupBy(*problem).agg(F.count("*").alias("everyone")), problem)
     spots = materialize(spots.withColumn("tick", F.col("batch_id") * clock.BATCH - 1))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo
 from pedalgrid.operators.ordered import along, following, running_count
-from pedalgrid.operators.skew import salted_join
 from pedalgrid.operators.walks import long_run_shares
 from pedalgrid.plans import timeline
 from pedalgrid.sources.folders import materialize

@@ -15,7 +15,7 @@ from pedalgrid.operators.ordered import along, as_of, previous
 from pedalgrid.operators.skew import first_per_key, salted_join
 from pedalgrid.plans import presence as presence_log
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import materialize, materialize_all
 from pedalgrid.sources.stores import Output
 
 _ACCEPTED = 1
@@ -46,8 +46,8 @@ def memberships(room_events: DataFrame, presence: DataFrame) -> DataFrame:
 
 def audience(messages: DataFrame, room_events: DataFrame, presence: DataFrame) -> DataFrame:
     """Each message once per ``recipient_id``: its sender, and everyone in its room at that moment."""
-    messages = materialize(messages)
-    members = materialize(memberships(room_events, presence).drop("kind").withColumnRenamed("user_id", "recipient_id"))
+    members = memberships(room_events, presence).drop("kind").withColumnRenamed("user_id", "recipient_id")
+    messages, members = materialize_all(messages, members)
     present = containing(messages, members, "room_id", "joined_ts", "left_ts").drop("room_id")
     others = present.join(messages, "seq").where("recipient_id <> user_id")
     return others.unionByName(messages.withColumn("recipient_id", F.col("user_id")))

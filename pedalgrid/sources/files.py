@@ -5,13 +5,14 @@ Files are rows of ``file_id``, ``ts`` and ``body``, from a table or from a folde
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pedalgrid.functions import clock, geo, wire
 from pedalgrid.functions import strict_json as js
 from pedalgrid.operators.skew import last_per_key
+from pedalgrid.sources.stores import Versions
 
 RECORD_OF_FEED = {"locations": wire.LOCATION, "requests": wire.REQUEST}
 # Both feeds list their records under this name.
@@ -115,6 +116,13 @@ def saved_inventory(entries: DataFrame) -> DataFrame:
     return wire.valid(last).select("bike_id", "lat", "lon", "file_id", F.col("ts").alias("saved_ts"))
 
 
+def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved inventory in a folder of files; of a folder of exports, the newest one."""
+    exports = Versions(spark, folder, "body string")
+    numbers = exports.numbers()
+    return saved_inventory(inventory_entries(read_folder(spark.read, exports.folder(numbers[-1]) if numbers else folder)))
+
+
 def inventory_bodies(bikes: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """One saved-inventory ``body`` per value of ``file_keys``, with its number of bikes and range of ids.
 

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
@@ -28,6 +31,17 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        staging = self.claim(path.rsplit("/", 1)[0], "_staging")
+        with closing(self._fs.create(self._path(staging))) as stream:
+            stream.write(text.encode())
+        self.move(staging, path)
+
     def claim(self, parent: str, prefix: str) -> str:
         """A new, unique path below ``parent``, which :meth:`discard` may remove again."""
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -44,7 +58,7 @@ class FileSystem:
             self._made.add(target)
 
     def discard(self, path: str) -> None:
-        """Remove a folder if this object made it; anything else is left alone."""
+        """Remove a file or folder if this object made it; anything else is left alone."""
         if path in self._made:
             self._made.remove(path)
             self._fs.delete(self._path(path), True)
@@ -79,6 +93,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def concurrently(*actions: Callable) -> list:
+    """Run independent Spark actions side by side and return their results. All have ended if one raises."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several tables side by side."""
+    return concurrently(*(partial(materialize, rows) for rows in tables))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, so that a long-running job doesn't pile them up."""

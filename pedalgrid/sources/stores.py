@@ -6,16 +6,17 @@ earlier run wrote is overwritten or removed; a newer version takes its place for
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pedalgrid.sources.folders import FileSystem, fresh_folder
+from pedalgrid.sources.folders import FileSystem, concurrently, fresh_folder
 
 
 def empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet().limit(0)
 
 
 def _version_of(path: str) -> int:
@@ -38,6 +39,10 @@ class Output:
         laid_out.write.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
+    def tables(self, **named: DataFrame) -> dict[str, DataFrame]:
+        """Write several new tables side by side."""
+        return dict(zip(named, concurrently(*(partial(self.table, name, rows) for name, rows in named.items()))))
+
 
 class Versions:
     """Folders ``version=N``: an append-only log when all are read, a replaceable table when the newest is."""
@@ -59,12 +64,13 @@ class Versions:
     def commit(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> int:
-        """Store rows as the given version, or as the next one, and return its number."""
+        """Store the schema's columns of ``rows`` as the given version, or as the next one, and return its number."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
         if not self.has(number):
             staging = self._files.claim(self.path, "_staging")
-            rows.write.partitionBy(*partition_by).format(file_format).save(staging)
+            kept = rows.select(*empty(self.spark, self.schema).columns, *partition_by)
+            kept.write.partitionBy(*partition_by).format(file_format).save(staging)
             self._files.move(staging, self.folder(number))
         return number
 

@@ -63,7 +63,7 @@ class FolderTopics:
         row_in_task = F.monotonically_increasing_id() % 2**33
         numbered = messages.select(
             F.lit(topic).alias("topic"),
-            F.pmod(F.hash(F.lit(writer), F.spark_partition_id()), F.lit(2**31 - 1)).alias("partition_no"),
+            (F.pmod(F.hash(F.lit(writer)), F.lit(2**30)) + F.spark_partition_id()).alias("partition_no"),
             (row_in_task + version * 2**33).alias("offset_no"),
             "ts",
             "payload",

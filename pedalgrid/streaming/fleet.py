@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pedalgrid.functions import clock, geo
 from pedalgrid.operators.ordered import following
 from pedalgrid.plans import timeline
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import concurrently, materialize
 from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.service import OrderedService, Progress
 
@@ -35,8 +35,7 @@ class TimelineService(OrderedService):
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         settled = rows.where(progress.is_settled())
-        self.follow(settled, progress)
-        self.last_rows.upsert(settled, progress.version)
+        concurrently(lambda: self.follow(settled, progress), lambda: self.last_rows.upsert(settled, progress.version))
         return rows.where(~progress.is_settled())
 
 
@@ -51,15 +50,14 @@ class BikeAlerts(TimelineService):
     def follow(self, settled: DataFrame, progress: Progress) -> None:
         allowed = F.when(timeline.is_notice(), OVERDUE_AFTER).otherwise(SILENT_AFTER)
         due = F.col("ts") + clock.duration(allowed)
-        rows = materialize(self.last_rows.read(before=progress.version).unionByName(settled))
+        rows = self.last_rows.read(before=progress.version).unionByName(settled)
         missed = materialize(
             timeline.follow(rows, cleared_ts=following(F.col("ts")))
             .where(due < F.coalesce("cleared_ts", clock.from_micros(min(progress.frontier, progress.now))))
             .withColumns({"alert": F.when(timeline.is_notice(), "overdue").otherwise("silent"), "due_ts": due})
         )
-        raised = missed.where(progress.is_new("due_ts")).select("bike_id", "alert", "seq", "lat", "lon", "due_ts")
-        self.raised.commit(raised, progress.version)
-        self.cleared.commit(missed.where("cleared_ts IS NOT NULL").select("alert", "seq", "cleared_ts"), progress.version)
+        self.raised.commit(missed.where(progress.is_new("due_ts")), progress.version)
+        self.cleared.commit(missed.where("cleared_ts IS NOT NULL"), progress.version)
 
     def alerts(self) -> DataFrame:
         raised = self.raised.read()
@@ -86,7 +84,7 @@ class CellSupply(TimelineService):
 
     def follow(self, settled: DataFrame, progress: Progress) -> None:
         earlier = self.last_rows.read(before=progress.version, keys=settled.select("bike_id").distinct())
-        moves = timeline.cell_moves(materialize(earlier.unionByName(settled))).where(progress.is_new())
+        moves = timeline.cell_moves(earlier.unionByName(settled)).where(progress.is_new())
         counted = moves.selectExpr(*geo.CELL, "int(change > 0) AS arrivals", "int(change < 0) AS departures")
         self._cells.upsert(counted, progress.version)
 

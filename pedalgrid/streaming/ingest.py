@@ -1,12 +1,14 @@
 """The ways into the topics, from files and from the map page, and the archive behind them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.functions import wire
+from pedalgrid.functions import clock, wire
 from pedalgrid.plans import messages
 from pedalgrid.sources import files, tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import concurrently, materialize
 from pedalgrid.sources.topics import MESSAGE_ID, MESSAGES, FolderTopics, Topics
 from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.service import Deliveries, Service
@@ -32,10 +34,13 @@ class FileIngest(Service):
 
     def process(self, batch: DataFrame, version: int) -> None:
         records = materialize(batch)
-        self.quarantine.commit(files.feed_rejects(records), version)
         encoded = wire.valid(records).withColumn("message", self.encode())
-        self.published.commit(encoded.select(*self.published.read([]).columns), version)
-        self.destination.publish(self.topic, encoded.selectExpr("ts", "message AS payload"), self.folder, version)
+        outgoing = encoded.select(clock.now().alias("ts"), F.col("message").alias("payload"))
+        concurrently(
+            lambda: self.quarantine.commit(files.feed_rejects(records), version),
+            lambda: self.published.commit(encoded, version),
+            lambda: self.destination.publish(self.topic, outgoing, self.folder, version),
+        )
 
 
 def _ingest_feed(spark: SparkSession, data_dir: str, output: str | None, feed: str, topic: str) -> DataFrame:
@@ -73,10 +78,14 @@ class UiGateway(Service):
 
     def process(self, batch: DataFrame, version: int) -> None:
         fresh = self.presses.admit(batch, version)
-        self.quarantine.commit(fresh.where("status <> 'published'"), version)
-        for topic in messages.TOPIC_OF_BUTTON.values():
-            passed = fresh.where((F.col("topic") == topic) & (F.col("status") == "published"))
-            self.destination.publish(topic, passed, self.folder, version)
+        passed = fresh.where("status = 'published'")
+        concurrently(
+            partial(self.quarantine.commit, fresh.where("status <> 'published'"), version),
+            *(
+                partial(self.destination.publish, topic, passed.where(F.col("topic") == topic), self.folder, version)
+                for topic in messages.TOPIC_OF_BUTTON.values()
+            ),
+        )
 
 
 def ui_gateway(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,8 +111,10 @@ class TopicArchive(Service):
         return topic_messages
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.archive.admit(batch, version)
-        self._deliveries.upsert(batch.withColumn("deliveries", F.lit(1)), version)
+        concurrently(
+            lambda: self.archive.admit(batch, version),
+            lambda: self._deliveries.upsert(batch.withColumn("deliveries", F.lit(1)), version),
+        )
 
     def report(self) -> DataFrame:
         """Deliveries, messages and offset gaps per partition.

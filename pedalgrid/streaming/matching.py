@@ -1,5 +1,7 @@
 """The live matcher: keep the inventory of free bikes, and answer each request with the nearest of them."""
 
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pedalgrid.functions import clock, wire
 from pedalgrid.plans import inventory, messages
 from pedalgrid.plans.matching import ANSWER, Matcher
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import concurrently
 from pedalgrid.sources.topics import BROKER_ORDER, MESSAGES, FolderTopics, Topics
 from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.service import OPENING_VERSION, OrderedService, Progress
@@ -28,6 +30,7 @@ class MatchingStream(OrderedService):
     bikes that changed. Answers are stored before the inventory; a step that is run again takes them as stored.
     """
 
+    flushes_when_idle = True
     matcher: Matcher
     request_id: str
 
@@ -59,16 +62,12 @@ class MatchingStream(OrderedService):
     def match(self, records: DataFrame, version: int) -> None:
         """Apply the locations and answer the requests of whole ticks."""
         free = self.bikes(before=version).where("is_free")
-        stays = materialize(self.matcher.stays(records.where(F.col("record") == wire.LOCATION), free))
         requests = records.where(F.col("record") == wire.REQUEST).select(*self.matcher.order, "user_id", "lat", "lon")
-        answers = self.answers.read([])
-        if not requests.isEmpty():
-            if not self.answers.has(version):
-                served = self.matcher.serve(self.matcher.queue(requests), stays)
-                self.answers.commit(served.select(*answers.columns), version)
-            answers = self.answers.read([version])
-            self.announce(answers, version)
-        reported = stays.where(F.col("since") > -clock.FOREVER).selectExpr("bike_id", "struct(since, lat, lon) AS stay")
+        outcome = self.matcher.run(records.where(F.col("record") == wire.LOCATION), requests, free)
+        self.answers.commit(outcome.answers, version)
+        answers = self.answers.read([version])
+        self.announce(answers, version)
+        reported = outcome.stays.where(F.col("since") > -clock.FOREVER).selectExpr("bike_id", "struct(since, lat, lon) AS stay")
         taken = answers.where("status = 'matched'").selectExpr("bike_id", "tick AS taken")
         self._fleet.upsert(reported.unionByName(taken, allowMissingColumns=True), version)
 
@@ -105,12 +104,17 @@ class MatchingService(MatchingStream):
         return wire.decode_topics(topic_messages, self.record_of_topic).withColumn("payload", wire.rejected_payload())
 
     def match(self, records: DataFrame, version: int) -> None:
-        self.quarantine.commit(messages.rejects(records), version)
-        super().match(wire.valid(records), version)
+        concurrently(
+            partial(self.quarantine.commit, messages.rejects(records), version),
+            partial(super().match, wire.valid(records), version),
+        )
 
     def announce(self, answers: DataFrame, version: int) -> None:
-        matches = answers.where("status = 'matched'").select("ts", wire.match_message().alias("payload"))
-        self.destination.publish(self.result_topic, matches, self.folder, version)
+        # A match is made as its batch closes, after all locations of that batch.
+        closing = clock.from_micros((F.col("tick") + 1) * self.tick_length - 1)
+        matches = answers.where("status = 'matched'").withColumn("ts", closing)
+        outgoing = matches.select("ts", wire.match_message().alias("payload"))
+        self.destination.publish(self.result_topic, outgoing, self.folder, version)
 
 
 class ImmediateMatcher(MatchingStream):

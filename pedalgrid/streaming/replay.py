@@ -1,11 +1,13 @@
 """Play stored logs back as streams."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import FileSystem, shared_folder
+from pedalgrid.sources.folders import FileSystem, concurrently, shared_folder
 from pedalgrid.sources.topics import folder_stream
 from pedalgrid.streaming.service import Service
 
@@ -20,14 +22,12 @@ class Replay:
         self._folder = self._files.claim(root, "replay")
         self._waiting = list(range(periods))
 
-        spans = [log.agg(clock.micros(F.min("ts")), clock.micros(F.max("ts"))).first() for log in logs]
-        moments = [moment for span in spans for moment in span if moment is not None] or [0]
-        length = (max(moments) - min(moments)) // periods + 1
-        period = F.call_function("div", clock.micros("ts") - min(moments), F.lit(length))
-        self.streams = []
-        for index, log in enumerate(logs):
-            log.withColumn("period", period).write.partitionBy("period").parquet(f"{self._folder}/held/{index}")
-            self.streams.append(folder_stream(spark, f"{self._folder}/released/{index}", log.schema))
+        times = reduce(DataFrame.union, (log.select("ts") for log in logs))
+        first, last = (moment or 0 for moment in times.agg(clock.micros(F.min("ts")), clock.micros(F.max("ts"))).first())
+        period = F.call_function("div", clock.micros("ts") - first, F.lit((last - first) // periods + 1))
+        writers = [log.withColumn("period", period).write.partitionBy("period") for log in logs]
+        concurrently(*(partial(writer.parquet, f"{self._folder}/held/{index}") for index, writer in enumerate(writers)))
+        self.streams = [folder_stream(spark, f"{self._folder}/released/{n}", log.schema) for n, log in enumerate(logs)]
 
     @classmethod
     def of_tables(cls, spark: SparkSession, data_dir: str, *names: str) -> "Replay":

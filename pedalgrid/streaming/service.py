@@ -5,29 +5,36 @@ Every micro-batch gets a version number, and everything that a service stores is
 crash therefore finds the same state, skips what it had stored and adds the rest.
 """
 
+import json
+import math
+import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalgrid.functions import clock
-from pedalgrid.sources.folders import fresh_folder, materialize, scratch_scope
+from pedalgrid.sources.folders import FileSystem, fresh_folder, materialize, scratch_scope
 from pedalgrid.sources.stores import MergedTable, PartitionedVersions, Versions
 
 OPENING_VERSION = 0
+_STEPS_KEPT = 3
 
 
 class Service(ABC):
     """A streaming job that keeps its checkpoint, state and output in ``folder``."""
 
     output_mode = "append"
+    flushes_when_idle = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "service")
+        self._lock, self._last_batch_at = threading.Lock(), time.monotonic()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ class Service(ABC):
         """Store what follows from one micro-batch."""
 
     def finish(self) -> None:
-        """Flush whatever is held back, once the input has ended and the query has stopped."""
+        """Flush whatever is held back, as if the input had ended."""
 
     def start(self, *streams: DataFrame, available_now: bool = False, interval: str = "5 seconds") -> StreamingQuery:
         """Start or resume: for good, or only for the input that is available now."""
@@ -50,6 +57,22 @@ class Service(ABC):
         """Process the input that is available now, then stop."""
         self.start(*streams, available_now=True).awaitTermination()
 
+    def run(self, *streams: DataFrame, stop: threading.Event, idle_seconds: float = 15.0) -> None:
+        """Process the streams until ``stop`` is set.
+
+        Only new rows move a stream's clock. A service that ``flushes_when_idle`` doesn't keep its last answers waiting
+        for them longer than ``idle_seconds``.
+        """
+        query, self._last_batch_at = self.start(*streams), time.monotonic()
+        try:
+            while not stop.is_set() and not query.awaitTermination(1):
+                with self._lock:
+                    quiet = time.monotonic() - self._last_batch_at > idle_seconds
+                    if self.flushes_when_idle and quiet and not query.status["isTriggerActive"]:
+                        self.finish()
+        finally:
+            query.stop()
+
     def log(self, name: str, schema: str) -> Versions:
         """An append-only table in the service's folder."""
         return Versions(self.spark, f"{self.folder}/{name}", schema)
@@ -60,8 +83,9 @@ class Service(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Micro-batches get the odd versions, which leaves the even ones for the opening state and for flushes.
-        with scratch_scope(self.spark):
+        with self._lock, scratch_scope(self.spark):
             self.process(batch, 2 * batch_id + 1)
+            self._last_batch_at = time.monotonic()
 
 
 @dataclass(frozen=True)
@@ -102,37 +126,55 @@ class OrderedService(Service):
         self.delay = delay
         self.late = self.log("late", self.row_schema)
         self._carried = self.log("carried", self.row_schema)
-        self._clock = self.log("clock", "frontier bigint, now bigint")
+        self._files, self._steps = FileSystem(spark, self.folder), f"{self.folder}/steps"
 
     @abstractmethod
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         """Store what is certain by now, given each carried and new row once, and return the rows to carry on."""
 
     def process(self, batch: DataFrame, version: int) -> None:
-        previous, now = self._clock.newest(before=version).first() or (-clock.FOREVER, -clock.FOREVER)
-        carried = self._carried.newest(before=version)
+        last = self._last_step(before=version)
+        carried, previous = self._carried.newest(before=version), self._reached(last)
         arrived = batch.select(*carried.columns).withColumn("is_late", clock.micros("ts") < previous)
         rows = materialize(carried.withColumn("is_late", F.lit(False)).union(arrived).distinct())
-        now, any_late = rows.agg(F.greatest(clock.micros(F.max("ts")), F.lit(now)), F.bool_or("is_late")).first()
+        now, any_late = rows.agg(F.greatest(clock.micros(F.max("ts")), F.lit(last.now)), F.bool_or("is_late")).first()
         if any_late:
-            self.late.commit(rows.where("is_late").drop("is_late"), version)
+            self.late.commit(rows.where("is_late"), version)
         frontier = max(previous, (now - self.delay) // self.tick_length * self.tick_length)
         self._step(rows.where("NOT is_late").drop("is_late"), Progress(version, previous, frontier, now))
 
     def finish(self) -> None:
-        last = max(self._clock.numbers(), default=OPENING_VERSION)
-        if last % 2:
-            previous, now = self._clock.newest().first()
-            with scratch_scope(self.spark):
-                self._step(self._carried.read([last]), Progress(last + 1, previous, clock.FOREVER, now))
+        with scratch_scope(self.spark):
+            last = self._last_step()
+            if last.version % 2:
+                flush = Progress(last.version + 1, last.frontier, clock.FOREVER, last.now)
+                self._step(self._carried.read([last.version]), flush)
+
+    def _reached(self, step: Progress) -> int:
+        return min(step.frontier, (step.now // self.tick_length + 1) * self.tick_length)
+
+    def _last_step(self, before: float = math.inf) -> Progress:
+        """The last step that was begun. An interrupted flush, which Spark knows nothing of, is completed here."""
+        begun = (int(path.rsplit("/", 1)[1]) for path in self._files.glob(f"{self._steps}/[0-9]*"))
+        version = max((version for version in begun if version < before), default=OPENING_VERSION)
+        if version == OPENING_VERSION:
+            return Progress(version, -clock.FOREVER, -clock.FOREVER, -clock.FOREVER)
+        step = Progress(**json.loads(self._files.read_text(f"{self._steps}/{version}")))
+        if not self._carried.has(version):
+            if version % 2:
+                raise RuntimeError("the last micro-batch was interrupted; resume the stream first")
+            self._step(self._carried.newest(), step)
+        return step
 
     def _step(self, rows: DataFrame, progress: Progress) -> None:
-        resumed_from = max(self._clock.numbers(before=progress.version), default=OPENING_VERSION)
-        self._carried.commit(self.advance(rows, progress).select(*rows.columns), progress.version)
-        reached = min(progress.frontier, (progress.now // self.tick_length + 1) * self.tick_length)
-        self._clock.commit(self.spark.sql(f"SELECT {reached}L AS frontier, {progress.now}L AS now"), progress.version)
-        for state in (self._carried, self._clock):
-            state.expire(before=resumed_from)
+        # A step is recorded before it stores anything, and is complete once the rows to carry on are stored.
+        record = f"{self._steps}/{progress.version}"
+        if not self._files.exists(record):
+            self._files.write_text(record, json.dumps(asdict(progress)))
+        self._carried.commit(self.advance(rows, progress), progress.version)
+        for version in self._carried.numbers()[:-_STEPS_KEPT]:
+            self._files.discard(f"{self._steps}/{version}")
+            self._carried.expire(before=version + 1)
 
 
 class Deliveries:

@@ -3,6 +3,7 @@
 Each keeps the last event per key, removals as tombstones, so rows may arrive in any order.
 """
 
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pedalgrid.functions import wire
 from pedalgrid.operators.skew import last_per_key, salted_join
 from pedalgrid.plans import inventory, messages, presence, rooms, timeline
 from pedalgrid.sources import tables
+from pedalgrid.sources.folders import concurrently
 from pedalgrid.sources.topics import BROKER_ORDER, MESSAGE_ID, MESSAGES
 from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.service import OPENING_VERSION, Deliveries, Service
@@ -33,11 +35,15 @@ class TopicConsumer(Service):
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
         return wire.decode_topics(topic_messages, self.record_of_topic)
 
-    def admit(self, batch: DataFrame, version: int) -> DataFrame:
-        """The valid messages of a micro-batch that weren't delivered before."""
+    @abstractmethod
+    def consume(self, records: DataFrame, version: int) -> None:
+        """Store what follows from the valid messages of a micro-batch that weren't delivered before."""
+
+    def process(self, batch: DataFrame, version: int) -> None:
         fresh = self._seen.admit(batch, version)
-        self.quarantine.commit(messages.rejects(fresh), version)
-        return wire.valid(fresh)
+        concurrently(
+            lambda: self.quarantine.commit(wire.invalid(fresh), version), lambda: self.consume(wire.valid(fresh), version)
+        )
 
 
 class InventoryService(TopicConsumer):
@@ -59,8 +65,8 @@ class InventoryService(TopicConsumer):
         entries = saved.selectExpr("bike_id", "lat", "lon", "0L AS updates")
         self._bikes.upsert(self._bikes.read(before=OPENING_VERSION).unionByName(entries, True), OPENING_VERSION)
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        self._bikes.upsert(self.admit(batch, version).withColumn("updates", F.lit(1)), version)
+    def consume(self, records: DataFrame, version: int) -> None:
+        self._bikes.upsert(records.withColumn("updates", F.lit(1)), version)
 
     def bikes(self) -> DataFrame:
         return self._bikes.read().selectExpr("bike_id", "lat", "lon", "ts AS updated_ts", "updates")
@@ -85,11 +91,13 @@ class AvailabilityService(TopicConsumer):
         last = partial(last_per_key, keys=["bike_id"], order=["ts", "removed", "partition_no", "offset_no"])
         self._bikes = self.table("map", f"{_REPORT}, removed boolean", last)
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        changes = self.admit(batch, version).where(F.col("record") != wire.REQUEST)
-        self.page_feed.commit(changes.select(*MESSAGE_ID, "ts", "payload"), version)
+    def consume(self, records: DataFrame, version: int) -> None:
+        changes = records.where(F.col("record") != wire.REQUEST)
         removed = (F.col("record") == wire.MATCH).alias("removed")
-        self._bikes.upsert(changes.select("bike_id", *BROKER_ORDER, "lat", "lon", removed), version)
+        concurrently(
+            lambda: self.page_feed.commit(changes, version),
+            lambda: self._bikes.upsert(changes.select("bike_id", *BROKER_ORDER, "lat", "lon", removed), version),
+        )
 
     def bikes(self) -> DataFrame:
         return self._bikes.read().where("NOT removed").selectExpr("bike_id", "lat", "lon", "ts AS reported_ts")
@@ -174,9 +182,11 @@ class RoomService(Service):
         return rooms.joins(room_events).unionByName(disconnects, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._leaders.upsert(batch.where("kind = 'create'"), version)
-        self._joins.upsert(batch.where("kind <> 'disconnect'"), version)
-        self._disconnects.upsert(batch.where("kind = 'disconnect'"), version)
+        concurrently(
+            lambda: self._leaders.upsert(batch.where("kind = 'create'"), version),
+            lambda: self._joins.upsert(batch.where("kind <> 'disconnect'"), version),
+            lambda: self._disconnects.upsert(batch.where("kind = 'disconnect'"), version),
+        )
 
     def rooms(self) -> DataFrame:
         left = self._disconnects.read().selectExpr("user_id", "ts AS left_ts")
