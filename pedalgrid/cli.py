@@ -15,6 +15,7 @@ import pedalgrid
 from pedalgrid.functions import clock, wire
 from pedalgrid.session import build_session
 from pedalgrid.sources import files, tables
+from pedalgrid.sources.folders import scratch_scope
 from pedalgrid.sources.topics import folder_stream, open_topics
 from pedalgrid.streaming import chat, fleet, ingest, matching, requests, views
 from pedalgrid.streaming.service import Service
@@ -113,10 +114,11 @@ def _given(target: Callable, **options) -> dict:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
     options = _given(job, only_date=args.only_date, destination=args.destination)
-    if "output" in inspect.signature(job).parameters:
-        job(spark, args.data_dir, args.output, **options).show(truncate=40)
-    else:
-        job(spark, args.data_dir, **options).write.parquet(f"{args.output}/{args.job}")
+    with scratch_scope(spark):
+        if "output" in inspect.signature(job).parameters:
+            job(spark, args.data_dir, args.output, **options).show(truncate=40)
+        else:
+            job(spark, args.data_dir, **options).write.parquet(f"{args.output}/{args.job}")
 
 
 def _match(spark: SparkSession, args: argparse.Namespace) -> None:

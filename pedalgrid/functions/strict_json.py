@@ -8,7 +8,7 @@ marker exactly if it was quoted. An unmarked field, which no input can contain,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARK = "~"
@@ -18,36 +18,36 @@ _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _DIGITS = r"\A[0-9]+\z"
 
 
-def _parse(text: Column, object_type: str) -> Column:
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, which keeps Spark from copying them into every filter that uses them."""
+    return rows.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def _with_document(rows: DataFrame, text: Column | str, object_type: str) -> DataFrame:
     marked = F.regexp_replace(text, '"' + _STRING_BODY, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":1}]}'))
-    # The parser reads on after some syntax errors, and only the corrupt-record field tells.
     parsed = F.from_json(wrapped, f"pair array<{object_type}>, corrupt string", _STRICT)
+    # The parser reads on after some syntax errors, and only the corrupt-record field tells.
+    whole = "_parsed.corrupt IS NULL AND get(_parsed.pair, 1)['end'] IS NOT NULL"
+    return with_computed(rows, _parsed=parsed).selectExpr(
+        "* EXCEPT (_parsed)", f"if({whole}, get(_parsed.pair, 0), NULL) AS document"
+    )
 
-    def whole_document(result: Column) -> Column:
-        document, sentinel = (F.get(result["pair"], index) for index in (0, 1))
-        return F.when(result["corrupt"].isNull() & sentinel["end"].isNotNull(), document)
-
-    # A generator is evaluated once; a plain expression would be copied into every filter that uses a field.
-    return F.explode_outer(F.transform(F.array(parsed), whole_document))
-
-
-def parse_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of a JSON object, to be read with :func:`field`; null for any other text.
 
-    Of a repeated name the last counts. Like ``explode``, this must be a top-level column of its ``select``.
-    """
-    return _parse(text, "struct<" + "".join(f"`{_MARK}{name}`:string," for name in names) + "`end`:string>")
+def with_fields(rows: DataFrame, text: Column | str, names: Sequence[str]) -> DataFrame:
+    """Add ``document``: the named fields of a JSON object, of a repeated name the last; null for any other text."""
+    fields = "".join(f"`{_MARK}{name}`:string," for name in names)
+    return _with_document(rows, text, f"struct<{fields}`end`:string>")
 
 
-def parse_entries(text: Column) -> Column:
-    """All entries of a JSON object as a map of values, in order and with repeats; null for any other text."""
-    return _parse(text, "map<string,string>")
+def with_entries(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add ``document``: all entries of a JSON object as a map, in order and with repeats; null for any other text."""
+    return _with_document(rows, text, "map<string,string>")
 
 
-def field(document: Column, name: str) -> Column:
-    """One value from the result of :func:`parse_fields`."""
-    return document[_MARK + name]
+def field(name: str) -> Column:
+    """One value of ``document``."""
+    return F.col("document")[_MARK + name]
 
 
 def elements(value: Column) -> Column:

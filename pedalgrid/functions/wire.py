@@ -48,23 +48,26 @@ def decode(messages: DataFrame, record: Column) -> DataFrame:
 
     Adds ``record``, ``user_id``, ``bike_id``, ``lat``, ``lon``, ``matched_at`` and ``reason``.
     """
-    parsed = (
-        messages.withColumn("record", record)
-        .where(F.col("record").isNotNull())
-        .withColumn("document", js.parse_fields(F.col("payload"), _FIELDS))
-    )
-    value = {name: js.field(F.col("document"), name) for name in _FIELDS}
+    parsed = js.with_fields(messages.withColumn("record", record).where("record IS NOT NULL"), "payload", _FIELDS)
+    value = {name: js.field(name) for name in _FIELDS}
     is_location, is_request, is_match = (F.col("record") == kind for kind in (LOCATION, REQUEST, MATCH))
 
     pair = js.elements(F.when(is_request, value["coordinate"]).otherwise(value["bike_coordinate"]))
-    position = F.when(is_location, F.array(value["latitude"], value["longitude"])).otherwise(F.slice(pair, 1, 2))
-    seconds = js.bare_number(value["timestamp"])
-    millis = F.round(seconds.cast("decimal(30,15)") * 1000).cast("bigint")
-    typed = F.struct(
-        user_id(F.when(is_request, value["id"]).when(is_match, value["user_id"])).alias("user_id"),
-        bike_id(F.when(is_location, value["id"]).when(is_match, value["bike_id"])).alias("bike_id"),
-        F.transform(position, js.number).alias("position"),
-        F.when(is_match & seconds.between(0, _YEAR_2100), clock.from_micros(millis * 1000)).alias("matched_at"),
+    picked = js.with_computed(
+        parsed,
+        _user=F.when(is_request, value["id"]).when(is_match, value["user_id"]),
+        _bike=F.when(is_location, value["id"]).when(is_match, value["bike_id"]),
+        _position=F.when(is_location, F.array(value["latitude"], value["longitude"])).otherwise(pair),
+        _seconds=F.when(is_match, js.bare_number(value["timestamp"])),
+    )
+    nearest_millisecond = F.expr("bigint(round(CAST(_seconds AS decimal(30, 15)) * 1000)) * 1000")
+    typed = js.with_computed(
+        picked,
+        user_id=user_id(F.col("_user")),
+        bike_id=bike_id(F.col("_bike")),
+        lat=js.number(F.get("_position", 0)),
+        lon=js.number(F.get("_position", 1)),
+        matched_at=F.when(F.col("_seconds").between(0, _YEAR_2100), clock.from_micros(nearest_millisecond)),
     )
     reason = (
         F.when(F.col("document").isNull(), "malformed")
@@ -72,12 +75,7 @@ def decode(messages: DataFrame, record: Column) -> DataFrame:
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "bad_position")
         .when(~geo.on_earth(), "out_of_range")
     )
-    return (
-        parsed.select("*", F.inline_outer(F.array(typed)))
-        .withColumns({"lat": F.get("position", 0), "lon": F.get("position", 1)})
-        .withColumn("reason", reason)
-        .drop("document", "position")
-    )
+    return typed.withColumn("reason", reason).drop("document", "_user", "_bike", "_position", "_seconds")
 
 
 def decode_topics(messages: DataFrame, record_of_topic: dict[str, str] = RECORD_OF_TOPIC) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pedalgrid.operators.skew import spread
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -20,16 +22,14 @@ def _arrays(table: pa.Table, skip: Sequence[str] = ()) -> Arrays:
     return {name: table[name].to_numpy() for name in table.column_names if name not in skip}
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group over all shuffle partitions: these tasks are bound by CPU, so merging small ones would slow them down."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.toDF(*rows.columns).repartition(partitions, *keys).groupBy(*keys)
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return spread(rows.toDF(*rows.columns), *keys).groupBy(*keys)
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], function: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
     """Apply ``function`` to each group's columns, which hold no nulls."""
     target = to_arrow_schema(StructType.fromDDL(schema))
-    return _spread(rows, keys).applyInArrow(lambda table: pa.table(function(_arrays(table)), schema=target), schema)
+    return _grouped(rows, keys).applyInArrow(lambda table: pa.table(function(_arrays(table)), schema=target), schema)
 
 
 def per_group_pair(
@@ -41,4 +41,4 @@ def per_group_pair(
     def apply(left_table, right_table):
         return pa.table(function(_arrays(left_table, keys), _arrays(right_table, keys)), schema=target)
 
-    return _spread(left, keys).cogroup(_spread(right, keys)).applyInArrow(apply, schema)
+    return _grouped(left, keys).cogroup(_grouped(right, keys)).applyInArrow(apply, schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
 from pedalgrid.operators.ordered import along, running_count
-from pedalgrid.operators.skew import salted_join
+from pedalgrid.operators.skew import spread, with_salts
 from pedalgrid.sources.folders import materialize
 
 _OPENS, _CLOSES, _MOMENT = 0, 1, 2
@@ -16,7 +16,7 @@ def containing(moments: DataFrame, intervals: DataFrame, key: str, start: str, e
     """Pair each moment with the intervals of its key for which ``start <= ts < end``; a null end is open.
 
     ``moments`` has ``key``, ``seq`` and ``ts``; ``intervals`` has ``key``, a unique ``seq``, its two ends and any
-    other columns. The result has the moment's ``seq``, the key and those other columns.
+    other columns. The result has the moment's columns and those other columns.
 
     A join on the key alone would compare every moment of a busy key with every interval it ever had. Here the
     moments of a key are numbered, each interval becomes a range of those numbers, and the join is on pages of
@@ -33,12 +33,14 @@ def containing(moments: DataFrame, intervals: DataFrame, key: str, start: str, e
     is_moment = F.col("mark") == _MOMENT
     numbered = materialize(along(marks, [key], ["ts", "mark", "seq"], number=running_count(is_moment)))
 
-    pages = numbered.where(is_moment).select(key, "seq", "number", F.expr(f"number div {_PAGE}").alias("page"))
+    places = numbered.where(is_moment).selectExpr("seq", "number", f"number div {_PAGE} AS page")
     ranges = (
-        numbered.where(~is_moment)
+        spread(numbered.where(~is_moment), "seq")
         .groupBy(key, "seq", *carried)
         .agg((F.min("number") + 1).alias("low"), F.max("number").alias("high"))
         .where("low <= high")
         .select(key, *carried, "low", "high", F.expr(f"explode(sequence(low div {_PAGE}, high div {_PAGE})) AS page"))
     )
-    return salted_join(ranges, pages, [key, "page"]).where("number BETWEEN low AND high").select("seq", key, *carried)
+    page = [key, "page", "salt"]
+    ranges, pages = (spread(side, *page) for side in with_salts(ranges, moments.join(places, "seq"), [key, "page"]))
+    return ranges.join(pages, page).where("number BETWEEN low AND high").select(*moments.columns, *carried)

@@ -18,8 +18,7 @@ from pedalgrid.sources.folders import materialize
 
 TILE_CAPACITY = 10_000
 _VISITS_PER_TASK = 20_000
-_FIRST_WIDTH = 3
-_WIDENING = 8
+_WIDENING = 16
 _PROBES_AT_ONCE = 64
 _PROBE = ["probe_id", "zone", "lat", "lon", "tick", "wanted"]
 _FOUND = "probe_id bigint, wanted bigint, item_id bigint, item_lat double, item_lon double, distance double"
@@ -29,10 +28,11 @@ def nearest(probes: DataFrame, tiles: Tiles, reach: float = math.inf) -> DataFra
     """For each probe its ``wanted`` nearest items within ``reach``, ties to the smaller id.
 
     Returns ``probe_id``, ``choice`` from 1, ``item_id``, ``item_lat``, ``item_lon`` and ``distance`` in degrees.
-    Every probe looks at a few tiles first; only those that may have missed something look again, at more.
+    Every probe looks at its nearest tile first. Those that may have missed something look again at more tiles,
+    but no farther than what they have found.
     """
     by_distance = Window.partitionBy("probe_id").orderBy("distance", "item_id")
-    pending, width, settled = probes.select(*_PROBE, F.lit(reach).alias("reach")), _FIRST_WIDTH, []
+    pending, width, settled = probes.select(*_PROBE, F.lit(reach).alias("reach")), 1, []
     while True:
         routed = materialize(tiles.nearest(pending.withColumn("width", F.lit(width))))
         visits = routed.select(*_PROBE, "reach", F.explode("tiles").alias("tile"))

@@ -11,17 +11,35 @@ SMALL_INPUT_SETTING = "spark.pedalgrid.smallInputBytes"
 _SMALL_INPUT_BYTES = 8 * 2**20
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` are so small that no key is worth splitting. Unknown sizes are large."""
+    if rows.isStreaming:
+        return False
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size())) < limit
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions by their keys.
+
+    Spark merges partitions that hold few bytes. This stops it where few bytes make much work or much output.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` input so small that one task would scan it all; larger input is parallel without a shuffle."""
+    return spread(rows, *keys) if is_small(rows) else rows
+
+
 def landmark_count(rows: DataFrame) -> int:
     """How many rows :func:`landmarks` picks at most."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_LANDMARKS, _LANDMARKS_PER_PARTITION * partitions - 1)
+    return min(MAX_LANDMARKS, _LANDMARKS_PER_PARTITION * shuffle_partitions(rows) - 1)
 
 
 def landmarks(rows: DataFrame) -> DataFrame:
@@ -50,15 +68,21 @@ def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join where ``many`` has hot keys and ``few`` has few rows per key; ``how`` may not keep unmatched ``few``.
-
-    The rows of a hot key are dealt out over as many salts as the key has landmarks, and only those keys' rows of
-    ``few`` are copied.
-    """
+    """Join where ``many`` has hot keys and ``few`` has few rows per key; ``how`` may not keep unmatched ``few``."""
     if is_small(many):
         return many.join(few, list(keys), how)
+    dealt, copied = with_salts(many, few, keys)
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def with_salts(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt`` to both sides of a join.
+
+    The rows of a hot key of ``many`` are dealt out over as many salts as the key has landmarks, and only those keys'
+    rows of ``few`` are copied.
+    """
     salts = F.broadcast(landmarks(many).groupBy(*keys).agg(F.count("*").alias("_salts")).where("_salts > 1"))
     count = F.coalesce("_salts", F.lit(1))
-    dealt = many.join(salts, list(keys), "left").withColumn("_salt", F.pmod(F.hash(*many.columns), count))
-    copied = few.join(salts, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt = many.join(salts, list(keys), "left").withColumn("salt", F.pmod(F.hash(*many.columns), count))
+    copied = few.join(salts, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("_salts"), copied.drop("_salts")

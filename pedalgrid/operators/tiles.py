@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions.clock import FOREVER
 from pedalgrid.operators.metrics import DEGREES, Degrees
+from pedalgrid.operators.skew import salted_join, spread
 from pedalgrid.sources.folders import materialize
 
 ITEM = ["zone", "item_id", "lat", "lon", "since", "until"]
@@ -58,7 +59,7 @@ class Tiles:
         """
         columns = probes.columns
         by_nearness = Window.partitionBy("probe_id").orderBy("gap", "gap_id", "tile")
-        frontier = probes.repartition("probe_id").withColumns(
+        frontier = spread(probes, "probe_id").withColumns(
             {"tile": F.col("zone"), "gap": F.lit(0.0), "gap_id": F.lit(0).cast("bigint")}
         )
         for level in self.levels:
@@ -102,7 +103,7 @@ class Tiles:
     def share_out(self, visits: DataFrame, per_share: int) -> tuple[DataFrame, DataFrame]:
         """Visits and items, keyed by (``tile``, ``share``) so that a popular tile is worked on by many tasks."""
         shares = visits.groupBy("tile").agg(F.ceil(F.count("*") / per_share).cast("int").alias("shares"))
-        dealt = visits.join(shares, "tile").withColumn("share", F.pmod(F.hash("probe_id"), "shares"))
+        dealt = salted_join(visits, shares, ["tile"]).withColumn("share", F.pmod(F.hash("probe_id"), "shares"))
         copied = self.items.join(shares, "tile").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
         return dealt.drop("shares", "zone"), copied.drop("shares", "zone")
 

@@ -91,7 +91,7 @@ def inventory_change_feed(spark: SparkSession, data_dir: str, output: str | None
 def daily_snapshots(rows: DataFrame) -> DataFrame:
     """The free bikes at the end of every date on which the timeline has a row."""
     dated = rows.drop("user_id").withColumn("day", F.to_date("ts"))
-    # After the aggregate a bike has one row per date, so its window is small.
+    # The calendar bounds both a bike's window, which has one row per date, and the dates that are broadcast.
     next_day = F.lead("day").over(Window.partitionBy("bike_id").orderBy("day"))
     return (
         last_per_key(dated, ["bike_id", "day"], timeline.ORDER)
@@ -162,7 +162,7 @@ def inventory_late_merge(
 
 def inventory_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the saved inventory with each bike's first report, to find lost, unknown and misplaced bikes."""
-    messages = tables.read(spark, data_dir, "topic_messages")
+    messages = tables.topic_messages(spark, data_dir)
     reports = wire.valid(wire.decode_topics(messages, {wire.LOCATION_TOPIC: wire.LOCATION}))
     first = first_per_key(reports.select("bike_id", "lat", "lon", *BROKER_ORDER), ["bike_id"], BROKER_ORDER)
     saved = read_saved(spark, data_dir).selectExpr("bike_id", "lat AS saved_lat", "lon AS saved_lon")

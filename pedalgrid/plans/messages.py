@@ -30,7 +30,7 @@ def checked_presses(presses: DataFrame) -> DataFrame:
 
 
 def _parse_topic(spark: SparkSession, data_dir: str, output: str | None, topic: str, columns: list[str]) -> DataFrame:
-    messages = tables.read(spark, data_dir, "topic_messages")
+    messages = tables.topic_messages(spark, data_dir)
     decoded = wire.decode(messages.where(F.col("topic") == topic).distinct(), F.lit(wire.RECORD_OF_TOPIC[topic]))
     decoded = materialize(decoded.withColumn("payload", wire.rejected_payload()))
     records = wire.valid(decoded).selectExpr("partition_no", "offset_no", "ts", *columns)
@@ -55,7 +55,7 @@ def match_parse(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every message that a consumer couldn't use, so that it can be mended and sent again."""
-    decoded = wire.decode_topics(tables.read(spark, data_dir, "topic_messages"))
+    decoded = wire.decode_topics(tables.topic_messages(spark, data_dir))
     return Output(spark, output).table("quarantine", rejects(decoded))
 
 

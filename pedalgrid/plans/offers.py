@@ -1,6 +1,7 @@
 """Find bikes near riders without changing the inventory."""
 
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo
 from pedalgrid.operators.assignment import assign
+from pedalgrid.operators.components import connected_components
 from pedalgrid.operators.grouped import Arrays, per_group_pair, take
 from pedalgrid.operators.metrics import DEGREES
 from pedalgrid.operators.nearest import TILE_CAPACITY, nearest
@@ -24,7 +26,8 @@ OFFERS_PER_REQUEST = 3
 ANSWER_WINDOW_S = 60
 SMALL_PARTY = 128
 _AS_BIKE = {"probe_id": "seq", "item_id": "bike_id", "item_lat": "bike_lat", "item_lon": "bike_lon"}
-_SPARE_CANDIDATES = 8
+_SPARE = 8
+_CROWD = 500
 _OPTIMALITY_GAP = 0.005
 
 
@@ -113,11 +116,12 @@ def group_bike_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return party_offers(placed, timeline.free_stays(timeline.read(spark, data_dir)))
 
 
-def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE_CANDIDATES) -> DataFrame:
+def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE, crowd: int = _CROWD) -> DataFrame:
     """Pair each batch's requests with the bikes free in their region before it, at the least total distance.
 
-    Requests at one spot are merged, and a batch of a region is solved from each spot's few nearest bikes only.
-    The solution's prices tell whether an unseen bike could still improve it; if so it is solved again with more.
+    Requests at one spot are merged, and a batch of a region is solved from each spot's nearest bikes only,
+    ``spare`` more than it has people. The solution's prices tell whether an unseen bike could still improve it; if so
+    it is solved again with more.
     """
     problem, spot = ["batch_id", "zone"], ["batch_id", "zone", "lat", "lon"]
     placed = requests.withColumns({"batch_id": clock.batch_id(), "zone": geo.region_name()})
@@ -127,24 +131,41 @@ def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE_
     spots = materialize(spots.withColumn("tick", F.col("batch_id") * clock.BATCH - 1))
     tiles = Tiles.build(_items(stays, geo.region_name()), TILE_CAPACITY)
 
-    pairs, unsolved = None, spots
-    while pairs is None or not unsolved.isEmpty():
+    pairs, unsolved = [], spots
+    while True:
         unsolved = unsolved.withColumn("wanted", F.least("everyone", F.col("people") + spare))
         candidates = materialize(nearest(unsolved, tiles).join(unsolved, "probe_id"))
-        contested = candidates.where("people < everyone")
-        sees_enough = F.expr("count(*) < max(wanted) OR max(wanted) = max(everyone)")
-        askers = contested.groupBy(*spot, "probe_id", "people").agg(
-            F.when(sees_enough, math.inf).otherwise(F.max("distance")).alias("sight")
-        )
-        bikes = contested.select(*problem, "item_id", "item_lat", "item_lon").distinct()
-        schema = "probe_id bigint, choice bigint, item_id bigint, distance double"
-        solved = materialize(per_group_pair(askers, bikes, problem, _pair_up, schema))
+        solved = _solve_contested(candidates.where("people < everyone"), crowd)
         found = solved.where("choice > 0").union(candidates.where("people = everyone").select(*solved.columns))
-        pairs = found if pairs is None else pairs.union(found)
-        unsolved = spots.join(solved.where("choice = 0"), "probe_id", "left_semi")
+        in_doubt = materialize(spots.join(solved.where("choice = 0"), "probe_id").select(*problem).distinct())
+        unsolved = spots.join(in_doubt, problem)
+        pairs.append(found.join(unsolved, "probe_id", "left_anti"))
+        if in_doubt.isEmpty():
+            break
         spare *= 8
-    paired = pairs.join(spots.select(*spot, "probe_id"), "probe_id").withColumnRenamed("item_id", "bike_id")
-    return placed.join(paired, [*spot, "choice"], "left").select("seq", "batch_id", *geo.region(), "bike_id", "distance")
+    paired = reduce(DataFrame.union, pairs).join(spots.select(*spot, "probe_id"), "probe_id")
+    answered = placed.join(paired, [*spot, "choice"], "left")
+    return answered.select("seq", "batch_id", *geo.region(), F.col("item_id").alias("bike_id"), "distance")
+
+
+def _solve_contested(candidates: DataFrame, crowd: int) -> DataFrame:
+    """Run :func:`_pair_up` on each problem; one of more than ``crowd`` requests, on each set of spots that compete."""
+    part = ["batch_id", "zone", "part"]
+    crowded = candidates.where(F.col("everyone") > crowd)
+    parted = candidates.where(F.col("everyone") <= crowd).withColumn("part", F.lit(0))
+    if not crowded.isEmpty():
+        bike = ["batch_id", "item_id"]
+        rivals = salted_join(crowded, crowded.groupBy(*bike).agg(F.min("probe_id").alias("b")), bike)
+        labels = connected_components(rivals.selectExpr("probe_id AS a", "b")).toDF("probe_id", "part")
+        labelled = crowded.join(labels, "probe_id", "left").withColumn("part", F.coalesce("part", "probe_id"))
+        parted = materialize(parted.unionByName(labelled))
+    sees_enough = F.expr("count(*) < max(wanted) OR max(wanted) = max(everyone)")
+    askers = parted.groupBy(*part, "probe_id", "lat", "lon", "people").agg(
+        F.when(sees_enough, math.inf).otherwise(F.max("distance")).alias("sight")
+    )
+    bikes = parted.select(*part, "item_id", "item_lat", "item_lon").distinct()
+    schema = "probe_id bigint, choice bigint, item_id bigint, distance double"
+    return materialize(per_group_pair(askers, bikes, part, _pair_up, schema))
 
 
 def _pair_up(spots: Arrays, bikes: Arrays) -> Arrays:

@@ -48,8 +48,7 @@ def audience(messages: DataFrame, room_events: DataFrame, presence: DataFrame) -
     """Each message once per ``recipient_id``: its sender, and everyone in its room at that moment."""
     members = memberships(room_events, presence).drop("kind").withColumnRenamed("user_id", "recipient_id")
     messages, members = materialize_all(messages, members)
-    present = containing(messages, members, "room_id", "joined_ts", "left_ts").drop("room_id")
-    others = present.join(messages, "seq").where("recipient_id <> user_id")
+    others = containing(messages, members, "room_id", "joined_ts", "left_ts").where("recipient_id <> user_id")
     return others.unionByName(messages.withColumn("recipient_id", F.col("user_id")))
 
 
@@ -63,12 +62,12 @@ def sent_by_leader(events: DataFrame, room_events: DataFrame) -> DataFrame:
 def trips(room_events: DataFrame, presence: DataFrame) -> DataFrame:
     """For each destination picked, everyone who travels to it and where they last logged in from."""
     picks = tables.once(room_events.where("kind = 'event' AND event_type = 'travel'"), "user_id", "room_id", "payload")
-    pair = js.elements(F.when(F.size("entries") == 1, js.field(F.col("entries"), "to")))
+    pair = js.elements(F.when(F.size("document") == 1, js.field("to")))
     picks = materialize(
-        picks.withColumn("entries", js.parse_entries(F.concat(F.lit('{"to":'), "payload", F.lit("}"))))
+        js.with_entries(picks, F.concat(F.lit('{"to":'), "payload", F.lit("}")))
         .withColumns({"to_lat": js.bare_number(F.get(pair, 0)), "to_lon": js.bare_number(F.get(pair, 1))})
         .where(geo.on_earth("to_lat", "to_lon"))
-        .drop("payload", "entries")
+        .drop("payload", "document")
     )
     counted = sent_by_leader(picks, room_events).unionByName(picks.where("room_id = ''"))
     travellers = audience(counted, room_events, presence).drop("user_id").withColumnRenamed("recipient_id", "user_id")

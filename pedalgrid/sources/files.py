@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pedalgrid.functions import clock, geo, wire
 from pedalgrid.functions import strict_json as js
-from pedalgrid.operators.skew import last_per_key
+from pedalgrid.operators.skew import last_per_key, spread, spread_if_small
 from pedalgrid.sources.stores import Versions
 
 RECORD_OF_FEED = {"locations": wire.LOCATION, "requests": wire.REQUEST}
@@ -45,8 +45,7 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
 
 def write_folder(files: DataFrame, folder: str) -> None:
     """Write each body as a file of its own, for :func:`read_folder`."""
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files.select("file_id", "body").repartition(partitions, "file_id").write.partitionBy("file_id").text(folder)
+    spread(files.select("file_id", "body"), "file_id").write.partitionBy("file_id").text(folder)
 
 
 def feed_records(files: DataFrame) -> DataFrame:
@@ -57,10 +56,9 @@ def feed_records(files: DataFrame) -> DataFrame:
     the reason ``unusable_file`` and its whole body.
     """
     listed = (
-        files.where(F.col("feed").isin(*RECORD_OF_FEED))
-        .withColumn("document", js.parse_fields(F.col("body"), [_WRAPPER]))
-        .withColumn("records", js.elements(js.field(F.col("document"), _WRAPPER)))
-        .selectExpr("file_id", "ts", "feed", "records IS NULL AS unusable", "if(unusable, body, NULL) AS body", "records")
+        js.with_fields(spread_if_small(files.where(F.col("feed").isin(*RECORD_OF_FEED)), "file_id"), "body", [_WRAPPER])
+        .withColumn("records", js.elements(js.field(_WRAPPER)))
+        .withColumns({"unusable": F.col("records").isNull(), "body": F.expr("if(records IS NULL, body, NULL)")})
         .selectExpr("file_id", "ts", "feed", "unusable", "body", "posexplode_outer(records) AS (record_no, element)")
         .where("unusable OR record_no IS NOT NULL")
     )
@@ -84,9 +82,9 @@ def feed_rejects(records: DataFrame) -> DataFrame:
 def inventory_entries(files: DataFrame) -> DataFrame:
     """Every entry of saved inventory files, with a ``reason`` and its ``payload`` if it or its file is invalid."""
     entries = (
-        files.withColumn("entries", js.parse_entries(F.col("body")))
-        .selectExpr("file_id", "ts", "entries IS NULL AS unusable", "if(unusable, body, NULL) AS body", "entries")
-        .selectExpr("file_id", "ts", "unusable", "body", "posexplode_outer(entries) AS (entry_no, name, value)")
+        js.with_entries(files, "body")
+        .withColumns({"unusable": F.col("document").isNull(), "body": F.expr("if(document IS NULL, body, NULL)")})
+        .selectExpr("file_id", "ts", "unusable", "body", "posexplode_outer(document) AS (entry_no, name, value)")
         .where("unusable OR entry_no IS NOT NULL")
         .withColumn("pair", F.transform(F.slice(js.elements(F.col("value")), 1, 2), js.number))
         .withColumns({"bike_id": wire.bike_id(F.col("name")), "lat": F.get("pair", 0), "lon": F.get("pair", 1)})

@@ -126,11 +126,15 @@ class MergedTable:
                 self._snapshots.expire(before=previous)
                 self._deltas.expire(before=previous + 1)
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows, outdated ones included, which a filter can search without a shuffle."""
+        snapshot, deltas = self._parts(before)
+        return self._snapshots.read(snapshot).unionByName(self._deltas.read(deltas))
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table now or as it stood before a version, all of it or only the rows of some keys."""
-        snapshot, deltas = self._parts(before)
-        rows = self._snapshots.read(snapshot).unionByName(self._deltas.read(deltas))
-        return self._merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+        rows = self.unmerged(before)
+        return self._merge(rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi"))
 
 
 class PartitionedVersions:

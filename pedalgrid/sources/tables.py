@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import geo
+from pedalgrid.operators.skew import spread_if_small
 
 _LOGGED = "seq bigint, ts timestamp_ntz"
 SCHEMAS = {
@@ -30,6 +31,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker's log, laid out for decoding."""
+    return spread_if_small(read(spark, data_dir, "topic_messages"), "offset_no")
+
+
 def usable(log: DataFrame, id_column: str) -> DataFrame:
     """The rows of a log that have an id and a position on the map."""
     return log.where(F.col(id_column).isNotNull() & geo.on_earth())

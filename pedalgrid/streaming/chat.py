@@ -52,7 +52,7 @@ def chat_bubbles(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 class RoomConversations(OrderedService):
-    """Cuts each room's chat into conversations, and counts each speaker's messages in them.
+    """Cuts each room's chat into conversations, and appends each step's counts per speaker in them.
 
     A session window would gather a busy room, whose conversation never ends, in one task. Here a room's messages are
     first reduced to one row per five minutes, which no pause can split, and only those rows are put in order.
@@ -64,12 +64,7 @@ class RoomConversations(OrderedService):
     def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
         super().__init__(spark, folder, delay)
         schema = "room_id string, first_ts timestamp_ntz, user_id string, last_ts timestamp_ntz, messages bigint"
-        self._speakers = self.table("speakers", schema, self._added_up)
-
-    @staticmethod
-    def _added_up(rows: DataFrame) -> DataFrame:
-        totals = [F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages")]
-        return rows.groupBy("room_id", "first_ts", "user_id").agg(*totals)
+        self._spoken = self.log("spoken", schema)
 
     def prepare(self, chat: DataFrame) -> DataFrame:
         return chat.where(names_a_room()).withColumn("first_ts", F.lit(None).cast("timestamp_ntz"))
@@ -86,14 +81,21 @@ class RoomConversations(OrderedService):
             .select("room_id", "period", F.max("starts").over(in_order).alias("first_ts"))
         )
         placed = materialize(salted_join(settled.drop("first_ts"), periods, ["room_id", "period"]).drop("period"))
-        spoken = placed.where(progress.is_new()).withColumns({"last_ts": F.col("ts"), "messages": F.lit(1)})
-        self._speakers.upsert(spoken, progress.version)
+        speakers = placed.where(progress.is_new()).groupBy("room_id", "first_ts", "user_id")
+        self._spoken.commit(speakers.agg(F.max("ts").alias("last_ts"), F.count("*").alias("messages")), progress.version)
         recent = placed.where(clock.micros(quiet_from) >= min(progress.frontier, progress.now))
         return rows.where(~progress.is_settled()).unionByName(last_per_key(recent, ["room_id"], ["ts", "seq"]))
 
     def conversations(self) -> DataFrame:
-        totals = [F.max("last_ts").alias("last_ts"), F.sum("messages").alias("messages"), F.count("*").alias("speakers")]
-        return self._speakers.read().groupBy("room_id", "first_ts").agg(*totals)
+        return (
+            self._spoken.read()
+            .groupBy("room_id", "first_ts")
+            .agg(
+                F.max("last_ts").alias("last_ts"),
+                F.sum("messages").alias("messages"),
+                F.count_distinct("user_id").alias("speakers"),
+            )
+        )
 
 
 def room_conversations_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -50,10 +50,13 @@ class BikeAlerts(TimelineService):
     def follow(self, settled: DataFrame, progress: Progress) -> None:
         allowed = F.when(timeline.is_notice(), OVERDUE_AFTER).otherwise(SILENT_AFTER)
         due = F.col("ts") + clock.duration(allowed)
-        rows = self.last_rows.read(before=progress.version).unionByName(settled)
+        passed = clock.from_micros(min(progress.frontier, progress.now))
+        falling_due = self.last_rows.unmerged(progress.version).where(progress.is_new(due) & (due < passed))
+        concerned = settled.select("bike_id").union(falling_due.select("bike_id"))
+        rows = self.last_rows.read(progress.version, keys=concerned).unionByName(settled)
         missed = materialize(
             timeline.follow(rows, cleared_ts=following(F.col("ts")))
-            .where(due < F.coalesce("cleared_ts", clock.from_micros(min(progress.frontier, progress.now))))
+            .where(due < F.coalesce("cleared_ts", passed))
             .withColumns({"alert": F.when(timeline.is_notice(), "overdue").otherwise("silent"), "due_ts": due})
         )
         self.raised.commit(missed.where(progress.is_new("due_ts")), progress.version)
@@ -83,7 +86,7 @@ class CellSupply(TimelineService):
         return moves.groupBy(*geo.CELL).agg(*(F.sum(name).alias(name) for name in ("arrivals", "departures")))
 
     def follow(self, settled: DataFrame, progress: Progress) -> None:
-        earlier = self.last_rows.read(before=progress.version, keys=settled.select("bike_id").distinct())
+        earlier = self.last_rows.read(before=progress.version, keys=settled.select("bike_id"))
         moves = timeline.cell_moves(earlier.unionByName(settled)).where(progress.is_new())
         counted = moves.selectExpr(*geo.CELL, "int(change > 0) AS arrivals", "int(change < 0) AS departures")
         self._cells.upsert(counted, progress.version)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
+from pedalgrid.operators.skew import spread_if_small
 from pedalgrid.sources import tables
 from pedalgrid.sources.folders import FileSystem, concurrently, shared_folder
 from pedalgrid.sources.topics import folder_stream
@@ -25,7 +26,7 @@ class Replay:
         times = reduce(DataFrame.union, (log.select("ts") for log in logs))
         first, last = (moment or 0 for moment in times.agg(clock.micros(F.min("ts")), clock.micros(F.max("ts"))).first())
         period = F.call_function("div", clock.micros("ts") - first, F.lit((last - first) // periods + 1))
-        writers = [log.withColumn("period", period).write.partitionBy("period") for log in logs]
+        writers = [spread_if_small(log, "ts").withColumn("period", period).write.partitionBy("period") for log in logs]
         concurrently(*(partial(writer.parquet, f"{self._folder}/held/{index}") for index, writer in enumerate(writers)))
         self.streams = [folder_stream(spark, f"{self._folder}/released/{n}", log.schema) for n, log in enumerate(logs)]
 

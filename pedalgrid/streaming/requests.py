@@ -19,90 +19,106 @@ PRESS_PAUSE = 5 * clock.SECOND
 ANSWER_WITHIN = 60 * clock.SECOND
 _REQUESTS = tables.SCHEMAS["bike_requests"]
 _CELL_WINDOW = ["window_start", *geo.CELL]
-_CELL_WINDOW_SCHEMA = "window_start timestamp_ntz, cell_lat int, cell_lon int"
 
 
 def _later(length: int, ts: str = "ts") -> Column:
     return F.col(ts) + clock.duration(length)
 
 
-class DemandWindows(OrderedService):
-    """Counts requests per map cell and five minutes of the sender's clock.
+class WindowCounts(Service):
+    """Counts distinct marks per map cell and window in Spark's state store, until the watermark passes the window.
 
-    A window is stored once no request for it can arrive in time any more; those that don't go to ``too_late``.
+    Counts only grow. Each micro-batch appends those that it changed, so the highest stored one is current. Rows must
+    arrive in the order of ``ts`` to within ``delay`` microseconds, or the watermark may drop them.
     """
 
-    row_schema = _REQUESTS
+    output_mode = "update"
+    counts: tuple[str, str]
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
+        super().__init__(spark, folder)
+        self.delay = delay
+        columns = ", ".join(f"{name} bigint" for name in self.counts)
+        self.updates = self.log("counts", f"window_start timestamp_ntz, cell_lat int, cell_lon int, {columns}")
+
+    def distinct(self, marks: DataFrame, open_for: int) -> DataFrame:
+        """Each mark once. Its ``window_start`` lies at most ``open_for`` microseconds before that of earlier marks."""
+        stamped = marks.withColumn("stamp", F.timestamp_micros(clock.micros("window_start")))
+        return stamped.withWatermark("stamp", f"{open_for + WINDOW + self.delay} microseconds").dropDuplicates()
+
+    def windows(self) -> DataFrame:
+        highest = (F.max(name).alias(name) for name in self.counts)
+        return self.updates.read().groupBy(*_CELL_WINDOW).agg(*highest)
+
+
+class DemandWindows(WindowCounts):
+    """Counts requests and riders per five minutes of the sender's clock; overdue requests go to ``too_late``."""
+
+    counts = ("requests", "riders")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
         super().__init__(spark, folder, delay)
-        self.windows = self.log("windows", f"{_CELL_WINDOW_SCHEMA}, requests bigint, riders bigint")
         self.too_late = self.log("too_late", _REQUESTS)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return tables.usable(requests, "user_id")
+        # A request leaves one mark for itself and one for its rider. An overdue one passes through as a group of its
+        # own, in the window of its arrival.
+        overdue = F.col("ts") > clock.event_time() + clock.duration(TOO_LATE)
+        counted_at = F.when(overdue, F.col("ts")).otherwise(clock.event_time())
+        marks = tables.usable(requests, "user_id").select(
+            clock.period_start(counted_at, WINDOW).alias("window_start"),
+            *geo.cell(),
+            F.when(overdue, F.struct(*requests.columns)).alias("overdue"),
+            F.expr("stack(2, seq, NULL, NULL, user_id) AS (request, rider)"),
+        )
+        groups = self.distinct(marks, TOO_LATE).groupBy("stamp", *_CELL_WINDOW, "overdue")
+        return groups.agg(F.count("request").alias("requests"), F.count("rider").alias("riders"))
 
-    def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        in_time = F.col("ts") <= clock.event_time() + clock.duration(TOO_LATE)
-        self.too_late.commit(rows.where(~in_time & progress.is_settled()), progress.version)
-        counted = rows.where(in_time).withColumn("window_start", clock.period_start(clock.event_time(), WINDOW))
-        closed = progress.is_settled(_later(WINDOW + TOO_LATE, "window_start"))
-        counts = [F.count("*").alias("requests"), F.count_distinct("user_id").alias("riders")]
-        self.windows.commit(counted.where(closed).groupBy("window_start", *geo.cell()).agg(*counts), progress.version)
-        return counted.where(~closed).drop("window_start").union(rows.where(~in_time & ~progress.is_settled()))
+    def process(self, batch: DataFrame, version: int) -> None:
+        changed = materialize(batch)
+        self.updates.commit(changed.where("overdue IS NULL"), version)
+        self.too_late.commit(changed.where("overdue IS NOT NULL").select("overdue.*"), version)
 
 
 def demand_windows_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count requests live per map cell and five minutes, setting aside those that arrive too late."""
     service = DemandWindows(spark, output)
     Replay.of_tables(spark, data_dir, "bike_requests").run(service)
-    return service.windows.read()
+    return service.windows()
 
 
-class SurgeAlerts(Service):
+class SurgeAlerts(WindowCounts):
     """Alerts when a cell's riders of a quarter of an hour are many more than those of the quarter before.
 
-    Each request marks its rider in the sliding windows that hold it, and in those for which it is the quarter before.
-    Spark's state store keeps the marks distinct and counted until the watermark passes a window's end. An alert is
-    raised as soon as it holds, and its count is updated while the window lasts.
+    An alert is raised as soon as it holds, and its count is updated while the window lasts.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
-        super().__init__(spark, folder)
-        self.delay = delay
-        self._busy = self.table("busy", f"{_CELL_WINDOW_SCHEMA}, riders bigint, riders_before bigint", self._highest)
-
-    @staticmethod
-    def _highest(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_CELL_WINDOW).agg(*(F.max(name).alias(name) for name in ("riders", "riders_before")))
+    counts = ("riders", "riders_before")
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        window_end = F.timestamp_micros((clock.period_no("ts", WINDOW) + F.col("ahead")) * WINDOW)
-        return (
+        # A request marks its rider in the sliding windows that hold it, and in those whose quarter before does.
+        steps_back = F.explode(F.sequence(F.lit(-SURGE_WINDOWS), F.lit(SURGE_WINDOWS - 1)))
+        start = clock.from_micros((clock.period_no("ts", WINDOW) - F.col("back")) * WINDOW)
+        marks = (
             tables.usable(requests, "user_id")
-            .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(2 * SURGE_WINDOWS))))
-            .select(window_end.alias("window_end"), *geo.cell(), "user_id", (F.col("ahead") <= SURGE_WINDOWS).alias("inside"))
-            .withWatermark("window_end", f"{2 * SURGE_WINDOWS * WINDOW + self.delay} microseconds")
-            .dropDuplicates()
-            .groupBy("window_end", *geo.CELL)
-            .agg(F.count_if(F.col("inside")).alias("riders"), F.count_if(~F.col("inside")).alias("riders_before"))
+            .withColumn("back", steps_back)
+            .select(start.alias("window_start"), *geo.cell(), "user_id", (F.col("back") >= 0).alias("inside"))
         )
+        inside = F.col("inside")
+        groups = self.distinct(marks, (2 * SURGE_WINDOWS - 1) * WINDOW).groupBy("stamp", *_CELL_WINDOW)
+        return groups.agg(F.count_if(inside).alias("riders"), F.count_if(~inside).alias("riders_before"))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        start = clock.from_micros(F.unix_micros("window_end") - SURGE_WINDOWS * WINDOW)
-        self._busy.upsert(batch.where(F.col("riders") >= SURGE_RIDERS).withColumn("window_start", start), version)
-
-    def alerts(self) -> DataFrame:
-        return self._busy.read().where(F.col("riders") >= SURGE_FACTOR * F.col("riders_before"))
+        surges = F.col("riders") >= F.greatest(F.lit(SURGE_RIDERS), SURGE_FACTOR * F.col("riders_before"))
+        # The batch is computed even if its alerts are stored already, since that is what updates the state store.
+        self.updates.commit(materialize(batch.where(surges)), version)
 
 
 def demand_surge_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when the number of riders asking in a map cell jumps."""
     service = SurgeAlerts(spark, output)
     Replay.of_tables(spark, data_dir, "bike_requests").run(service)
-    return service.alerts()
+    return service.windows()
 
 
 class RequestGate(OrderedService):

@@ -84,6 +84,7 @@ def test_optimal_batches(data):
     _assert_least_total_walk(data, data.run(offers.match_optimal_batches))
 
 
-def test_optimal_batches_look_further_when_they_must(data):
+def test_optimal_batches_in_parts_and_from_few_candidates(data):
     stays = timeline.free_stays(timeline.read(data.spark, data.folder))
-    _assert_least_total_walk(data, rows_of(offers.least_total_walk(tables.requests(data.spark, data.folder), stays, spare=1)))
+    requests = tables.requests(data.spark, data.folder)
+    _assert_least_total_walk(data, rows_of(offers.least_total_walk(requests, stays, spare=1, crowd=3)))

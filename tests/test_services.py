@@ -59,8 +59,8 @@ IN_ORDER = {
     chat.RoomConversations: (["chat_messages"], lambda s: s.conversations(), chat_sql.ROOM_CONVERSATIONS_STREAM),
     fleet.BikeAlerts: (TIMELINE, lambda s: s.alerts(), fleet_sql.BIKE_ALERTS_STREAM),
     fleet.CellSupply: (TIMELINE, lambda s: s.cells(), fleet_sql.CELL_SUPPLY_STREAM),
-    requests.DemandWindows: (["bike_requests"], lambda s: s.windows.read(), requests_sql.DEMAND_WINDOWS_STREAM),
-    requests.SurgeAlerts: (["bike_requests"], lambda s: s.alerts(), requests_sql.DEMAND_SURGE_STREAM),
+    requests.DemandWindows: (["bike_requests"], lambda s: s.windows(), requests_sql.DEMAND_WINDOWS_STREAM),
+    requests.SurgeAlerts: (["bike_requests"], lambda s: s.windows(), requests_sql.DEMAND_SURGE_STREAM),
     requests.RequestOutcomes: (
         ["bike_requests", "match_notices"],
         lambda s: s.outcomes.read(),
@@ -151,6 +151,16 @@ def test_crashes_between_output_and_state_lose_and_double_nothing(spark, tmp_pat
     assert sorted(row["seq"] for row in rows_of(restarted().bubbles.read())) == [1, 2, 3]
 
 
+def test_overdue_requests_are_set_aside_once(spark, tmp_path):
+    feeder, service = Feeder(spark, tmp_path, "bike_requests"), requests.DemandWindows(spark, f"{tmp_path}/state")
+    request = {"ts": at(9_000), "user_id": "kim", "lat": 1.0, "lon": 1.0}
+    for _ in range(2):
+        feeder.add([request | {"seq": 1, "sent_ts": at(8_400)}, request | {"seq": 2, "sent_ts": at(0)}])
+        service.catch_up(*feeder.streams)
+    assert [(row["window_start"], row["requests"]) for row in rows_of(service.windows())] == [(at(8_400), 1)]
+    assert [row["seq"] for row in rows_of(service.too_late.read())] == [2]
+
+
 def test_alert_is_raised_while_the_stream_runs_and_the_bike_stays_silent(spark, tmp_path):
     feeder, service = Feeder(spark, tmp_path, *TIMELINE), fleet.BikeAlerts(spark, f"{tmp_path}/state")
     for seq, table, second in [(1, "match_notices", 0), (2, "bike_locations", 7_201)]:
