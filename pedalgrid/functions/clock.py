@@ -19,8 +19,9 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since the epoch."""
-    elapsed = (F.col(ts) if isinstance(ts, str) else ts) - F.expr(_EPOCH)
-    return (elapsed.cast("decimal(18,6)") * SECOND).cast("bigint")
+    if isinstance(ts, str):
+        return F.expr(f"bigint(CAST({ts} - {_EPOCH} AS decimal(18, 6)) * {SECOND})")
+    return ((ts - F.expr(_EPOCH)).cast("decimal(18, 6)") * SECOND).cast("bigint")
 
 
 def duration(length: Column | int) -> Column:

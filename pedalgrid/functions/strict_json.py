@@ -67,12 +67,6 @@ def json_text(value: Column) -> Column:
     return F.when(value.isNull(), "null").when(value.startswith(_MARK), quoted).otherwise(unmarked)
 
 
-def number_in_text(text: Column) -> Column:
-    """Text as a double if, spaces trimmed, it is a JSON number."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
-
-
 def bare_number(value: Column) -> Column:
     """An unquoted number. The parser puts quotes around one that overflows to infinity."""
     return F.when(~value.startswith(_MARK), F.btrim(value, F.lit('"')).try_cast("double"))
@@ -80,7 +74,8 @@ def bare_number(value: Column) -> Column:
 
 def number(value: Column) -> Column:
     """A number, bare or quoted."""
-    return F.coalesce(bare_number(value), number_in_text(string(value)))
+    quoted = F.trim(string(value))
+    return F.coalesce(bare_number(value), F.when(quoted.rlike(_NUMBER), quoted.try_cast("double")))
 
 
 def digits(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
+from pedalgrid.sources.tables import time_span
 
 HELD_OUT_DAYS = 7
 
@@ -20,7 +21,7 @@ class Holdout:
 
     @classmethod
     def of(cls, log: DataFrame) -> "Holdout":
-        first, last = (value or 0 for value in log.agg(clock.micros(F.min("ts")), clock.micros(F.max("ts"))).first())
+        first, last = time_span(log)
         return cls(first - first % clock.DAY, last - last % clock.DAY - (HELD_OUT_DAYS - 1) * clock.DAY, last)
 
     def is_past(self, ts: str) -> Column:

@@ -51,5 +51,6 @@ def bike_pickup_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split, returns = Holdout.of(rows), materialize(labelled_returns(rows))
     moment = clock.micros("ts")
     # A return is learned from only if its six hours were over before the cutoff.
-    past, held_out = returns.where(moment < split.cutoff - SOON), returns.where(moment.between(split.cutoff, split.end - SOON))
+    past = returns.where(moment < split.cutoff - SOON)
+    held_out = returns.where(moment.between(split.cutoff, split.end - SOON))
     return predict_pickups(past, held_out).select("seq", "taken", "probability")

@@ -60,12 +60,14 @@ def fault_scores(bikes: DataFrame) -> DataFrame:
     the length of those excesses. Quartiles are used, since the faulty trackers would distort a mean.
     """
     bikes = materialize(bikes)
-    quartiles = bikes.agg(*(F.percentile_approx(F.expr(sql), [0.25, 0.5, 0.75]) for sql, _ in _SYMPTOMS.values())).first()
+    sketches = [F.percentile_approx(F.expr(sql), [0.25, 0.5, 0.75]) for sql, _ in _SYMPTOMS.values()]
+    quartiles = bikes.agg(*sketches).first()
     excess = {}
     for (fault, (sql, least_spread)), found in zip(_SYMPTOMS.items(), quartiles):
         low, median, high = found or (0.0, 0.0, 0.0)
         excess[fault] = F.greatest((F.expr(sql) - median) / max((high - low) / 1.349, least_spread), F.lit(0.0))
-    worst = F.greatest(*(F.struct(value.alias("excess"), F.lit(fault).alias("fault")) for fault, value in excess.items()))
+    faults = [F.struct(value.alias("excess"), F.lit(fault).alias("fault")) for fault, value in excess.items()]
+    worst = F.greatest(*faults)
     score = F.sqrt(sum(value * value for value in excess.values()))
     scored = bikes.withColumns(
         {"score": score, "main_fault": F.when(worst["excess"] >= _SUSPECT_FROM, worst["fault"]), "health": -score}
@@ -75,4 +77,5 @@ def fault_scores(bikes: DataFrame) -> DataFrame:
 
 def tracker_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each bike's tracker by its report rate, silences, clock errors and position jumps, for repair."""
-    return fault_scores(symptoms(tables.read(spark, data_dir, "bike_locations"), tables.read(spark, data_dir, "match_notices")))
+    locations, notices = (tables.read(spark, data_dir, name) for name in ("bike_locations", "match_notices"))
+    return fault_scores(symptoms(locations, notices))

@@ -42,7 +42,8 @@ class Rule:
 
     It takes nothing farther than ``reach``. Finding nothing, it waits up to ``patience`` ticks and takes the
     nearest of the items that appear first. With ``stretch`` or ``slack`` it settles for any item within
-    ``stretch`` times the least distance plus ``slack``, which saves passes.
+    ``stretch`` times the least distance plus ``slack`` rather than search further tiles or displace a later request,
+    which saves passes.
     """
 
     metric: Degrees = DEGREES
@@ -95,7 +96,7 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
     (request_count, first_tick, last_tick, zones_are_markets), item_count = concurrently(summary.first, items.count)
     if not request_count:
         return empty(requests.sparkSession, _SERVED)
-    probes = requests.withColumnRenamed("turn", "probe_id")
+    probes = requests.selectExpr("turn AS probe_id", "zone", "market", "tick", "lat", "lon")
     present = items.where(f"until > {first_tick} AND since <= {last_tick + rule.patience}")
     if zones_are_markets and request_count <= sizes.block and item_count <= sizes.pool:
         state = _serve_one_block_per_zone(probes, present, rule)
@@ -296,8 +297,10 @@ def _choose(rule: Rule, shelf: Arrays, place: int, lat: float, lon: float, tick:
         if (low == 0 or lats[low - 1] < lat - span) and (high >= len(lats) or lats[high] > lat + span):
             break
         half *= 4
-    near = (distance <= radius).nonzero()[0]
+    near = (distance <= min(rule.tolerated(radius), rule.reach)).nonzero()[0]
     if len(near) > 1:
-        ready = np.maximum(shelf["since"][index[near]], tick)
-        near = near[np.lexsort((shelf["item_id"][index[near]], distance[near], ready))]
+        options = index[near]
+        displaces = (shelf["holder"][options] != _NOBODY) & (rule.tolerated(radius) > radius)
+        ready = np.maximum(shelf["since"][options], tick)
+        near = near[np.lexsort((shelf["item_id"][options], distance[near], displaces, ready))]
     return (index[near[0]], distance[near[0]]) if len(near) else (-1, np.inf)

@@ -4,11 +4,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalgrid.operators.skew import spread
+from pedalgrid.operators.skew import spread, spread_together
 
 Arrays = dict[str, np.ndarray]
 
@@ -22,14 +22,11 @@ def _arrays(table: pa.Table, skip: Sequence[str] = ()) -> Arrays:
     return {name: table[name].to_numpy() for name in table.column_names if name not in skip}
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return spread(rows.toDF(*rows.columns), *keys).groupBy(*keys)
-
-
 def per_group(rows: DataFrame, keys: Sequence[str], function: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
     """Apply ``function`` to each group's columns, which hold no nulls."""
     target = to_arrow_schema(StructType.fromDDL(schema))
-    return _grouped(rows, keys).applyInArrow(lambda table: pa.table(function(_arrays(table)), schema=target), schema)
+    groups = spread(rows, *keys).groupBy(*keys)
+    return groups.applyInArrow(lambda table: pa.table(function(_arrays(table)), schema=target), schema)
 
 
 def per_group_pair(
@@ -41,4 +38,6 @@ def per_group_pair(
     def apply(left_table, right_table):
         return pa.table(function(_arrays(left_table, keys), _arrays(right_table, keys)), schema=target)
 
-    return _grouped(left, keys).cogroup(_grouped(right, keys)).applyInArrow(apply, schema)
+    # Renaming gives each side columns of its own, in case both come from one table.
+    left, right = spread_together(left.toDF(*left.columns), right.toDF(*right.columns), keys)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
 from pedalgrid.operators.ordered import along, running_count
-from pedalgrid.operators.skew import spread, with_salts
+from pedalgrid.operators.skew import spread, spread_together, with_salts
 from pedalgrid.sources.folders import materialize
 
 _OPENS, _CLOSES, _MOMENT = 0, 1, 2
@@ -42,5 +42,5 @@ def containing(moments: DataFrame, intervals: DataFrame, key: str, start: str, e
         .select(key, *carried, "low", "high", F.expr(f"explode(sequence(low div {_PAGE}, high div {_PAGE})) AS page"))
     )
     page = [key, "page", "salt"]
-    ranges, pages = (spread(side, *page) for side in with_salts(ranges, moments.join(places, "seq"), [key, "page"]))
+    ranges, pages = spread_together(*with_salts(ranges, moments.join(places, "seq"), [key, "page"]), page)
     return ranges.join(pages, page).where("number BETWEEN low AND high").select(*moments.columns, *carried)

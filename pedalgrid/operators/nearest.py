@@ -107,7 +107,8 @@ def _count_in_tile(probes: Arrays, items: Arrays) -> Arrays:
     )
     # A probe that reaches the whole tile only needs to know how many of its items are present.
     covers = DEGREES.between(0.0, 0.0, north, east) <= probes["reach"]
-    arrived, left = (np.searchsorted(np.sort(items[end]), probes["tick"][covers], "right") for end in ("since", "until"))
+    ticks = probes["tick"][covers]
+    arrived, left = (np.searchsorted(np.sort(items[end]), ticks, "right") for end in ("since", "until"))
     ids, counts = [probes["probe_id"][covers]], [arrived - left]
     for few, _, distance in _distance_tables(take(probes, ~covers), items):
         ids.append(few["probe_id"])

@@ -3,7 +3,7 @@
 A window partitioned by bike, user or room sends all rows of a key to one task, and one without a key sends
 everything there. :func:`along` instead cuts hot keys into chunks at landmark rows, runs the window inside each
 chunk, and completes it with one summary row per chunk. Other keys stay whole and pay nothing. The rows are
-shuffled once.
+shuffled once. Input of a few megabytes gets the plain window.
 """
 
 from collections.abc import Sequence
@@ -73,9 +73,9 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
     """
     valued = rows.withColumns({f"_value_{name}": measure.value for name, measure in measures.items()})
 
-    def columns(template: str, alias: str = "{}", window: str = "") -> list[str]:
+    def columns(template: str, alias: str = "{name}", window: str = "") -> list[str]:
         return [
-            getattr(measure, template).format(value=f"_value_{name}", window=window, name=name) + f" AS {alias.format(name)}"
+            f"{getattr(measure, template)} AS {alias}".format(name=name, value=f"_value_{name}", window=window)
             for name, measure in measures.items()
         ]
 
@@ -87,8 +87,8 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
     carried = (
         chunked.where("_cuts IS NOT NULL")
         .groupBy(*chunk_keys)
-        .agg(*map(F.expr, columns("chunk_summary", "_value_{}")))
-        .selectExpr(*chunk_keys, *columns("across_chunks", "_carried_{}", _window(keys, ["_chunk"])))
+        .agg(*map(F.expr, columns("chunk_summary", "{value}")))
+        .selectExpr(*chunk_keys, *columns("across_chunks", "_carried_{name}", _window(keys, ["_chunk"])))
     )
     return inside.join(F.broadcast(carried), chunk_keys, "left").selectExpr(*rows.columns, *columns("combined"))
 

@@ -24,12 +24,25 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size())) < limit
 
 
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks to give work on these inputs: the shuffle partitions, but for small input at most the cores."""
+    partitions = shuffle_partitions(inputs[0])
+    cores = inputs[0].sparkSession.sparkContext.defaultParallelism
+    return cores if cores < partitions and all(map(is_small, inputs)) else partitions
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions by their keys.
+    """Deal rows out over a fixed number of tasks by their keys.
 
     Spark merges partitions that hold few bytes. This stops it where few bytes make much work or much output.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(task_count(rows), *keys)
+
+
+def spread_together(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`spread` both sides of a join alike."""
+    tasks = task_count(left, right)
+    return left.repartition(tasks, *keys), right.repartition(tasks, *keys)
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:

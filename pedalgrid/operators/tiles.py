@@ -37,9 +37,7 @@ class Tiles:
     @classmethod
     def build(cls, items: DataFrame, capacity: int) -> "Tiles":
         """Tile ``items``, which are read several times and so should be a stored table."""
-        placed = items.select(*ITEM).withColumns(
-            {"tile": F.col("zone"), "parent": F.col("zone"), "first": F.col("since"), "last": F.col("until") - 1}
-        )
+        placed = _at_root(items.selectExpr(*ITEM, "zone AS parent", "since AS first", "until - 1 AS last"))
         levels = []
         while True:
             levels.append(materialize(_describe(placed)))
@@ -59,9 +57,7 @@ class Tiles:
         """
         columns = probes.columns
         by_nearness = Window.partitionBy("probe_id").orderBy("gap", "gap_id", "tile")
-        frontier = spread(probes, "probe_id").withColumns(
-            {"tile": F.col("zone"), "gap": F.lit(0.0), "gap_id": F.lit(0).cast("bigint")}
-        )
+        frontier = _at_root(spread(probes, "probe_id")).selectExpr("*", "0D AS gap", "0L AS gap_id")
         for level in self.levels:
             # A row without a tile stands for everything passed over, and keeps the least distance of that.
             found, passed_over = F.col("child").isNotNull(), F.col("tile").isNull()
@@ -94,7 +90,7 @@ class Tiles:
 
     def within_reach(self, probes: DataFrame) -> DataFrame:
         """One row for each probe and each ``tile`` that may hold an item within its ``reach``."""
-        frontier = probes.withColumn("tile", F.col("zone"))
+        frontier = _at_root(spread(probes, "probe_id"))
         for level in self.levels:
             children = _join_children(frontier, level, DEGREES, 0, "inner")
             frontier = children.select(*probes.columns, F.col("child").alias("tile"))
@@ -108,7 +104,13 @@ class Tiles:
         return dealt.drop("shares", "zone"), copied.drop("shares", "zone")
 
 
+def _at_root(rows: DataFrame) -> DataFrame:
+    # Behind a generator even a constant zone stays a join key, so the first level is a hash join like the others.
+    return rows.withColumn("tile", F.explode(F.array("zone")))
+
+
 def _join_children(frontier: DataFrame, level: DataFrame, metric: Degrees, patience: int, how: str) -> DataFrame:
+    """Step from each row's tile to those of its at most ``_MAX_CHILDREN`` children that are in reach at its time."""
     children = level.select(
         "parent", F.col("tile").alias("child"), "south", "north", "west", "east", "earliest", "latest", "least_id"
     )

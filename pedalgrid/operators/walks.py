@@ -35,13 +35,15 @@ def long_run_shares(links: DataFrame, follow: float, links_per_block: int = LINK
     block = F.expr(f"if(degree > {links_per_block}, -degrees, degrees div {links_per_block})")
     nodes = materialize(along(nodes, [], ["node"], degrees=running_sum(F.col("degree"))).withColumn("block", block))
     leaving = salted_join(links, nodes.selectExpr("node AS source", "weight_out", "block"), ["source"])
-    leaving = leaving.select("source", "target", "block", (follow * F.col("weight") / F.col("weight_out")).alias("chance"))
+    chance = follow * F.col("weight") / F.col("weight_out")
+    leaving = leaving.select("source", "target", "block", chance.alias("chance"))
     steps = materialize(leaving.join(nodes.selectExpr("node AS target", "block AS target_block"), "target"))
     inner, crossing = steps.where("block = target_block"), steps.where("block <> target_block")
 
     fed = nodes.select("node", "block", F.lit(0.0).alias("inflow"))
     while True:
-        visits = materialize(per_group_pair(fed, inner, ["block"], partial(_solve, follow), "node bigint, visits double"))
+        solved = per_group_pair(fed, inner, ["block"], partial(_solve, follow), "node bigint, visits double")
+        visits = materialize(solved)
         inflows = (
             crossing.join(visits.withColumnRenamed("node", "source"), "source")
             .groupBy(F.col("target").alias("node"))

@@ -20,7 +20,8 @@ _COUNTERS_PER_DAY = 4_000
 
 def notice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every published match named a free bike where it stood, and so find bikes handed to two riders."""
-    rows = timeline.follow(timeline.read(spark, data_dir), before=previous(F.struct("kind", "ts", "lat", "lon", "user_id")))
+    row = F.struct("kind", "ts", "lat", "lon", "user_id")
+    rows = timeline.follow(timeline.read(spark, data_dir), before=previous(row))
     taken = timeline.is_notice("before.kind")
     verdict = (
         F.when(F.col("before").isNull(), "unknown_bike")

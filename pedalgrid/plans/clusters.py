@@ -27,7 +27,8 @@ def heaps(bikes: DataFrame, within: float = NEIGHBOURS_WITHIN) -> DataFrame:
     placed = bikes.withColumns({"row": F.floor(F.col("lat") / side), "col": F.floor(F.col("lon") / side)})
     placed = materialize(placed.withColumn("square", F.concat_ws(":", "row", "col")))
     labels = connected_components(_square_links(placed, within)).toDF("square", "heap")
-    labelled = materialize(salted_join(placed, labels, ["square"], "left").withColumn("heap", F.coalesce("heap", "square")))
+    labelled = salted_join(placed, labels, ["square"], "left")
+    labelled = materialize(labelled.withColumn("heap", F.coalesce("heap", "square")))
     sizes = labelled.groupBy("heap").agg(F.min("bike_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
     return salted_join(labelled, sizes, ["heap"]).select(*bikes.columns, "cluster_id", "cluster_size")
 
@@ -43,7 +44,7 @@ def _square_links(placed: DataFrame, within: float) -> DataFrame:
         for north, east in _DIRECTIONS
     ]
     squares = placed.groupBy("square", "row", "col").agg(F.array(*outermost).alias("rim"))
-    steps = F.array(*(F.struct((F.col("row") + up).alias("row"), (F.col("col") + on).alias("col")) for up, on in _AHEAD))
+    steps = F.array(*(F.expr(f"named_struct('row', row + {north}, 'col', col + {east})") for north, east in _AHEAD))
     pairs = squares.select(F.col("square").alias("a"), F.col("rim").alias("own"), F.inline(steps)).join(
         squares.withColumnRenamed("square", "b"), ["row", "col"]
     )

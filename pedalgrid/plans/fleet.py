@@ -77,7 +77,8 @@ def bike_status_history(spark: SparkSession, data_dir: str, output: str | None =
     A run on an existing history merges in the later rows, closing the versions that they end.
     """
     history = StatusHistory(spark, Output(spark, output).path("history"))
-    history.load(timeline.read(spark, data_dir))
+    for load in timeline.backlog_and_last_day(timeline.read(spark, data_dir)):
+        history.load(load)
     return history.read()
 
 
@@ -123,7 +124,11 @@ def idle_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     idle, requests = materialize_all(idle, requests)
     probes = idle.select(
-        F.col("bike_id").alias("probe_id"), F.lit("all").alias("zone"), "lat", "lon", clock.micros("idle_since").alias("tick")
+        F.col("bike_id").alias("probe_id"),
+        F.lit("all").alias("zone"),
+        "lat",
+        "lon",
+        clock.micros("idle_since").alias("tick"),
     )
     nearby = count_within(probes, Tiles.build(requests, TILE_CAPACITY), NEARBY).toDF("bike_id", "requests_nearby")
     return idle.join(nearby, "bike_id", "left").fillna({"requests_nearby": 0})
@@ -133,9 +138,15 @@ def map_tiles(bikes: DataFrame) -> DataFrame:
     """Bikes summed up per Web Mercator tile at every zoom level; coarser tiles are rolled up from the finest."""
     finest, side = ZOOMS[-1], 2 ** ZOOMS[-1]
     shares = {"x": (F.col("lon") + 180) / 360, "y": (1 - F.asinh(F.tan(F.radians("lat"))) / math.pi) / 2}
-    indexes = [F.floor(F.least(F.greatest(share * side, F.lit(0)), F.lit(side - 1))).alias(n) for n, share in shares.items()]
+    indexes = [
+        F.floor(F.least(F.greatest(share * side, F.lit(0)), F.lit(side - 1))).alias(axis)
+        for axis, share in shares.items()
+    ]
     sums = bikes.groupBy(*indexes).agg(
-        F.count("*").alias("bikes"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"), F.min("bike_id").alias("least")
+        F.count("*").alias("bikes"),
+        F.sum("lat").alias("lat"),
+        F.sum("lon").alias("lon"),
+        F.min("bike_id").alias("least"),
     )
     return (
         sums.withColumn("zoom", F.explode(F.lit(list(ZOOMS))))
@@ -151,4 +162,5 @@ def map_tiles(bikes: DataFrame) -> DataFrame:
 
 def free_bike_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group the free bikes into map tiles at zoom levels 8 to 16, so that a page can draw a large fleet."""
-    return Output(spark, output).table("tiles", map_tiles(timeline.free_bikes(timeline.read(spark, data_dir))), ["zoom"])
+    bikes = timeline.free_bikes(timeline.read(spark, data_dir))
+    return Output(spark, output).table("tiles", map_tiles(bikes), ["zoom"])

@@ -44,7 +44,8 @@ FREE_BIKE_TILES = f"""
 WITH {TIMELINE}
 SELECT zoom::INT AS zoom,
        least(greatest(floor((lon + 180) / 360 * pow(2, zoom)), 0), pow(2, zoom) - 1)::INT AS tile_x,
-       least(greatest(floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * pow(2, zoom)), 0), pow(2, zoom) - 1)::INT AS tile_y,
+       least(greatest(floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * pow(2, zoom)), 0), pow(2, zoom) - 1)::INT
+           AS tile_y,
        count(*) AS bikes, avg(lat) AS mean_lat, avg(lon) AS mean_lon, min(bike_id) AS min_bike_id
 FROM timeline, range(8, 17) zooms(zoom) WHERE after IS NULL AND NOT notice GROUP BY ALL
 """

@@ -63,7 +63,8 @@ def changes_per_batch(rows: DataFrame) -> DataFrame:
     """The net change that each five-second batch of a timeline makes to the free bikes."""
     batched = rows.drop("user_id").withColumn("batch_id", clock.batch_id())
     spot = F.when(timeline.is_location(), F.struct("lat", "lon")).alias("new")
-    after = materialize(last_per_key(batched, ["bike_id", "batch_id"], timeline.ORDER).select("bike_id", "batch_id", spot))
+    batch_ends = last_per_key(batched, ["bike_id", "batch_id"], timeline.ORDER)
+    after = materialize(batch_ends.select("bike_id", "batch_id", spot))
     return (
         along(after, ["bike_id"], ["batch_id"], before=previous(F.struct("new")))
         .withColumn("old", F.col("before.new"))
@@ -140,12 +141,6 @@ class PositionTable:
         return self._table.read().selectExpr("bike_id", *stored, "by_sender.seq <> by_arrival.seq AS overruled")
 
 
-def backlog_and_last_day(rows: DataFrame) -> list[DataFrame]:
-    """A log as two loads: all dates but the last, which a first run catches up on at once, and the last date."""
-    midnight = clock.period_start(timeline.end(rows), clock.DAY)
-    return [rows.where(F.col("ts") < midnight), rows.where(F.col("ts") >= midnight)]
-
-
 def inventory_late_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, only_date: str | None = None
 ) -> DataFrame:
@@ -155,7 +150,7 @@ def inventory_late_merge(
     if only_date:
         table.upsert(locations.where(F.to_date("ts") == date.fromisoformat(only_date)))
     else:
-        for load in backlog_and_last_day(locations):
+        for load in timeline.backlog_and_last_day(locations):
             table.upsert(load)
     return table.read()
 

@@ -127,7 +127,8 @@ def match_with_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_replay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history in fewer passes by accepting a nearly nearest bike; no bike goes to two riders.
 
-    A request doesn't search further tiles if they could hold nothing much nearer than the bike it has found.
+    A request that finds a bike nearly as near neither searches further tiles nor takes a bike that a later request
+    holds, which cuts short the chains of displacement between blocks.
     """
     answers = _replay(spark, data_dir, Matcher(rule=NEARLY_NEAREST)).answers
     return answers.selectExpr(*_REQUEST, "bike_id", "distance")
@@ -157,9 +158,11 @@ def feed_file_matching(spark: SparkSession, data_dir: str, output: str | None =
     requests = wire.valid(records, wire.REQUEST).select("file_id", "record_no", "ts", "user_id", "lat", "lon")
     matcher = Matcher(order=("ts", "file_id"))
     outcome = matcher.run(wire.valid(records, wire.LOCATION), requests, files.saved_inventory(entries))
+    matches = outcome.answers.where("status = 'matched'")
     concurrently(
-        lambda: out.tables(feed_quarantine=files.feed_rejects(records), inventory_quarantine=files.inventory_rejects(entries)),
-        lambda: outcome.answers.where("status = 'matched'").select(wire.match_message()).write.text(out.path("matches")),
+        lambda: out.table("feed_quarantine", files.feed_rejects(records)),
+        lambda: out.table("inventory_quarantine", files.inventory_rejects(entries)),
+        lambda: matches.select(wire.match_message()).write.text(out.path("matches")),
         lambda: _save_inventory(outcome.left_free(), out.path("inventory")),
     )
     return outcome.answers.selectExpr("file_id", "record_no", "user_id", "tick AS batch_id", *ANSWER)

@@ -27,6 +27,7 @@ ANSWER_WINDOW_S = 60
 SMALL_PARTY = 128
 _AS_BIKE = {"probe_id": "seq", "item_id": "bike_id", "item_lat": "bike_lat", "item_lon": "bike_lon"}
 _SPARE = 8
+_FEW_CANDIDATES = 1_000_000
 _CROWD = 500
 _OPTIMALITY_GAP = 0.005
 
@@ -52,7 +53,8 @@ def nearest_bike(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_free_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each rider the three nearest bikes that were free at the moment of asking."""
-    requests, stays = materialize_all(tables.requests(spark, data_dir), timeline.free_stays(timeline.read(spark, data_dir)))
+    stays = timeline.free_stays(timeline.read(spark, data_dir))
+    requests, stays = materialize_all(tables.requests(spark, data_dir), stays)
     found = nearest_stays(requests, stays, clock.micros("ts"), OFFERS_PER_REQUEST)
     return found.select("seq", "choice", "bike_id", "bike_lat", "bike_lon", "distance")
 
@@ -112,11 +114,11 @@ def party_offers(travellers: DataFrame, stays: DataFrame, small_party: int = SMA
 def group_bike_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a room sets out together, offer every traveller a different free bike near them."""
     trips = rooms.trips(tables.read(spark, data_dir, "room_events"), tables.read(spark, data_dir, "presence_events"))
-    placed = trips.where("from_lat IS NOT NULL").selectExpr("seq", "ts", "user_id", "from_lat AS lat", "from_lon AS lon")
+    placed = trips.selectExpr("seq", "ts", "user_id", "from_lat AS lat", "from_lon AS lon").where("lat IS NOT NULL")
     return party_offers(placed, timeline.free_stays(timeline.read(spark, data_dir)))
 
 
-def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE, crowd: int = _CROWD) -> DataFrame:
+def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int | None = None, crowd: int = _CROWD) -> DataFrame:
     """Pair each batch's requests with the bikes free in their region before it, at the least total distance.
 
     Requests at one spot are merged, and a batch of a region is solved from each spot's nearest bikes only,
@@ -131,6 +133,10 @@ def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE,
     spots = materialize(spots.withColumn("tick", F.col("batch_id") * clock.BATCH - 1))
     tiles = Tiles.build(_items(stays, geo.region_name()), TILE_CAPACITY)
 
+    if spare is None:
+        # With as many candidates as its problem has requests a spot is never in doubt, so that is best if affordable.
+        in_full, largest = spots.agg(F.sum("everyone"), F.max("everyone")).first()
+        spare = largest if in_full and in_full <= _FEW_CANDIDATES else _SPARE
     pairs, unsolved = [], spots
     while True:
         unsolved = unsolved.withColumn("wanted", F.least("everyone", F.col("people") + spare))
@@ -186,7 +192,12 @@ def _pair_up(spots: Arrays, bikes: Arrays) -> Arrays:
         nothing = np.zeros(len(riders), dtype=np.int64)
         return {"probe_id": spots["probe_id"], "choice": nothing, "item_id": nothing, "distance": nothing}
     choice = np.arange(len(spot)) - np.searchsorted(spot, spot) + 1
-    return {"probe_id": spots["probe_id"][spot], "choice": choice, "item_id": bikes["item_id"][bike], "distance": distance}
+    return {
+        "probe_id": spots["probe_id"][spot],
+        "choice": choice,
+        "item_id": bikes["item_id"][bike],
+        "distance": distance,
+    }
 
 
 def match_optimal_batches(spark: SparkSession, data_dir: str) -> DataFrame:

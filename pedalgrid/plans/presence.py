@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo
-from pedalgrid.functions.strict_json import number_in_text
 from pedalgrid.operators.ordered import along, following, previous, running_count, running_sum
 from pedalgrid.operators.skew import salted_join
 from pedalgrid.plans import timeline
@@ -15,6 +14,7 @@ from pedalgrid.sources.folders import materialize
 CONNECT, LOGIN, DISCONNECT = 1, 2, 3
 _KINDS = ["connect", "login", "disconnect"]
 ORDER = ["ts", "step", "seq"]
+_DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def steps(presence: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def steps(presence: DataFrame) -> DataFrame:
 
 def login_position() -> Column:
     """The position that a user typed at login as a struct of ``lat`` and ``lon``; null unless both are usable."""
-    lat, lon = (number_in_text(F.get("coordinate", index)) for index in (0, 1))
+    lat, lon = (F.regexp_substr(F.get("coordinate", index), F.lit(_DECIMAL)).cast("double") for index in (0, 1))
     return F.when(geo.on_earth(lat, lon), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
@@ -102,7 +102,8 @@ def connect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     presence = tables.read(spark, data_dir, "presence_events")
     amounts = {"bikes": F.lit(1), **{axis: F.col(axis).cast("decimal(17,14)") for axis in ("lat", "lon")}}
-    share = F.struct(*(F.when(timeline.is_location(), value).otherwise(0).alias(name) for name, value in amounts.items()))
+    free = timeline.is_location()
+    share = F.struct(*(F.when(free, value).otherwise(0).alias(name) for name, value in amounts.items()))
     bike_changes = (
         timeline.follow(timeline.read(spark, data_dir).drop("user_id"), before=previous(share))
         .select("ts", *((share[name] - F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in amounts))

@@ -2,7 +2,7 @@
 
 from pedalgrid.plans.timeline_sql import ON_EARTH, TIMELINE, seconds
 
-_NUMBER = r"'^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
+_NUMBER = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 PRESENCE = f"""
 presence AS (
@@ -25,7 +25,8 @@ sessions AS (SELECT user_id, min(ts) AS connect_ts, gone_ts FROM presence WHERE
 PRESENCE_SESSIONS = f"""
 WITH {PRESENCE}
 SELECT s.user_id, row_number() OVER (PARTITION BY s.user_id ORDER BY connect_ts) AS session_no, connect_ts,
-       nullif(s.gone_ts, TIMESTAMP '9999-01-01') AS disconnect_ts, {seconds("connect_ts", "disconnect_ts")} AS duration_s,
+       nullif(s.gone_ts, TIMESTAMP '9999-01-01') AS disconnect_ts,
+       {seconds("connect_ts", "disconnect_ts")} AS duration_s,
        count(l.seq) AS logins, last(l.user_name ORDER BY l.place) AS user_name
 FROM sessions s LEFT JOIN logins l ON l.user_id = s.user_id AND l.ts BETWEEN s.connect_ts AND s.gone_ts
 GROUP BY s.user_id, connect_ts, s.gone_ts

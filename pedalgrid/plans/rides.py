@@ -71,7 +71,8 @@ def ride_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     middles = flows.withColumn("place", F.expr("explode(array((rides + 1) div 2, rides div 2 + 1))"))
     ranked = along(trips, _FLOW, ["duration_s", "seq"], place=running_count())
-    return middles.join(ranked, [*_FLOW, "place"]).groupBy(*flows.columns).agg(F.avg("duration_s").alias("median_duration_s"))
+    median = F.avg("duration_s").alias("median_duration_s")
+    return middles.join(ranked, [*_FLOW, "place"]).groupBy(*flows.columns).agg(median)
 
 
 def ride_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +90,8 @@ def bike_drift_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = {"source": geo.cell_number(*_FLOW[:2]), "target": geo.cell_number(*_FLOW[2:])}
     links = _between_cells(spark, data_dir).withColumns(ends).groupBy(*ends).agg(F.count("*").alias("weight"))
     return long_run_shares(links, FOLLOWS_A_RIDE).select(
-        *geo.cell_of_number("node"), "share", F.col("weight_out").alias("rides_out"), F.col("weight_in").alias("rides_in")
+        *geo.cell_of_number("node"),
+        "share",
+        F.col("weight_out").alias("rides_out"),
+        F.col("weight_in").alias("rides_in"),
     )

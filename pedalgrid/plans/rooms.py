@@ -122,7 +122,8 @@ def room_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("room_id", F.col("target_id").alias("user_id"))
         .agg(F.min("ts").alias("invited_ts"))
     )
-    joined_by = "CASE WHEN kind = 'create' THEN 'create' WHEN invited_ts <= joined_ts THEN 'invited' ELSE 'uninvited' END"
+    joined_by = """CASE WHEN kind = 'create' THEN 'create'
+                        WHEN invited_ts <= joined_ts THEN 'invited' ELSE 'uninvited' END"""
     stays = salted_join(materialize(memberships(room_events, presence)), invitations, ["room_id", "user_id"], "left")
     return stays.selectExpr("seq", "room_id", "user_id", "joined_ts", "left_ts", f"{joined_by} AS joined_by")
 

@@ -40,7 +40,8 @@ WITH {ROOMS}
 SELECT seq, room_id, user_id, ts AS joined_ts, left_ts,
        CASE WHEN kind = 'create' THEN 'create'
             WHEN EXISTS (
-                SELECT 1 FROM room_rows WHERE kind = 'invite' AND room_id = j.room_id AND target_id = j.user_id AND ts <= j.ts
+                SELECT 1 FROM room_rows
+                WHERE kind = 'invite' AND room_id = j.room_id AND target_id = j.user_id AND ts <= j.ts
             ) THEN 'invited' ELSE 'uninvited' END AS joined_by
 FROM joins j WHERE NOT EXISTS (
     SELECT 1 FROM joins e WHERE e.room_id = j.room_id AND e.user_id = j.user_id AND (e.ts, e.seq) < (j.ts, j.seq)
@@ -53,14 +54,15 @@ WITH {ROOMS},
 invites AS (
     SELECT *,
         EXISTS (SELECT 1 FROM room_rows WHERE kind = 'create' AND user_id = i.user_id AND ts <= i.ts) AS has_room,
-        EXISTS (SELECT 1 FROM sessions WHERE user_id = i.target_id AND connect_ts <= i.ts AND i.ts < gone_ts) AS reached,
+        EXISTS (FROM sessions WHERE user_id = i.target_id AND connect_ts <= i.ts AND i.ts < gone_ts) AS reached,
         (SELECT min(ts) FROM joins
          WHERE kind = 'answer' AND user_id = i.target_id AND room_id = i.room_id AND ts >= i.ts) AS answer_ts
     FROM room_rows i WHERE kind = 'invite'
 )
 SELECT seq, room_id, user_id AS inviter_id, target_id,
        CASE WHEN coalesce(room_id, '') = '' OR NOT has_room THEN 'no_room' WHEN target_id = user_id THEN 'self'
-            WHEN NOT reached THEN 'undelivered' WHEN answer_ts IS NULL THEN 'not_accepted' ELSE 'accepted' END AS outcome,
+            WHEN NOT reached THEN 'undelivered'
+            WHEN answer_ts IS NULL THEN 'not_accepted' ELSE 'accepted' END AS outcome,
        if(outcome = 'accepted', answer_ts, NULL) AS accepted_ts
 FROM invites
 """

@@ -34,7 +34,7 @@ def walking_routes(trips: DataFrame, streets: DataFrame, longest_walk_m: float =
     ``no_start`` for a traveller without a position, ``off_map``, or ``no_route`` if no walk is short enough.
     """
     ways = streets.selectExpr("stack(2, a, b, b, a) AS (here, there)").selectExpr(
-        "here.id AS item_id", "here.lat", "here.lon", "there.id AS next_id", "there.lat AS next_lat", "there.lon AS next_lon"
+        "here.id AS item_id", "here.lat", "here.lon", *(f"there.{part} AS next_{part}" for part in ("id", "lat", "lon"))
     )
     junctions = ways.select("item_id", "lat", "lon").distinct()
     trips, ways, junctions = materialize_all(

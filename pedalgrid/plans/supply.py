@@ -37,7 +37,8 @@ def supply_demand_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         hourly.withColumns({"free_bikes": stock, "hour_start": clock.from_micros(F.col("hour") * clock.HOUR)})
         .where("requests > 0")
-        .selectExpr(*geo.CELL, "hour_start", "requests", "riders", "free_bikes", "greatest(riders - free_bikes, 0) AS shortfall")
+        .withColumn("shortfall", F.expr("greatest(riders - free_bikes, 0)"))
+        .select(*geo.CELL, "hour_start", "requests", "riders", "free_bikes", "shortfall")
     )
 
 
@@ -74,7 +75,7 @@ def rider_sketches(requests: DataFrame) -> DataFrame:
 
 
 def rider_totals() -> list[Column]:
-    """Aggregates over any rows of :func:`rider_sketches`: their requests, and their riders with nobody counted twice."""
+    """Aggregates over any rows of :func:`rider_sketches`: their requests, and their riders, each counted once."""
     return [F.sum("requests").alias("requests"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("riders")]
 
 
@@ -82,7 +83,8 @@ def distinct_riders_approx(spark: SparkSession, data_dir: str, output: str | Non
     """Estimate how many different riders ask for bikes by region and day, and store sketches for other ranges."""
     sketches = Output(spark, output).table("sketches", rider_sketches(tables.requests(spark, data_dir)))
     keys = [*geo.REGION, "request_date"]
-    grain = "coalesce(nullif(concat_ws('_', nvl2(region_lat, 'region', NULL), nvl2(request_date, 'day', NULL)), ''), 'all')"
+    grain = """CASE WHEN region_lat IS NULL THEN nvl2(request_date, 'day', 'all')
+                    ELSE nvl2(request_date, 'region_day', 'region') END"""
     return (
         sketches.groupingSets([keys, geo.REGION, ["request_date"], []], *keys)
         .agg(*rider_totals())

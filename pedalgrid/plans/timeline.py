@@ -52,6 +52,13 @@ def end(rows: DataFrame) -> Column:
     return rows.agg(F.max("ts")).scalar()
 
 
+def backlog_and_last_day(rows: DataFrame) -> list[DataFrame]:
+    """A log as two loads: all dates but the last, which a first run catches up on at once, and the last date."""
+    _, last = tables.time_span(rows)
+    midnight = clock.from_micros(last - last % clock.DAY)
+    return [rows.where(F.col("ts") < midnight), rows.where(F.col("ts") >= midnight)]
+
+
 def last_rows(rows: DataFrame) -> DataFrame:
     """Each bike's last row."""
     return last_per_key(rows, ["bike_id"], ORDER)

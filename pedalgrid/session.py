@@ -1,5 +1,8 @@
 """The Spark session that the command line and the tests run in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,3 +26,17 @@ def build_session(name: str = "pedalgrid", local_cores: int | None = None) -> Sp
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the duration of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pedalgrid.functions import clock, geo, wire
 from pedalgrid.functions import strict_json as js
 from pedalgrid.operators.skew import last_per_key, spread, spread_if_small
+from pedalgrid.sources.folders import FileSystem
 from pedalgrid.sources.stores import Versions
 
 RECORD_OF_FEED = {"locations": wire.LOCATION, "requests": wire.REQUEST}
@@ -44,8 +45,11 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
 
 
 def write_folder(files: DataFrame, folder: str) -> None:
-    """Write each body as a file of its own, for :func:`read_folder`."""
-    spread(files.select("file_id", "body"), "file_id").write.partitionBy("file_id").text(folder)
+    """Write each body that the folder doesn't hold yet as a file of its own, for :func:`read_folder`."""
+    spark = files.sparkSession
+    if FileSystem(spark, folder).exists(folder):
+        files = files.join(read_folder(spark.read, folder), "file_id", "left_anti")
+    spread(files.select("file_id", "body"), "file_id").write.mode("append").partitionBy("file_id").text(folder)
 
 
 def feed_records(files: DataFrame) -> DataFrame:
@@ -118,7 +122,8 @@ def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The saved inventory in a folder of files; of a folder of exports, the newest one."""
     exports = Versions(spark, folder, "body string")
     numbers = exports.numbers()
-    return saved_inventory(inventory_entries(read_folder(spark.read, exports.folder(numbers[-1]) if numbers else folder)))
+    current = exports.folder(numbers[-1]) if numbers else folder
+    return saved_inventory(inventory_entries(read_folder(spark.read, current)))
 
 
 def inventory_bodies(bikes: DataFrame, file_keys: Sequence[str]) -> DataFrame:

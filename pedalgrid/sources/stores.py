@@ -48,7 +48,8 @@ class Versions:
     """Folders ``version=N``: an append-only log when all are read, a replaceable table when the newest is."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark, self.path = spark, path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = FileSystem(spark, path)
 
     def folder(self, number: int) -> str:
@@ -69,7 +70,7 @@ class Versions:
             number = max(self.numbers(), default=-1) + 1
         if not self.has(number):
             staging = self._files.claim(self.path, "_staging")
-            kept = rows.select(*empty(self.spark, self.schema).columns, *partition_by)
+            kept = rows.select(*self.schema.names, *partition_by)
             kept.write.partitionBy(*partition_by).format(file_format).save(staging)
             self._files.move(staging, self.folder(number))
         return number
@@ -141,7 +142,8 @@ class PartitionedVersions:
     """Folders ``<partition columns>/version=N``, for tables that are read or replaced one partition at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
+        self.spark, self.path = spark, path
+        self.schema, self.partition_by = StructType.fromDDL(schema), list(partition_by)
         self._files = FileSystem(spark, path)
 
     def _folders(self, only: dict[str, Iterable]) -> list[str]:
@@ -152,19 +154,19 @@ class PartitionedVersions:
         return self._files.glob("/".join([self.path, *levels, "version=*"]))
 
     def _load(self, folders: list[str]) -> DataFrame:
-        nothing = empty(self.spark, self.schema)
         if not folders:
-            return nothing
+            return empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # Spark files the empty string under the folder name for null.
-        return reader.parquet(*folders).select(*nothing.columns).fillna("", self.partition_by)
+        return reader.parquet(*folders).select(*self.schema.names).fillna("", self.partition_by)
 
     def commit(self, rows: DataFrame, number: int | None = None, emptied: Iterable[str] = ()) -> None:
         """Add a version to each partition that has rows, and an empty one to those in ``emptied`` that have none."""
         if number is None:
             number = max(map(_version_of, self._folders({})), default=-1) + 1
         staging = self._files.claim(self.path, "_staging")
-        rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by).parquet(staging)
+        laid_out = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        laid_out.write.partitionBy(*self.partition_by).parquet(staging)
         for written in self._files.glob("/".join([staging, *(f"{column}=*" for column in self.partition_by)])):
             partition = "/".join(written.split("/")[-len(self.partition_by) :])
             target = f"{self.path}/{partition}/version={number}"

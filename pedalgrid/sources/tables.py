@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.functions import geo
+from pedalgrid.functions import clock, geo
 from pedalgrid.operators.skew import spread_if_small
 
 _LOGGED = "seq bigint, ts timestamp_ntz"
@@ -36,6 +36,12 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read(spark, data_dir, "topic_messages"), "offset_no")
 
 
+def time_span(log: DataFrame) -> tuple[int, int]:
+    """The least and greatest ``ts`` in microseconds; the epoch for a log without rows."""
+    first, last = log.agg(clock.micros("min(ts)"), clock.micros("max(ts)")).first()
+    return first or 0, last or 0
+
+
 def usable(log: DataFrame, id_column: str) -> DataFrame:
     """The rows of a log that have an id and a position on the map."""
     return log.where(F.col(id_column).isNotNull() & geo.on_earth())

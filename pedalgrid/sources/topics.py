@@ -89,7 +89,11 @@ class KafkaTopics:
         self.spark, self.servers, self.ledger = spark, servers, ledger
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+        }
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, topic: str, messages: DataFrame, writer: str, version: int) -> None:

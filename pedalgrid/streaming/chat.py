@@ -82,7 +82,8 @@ class RoomConversations(OrderedService):
         )
         placed = materialize(salted_join(settled.drop("first_ts"), periods, ["room_id", "period"]).drop("period"))
         speakers = placed.where(progress.is_new()).groupBy("room_id", "first_ts", "user_id")
-        self._spoken.commit(speakers.agg(F.max("ts").alias("last_ts"), F.count("*").alias("messages")), progress.version)
+        spoken = speakers.agg(F.max("ts").alias("last_ts"), F.count("*").alias("messages"))
+        self._spoken.commit(spoken, progress.version)
         recent = placed.where(clock.micros(quiet_from) >= min(progress.frontier, progress.now))
         return rows.where(~progress.is_settled()).unionByName(last_per_key(recent, ["room_id"], ["ts", "seq"]))
 

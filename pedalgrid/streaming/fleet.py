@@ -79,7 +79,8 @@ class CellSupply(TimelineService):
 
     def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
         super().__init__(spark, folder, delay)
-        self._cells = self.table("cells", "cell_lat int, cell_lon int, arrivals bigint, departures bigint", self._added_up)
+        schema = "cell_lat int, cell_lon int, arrivals bigint, departures bigint"
+        self._cells = self.table("cells", schema, self._added_up)
 
     @staticmethod
     def _added_up(moves: DataFrame) -> DataFrame:

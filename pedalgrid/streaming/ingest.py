@@ -14,6 +14,7 @@ from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.service import Deliveries, Service
 
 _RECORDS = "file_id bigint, record_no int, ts timestamp_ntz, bike_id bigint, user_id string, lat double, lon double"
+_BAD_RECORDS = "feed string, file_id bigint, record_no int, reason string, payload string"
 _PRESS = "seq bigint, ts timestamp_ntz, user_id string, topic string, status string, payload string"
 _OFFSETS_PER_WORD = 62
 
@@ -21,13 +22,15 @@ _OFFSETS_PER_WORD = 62
 class FileIngest(Service):
     """Publishes the records of one feed's files to a topic. The checkpoint remembers files, so none is sent twice."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, feed: str, topic: str, destination: Topics | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, feed: str, topic: str, destination: Topics | None = None
+    ):
         super().__init__(spark, folder)
         self.feed, self.topic = feed, topic
         self.encode = {"locations": wire.location_message, "requests": wire.request_message}[feed]
         self.destination = destination or FolderTopics(spark, f"{self.folder}/topics")
         self.published = self.log("records", f"{_RECORDS}, message string")
-        self.quarantine = self.log("quarantine", "feed string, file_id bigint, record_no int, reason string, payload string")
+        self.quarantine = self.log("quarantine", _BAD_RECORDS)
 
     def prepare(self, arriving_files: DataFrame) -> DataFrame:
         return files.feed_records(arriving_files.withColumn("feed", F.lit(self.feed)))
@@ -77,9 +80,10 @@ class UiGateway(Service):
         return checked.selectExpr("seq", "ts", "sender_id AS user_id", "topic", "status", "payload")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        fresh = self.presses.admit(batch, version)
+        fresh = self.presses.unseen(batch, version)
         passed = fresh.where("status = 'published'")
         concurrently(
+            partial(self.presses.record, fresh, version),
             partial(self.quarantine.commit, fresh.where("status <> 'published'"), version),
             *(
                 partial(self.destination.publish, topic, passed.where(F.col("topic") == topic), self.folder, version)
@@ -112,7 +116,7 @@ class TopicArchive(Service):
 
     def process(self, batch: DataFrame, version: int) -> None:
         concurrently(
-            lambda: self.archive.admit(batch, version),
+            lambda: self.archive.record(self.archive.unseen(batch, version), version),
             lambda: self._deliveries.upsert(batch.withColumn("deliveries", F.lit(1)), version),
         )
 

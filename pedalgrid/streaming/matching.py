@@ -27,10 +27,9 @@ class MatchingStream(OrderedService):
     """Runs the batch matcher on each stretch of settled ticks, starting from the stored inventory.
 
     The inventory holds each bike's last stay and the last tick at which it was taken, so a step writes only the
-    bikes that changed. Answers are stored before the inventory; a step that is run again takes them as stored.
+    bikes that changed. Answers are stored before the inventory, and a step that is run again keeps the stored ones.
     """
 
-    flushes_when_idle = True
     matcher: Matcher
     request_id: str
 
@@ -67,7 +66,8 @@ class MatchingStream(OrderedService):
         self.answers.commit(outcome.answers, version)
         answers = self.answers.read([version])
         self.announce(answers, version)
-        reported = outcome.stays.where(F.col("since") > -clock.FOREVER).selectExpr("bike_id", "struct(since, lat, lon) AS stay")
+        new_stays = outcome.stays.where(F.col("since") > -clock.FOREVER)
+        reported = new_stays.selectExpr("bike_id", "struct(since, lat, lon) AS stay")
         taken = answers.where("status = 'matched'").selectExpr("bike_id", "tick AS taken")
         self._fleet.upsert(reported.unionByName(taken, allowMissingColumns=True), version)
 
@@ -78,6 +78,7 @@ class MatchingStream(OrderedService):
 class MatchingService(MatchingStream):
     """Matches the location and request topics in five-second batches and publishes to the result topic."""
 
+    idle_seconds = 15.0
     matcher = Matcher(order=BROKER_ORDER)
     request_id = "partition_no int, offset_no bigint"
     row_schema = f"{MESSAGES}, {_RECORD}, reason string"
@@ -120,6 +121,8 @@ class MatchingService(MatchingStream):
 class ImmediateMatcher(MatchingStream):
     """Answers each request from its own region as soon as the stream has moved past its very moment."""
 
+    trigger_interval = "0 seconds"
+    idle_seconds = 1.0
     matcher = Matcher(tick_length=1, by_region=True)
     request_id = "seq bigint"
     row_schema = f"seq bigint, ts timestamp_ntz, {_RECORD}"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
-from pedalgrid.operators.skew import spread_if_small
+from pedalgrid.operators.skew import spread_if_small, task_count
+from pedalgrid.session import setting
 from pedalgrid.sources import tables
 from pedalgrid.sources.folders import FileSystem, concurrently, shared_folder
 from pedalgrid.sources.topics import folder_stream
@@ -22,10 +23,13 @@ class Replay:
         self._files = FileSystem(spark, root)
         self._folder = self._files.claim(root, "replay")
         self._waiting = list(range(periods))
+        self._tasks = task_count(*logs)
 
         times = reduce(DataFrame.union, (log.select("ts") for log in logs))
-        first, last = (moment or 0 for moment in times.agg(clock.micros(F.min("ts")), clock.micros(F.max("ts"))).first())
-        period = F.call_function("div", clock.micros("ts") - first, F.lit((last - first) // periods + 1))
+        first, last = tables.time_span(times)
+        length = (last - first) // periods + 1
+        self._last_period_from = first + (periods - 1) * length
+        period = F.call_function("div", clock.micros("ts") - first, F.lit(length))
         writers = [spread_if_small(log, "ts").withColumn("period", period).write.partitionBy("period") for log in logs]
         concurrently(*(partial(writer.parquet, f"{self._folder}/held/{index}") for index, writer in enumerate(writers)))
         self.streams = [folder_stream(spark, f"{self._folder}/released/{n}", log.schema) for n, log in enumerate(logs)]
@@ -44,8 +48,11 @@ class Replay:
 
     def run(self, service: Service) -> None:
         """Play the remaining periods into a service, which stops and resumes between them, and flush it."""
-        while self._waiting:
-            self.release()
-            service.catch_up(*self.streams)
-        service.finish()
+        service.last_batch_from = self._last_period_from
+        # Spark never merges the partitions of a state store, so their number has to suit the size of the logs.
+        with setting(service.spark, "spark.sql.shuffle.partitions", str(self._tasks)):
+            while self._waiting:
+                self.release()
+                service.catch_up(*self.streams)
+            service.finish()
         self._files.discard(self._folder)

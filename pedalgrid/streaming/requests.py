@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pedalgrid.functions import clock, geo
 from pedalgrid.operators.ordered import as_of
 from pedalgrid.operators.throttle import throttle
+from pedalgrid.session import setting
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import materialize
+from pedalgrid.sources.folders import concurrently, materialize
 from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.service import OrderedService, Progress, Service
 
@@ -41,6 +43,11 @@ class WindowCounts(Service):
         columns = ", ".join(f"{name} bigint" for name in self.counts)
         self.updates = self.log("counts", f"window_start timestamp_ntz, cell_lat int, cell_lon int, {columns}")
 
+    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
+        # Counts are stored as they change, so a micro-batch without input would have nothing to add.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return super().start(*streams, **options)
+
     def distinct(self, marks: DataFrame, open_for: int) -> DataFrame:
         """Each mark once. Its ``window_start`` lies at most ``open_for`` microseconds before that of earlier marks."""
         stamped = marks.withColumn("stamp", F.timestamp_micros(clock.micros("window_start")))
@@ -122,7 +129,7 @@ def demand_surge_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 
 class RequestGate(OrderedService):
-    """Passes a rider's request on to ``clean_feed`` only if five seconds have gone by since the last one that passed."""
+    """Passes a rider's request on to ``clean_feed`` only five seconds or more after the last one that passed."""
 
     row_schema = _REQUESTS
 
@@ -138,8 +145,10 @@ class RequestGate(OrderedService):
         # A passed request is carried while it holds others back; being its rider's first row, it passes again.
         decided = materialize(throttle(rows.where(progress.is_settled()), "user_id", PRESS_PAUSE))
         passed = decided.where("passed").select(*rows.columns)
-        self.decisions.commit(decided.where(progress.is_new()), progress.version)
-        self.clean_feed.commit(passed.where(progress.is_new()), progress.version)
+        concurrently(
+            lambda: self.decisions.commit(decided.where(progress.is_new()), progress.version),
+            lambda: self.clean_feed.commit(passed.where(progress.is_new()), progress.version),
+        )
         holding_back = clock.micros(_later(PRESS_PAUSE)) > min(progress.frontier, progress.now)
         return rows.where(~progress.is_settled()).union(passed.where(holding_back))
 

@@ -29,11 +29,15 @@ class Service(ABC):
     """A streaming job that keeps its checkpoint, state and output in ``folder``."""
 
     output_mode = "append"
-    flushes_when_idle = False
+    trigger_interval = "5 seconds"
+    # Only new rows move a stream's clock. A service that sets this flushes after so many seconds without any.
+    idle_seconds = math.inf
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "service")
+        # If the input is known to end with the micro-batch that reaches this time, that batch holds nothing back.
+        self.last_batch_from = clock.FOREVER
         self._lock, self._last_batch_at = threading.Lock(), time.monotonic()
 
     @abstractmethod
@@ -47,28 +51,26 @@ class Service(ABC):
     def finish(self) -> None:
         """Flush whatever is held back, as if the input had ended."""
 
-    def start(self, *streams: DataFrame, available_now: bool = False, interval: str = "5 seconds") -> StreamingQuery:
+    def start(self, *streams: DataFrame, available_now: bool = False) -> StreamingQuery:
         """Start or resume: for good, or only for the input that is available now."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        trigger = {"availableNow": True} if available_now else {"processingTime": self.trigger_interval}
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process the input that is available now, then stop."""
         self.start(*streams, available_now=True).awaitTermination()
 
-    def run(self, *streams: DataFrame, stop: threading.Event, idle_seconds: float = 15.0) -> None:
-        """Process the streams until ``stop`` is set.
-
-        Only new rows move a stream's clock. A service that ``flushes_when_idle`` doesn't keep its last answers waiting
-        for them longer than ``idle_seconds``.
-        """
+    def run(self, *streams: DataFrame, stop: threading.Event) -> None:
+        """Process the streams until ``stop`` is set, and let the micro-batch then under way store its output."""
         query, self._last_batch_at = self.start(*streams), time.monotonic()
         try:
-            while not stop.is_set() and not query.awaitTermination(1):
+            while not query.awaitTermination(1):
                 with self._lock:
-                    quiet = time.monotonic() - self._last_batch_at > idle_seconds
-                    if self.flushes_when_idle and quiet and not query.status["isTriggerActive"]:
+                    if stop.is_set():
+                        break
+                    quiet = time.monotonic() - self._last_batch_at > self.idle_seconds
+                    if quiet and not query.status["isDataAvailable"] and query.lastProgress:
                         self.finish()
         finally:
             query.stop()
@@ -124,6 +126,7 @@ class OrderedService(Service):
     def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
         super().__init__(spark, folder)
         self.delay = delay
+        self.idle_seconds += delay / clock.SECOND
         self.late = self.log("late", self.row_schema)
         self._carried = self.log("carried", self.row_schema)
         self._files, self._steps = FileSystem(spark, self.folder), f"{self.folder}/steps"
@@ -140,13 +143,14 @@ class OrderedService(Service):
         now, any_late = rows.agg(F.greatest(clock.micros(F.max("ts")), F.lit(last.now)), F.bool_or("is_late")).first()
         if any_late:
             self.late.commit(rows.where("is_late"), version)
-        frontier = max(previous, (now - self.delay) // self.tick_length * self.tick_length)
+        passed = (now - self.delay) // self.tick_length * self.tick_length
+        frontier = clock.FOREVER if now >= self.last_batch_from else max(previous, passed)
         self._step(rows.where("NOT is_late").drop("is_late"), Progress(version, previous, frontier, now))
 
     def finish(self) -> None:
         with scratch_scope(self.spark):
             last = self._last_step()
-            if last.version % 2:
+            if last.version % 2 and last.frontier < clock.FOREVER:
                 flush = Progress(last.version + 1, last.frontier, clock.FOREVER, last.now)
                 self._step(self._carried.read([last.version]), flush)
 
@@ -159,17 +163,23 @@ class OrderedService(Service):
         version = max((version for version in begun if version < before), default=OPENING_VERSION)
         if version == OPENING_VERSION:
             return Progress(version, -clock.FOREVER, -clock.FOREVER, -clock.FOREVER)
-        step = Progress(**json.loads(self._files.read_text(f"{self._steps}/{version}")))
+        step = self._recorded(version)
         if not self._carried.has(version):
             if version % 2:
                 raise RuntimeError("the last micro-batch was interrupted; resume the stream first")
             self._step(self._carried.newest(), step)
         return step
 
+    def _recorded(self, version: int) -> Progress:
+        return Progress(**json.loads(self._files.read_text(f"{self._steps}/{version}")))
+
     def _step(self, rows: DataFrame, progress: Progress) -> None:
-        # A step is recorded before it stores anything, and is complete once the rows to carry on are stored.
+        # A step is recorded before it stores anything and redone as recorded, even if the delay has been changed since.
+        # It is complete once the rows to carry on are stored.
         record = f"{self._steps}/{progress.version}"
-        if not self._files.exists(record):
+        if self._files.exists(record):
+            progress = self._recorded(progress.version)
+        else:
             self._files.write_text(record, json.dumps(asdict(progress)))
         self._carried.commit(self.advance(rows, progress), progress.version)
         for version in self._carried.numbers()[:-_STEPS_KEPT]:
@@ -180,8 +190,8 @@ class OrderedService(Service):
 class Deliveries:
     """A dated record of messages, which tells first deliveries from repeats however much later those come.
 
-    A repeat has the ``ts`` of its original, so a micro-batch is compared only with the stored rows of its own span of
-    time. Nothing is held in memory, and no watermark has to drop old rows.
+    A repeat has the ``ts`` of its original, so a micro-batch is compared only with the stored rows of its own
+    dates. Nothing is held in memory, and no watermark has to drop old rows.
     """
 
     def __init__(self, service: Service, name: str, schema: str, identity: Sequence[str], folders: Sequence[str] = ()):
@@ -190,15 +200,15 @@ class Deliveries:
             service.spark, f"{service.folder}/{name}", f"{schema}, date date", [*folders, "date"]
         )
 
-    def admit(self, batch: DataFrame, version: int) -> DataFrame:
-        """Record and return the messages of a micro-batch that no earlier one held, each once."""
-        dated = materialize(batch.distinct().withColumn("date", F.to_date("ts")))
-        dates, earliest = dated.agg(F.collect_set("date"), clock.micros(F.min("ts"))).first()
-        known = self._store.read(before=version, date=dates)
-        repeats = known.where(F.col("ts") >= clock.from_micros(earliest or 0))
-        fresh = dated.join(repeats, self._identity, "left_anti")
-        self._store.commit(fresh.select(*known.columns), version)
-        return fresh.drop("date")
+    def unseen(self, batch: DataFrame, version: int) -> DataFrame:
+        """The messages of a micro-batch that no earlier one recorded, each once."""
+        arrived = materialize(batch.distinct())
+        dates, earliest = arrived.agg(F.collect_set(F.to_date("ts")), clock.micros(F.min("ts"))).first()
+        known = self._store.read(before=version, date=dates).where(F.col("ts") >= clock.from_micros(earliest or 0))
+        return arrived.join(known, self._identity, "left_anti")
+
+    def record(self, messages: DataFrame, version: int) -> None:
+        self._store.commit(messages.withColumn("date", F.to_date("ts")), version)
 
     def read(self) -> DataFrame:
         return self._store.read().drop("date")

@@ -40,9 +40,11 @@ class TopicConsumer(Service):
         """Store what follows from the valid messages of a micro-batch that weren't delivered before."""
 
     def process(self, batch: DataFrame, version: int) -> None:
-        fresh = self._seen.admit(batch, version)
+        fresh = self._seen.unseen(batch, version)
         concurrently(
-            lambda: self.quarantine.commit(wire.invalid(fresh), version), lambda: self.consume(wire.valid(fresh), version)
+            lambda: self._seen.record(fresh, version),
+            lambda: self.quarantine.commit(wire.invalid(fresh), version),
+            lambda: self.consume(wire.valid(fresh), version),
         )
 
 
@@ -58,7 +60,8 @@ class InventoryService(TopicConsumer):
     @staticmethod
     def _last_and_count(reports: DataFrame) -> DataFrame:
         last = F.max(F.struct(*BROKER_ORDER, "lat", "lon")).alias("last")
-        return reports.groupBy("bike_id").agg(last, F.sum("updates").alias("updates")).select("bike_id", "last.*", "updates")
+        merged = reports.groupBy("bike_id").agg(last, F.sum("updates").alias("updates"))
+        return merged.select("bike_id", "last.*", "updates")
 
     def open_with(self, saved: DataFrame) -> None:
         """Start from a saved inventory, whose entries have no ``ts`` and so yield to any message."""
@@ -115,7 +118,8 @@ class HeldBikeService(Service):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._riders = self.table("held", timeline.SCHEMA, partial(last_per_key, keys=["user_id"], order=timeline.ORDER))
+        last = partial(last_per_key, keys=["user_id"], order=timeline.ORDER)
+        self._riders = self.table("held", timeline.SCHEMA, last)
 
     def prepare(self, locations: DataFrame, notices: DataFrame) -> DataFrame:
         return timeline.combine(locations, notices).where("user_id IS NOT NULL")
@@ -149,7 +153,10 @@ class PresenceService(Service):
         return presence.steps(events.where("kind <> 'connect'"))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._users.upsert(self.page_feed.admit(batch, version), version)
+        concurrently(
+            lambda: self._users.upsert(batch, version),
+            lambda: self.page_feed.record(self.page_feed.unseen(batch, version), version),
+        )
 
     def users(self) -> DataFrame:
         listed = self._users.read().where("kind = 'login'").withColumn("position", presence.login_position())

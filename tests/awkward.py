@@ -25,7 +25,8 @@ _ODD_IDS = ['"7"', '" 7 "', '"007"', "0", "-1", "1.0", "1.5", '"1.5"', "1e2", "t
 _ODD_NUMBERS = ['"44.001"', '" 44.001 "', "4.4e1", '"4E1"', "90", "-0.0", "90.0000001", "181", "1e999", '"1e999"',
                 '"NaN"', '"Infinity"', "NaN", '"44,5"', '"+44"', '".5"', '"44."', '"044"', '"44d"', '""', "null",
                 "true", "[44]"]
-_ODD_TIMES = ["0", "-1", "4102444800", "4102444801", "1743033600.0004", "1743033600.9996", '"1743033600"', "null", "1e30"]
+_ODD_TIMES = ["0", "-1", "4102444800", "4102444801", "1743033600.0004", "1743033600.9996", '"1743033600"', "null",
+              "1e30"]
 _ODD_TEXTS = [None, "", " ", "null", "[17, 4]", '"text"', "{}", "17"]
 
 
@@ -66,7 +67,8 @@ class _Maker(random.Random):
         }
 
     def presence(self, _: datetime) -> dict:
-        odd = [None, [], ["44"], [" 44.001", "0.001 ", "x"], ["NaN", "0"], ["44,5", "0"], ["91", "0"], [None, "0"]]
+        odd = [None, [], ["44"], [" 44.001", "0.001 ", "x"], ["NaN", "0"], ["44,5", "0"], ["91", "0"], [None, "0"],
+               ["+44.", ".001"], ["44d", "0"], ["", ""]]
         return {
             "user_id": self.hot(_USERS),
             "kind": self.choice(["connect", "connect", "login", "login", "disconnect", "Login"]),
@@ -76,7 +78,8 @@ class _Maker(random.Random):
         }
 
     def room_event(self, _: datetime) -> dict:
-        broken = [*_ODD_TEXTS, "[44,", "[44]", '["44", 0]', "[91, 0]", "[44, 0] x", '[44, 0], "to": [1, 1]', "[1, 2, {}]"]
+        broken = [*_ODD_TEXTS, "[44,", "[44]", '["44", 0]', "[91, 0]", "[44, 0] x", '[44, 0], "to": [1, 1]',
+                  "[1, 2, {}]"]
         return {
             "user_id": self.hot(_USERS),
             "kind": self.choice(["create", "invite", "answer", "event", "event", "Create"]),
@@ -103,12 +106,13 @@ class _Maker(random.Random):
         return self.rarely(odd, f"[{', '.join(self.numbers())}]")
 
     def damaged(self, text: str) -> str | None:
-        ways = [text[:-3], text.replace('"', "'"), text.upper(), text + " x", text + "," + text, text[:-1] + ",}", f"[{text}]",
-                f" {text}\n", text + ',{"end":1}]', json.dumps(text)]
+        ways = [text[:-3], text.replace('"', "'"), text.upper(), text + " x", text + "," + text, text[:-1] + ",}",
+                f"[{text}]", f" {text}\n", text + ',{"end":1}]', json.dumps(text)]
         return self.rarely([*_ODD_TEXTS, *ways], text)
 
     def record(self, topic: str) -> str:
-        bike, user = self.rarely(_ODD_IDS, str(self.hot(_BIKES[::-1]))), self.rarely(_ODD_IDS, json.dumps(self.hot(_USERS)))
+        bike = self.rarely(_ODD_IDS, str(self.hot(_BIKES[::-1])))
+        user = self.rarely(_ODD_IDS, json.dumps(self.hot(_USERS)))
         if topic == "bikes-locations":
             fields = list(zip(["id", "latitude", "longitude"], [bike, *self.numbers()]))
         elif topic == "bike-request":
@@ -121,9 +125,11 @@ class _Maker(random.Random):
         return "{" + ", ".join(f'"{name}": {value}' for name, value in self.sample(fields, len(fields))) + "}"
 
     def topic_message(self, offset: int) -> dict:
-        topic = self.choice([*["bikes-locations", "bike-request"] * 4, *["bike-requested"] * 3, "Bike-Request", "a/b=c", ""])
+        known = [*["bikes-locations", "bike-request"] * 4, *["bike-requested"] * 3]
+        topic = self.choice([*known, "Bike-Request", "a/b=c", ""])
         payload = self.damaged(self.record(topic))
-        return {"topic": topic, "partition_no": offset % 2, "offset_no": offset // 2, "ts": self.time(), "payload": payload}
+        address = {"topic": topic, "partition_no": offset % 2, "offset_no": offset // 2}
+        return address | {"ts": self.time(), "payload": payload}
 
     def press(self, _: datetime) -> dict:
         kind = self.choice(["bike_request", "bike_return", "bike_return", "ping"])

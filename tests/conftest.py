@@ -3,7 +3,7 @@ import os
 import pytest
 
 from pedalgrid.operators.skew import SMALL_INPUT_SETTING
-from pedalgrid.session import build_session
+from pedalgrid.session import build_session, setting
 from tests import awkward
 from tests.support import Dataset
 
@@ -34,12 +34,10 @@ def spark(pytestconfig):
 
 
 @pytest.fixture
-def as_if_large(spark, pytestconfig):
+def as_if_large(spark):
     """Make the operators split hot keys, which they don't bother to do for small input."""
-    spark.conf.set(SMALL_INPUT_SETTING, 0)
-    yield
-    if not pytestconfig.getoption("as_if_large"):
-        spark.conf.unset(SMALL_INPUT_SETTING)
+    with setting(spark, SMALL_INPUT_SETTING, "0"):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -73,7 +73,11 @@ def decode(document, record: str) -> dict:
     if isinstance(fields["timestamp"], Bare) and 0 <= float(fields["timestamp"]) <= 4102444800:
         millis = (Decimal(fields["timestamp"]) * 1000).to_integral_value(ROUND_HALF_UP)
         matched_at = EPOCH + timedelta(milliseconds=int(millis))
-    faults = {"bad_id": None in ids.values(), "bad_position": None in (lat, lon), "out_of_range": not on_earth(lat, lon)}
+    faults = {
+        "bad_id": None in ids.values(),
+        "bad_position": None in (lat, lon),
+        "out_of_range": not on_earth(lat, lon),
+    }
     reason = next((name for name, found in faults.items() if found), None)
     return ids | {"record": record, "lat": lat, "lon": lon, "matched_at": matched_at, "reason": reason}
 
@@ -197,7 +201,8 @@ def match(locations, requests, order=("ts", "seq"), saved=(), tick=batch_of, pat
             fleet.put(row)
         fresh = [row | NO_BIKE | {"batch_id": now} for row in asked]
         answers += fresh
-        queue = [row for row in queue if patience and row["bike_id"] is None and now - row["batch_id"] <= patience] + fresh
+        unserved = (row for row in queue if row["bike_id"] is None)
+        queue = [row for row in unserved if patience and now - row["batch_id"] <= patience] + fresh
         for row in queue:
             if answer := fleet.take_nearest(row, **limits):
                 row.update(answer, waited_batches=now - row["batch_id"])

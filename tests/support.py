@@ -76,6 +76,7 @@ def assert_same(actual: list[dict], expected: list[dict]) -> None:
     """Both hold the same rows in any order; ``expected`` may have further columns."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     columns = list(actual[0]) if actual else []
-    sides = (sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key) for rows in (actual, expected))
+    projected = ([tuple(row[name] for name in columns) for row in rows] for rows in (actual, expected))
+    sides = (sorted(rows, key=_sort_key) for rows in projected)
     for got, wanted in zip(*sides):
         assert all(map(_equal, got, wanted)), f"{columns}: {got} instead of {wanted}"

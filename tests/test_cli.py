@@ -49,7 +49,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["match a b c --state s", "match a b c source", "ingest locations in --state s", "run rides in out --only-date 2025-03-03"],
+    [
+        "match a b c --state s",
+        "match a b c source",
+        "ingest locations in --state s",
+        "run rides in out --only-date 2025-03-03",
+    ],
 )
 def test_missing_and_misplaced_arguments_are_refused(spark, arguments):
     with pytest.raises(SystemExit) as refusal:

@@ -20,7 +20,8 @@ def test_distinct_riders(data):
         count(DISTINCT user_id) AS riders FROM requests GROUP BY GROUPING SETS ((a, b, d), (a, b), (d), ())
         HAVING count(*) > 0"""
     )
-    estimates = {(r["region_lat"], r["region_lon"], r["request_date"]): r for r in data.run(supply.distinct_riders_approx)}
+    result = data.run(supply.distinct_riders_approx)
+    estimates = {(row["region_lat"], row["region_lon"], row["request_date"]): row for row in result}
     assert len(estimates) == len(exact)
     for truth in exact:
         row = estimates[truth["a"], truth["b"], truth["d"]]
@@ -31,7 +32,9 @@ def test_distinct_riders(data):
 
 def test_ride_quantiles(data):
     returned = data.sql(f"FROM ({RIDES}) WHERE outcome = 'returned' ORDER BY duration_s")
-    groups = loops.grouped(returned, lambda r: (math.floor(r["start_lat"]), math.floor(r["start_lon"]), r["start_ts"].hour))
+    groups = loops.grouped(
+        returned, lambda ride: (math.floor(ride["start_lat"]), math.floor(ride["start_lon"]), ride["start_ts"].hour)
+    )
     result = data.run(rides.ride_quantiles_approx)
     assert len(result) == len(groups)
     for row in result:
@@ -117,5 +120,5 @@ def test_parking_hubs(data):
 
 def test_parking_hubs_for_requests_a_few_metres_apart(spark, tmp_path):
     spots = [(44.5001 + row * 1e-6, 1.5001 + column * 1e-6) for row in range(12) for column in range(12)]
-    requests = [{"seq": n, "ts": at(n), "user_id": "rider", "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(spots)]
+    requests = [{"seq": n, "ts": at(n), "user_id": "kim", "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(spots)]
     _assert_hubs_are_settled(Dataset.build(spark, tmp_path, bike_requests=requests))

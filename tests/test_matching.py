@@ -35,7 +35,8 @@ def test_worked_example(spark, tmp_path):
 
     # Bikes 8 and 3 share a rack. Bike 3 reports after the first request but in its batch, and comes back later.
     locations = [report(1, 0, 8, 1.0), report(2, 4, 3, 1.0), report(3, 1, 5, 3.0), report(4, 20, 3, 9.0)]
-    requests = [{"seq": n, "ts": at(s), "user_id": "rider", "lat": 1.5, "lon": 2.0} for n, s in enumerate([2, 3, 6, 7, 21])]
+    rider = {"user_id": "kim", "lat": 1.5, "lon": 2.0}
+    requests = [rider | {"seq": seq, "ts": at(second)} for seq, second in enumerate([2, 3, 6, 7, 21])]
     result = Dataset.build(spark, tmp_path, bike_locations=locations, bike_requests=requests).run(matching.match_replay)
     answers = [(row["bike_id"], row["distance"]) for row in sorted(result, key=lambda row: row["seq"])]
     assert answers == [(3, 0.5), (8, 0.5), (5, 1.5), (None, None), (3, 7.5)]
@@ -72,7 +73,9 @@ def test_approximate_replay_gives_free_and_nearly_nearest_bikes(data):
     given = {row["seq"]: row for row in data.run(matching.match_replay_approx)}
     assert len(given) == len(requests)
     fleet = loops.Fleet(row["bike_id"] for row in locations)
-    for row in sorted(locations + requests, key=lambda r: (loops.batch_of(r["ts"]), "bike_id" not in r, r["ts"], r["seq"])):
+    for row in sorted(
+        locations + requests, key=lambda row: (loops.batch_of(row["ts"]), "bike_id" not in row, row["ts"], row["seq"])
+    ):
         if "bike_id" in row:
             fleet.put(row)
         elif not fleet.free.any():

@@ -57,7 +57,8 @@ def test_feeds_are_numbered_in_sending_order(data):
     ]
     expected = []
     for topic, record, name in [("bikes-locations", "location", "bike_id"), ("bike-request", "request", "user_id")]:
-        feed = sorted(loops.valid(from_files + from_pages, record), key=lambda row: (row["ts"], row["writer"], row["source"]))
+        feed = loops.valid(from_files + from_pages, record)
+        feed.sort(key=lambda row: (row["ts"], row["writer"], row["source"]))
         for place, row in enumerate(feed):
             expected.append(row | {"topic": topic, "feed_no": place, "send_ts": row["ts"], "record_id": str(row[name])})
     assert_same(data.run(messages.feed_union), expected)
@@ -71,7 +72,8 @@ def test_location_files_are_published(data, tmp_path):
     assert_same(result, loops.valid(loops.feed_records(data), "location"))
 
 
-def test_request_files_are_published(data, tmp_path):
+def test_request_files_are_published_once_in_two_runs(data, tmp_path):
+    data.run(ingest.request_file_ingest, output=str(tmp_path))
     result = data.run(ingest.request_file_ingest, output=str(tmp_path))
     assert _payloads(data.spark, tmp_path, "bike-request") == Counter(row["message"] for row in result)
     for row in result:

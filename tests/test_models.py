@@ -82,7 +82,8 @@ def test_destinations_beat_the_regions_favourites(month):
 
     past, held_out = _rides(month)
     favourites = {
-        name: dict(Counter(sorted(map(_end_cell, own))).most_common(3)) for name, own in loops.grouped(past, region).items()
+        name: dict(Counter(sorted(map(_end_cell, own))).most_common(3))
+        for name, own in loops.grouped(past, region).items()
     }
     hits = 0
     for row in month.run(trips.ride_destination_model):
@@ -109,7 +110,9 @@ def test_planted_tracker_faults_rank_first(spark, tmp_path):
                 continue
             sent = at(0) if fault == "clock" else at(60 * minute - 1)
             lat = 44.0 + (len(reports) % 2 if fault == "position" else 0)
-            reports.append({"seq": len(reports), "ts": at(60 * minute), "bike_id": bike, "lat": lat, "lon": 1.0, "sent_ts": sent})
+            report = {"ts": at(60 * minute), "bike_id": bike, "lat": lat, "lon": 1.0, "sent_ts": sent}
+            reports.append(report | {"seq": len(reports)})
     scores = Dataset.build(spark, tmp_path, bike_locations=reports).run(trackers.tracker_fault_scores)
     assert len(scores) == 40
-    assert {row["bike_id"]: row["main_fault"] for row in scores if row["repair_rank"] <= 4 or row["main_fault"]} == planted
+    suspects = [row for row in scores if row["repair_rank"] <= 4 or row["main_fault"]]
+    assert {row["bike_id"]: row["main_fault"] for row in suspects} == planted

@@ -31,7 +31,8 @@ def _trips(data) -> list[dict]:
 
 
 def _travellers(data) -> list[dict]:
-    return [row | {"lat": row["from_lat"], "lon": row["from_lon"]} for row in _trips(data) if row["from_lat"] is not None]
+    placed = (row for row in _trips(data) if row["from_lat"] is not None)
+    return [row | {"lat": row["from_lat"], "lon": row["from_lon"]} for row in placed]
 
 
 def _offers(data, travellers) -> list[dict]:
@@ -71,7 +72,8 @@ def _assert_least_total_walk(data, result):
         for region, problem in loops.grouped(before_batch[moment], loops.region_of).items():
             cost = np.array([fleet.distances(row, by_region=True) for row in problem])
             answers = [given[row["seq"]] for row in problem]
-            pairs = {a["bike_id"]: (place, a["distance"]) for place, a in enumerate(answers) if a["bike_id"] is not None}
+            pairs = {a["bike_id"]: (place, a["distance"]) for place, a in enumerate(answers)}
+            pairs.pop(None, None)
             free = np.isfinite(cost[0])
             assert {(a["region_lat"], a["region_lon"]) for a in answers} == {region}
             assert len(pairs) == sum(a["bike_id"] is not None for a in answers) == min(len(problem), free.sum())

@@ -19,6 +19,7 @@ from pedalgrid.operators.tiles import Tiles
 from pedalgrid.operators.transport import cheapest_transport
 from pedalgrid.operators.walks import long_run_shares
 from pedalgrid.plans.clusters import heaps
+from pedalgrid.session import setting
 from tests import loops
 from tests.support import assert_same, at, frame, rows_of
 
@@ -30,7 +31,8 @@ PROBES = "probe_id bigint, turn bigint, zone string, market string, lat double,
 
 def _spot(rng, east=0.0) -> dict:
     """A third of all spots are one rack, a few are far off, and the rest lie on a coarse grid, which makes ties."""
-    lat, lon = rng.choices([(0, 0), (rng.randint(-9, 9), rng.randint(-9, 9)), (rng.randint(-9_000, 9_000), 5)], [8, 15, 1])[0]
+    near, far = (rng.randint(-9, 9), rng.randint(-9, 9)), (rng.randint(-9_000, 9_000), 5)
+    lat, lon = rng.choices([(0, 0), near, far], [8, 15, 1])[0]
     return {"lat": 44 + lat / 1000, "lon": (east + lon / 1000 + 180) % 360 - 180}
 
 
@@ -63,7 +65,8 @@ def _options(probe: dict, items: list[dict], rule: Rule = Rule()) -> list[tuple]
 def test_measures_carry_across_the_chunks_of_a_hot_key(spark, keys):
     rng = random.Random(0)
     rows = [
-        {"key": rng.choice([0, rng.randrange(200)]), "place": n, "value": rng.randrange(9) if rng.random() < 0.02 else None}
+        {"key": rng.choice([0, rng.randrange(200)]), "place": n}
+        | {"value": rng.randrange(9) if rng.random() < 0.02 else None}
         for n in range(3_000)
     ]
     kinds = ["previous", "latest", "following", "running_sum"]
@@ -81,14 +84,10 @@ def test_measures_carry_across_the_chunks_of_a_hot_key(spark, keys):
 
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(40_000).selectExpr("least(id % 2, id % 3) * id AS key", "id")
-    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(coalescing, "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         numbered = ordered.along(rows, ["key"], ["id"], number=ordered.running_count())
         tasks = numbered.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
         loads = [row["rows"] for row in rows_of(tasks.agg(F.count_if(F.col("number") > 0).alias("rows")))]
-    finally:
-        spark.conf.unset(coalescing)
     assert len(loads) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(loads) < sum(loads) / 2
 
 
@@ -97,13 +96,15 @@ def test_tiles_are_bounded_and_searched_exactly(spark):
     tiles, probe_table = Tiles.build(frame(spark, items, ITEMS), capacity=12), frame(spark, probes, PROBES)
     assert tiles.items.groupBy("tile").count().agg(F.max("count")).first()[0] <= 12
     expected = [
-        probe | {"choice": choice, "item_id": bike, "distance": distance, "item_lat": item["lat"], "item_lon": item["lon"]}
+        probe
+        | {"choice": choice, "item_id": bike, "distance": distance, "item_lat": item["lat"], "item_lon": item["lon"]}
         for probe in probes
         for choice, (_, distance, bike, item) in enumerate(_options(probe, items)[: probe["wanted"]], 1)
     ]
     assert_same(rows_of(nearest(probe_table, tiles)), expected)
     counts = [probe | {"items": len(_options(probe, items, Rule(reach=0.005)))} for probe in probes]
-    assert_same(rows_of(count_within(probe_table, tiles, 0.005).where("items > 0")), [row for row in counts if row["items"]])
+    counted = count_within(probe_table, tiles, 0.005).where("items > 0")
+    assert_same(rows_of(counted), [row for row in counts if row["items"]])
 
 
 @pytest.mark.parametrize(
@@ -173,7 +174,9 @@ def test_long_run_shares_do_not_depend_on_the_blocks(spark):
     pairs = {(node, rng.choice([0, node + rng.randint(-2, 2)])) for node in range(60) for _ in range(3)}
     links = [{"source": source, "target": target, "weight": rng.randint(1, 5)} for source, target in pairs]
     table = frame(spark, links, "source bigint, target bigint, weight bigint")
-    whole, blocked = ({r["node"]: r["share"] for r in rows_of(long_run_shares(table, 0.4, size))} for size in (10_000, 40))
+    whole, blocked = (
+        {row["node"]: row["share"] for row in rows_of(long_run_shares(table, 0.4, size))} for size in (10_000, 40)
+    )
     assert blocked == pytest.approx(whole, rel=1e-3)
 
 

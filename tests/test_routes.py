@@ -18,8 +18,11 @@ LONGEST = 2_500.0
 
 def test_routes_are_shortest_and_follow_streets(spark):
     rng = random.Random(0)
-    junctions = [{"id": n, "lat": 59.99 + n // 10 * 0.003 + rng.random() / 1e3, "lon": n % 10 * 0.006 - 0.03} for n in range(100)]
-    links = [(n, m) for n in range(100) for m in (n + 1, n + 10) if m < 100 and (m % 10 or m == n + 10) and rng.random() < 0.7]
+    junctions = [
+        {"id": n, "lat": 59.99 + n // 10 * 0.003 + rng.random() / 1e3, "lon": n % 10 * 0.006 - 0.03} for n in range(100)
+    ]
+    grid = [(n, m) for n in range(100) for m in (n + 1, n + 10) if m < 100 and (m % 10 or m == n + 10)]
+    links = [link for link in grid if rng.random() < 0.7]
     lat, lon = (np.array([junction[axis] for junction in junctions]) for axis in ("lat", "lon"))
     direct = np.where(np.eye(100), 0, np.inf)
     for a, b in links:
@@ -30,7 +33,8 @@ def test_routes_are_shortest_and_follow_streets(spark):
 
     spots = [(None, None), (10.0, 10.0), *((rng.uniform(59.99, 60.02), rng.uniform(-0.03, 0.025)) for _ in range(120))]
     ends = [*pairwise(spots), (spots[5], spots[5])]
-    trips = [dict(zip(["seq", "from_lat", "from_lon", "to_lat", "to_lon"], [n, *a, *b])) for n, (a, b) in enumerate(ends)]
+    names = ["seq", "from_lat", "from_lon", "to_lat", "to_lon"]
+    trips = [dict(zip(names, [seq, *start, *end])) for seq, (start, end) in enumerate(ends)]
     streets = frame(spark, [{"a": junctions[a], "b": junctions[b]} for a, b in links], f"a {JUNCTION}, b {JUNCTION}")
     result = sorted(rows_of(walking_routes(frame(spark, trips, TRIPS), streets, LONGEST)), key=lambda row: row["seq"])
 

@@ -166,14 +166,15 @@ def test_alert_is_raised_while_the_stream_runs_and_the_bike_stays_silent(spark,
     for seq, table, second in [(1, "match_notices", 0), (2, "bike_locations", 7_201)]:
         feeder.add([{"table": table, "seq": seq, "ts": at(second), "bike_id": seq, "lat": 1.0, "lon": 1.0}])
         service.catch_up(*feeder.streams)
-    assert [(row["bike_id"], row["alert"], row["due_ts"]) for row in rows_of(service.alerts())] == [(1, "overdue", at(7_200))]
+    raised = [(row["bike_id"], row["alert"], row["due_ts"]) for row in rows_of(service.alerts())]
+    assert raised == [(1, "overdue", at(7_200))]
 
 
 def test_running_matcher_answers_the_last_request_of_a_quiet_stream(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "bike_locations", "bike_requests")
     feeder.add([{"seq": 1, "ts": at(0), "bike_id": 7, "user_id": "kim", "lat": 1.0, "lon": 1.0}])
     service, stop = matching.ImmediateMatcher(spark, f"{tmp_path}/state"), threading.Event()
-    running = threading.Thread(target=service.run, args=feeder.streams, kwargs={"stop": stop, "idle_seconds": 1})
+    running = threading.Thread(target=service.run, args=feeder.streams, kwargs={"stop": stop})
     running.start()
     deadline = time.monotonic() + 120
     while running.is_alive() and service.answers.read().isEmpty() and time.monotonic() < deadline:

@@ -92,5 +92,6 @@ def test_running_a_date_again_replaces_only_that_snapshot(spark, tmp_path):
 def test_a_new_export_replaces_the_one_before(spark, tmp_path):
     for name, bike, lat in [("old", 1, 10.5), ("new", 2, 20.5)]:
         reports = [_report(0, 0, lat) | {"bike_id": bike}]
-        Dataset.build(spark, tmp_path / name, bike_locations=reports).run(inventory.inventory_export, output=f"{tmp_path}/out")
+        tables = Dataset.build(spark, tmp_path / name, bike_locations=reports)
+        tables.run(inventory.inventory_export, output=f"{tmp_path}/out")
     assert [row["bike_id"] for row in rows_of(files.read_inventory(spark, f"{tmp_path}/out/export"))] == [2]
