@@ -170,8 +170,7 @@ def _keep_running(service: Service, streams: Sequence[DataFrame], args: argparse
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print("".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pedalgrid").setLevel(logging.INFO)

@@ -80,7 +80,7 @@ def _k_means(points: np.ndarray, weight: np.ndarray, random: np.random.Generator
     """The cost and centres of one run of weighted k-means++ (Arthur and Vassilvitskii, 2007)."""
 
     def squared(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+        return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
 
     centres, odds = points[:0], weight
     while len(centres) < HUBS_PER_REGION and odds.any():
@@ -88,10 +88,10 @@ def _k_means(points: np.ndarray, weight: np.ndarray, random: np.random.Generator
         odds = weight * squared(centres).min(axis=1)
     for _ in range(_SEED_STEPS):
         owner = squared(centres).argmin(axis=1)
-        moved = np.array([np.average(points[owner == hub], 0, weight[owner == hub]) for hub in np.unique(owner)])
-        if np.array_equal(moved, centres):
+        mass, lat, lon = (np.bincount(owner, weight * factor) for factor in (1, *points.T))
+        before, centres = centres, np.c_[lat, lon][mass > 0] / mass[mass > 0, None]
+        if before.shape == centres.shape and np.abs(centres - before).max() < SETTLED_WITHIN / 50:
             break
-        centres = moved
     return weight @ squared(centres).min(axis=1), centres
 
 

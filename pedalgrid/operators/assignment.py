@@ -43,7 +43,7 @@ class Rule:
     It takes nothing farther than ``reach``. Finding nothing, it waits up to ``patience`` ticks and takes the
     nearest of the items that appear first. With ``stretch`` or ``slack`` it settles for any item within
     ``stretch`` times the least distance plus ``slack`` rather than search further tiles or displace a later request,
-    which saves passes.
+    which leaves less to do for later passes.
     """
 
     metric: Degrees = DEGREES
@@ -67,7 +67,6 @@ class Sizes:
 
 
 _WIDENING = 8
-_RECENT_PASSES = 3
 _REQUEST = ["probe_id", "zone", "market", "tick", "lat", "lon", "reach", "width"]
 _HELD = {
     "item_id": "bigint",
@@ -119,9 +118,9 @@ def _serve_in_passes(probes: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes)
     probes = probes.withColumns({"reach": F.lit(rule.reach), "width": F.lit(sizes.width).cast("bigint")})
     state = materialize(_route(probes, tiles, rule, 0))
     finest = len(tiles.levels)
-    open_to_change, depth, waited_before = state, finest, math.inf
+    serving, depth, waited_before = _with_area(state, finest), finest, math.inf
     for pass_no in count(1):
-        blocks = materialize(_blocks(open_to_change, pass_no, depth, sizes.block))
+        blocks = materialize(_blocks(serving, sizes.block))
         proposals = _propose(blocks, _pools(blocks, tiles, state), tiles, rule, sizes)
         state = materialize(_accept(state, proposals, pass_no))
         needs_tiles = F.col("status") == _NEEDS_TILES
@@ -134,11 +133,13 @@ def _serve_in_passes(probes: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes)
             wider = state.where(needs_tiles).withColumn("width", F.col("width") * _WIDENING)
             state = state.where(~needs_tiles).unionByName(materialize(_route(wider, tiles, rule, pass_no)))
         open_to_change = state.where((F.col("probe_id") >= earliest) & (F.col("status") != _FOUND_NONE))
-        if waiting > waited_before / 2:
+        stalled = waiting > waited_before / 2
+        if stalled:
             # Neighbours keep displacing each other across borders, so try larger areas. At depth 0 blocks follow the
             # turns alone and each pass settles one for good, which is worth keeping to once few blocks are left.
             few_left = open_to_change.count() <= 2 * pass_no * sizes.block
             depth = 0 if few_left else (depth - 1) % (finest + 1)
+        serving = _disturbed(_with_area(open_to_change, depth), max(pass_no - 2, 1) if stalled else pass_no)
         waited_before = waiting
 
 
@@ -153,17 +154,20 @@ def _route(probes: DataFrame, tiles: Tiles, rule: Rule, pass_no: int) -> DataFra
     )
 
 
-def _blocks(state: DataFrame, pass_no: int, depth: int, size: int) -> DataFrame:
-    """The requests to serve in a pass, sorted by area and turn and cut into blocks.
+def _with_area(state: DataFrame, depth: int) -> DataFrame:
+    """A request's area is the tile at ``depth`` that holds its nearest tile."""
+    return state.withColumn("area", F.substring_index("home", "/", depth + 1))
 
-    A request's area is the tile at ``depth`` that holds its nearest tile. An area is served from its first request
-    that waits, or lately did, since that one may push aside any later one.
-    """
-    placed = state.withColumn("area", F.substring_index("home", "/", depth + 1))
-    if pass_no > 1:
-        lately = placed.where(F.col("last_waited") >= max(pass_no - _RECENT_PASSES, 1))
-        firsts = lately.groupBy("market", "area").agg(F.min("probe_id").alias("first_turn"))
-        placed = placed.join(materialize(firsts), ["market", "area"]).where("probe_id >= first_turn")
+
+def _disturbed(placed: DataFrame, since_pass: int) -> DataFrame:
+    """Each area from its first request that has waited since a pass, as that one may push aside any later one."""
+    waited = placed.where(F.col("last_waited") >= since_pass)
+    firsts = materialize(waited.groupBy("market", "area").agg(F.min("probe_id").alias("first_turn")))
+    return placed.join(firsts, ["market", "area"]).where("probe_id >= first_turn")
+
+
+def _blocks(placed: DataFrame, size: int) -> DataFrame:
+    """Cut each market's requests, sorted by area and turn, into blocks."""
     numbered = along(placed, ["market"], ["area", "probe_id"], number=running_count())
     return numbered.withColumn("block", F.expr(f"concat(market, '#', (number - 1) div {size})"))
 

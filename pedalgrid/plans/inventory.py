@@ -78,6 +78,12 @@ def changes_per_batch(rows: DataFrame) -> DataFrame:
     )
 
 
+def inventory_after(changes: DataFrame, batch_id: int) -> DataFrame:
+    """The free bikes after a past batch, rebuilt from :func:`changes_per_batch`."""
+    last = last_per_key(changes.where(F.col("batch_id") <= batch_id), ["bike_id"], ["batch_id"])
+    return last.where("change_type <> 'delete'").selectExpr("bike_id", "new_lat AS lat", "new_lon AS lon")
+
+
 def inventory_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the changes to the free bikes to a history from which any past inventory can be rebuilt.
 

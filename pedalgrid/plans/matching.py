@@ -125,7 +125,7 @@ def match_with_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_replay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the history in fewer passes by accepting a nearly nearest bike; no bike goes to two riders.
+    """Replay the history with less rework by accepting a nearly nearest bike; no bike goes to two riders.
 
     A request that finds a bike nearly as near neither searches further tiles nor takes a bike that a later request
     holds, which cuts short the chains of displacement between blocks.

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalgrid.sources.folders import FileSystem, concurrently, fresh_folder
@@ -16,7 +17,11 @@ from pedalgrid.sources.folders import FileSystem, concurrently, fresh_folder
 
 def empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
+
+
+def _struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def _version_of(path: str) -> int:
@@ -48,8 +53,7 @@ class Versions:
     """Folders ``version=N``: an append-only log when all are read, a replaceable table when the newest is."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self.spark, self.path = spark, path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark, self.path, self.schema = spark, path, _struct(schema)
         self._files = FileSystem(spark, path)
 
     def folder(self, number: int) -> str:
@@ -110,8 +114,10 @@ class MergedTable:
         self._merge, self._compact_every = merge, compact_every
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The newest snapshot, as a list of at most one, and the deltas that came after it."""
         snapshot = self._snapshots.numbers(before)[-1:]
-        return snapshot, [number for number in self._deltas.numbers(before) if [number] > snapshot]
+        folded = max(snapshot, default=-1)
+        return snapshot, [number for number in self._deltas.numbers(before) if number > folded]
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply changes as the given version, or as the next one. A version applied again changes nothing."""
@@ -143,7 +149,7 @@ class PartitionedVersions:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
         self.spark, self.path = spark, path
-        self.schema, self.partition_by = StructType.fromDDL(schema), list(partition_by)
+        self.schema, self.partition_by = _struct(schema), list(partition_by)
         self._files = FileSystem(spark, path)
 
     def _folders(self, only: dict[str, Iterable]) -> list[str]:

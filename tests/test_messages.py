@@ -6,13 +6,15 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from pedalgrid.functions import wire
 from pedalgrid.plans import inventory, messages
 from pedalgrid.sources import files
 from pedalgrid.sources.topics import FolderTopics
 from pedalgrid.streaming import ingest, views
 from tests import loops
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, frame, rows_of
 
 
 def _payloads(spark, folder, topic) -> Counter:
@@ -36,6 +38,14 @@ def test_rejects_give_the_first_reason(data):
     assert_same(data.run(messages.message_rejects), [row for row in loops.topic_records(data) if row["reason"]])
 
 
+def test_very_long_text_is_read_to_its_end(spark):
+    # Made-up payloads: a long note full of escapes before the fields, and the same cut off inside the note.
+    whole = json.dumps({"note": '"\\\n' * 100_000, "id": 7, "latitude": 1.5, "longitude": 2.5})
+    table = frame(spark, [{"payload": whole}, {"payload": whole[:-100]}], "payload string")
+    decoded = rows_of(wire.decode(table, F.lit(wire.LOCATION)).select("bike_id", "lon", "reason"))
+    assert [tuple(row.values()) for row in decoded] == [(7, 2.5, None), (None, None, "malformed")]
+
+
 def test_republished_matches_read_back_exactly(data, tmp_path):
     notices = {row["seq"]: row for row in loops.usable(data, "match_notices", "bike_id") if row["user_id"] is not None}
     result = data.run(messages.match_messages, output=str(tmp_path))

@@ -71,6 +71,13 @@ def test_change_feed_written_again_adds_nothing(data, tmp_path):
     assert_same(second, first)
 
 
+def test_change_feed_rebuilds_a_past_inventory(data):
+    changes, end_of_batch = inventory.changes_per_batch(timeline.read(data.spark, data.folder)), at(604.999999)
+    ((_, bikes),) = loops.fleet_over_time(data, [end_of_batch])
+    rebuilt = rows_of(inventory.inventory_after(changes, loops.batch_of(end_of_batch)))
+    assert_same(rebuilt, [bike for bike in bikes.bikes() if bike["is_free"]])
+
+
 def _report(seq, day, lat):
     return {"seq": seq, "ts": at(86_400 * day), "bike_id": 1, "lat": lat, "lon": 0.0}
 
