@@ -14,6 +14,9 @@ from pedalgrid.operators.transport import cheapest_transport
 from pedalgrid.plans import timeline
 from pedalgrid.sources import tables
 
+# The plan for a region with very many cells may be this fraction longer than the shortest.
+_GAP = 0.04
+_EXACT_UP_TO_CELLS = 1_000
 _MOVES = "from_cell_lat int, from_cell_lon int, to_cell_lat int, to_cell_lon int, bikes bigint"
 
 
@@ -45,9 +48,12 @@ def plan_moves(bikes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _region_moves(cells: Arrays) -> Arrays:
     cells = take(cells, np.lexsort((cells["cell_lon"], cells["cell_lat"])))
+    # Taking the cells in a fixed random order rather than row by row gives the solver a much better first plan.
+    cells = take(cells, np.random.default_rng(0).permutation(len(cells["surplus"])))
     places, surplus = np.c_[cells["cell_lat"], cells["cell_lon"]], cells["surplus"]
     senders, receivers = places[surplus > 0], places[surplus < 0]
-    moves, _ = cheapest_transport(senders, surplus[surplus > 0], receivers, -surplus[surplus < 0])
+    gap = _GAP if len(places) > _EXACT_UP_TO_CELLS else 0.0
+    moves, _ = cheapest_transport(senders, surplus[surplus > 0], receivers, -surplus[surplus < 0], gap)
     start, end = senders[moves[:, 0]], receivers[moves[:, 1]]
     return {
         "from_cell_lat": start[:, 0],

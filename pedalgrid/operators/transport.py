@@ -3,54 +3,111 @@
 import numpy as np
 
 
-def cheapest_transport(sources: np.ndarray, supply: np.ndarray, sinks: np.ndarray, room: np.ndarray):
+def cheapest_transport(sources: np.ndarray, supply: np.ndarray, sinks: np.ndarray, room: np.ndarray, gap: float = 0.0):
     """Ship all supply into the sinks' room, which must suffice, at the least total Euclidean distance.
 
-    Points are rows of two coordinates. Returns the rows (source, sink, units), and each source's price: a further
-    sink could lower the total only if it were nearer to some source than that source's price. The method is
-    successive shortest paths with potentials; distances are computed as needed, so memory is linear.
+    Points are rows of two coordinates. With ``gap`` the total may be that fraction above the least. Returns the rows
+    (source, sink, units), and each source's price: a further sink could lower the least total only if it were nearer
+    to some source than that source's price.
+
+    This is the transportation simplex (Dantzig, 1951). Distances are computed as needed, so memory is linear.
     """
-    room = room.copy()
-    price, toll = np.zeros(len(sources)), np.zeros(len(sinks))
-    shipped: list[dict[int, int]] = [{} for _ in sinks]
-    for origin, left in enumerate(supply.tolist()):
-        while left:
-            path = _shortest_path(origin, sources, sinks, room, shipped, price, toll)
-            undone = [(source, sink) for (source, _), (_, sink) in zip(path, path[1:])]
-            units = min([left, room[path[0][1]], *(shipped[sink][source] for source, sink in undone)])
-            for source, sink in path:
-                shipped[sink][source] = shipped[sink].get(source, 0) + units
-            for source, sink in undone:
-                shipped[sink][source] -= units
-                if not shipped[sink][source]:
-                    del shipped[sink][source]
-            room[path[0][1]] -= units
-            left -= units
-    moves = [(source, sink, units) for sink, senders in enumerate(shipped) for source, units in senders.items()]
-    return np.array(moves, dtype=np.int64).reshape(-1, 3), price
-
-
-def _shortest_path(origin, sources, sinks, room, shipped, price, toll) -> list[tuple[int, int]]:
-    """The (source, sink) steps, last first, of the cheapest way to a sink with room. Updates prices and tolls."""
-    cost, via = np.full(len(sinks), np.inf), np.zeros(len(sinks), dtype=np.int64)
-    unsettled = np.ones(len(sinks), dtype=bool)
-    reached, fresh = {origin: (0.0, -1)}, [origin]
+    # One more source fills the spare room for nothing. Amounts are scaled and nudged so that no pivot can stall.
+    filler, first_sink = len(sources), len(sources) + 1
+    scale, amounts = 2 * first_sink + 1, np.append(supply, room.sum() - supply.sum())
+    space = room * scale
+    space[-1] += first_sink
+
+    def distances(source: int) -> np.ndarray:
+        if source == filler:
+            return np.zeros(len(sinks))
+        return np.sqrt((sinks[:, 0] - sources[source, 0]) ** 2 + (sinks[:, 1] - sources[source, 1]) ** 2)
+
+    plan = _Plan(first_sink, len(sinks), _nearest_first(amounts * scale + 1, space, distances))
+    price, toll = plan.potential[:first_sink], plan.potential[first_sink:]
     while True:
-        for source in fresh:
-            offer = reached[source][0] + np.hypot(*(sinks - sources[source]).T) + toll - price[source]
-            better = unsettled & (offer < cost)
-            cost[better], via[better] = offer[better], source
-        sink = int(np.where(unsettled, cost, np.inf).argmin())
-        if room[sink]:
+        improved = False
+        for source in range(first_sink):
+            saving = price[source] - toll - distances(source)
+            sink = int(saving.argmax())
+            if saving[sink] > 1e-10:
+                plan.open_route(source, first_sink + sink, saving[sink])
+                improved = True
+        total = amounts @ price - room @ toll
+        possible_savings = (amounts[n] * (price[n] - toll - distances(n)).max() for n in range(first_sink))
+        if not improved or (gap and total <= (1 + gap) * (total - sum(possible_savings))):
             break
-        unsettled[sink] = False
-        fresh = [source for source in shipped[sink] if source not in reached]
-        reached.update({source: (cost[sink], sink) for source in fresh})
-    toll[~unsettled] += cost[sink] - cost[~unsettled]
-    for source, (so_far, _) in reached.items():
-        price[source] += cost[sink] - so_far
-    path = []
-    while sink >= 0:
-        path.append((int(via[sink]), sink))
-        sink = reached[path[-1][0]][1]
-    return path
+    moves = [(source, sink - first_sink, (units + first_sink) // scale) for source, sink, units in plan.routes()]
+    shipped = [move for move in moves if move[0] != filler and move[2]]
+    return np.array(shipped, dtype=np.int64).reshape(-1, 3), price[:filler]
+
+
+def _nearest_first(amounts: np.ndarray, space: np.ndarray, distances):
+    """A first plan as (source, sink, units, distance): each source in turn fills the nearest sinks with space left."""
+    for source, left in enumerate(amounts.tolist()):
+        distance = distances(source)
+        while left:
+            sink = int(np.where(space > 0, distance, np.inf).argmin())
+            units = min(left, int(space[sink]))
+            left, space[sink] = left - units, space[sink] - units
+            yield source, sink, units, distance[sink]
+
+
+class _Plan:
+    """The routes in use, which form a tree over the sources and then the sinks, rooted at the last source.
+
+    ``units`` is what travels between a node and its parent. Along a route, potentials differ by its length.
+    """
+
+    def __init__(self, first_sink: int, sink_count: int, routes):
+        nodes = range(first_sink + sink_count)
+        self.first_sink, self.potential = first_sink, np.zeros(len(nodes))
+        self.parent, self.units, self.children = [-1 for _ in nodes], [0 for _ in nodes], [set() for _ in nodes]
+        links = [[] for _ in nodes]
+        for source, sink, units, distance in routes:
+            links[source].append((first_sink + sink, units, -distance))
+            links[first_sink + sink].append((source, units, distance))
+        reached = [first_sink - 1]
+        for node in reached:
+            for child, units, rise in links[node]:
+                if child != self.parent[node]:
+                    self._attach(child, node, units)
+                    self.potential[child] = self.potential[node] + rise
+                    reached.append(child)
+
+    def routes(self) -> list[tuple[int, int, int]]:
+        return [(*sorted((node, parent)), self.units[node]) for node, parent in enumerate(self.parent) if parent >= 0]
+
+    def open_route(self, source: int, sink: int, saving: float) -> None:
+        """Shift units onto a new route, around the loop that it closes, until another route falls empty."""
+        sides = [self._way_to_root(source), self._way_to_root(sink)]
+        while all(sides) and sides[0][-1] == sides[1][-1]:
+            del sides[0][-1], sides[1][-1]
+        emptied = min(sides[0][::2] + sides[1][::2], key=self.units.__getitem__)
+        shifted = self.units[emptied]
+        for side in sides:
+            for place, node in enumerate(side):
+                self.units[node] += shifted if place % 2 else -shifted
+
+        # The branch below the emptied route now hangs from the new one.
+        side, parent, rise = (sides[0], sink, -saving) if emptied < self.first_sink else (sides[1], source, saving)
+        for node in side[: side.index(emptied) + 1]:
+            self.children[self.parent[node]].remove(node)
+            carried = self.units[node]
+            self._attach(node, parent, shifted)
+            parent, shifted = node, carried
+        branch = [side[0]]
+        for node in branch:
+            branch.extend(self.children[node])
+        self.potential[branch] += rise
+
+    def _attach(self, node: int, parent: int, units: int) -> None:
+        self.parent[node], self.units[node] = parent, units
+        self.children[parent].add(node)
+
+    def _way_to_root(self, node: int) -> list[int]:
+        way = []
+        while node >= 0:
+            way.append(node)
+            node = self.parent[node]
+        return way

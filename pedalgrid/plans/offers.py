@@ -46,9 +46,12 @@ def nearest_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request the nearest bike by the fleet's last positions, however far, without reserving it."""
     bikes = inventory.last_positions(tables.read(spark, data_dir, "bike_locations"))
     stays = bikes.withColumns({"since": F.lit(0).cast("bigint"), "until": F.lit(clock.FOREVER)})
-    requests, stays = materialize_all(tables.requests(spark, data_dir), stays)
-    found = nearest_stays(requests, stays, F.lit(0))
-    return requests.join(found, "seq", "left").select("seq", "user_id", "bike_id", "bike_lat", "bike_lon", "distance")
+    # Requests from one spot, such as a kiosk's, share one search.
+    requests = tables.requests(spark, data_dir)
+    spots, stays = materialize_all(requests.groupBy("lat", "lon").agg(F.min("seq").alias("seq")), stays)
+    found = nearest_stays(spots, stays, F.lit(0)).join(spots, "seq").drop("seq")
+    answered = salted_join(requests, found, ["lat", "lon"], "left")
+    return answered.select("seq", "user_id", "bike_id", "bike_lat", "bike_lon", "distance")
 
 
 def nearest_free_bikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,3 +204,13 @@ def test_transport_is_cheapest(seed):
     cost = np.linalg.norm(sources[:, None] - sinks, axis=2)
     unit_cost = cost.repeat(supply, axis=0).repeat(room, axis=1)
     assert cost[moves[:, 0], moves[:, 1]] @ moves[:, 2] == pytest.approx(loops.least_pairing(unit_cost))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_transport_stops_within_its_gap(seed):
+    rng = np.random.default_rng(seed)
+    sources, sinks, ones = rng.random((60, 2)), rng.random((60, 2)) + 0.3, np.ones(60, dtype=np.int64)
+    moves, _ = cheapest_transport(sources, ones, sinks, ones, gap=0.04)
+    assert sorted(moves[:, 0]) == sorted(moves[:, 1]) == list(range(60))
+    cost = np.linalg.norm(sources[:, None] - sinks, axis=2)
+    assert cost[moves[:, 0], moves[:, 1]].sum() <= 1.04 * loops.least_pairing(cost)
