@@ -81,7 +81,7 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
 
     if keys and is_small(rows):
         return valued.selectExpr(*rows.columns, *columns("inside_chunk", window=_window(keys, order)))
-    chunked, chunk_keys = _with_chunks(valued.withColumn("_place", F.struct(*order)), keys), [*keys, "_chunk"]
+    chunked, chunk_keys = with_chunks(valued, keys, order), [*keys, "_chunk"]
     inside = chunked.selectExpr(*rows.columns, "_chunk", *columns("inside_chunk", window=_window(chunk_keys, order)))
     # There is one summary per chunk of a hot key, so no more than twice as many as landmarks.
     carried = (
@@ -111,8 +111,13 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return (f"PARTITION BY {', '.join(keys)} " if keys else "") + f"ORDER BY {', '.join(order)}"
 
 
-def _with_chunks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_cuts``, the sorted landmarks of a hot key, and ``_chunk``, how many of them lie at or before the row."""
+def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut hot keys into stretches of ``order``.
+
+    Adds ``_place``, the order as one value; ``_cuts``, the sorted landmarks of a hot key; and ``_chunk``, how many of
+    them lie at or before the row.
+    """
+    rows = rows.withColumn("_place", F.struct(*order))
     marks = landmarks(rows.select(*keys, "_place"))
     cuts = marks.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     if keys:

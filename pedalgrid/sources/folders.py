@@ -1,5 +1,6 @@
 """Folders on the file system that the cluster shares, and intermediate tables in them."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -65,14 +66,19 @@ class FileSystem:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on one machine may do without that setting. It gets a folder that goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalgrid-"))
+    own = tempfile.TemporaryDirectory(prefix="pedalgrid-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -81,14 +87,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def table_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, inside the current :func:`scratch_scope` if there is one."""
+    scope = _scratch.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "step")
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner the table's true size.
     """
     spark = rows.sparkSession
-    scope = _scratch.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "step")
+    path = path or table_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
