@@ -133,6 +133,7 @@ def _automaton(lang: str, sample: np.ndarray) -> Automaton:
             targets[state, symbol] = 2 * _SYMBOLS * target
     targets[:, _UNKNOWN] = 0
     steps = np.where(targets > 0, targets, targets[0] + 1)
+    steps[0] |= 1
     steps[:, _PADDING] = 0
     return Automaton(lang, len(sample), symbols.tobytes(), steps.tobytes())
 
