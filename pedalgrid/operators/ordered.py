@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalgrid.operators.skew import is_small, landmark_count, landmarks
+from pedalgrid.operators.skew import is_small, landmark_count, landmarks, without_floods
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -71,7 +71,20 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
     ``keys`` may be empty. Key and order columns hold no nulls, and ``rows`` is deterministic, as it is read
     more than once.
     """
-    valued = rows.withColumns({f"_value_{name}": measure.value for name, measure in measures.items()})
+    return _along(rows, keys, order, measures, once=False)
+
+
+def along_distinct(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """:func:`along` the distinct rows. Copies are dropped inside the window's shuffle, so no measure may be a sum."""
+    if any(measure.chunk_summary not in (_CHUNK_FIRST, _CHUNK_LAST) for measure in measures.values()):
+        raise ValueError("a sum would count the copies in other chunks")
+    return _along(rows if is_small(rows) else without_floods(rows), keys, order, measures, once=True)
+
+
+def _along(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure], once: bool
+) -> DataFrame:
+    values = {f"_value_{name}": measure.value for name, measure in measures.items()}
 
     def columns(template: str, alias: str = "{name}", window: str = "") -> list[str]:
         return [
@@ -79,13 +92,18 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures
             for name, measure in measures.items()
         ]
 
+    def windowed(part: DataFrame, by: Sequence[str]) -> DataFrame:
+        valued = (part.repartition(*by).distinct() if once else part).withColumns(values)
+        return valued.selectExpr(*part.columns, *columns("inside_chunk", window=_window(by, order)))
+
     if keys and is_small(rows):
-        return valued.selectExpr(*rows.columns, *columns("inside_chunk", window=_window(keys, order)))
-    chunked, chunk_keys = with_chunks(valued, keys, order), [*keys, "_chunk"]
-    inside = chunked.selectExpr(*rows.columns, "_chunk", *columns("inside_chunk", window=_window(chunk_keys, order)))
+        return windowed(rows, keys)
+    chunked, chunk_keys = with_chunks(rows, keys, order), [*keys, "_chunk"]
+    inside = windowed(chunked.select(*rows.columns, "_chunk"), chunk_keys)
     # There is one summary per chunk of a hot key, so no more than twice as many as landmarks.
     carried = (
         chunked.where("_cuts IS NOT NULL")
+        .withColumns(values)
         .groupBy(*chunk_keys)
         .agg(*map(F.expr, columns("chunk_summary", "{value}")))
         .selectExpr(*chunk_keys, *columns("across_chunks", "_carried_{name}", _window(keys, ["_chunk"])))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_LANDMARKS = 65_535
 _LANDMARKS_PER_PARTITION = 8
+FLOOD_COPIES = 100_000
+_FLOOD_SIGHTINGS, _MAX_FLOODS = 20, 10_000
 SMALL_INPUT_SETTING = "spark.pedalgrid.smallInputBytes"
 _SMALL_INPUT_BYTES = 8 * 2**20
 
@@ -15,13 +17,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind ``rows``. Unknown sizes are large."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` are so small that no key is worth splitting. Unknown sizes are large."""
-    if rows.isStreaming:
-        return False
+    """Whether the input is so small that no key is worth splitting."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size())) < limit
+    return not rows.isStreaming and input_bytes(rows) < limit
 
 
 def task_count(*inputs: DataFrame) -> int:
@@ -55,13 +60,28 @@ def landmark_count(rows: DataFrame) -> int:
     return min(MAX_LANDMARKS, _LANDMARKS_PER_PARTITION * shuffle_partitions(rows) - 1)
 
 
-def landmarks(rows: DataFrame) -> DataFrame:
+def landmarks(rows: DataFrame, thin_from_bytes: int = 2**28) -> DataFrame:
     """A few rows per shuffle partition, picked evenly and repeatably by hash.
 
     A key's share of the landmarks tells its share of the rows. They only steer how work is divided, never what is
     computed, and since there are at most ``MAX_LANDMARKS``, whatever is derived from them is safe to broadcast.
+
+    Input of more than a few partitions is first thinned by the same hash to about twice as many rows as are wanted, so
+    the task that picks from them reads no more however many partitions there are.
     """
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(landmark_count(rows))
+    wanted, draw = landmark_count(rows), F.shiftrightunsigned(F.xxhash64(*rows.columns), 2)
+    if input_bytes(rows) >= thin_from_bytes:
+        rows = rows.where(draw * rows.agg(F.count("*").cast("double")).scalar() < 2.0 * wanted * 2**62)
+    return rows.orderBy(draw, *rows.columns).limit(wanted)
+
+
+def without_floods(rows: DataFrame, copies: int = FLOOD_COPIES) -> DataFrame:
+    """Reduce to one the rows that come in about so many copies or more, on the map side. Other repeats stay."""
+    digest = F.xxhash64(*rows.columns)
+    seen = rows.sample(min(1.0, _FLOOD_SIGHTINGS / copies), seed=0).groupBy(digest).count()
+    floods = seen.where(F.col("count") >= _FLOOD_SIGHTINGS).orderBy(F.desc("count")).take(_MAX_FLOODS)
+    flooded = digest.isin([row[0] for row in floods])
+    return rows.where(~flooded).union(rows.where(flooded).distinct()) if floods else rows
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

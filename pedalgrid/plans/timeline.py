@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo
-from pedalgrid.operators.ordered import Measure, along, following, previous
+from pedalgrid.operators.ordered import Measure, along_distinct, following, previous
 from pedalgrid.operators.skew import last_per_key
 from pedalgrid.sources import tables
 
@@ -44,7 +44,7 @@ def read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow(rows: DataFrame, **measures: Measure) -> DataFrame:
     """Each row once, with measures taken along its bike's timeline."""
-    return along(rows.distinct(), ["bike_id"], ORDER, **measures)
+    return along_distinct(rows, ["bike_id"], ORDER, **measures)
 
 
 def end(rows: DataFrame) -> Column:
