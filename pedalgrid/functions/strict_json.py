@@ -4,6 +4,9 @@
 matter when validating messages, and one step settles both: before parsing, every string in the text gets a
 marker as its first character. A *value* in this module is a parsed field in that form, which starts with the
 marker exactly if it was quoted. An unmarked field, which no input can contain, proves where the document ended.
+
+The parser refuses text that is nested about 1,000 deep or has a number of over 1,000 digits, even in a field that
+nobody reads. Such a message counts as malformed.
 """
 
 from collections.abc import Sequence
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 _MARK = "~"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
+# Everything up to the next bare -0, which the parser would hand on as the digit 0.
+_TO_MINUS_ZERO = r'\G((?:[^"-]++|"(?:[^"\\]++|\\.)*+"|(?<=[eE])-|-(?!0[\s,}\]]))*+)-0'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _DIGITS = r"\A[0-9]+\z"
@@ -24,7 +29,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _with_document(rows: DataFrame, text: Column | str, object_type: str) -> DataFrame:
-    marked = F.regexp_replace(text, '"' + _STRING_BODY, f'"{_MARK}$1')
+    has_minus_zero = F.regexp(text, F.lit(r"-0[\s,}\]]"))
+    signed = F.coalesce(F.when(has_minus_zero, F.regexp_replace(text, _TO_MINUS_ZERO, "$1-0.0")), text)
+    marked = F.regexp_replace(signed, '"' + _STRING_BODY, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(',{"end":1}]}'))
     parsed = F.from_json(wrapped, f"pair array<{object_type}>, corrupt string", _STRICT)
     # The parser reads on after some syntax errors, and only the corrupt-record field tells.
