@@ -4,6 +4,8 @@ Bikes and requests are counted per map cell first. A region has at most 10,000 c
 and task after that, however busy the region is.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +16,8 @@ from pedalgrid.operators.transport import cheapest_transport
 from pedalgrid.plans import timeline
 from pedalgrid.sources import tables
 
-# The plan for a region with very many cells may be this fraction longer than the shortest.
-_GAP = 0.04
-_EXACT_UP_TO_CELLS = 1_000
+# A region's plan may be this fraction longer than the shortest, whatever its size.
+GAP = 0.04
 _MOVES = "from_cell_lat int, from_cell_lon int, to_cell_lat int, to_cell_lon int, bikes bigint"
 
 
@@ -41,18 +42,18 @@ def surpluses(bikes: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def plan_moves(bikes: DataFrame, requests: DataFrame) -> DataFrame:
-    """The moves of least total length that bring every cell to its share."""
-    return per_group(surpluses(bikes, requests).where("surplus <> 0"), geo.REGION, _region_moves, _MOVES)
+def plan_moves(bikes: DataFrame, requests: DataFrame, gap: float = GAP) -> DataFrame:
+    """Moves that bring every cell to its share, in each region at most ``gap`` longer in all than the shortest."""
+    out_of_balance = surpluses(bikes, requests).where("surplus <> 0")
+    return per_group(out_of_balance, geo.REGION, partial(_region_moves, gap), _MOVES)
 
 
-def _region_moves(cells: Arrays) -> Arrays:
+def _region_moves(gap: float, cells: Arrays) -> Arrays:
     cells = take(cells, np.lexsort((cells["cell_lon"], cells["cell_lat"])))
     # Taking the cells in a fixed random order rather than row by row gives the solver a much better first plan.
     cells = take(cells, np.random.default_rng(0).permutation(len(cells["surplus"])))
     places, surplus = np.c_[cells["cell_lat"], cells["cell_lon"]], cells["surplus"]
     senders, receivers = places[surplus > 0], places[surplus < 0]
-    gap = _GAP if len(places) > _EXACT_UP_TO_CELLS else 0.0
     moves, _ = cheapest_transport(senders, surplus[surplus > 0], receivers, -surplus[surplus < 0], gap)
     start, end = senders[moves[:, 0]], receivers[moves[:, 1]]
     return {
@@ -64,6 +65,6 @@ def _region_moves(cells: Arrays) -> Arrays:
     }
 
 
-def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the moves that bring the free bikes of each region into line with demand, at least travel."""
-    return plan_moves(timeline.free_bikes(timeline.read(spark, data_dir)), tables.requests(spark, data_dir))
+def rebalancing_plan(spark: SparkSession, data_dir: str, gap: float = GAP) -> DataFrame:
+    """Plan the moves that bring the free bikes of each region into line with demand, within 4% of the least travel."""
+    return plan_moves(timeline.free_bikes(timeline.read(spark, data_dir)), tables.requests(spark, data_dir), gap)

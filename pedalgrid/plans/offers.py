@@ -26,9 +26,7 @@ OFFERS_PER_REQUEST = 3
 ANSWER_WINDOW_S = 60
 SMALL_PARTY = 128
 _AS_BIKE = {"probe_id": "seq", "item_id": "bike_id", "item_lat": "bike_lat", "item_lon": "bike_lon"}
-_SPARE = 8
-_FEW_CANDIDATES = 1_000_000
-_CROWD = 500
+_SPARE = 32
 _OPTIMALITY_GAP = 0.005
 
 
@@ -121,12 +119,12 @@ def group_bike_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return party_offers(placed, timeline.free_stays(timeline.read(spark, data_dir)))
 
 
-def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int | None = None, crowd: int = _CROWD) -> DataFrame:
+def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int = _SPARE) -> DataFrame:
     """Pair each batch's requests with the bikes free in their region before it, at the least total distance.
 
     Requests at one spot are merged, and a batch of a region is solved from each spot's nearest bikes only,
-    ``spare`` more than it has people. The solution's prices tell whether an unseen bike could still improve it; if so
-    it is solved again with more.
+    ``spare`` more than it has people. The solution's prices tell whether unseen bikes could still improve it by half a
+    percent; if so it is solved again with more. That rule is the same for every batch, whatever the others hold.
     """
     problem, spot = ["batch_id", "zone"], ["batch_id", "zone", "lat", "lon"]
     placed = requests.withColumns({"batch_id": clock.batch_id(), "zone": geo.region_name()})
@@ -136,15 +134,11 @@ def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int | None =
     spots = materialize(spots.withColumn("tick", F.col("batch_id") * clock.BATCH - 1))
     tiles = Tiles.build(_items(stays, geo.region_name()), TILE_CAPACITY)
 
-    if spare is None:
-        # With as many candidates as its problem has requests a spot is never in doubt, so that is best if affordable.
-        in_full, largest = spots.agg(F.sum("everyone"), F.max("everyone")).first()
-        spare = largest if in_full and in_full <= _FEW_CANDIDATES else _SPARE
     pairs, unsolved = [], spots
     while True:
         unsolved = unsolved.withColumn("wanted", F.least("everyone", F.col("people") + spare))
         candidates = materialize(nearest(unsolved, tiles).join(unsolved, "probe_id"))
-        solved = _solve_contested(candidates.where("people < everyone"), crowd)
+        solved = _solve_contested(candidates.where("people < everyone"))
         found = solved.where("choice > 0").union(candidates.where("people = everyone").select(*solved.columns))
         in_doubt = materialize(spots.join(solved.where("choice = 0"), "probe_id").select(*problem).distinct())
         unsolved = spots.join(in_doubt, problem)
@@ -157,17 +151,12 @@ def least_total_walk(requests: DataFrame, stays: DataFrame, spare: int | None =
     return answered.select("seq", "batch_id", *geo.region(), F.col("item_id").alias("bike_id"), "distance")
 
 
-def _solve_contested(candidates: DataFrame, crowd: int) -> DataFrame:
-    """Run :func:`_pair_up` on each problem; one of more than ``crowd`` requests, on each set of spots that compete."""
-    part = ["batch_id", "zone", "part"]
-    crowded = candidates.where(F.col("everyone") > crowd)
-    parted = candidates.where(F.col("everyone") <= crowd).withColumn("part", F.lit(0))
-    if not crowded.isEmpty():
-        bike = ["batch_id", "item_id"]
-        rivals = salted_join(crowded, crowded.groupBy(*bike).agg(F.min("probe_id").alias("b")), bike)
-        labels = connected_components(rivals.selectExpr("probe_id AS a", "b")).toDF("probe_id", "part")
-        labelled = crowded.join(labels, "probe_id", "left").withColumn("part", F.coalesce("part", "probe_id"))
-        parted = materialize(parted.unionByName(labelled))
+def _solve_contested(candidates: DataFrame) -> DataFrame:
+    """Run :func:`_pair_up` on each set of spots that compete for bikes, directly or through others."""
+    part, bike = ["batch_id", "zone", "part"], ["batch_id", "item_id"]
+    rivals = salted_join(candidates, candidates.groupBy(*bike).agg(F.min("probe_id").alias("b")), bike)
+    labels = connected_components(rivals.selectExpr("probe_id AS a", "b")).toDF("probe_id", "part")
+    parted = materialize(candidates.join(labels, "probe_id", "left").withColumn("part", F.coalesce("part", "probe_id")))
     sees_enough = F.expr("count(*) < max(wanted) OR max(wanted) = max(everyone)")
     askers = parted.groupBy(*part, "probe_id", "lat", "lon", "people").agg(
         F.when(sees_enough, math.inf).otherwise(F.max("distance")).alias("sight")

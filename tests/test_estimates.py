@@ -69,7 +69,8 @@ def test_drift_shares_solve_the_chain(data):
     assert [(row["rides_out"], row["rides_in"]) for row in result] == list(zip(counts.sum(axis=1), counts.sum(axis=0)))
 
 
-def test_rebalancing_reaches_the_shares_at_least_travel(data):
+@pytest.mark.parametrize("gap", [0.0, rebalancing.GAP])
+def test_rebalancing_reaches_the_shares_at_least_travel(data, gap):
     def per_cell(source):
         rows = data.sql(f"WITH {TIMELINE}, {REQUESTS} SELECT {CELL} FROM {source}")
         return Counter((row["cell_lat"], row["cell_lon"]) for row in rows)
@@ -78,7 +79,7 @@ def test_rebalancing_reaches_the_shares_at_least_travel(data):
         return cell[0] // 100, cell[1] // 100
 
     bikes, demand = per_cell("timeline WHERE after IS NULL AND NOT notice"), per_cell("requests")
-    moves = [tuple(row.values()) for row in data.run(rebalancing.rebalancing_plan)]
+    moves = [tuple(row.values()) for row in data.run(rebalancing.rebalancing_plan, gap=gap)]
     assert all(move[4] > 0 and region(move[:2]) == region(move[2:4]) for move in moves)
     for name, cells in loops.grouped(sorted(bikes | demand), region).items():
         fleet, asked = sum(bikes[cell] for cell in cells), sum(demand[cell] for cell in cells)
@@ -93,7 +94,8 @@ def test_rebalancing_reaches_the_shares_at_least_travel(data):
         assert Counter(move[2:4] for move in own) == share - stock
         if own:
             cost = np.array([[math.dist(a, b) for a in (stock - share).elements()] for b in (share - stock).elements()])
-            assert sum(math.dist(move[:2], move[2:4]) for move in own) == pytest.approx(loops.least_pairing(cost))
+            travel = sum(math.dist(move[:2], move[2:4]) for move in own)
+            assert travel == pytest.approx(loops.least_pairing(cost), rel=gap or None)
 
 
 def _assert_hubs_are_settled(data):
