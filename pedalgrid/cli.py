@@ -17,7 +17,7 @@ from pedalgrid.session import build_session
 from pedalgrid.sources import files, tables
 from pedalgrid.sources.folders import scratch_scope
 from pedalgrid.sources.topics import folder_stream, open_topics
-from pedalgrid.streaming import chat, fleet, ingest, matching, requests, views
+from pedalgrid.streaming import chain, chat, feeds, fleet, ingest, matching, requests, views
 from pedalgrid.streaming.service import Service
 
 _TOPICS = "topic_messages"
@@ -29,12 +29,16 @@ SERVICES = {
     "cell-supply": (fleet.CellSupply, ["bike_locations", "match_notices"]),
     "chat-bubbles": (chat.ChatBubbles, ["chat_messages"]),
     "conversations": (chat.RoomConversations, ["chat_messages"]),
+    "decode": (feeds.TopicDecoder, [_TOPICS]),
     "demand": (requests.DemandWindows, ["bike_requests"]),
+    "gate": (requests.TopicGate, [_TOPICS]),
     "gateway": (ingest.UiGateway, ["ui_messages"]),
     "held-bikes": (views.HeldBikeService, ["bike_locations", "match_notices"]),
+    "holdings": (chain.Holdings, [_TOPICS]),
     "immediate-matcher": (matching.ImmediateMatcher, ["bike_locations", "bike_requests"]),
     "inventory": (views.InventoryService, [_TOPICS]),
     "outcomes": (requests.RequestOutcomes, ["bike_requests", "match_notices"]),
+    "page-feed": (feeds.PageFeed, [_TOPICS, "presence_events"]),
     "presence": (views.PresenceService, ["presence_events"]),
     "request-gate": (requests.RequestGate, ["bike_requests"]),
     "rooms": (views.RoomService, ["room_events", "presence_events"]),
@@ -66,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("output", help="the folder for the job's tables")
     run.add_argument("--only-date", metavar="YYYY-MM-DD", help="for daily jobs: the one date to run")
+    run.add_argument("--moment", metavar="'YYYY-MM-DD HH:MM:SS'", help="for the map's snapshot: the moment to show")
     run.add_argument("--destination", help=f"for jobs that publish: {address}")
     run.set_defaults(action=_run)
 
@@ -81,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("location_topic", "request_topic", "result_topic"):
         match.add_argument(name)
     match.add_argument("source", help=address)
+    match.add_argument("--by-ts", action="store_true", help="batch messages by their ts instead of their arrival")
     match.set_defaults(action=_match)
 
     publish = commands.add_parser("ingest", parents=[live], help="publish the records of feed files to a topic")
@@ -94,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("service", choices=SERVICES)
     serve.add_argument("source", help=f"{address}; for decoded logs, a folder with one folder per log")
     serve.add_argument("--topics", nargs="+", default=list(wire.RECORD_OF_TOPIC), help="the topics to subscribe to")
-    serve.add_argument("--destination", help=f"for the gateway: {address}")
+    serve.add_argument("--logs", help="the folder of the decoded logs, if that is not the source")
+    serve.add_argument("--destination", help=f"for services that publish: {address}")
+    serve.add_argument("--topic", help="for the gates and the page feed: the topic to publish to")
     serve.set_defaults(action=_serve)
     return parser
 
@@ -113,7 +121,7 @@ def _given(target: Callable, **options) -> dict:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
-    options = _given(job, only_date=args.only_date, destination=args.destination)
+    options = _given(job, only_date=args.only_date, moment=args.moment, destination=args.destination)
     with scratch_scope(spark):
         if "output" in inspect.signature(job).parameters:
             job(spark, args.data_dir, args.output, **options).show(truncate=40)
@@ -124,7 +132,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _match(spark: SparkSession, args: argparse.Namespace) -> None:
     topics = open_topics(spark, args.source, args.state)
     names = {name: getattr(args, name) for name in ("location_topic", "request_topic", "result_topic")}
-    service = matching.MatchingService(spark, args.state, args.delay or 0, topics, **names)
+    kind = matching.MatchingService if args.by_ts else matching.ArrivalMatcher
+    service = kind(spark, args.state, args.delay or 0, topics, **names)
     _open_inventory(service, args.inventory)
     _keep_running(service, [topics.subscribe([args.location_topic, args.request_topic])], args)
 
@@ -138,13 +147,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     kind, inputs = SERVICES[args.service]
     destination = args.destination and open_topics(spark, args.destination, args.state)
-    service = kind(spark, args.state, **_given(kind, delay=args.delay, destination=destination))
+    service = kind(spark, args.state, **_given(kind, delay=args.delay, destination=destination, topic=args.topic))
     _open_inventory(service, args.inventory)
-    if inputs == [_TOPICS]:
-        streams = [open_topics(spark, args.source, args.state).subscribe(args.topics)]
-    else:
-        streams = [folder_stream(spark, f"{args.source}/{name}", tables.SCHEMAS[name]) for name in inputs]
-    _keep_running(service, streams, args)
+
+    def stream(name: str) -> DataFrame:
+        if name == _TOPICS:
+            return open_topics(spark, args.source, args.state).subscribe(args.topics)
+        return folder_stream(spark, f"{args.logs or args.source}/{name}", tables.SCHEMAS[name])
+
+    _keep_running(service, list(map(stream, inputs)), args)
 
 
 def _open_inventory(service: Service, folder: str | None) -> None:

@@ -12,14 +12,15 @@ order of the proposals, so it can run in parallel:
    them, are served again, until nobody is left waiting.
 
 An item's holder only ever gets earlier, so nothing that a request has skipped can become its choice again, and the
-result equals the serial loop exactly. Long chains of displacement are followed inside a task; a new pass is needed
-only where a chain leaves its block. No task sees more than one block and ``Sizes.pool`` items.
+result equals the serial loop exactly. It also means that claims need only be appended: an item's holder is the earliest
+request that ever claimed it. Long chains of displacement are followed inside a task; a new pass is needed only where a
+chain leaves its block. No task sees more than one block and ``Sizes.pool`` items.
 """
 
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 from itertools import count
 
 import numpy as np
@@ -29,21 +30,28 @@ from pyspark.sql import functions as F
 from pedalgrid.operators.grouped import Arrays, per_group_pair, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
 from pedalgrid.operators.ordered import along, running_count
-from pedalgrid.operators.tiles import ITEM, Tiles
-from pedalgrid.sources.folders import concurrently, materialize
+from pedalgrid.operators.skew import first_per_key, is_small, salted_join, task_count
+from pedalgrid.operators.tiles import Tiles
+from pedalgrid.sources.folders import materialize
 from pedalgrid.sources.stores import empty
 
 log = logging.getLogger(__name__)
 
+# Requests are cut into a block for every task, but blocks are no smaller than this setting says.
+LEAST_BLOCK_SETTING = "spark.pedalgrid.leastBlock"
+_LEAST_BLOCK = 1_000
+
 
 @dataclass(frozen=True)
 class Rule:
     """What a request may take.
 
     It takes nothing farther than ``reach``. Finding nothing, it waits up to ``patience`` ticks and takes the
-    nearest of the items that appear first. With ``stretch`` or ``slack`` it settles for any item within
-    ``stretch`` times the least distance plus ``slack`` rather than search further tiles or displace a later request,
-    which leaves less to do for later passes.
+    nearest of the items that appear first.
+
+    With ``stretch`` and ``slack``, distances count in rings. Each ring ends at ``stretch`` times its start plus
+    ``slack``, and inside it every request has a pseudo-random order of its own. Neighbours then seldom want the same
+    item, which spares passes where many ask at one spot.
     """
 
     metric: Degrees = DEGREES
@@ -52,13 +60,25 @@ class Rule:
     stretch: float = 1.0
     slack: float = 0.0
 
-    def tolerated(self, distance):
-        return distance * self.stretch + self.slack
+    def __post_init__(self):
+        if (self.stretch > 1) != (self.slack > 0):
+            raise ValueError("give both a stretch above 1 and a slack above 0, or neither")
+
+    @cached_property
+    def _ring_ends(self) -> np.ndarray:
+        ends = [self.slack]
+        while ends[-1] < math.inf:
+            ends.append(ends[-1] * self.stretch + self.slack)
+        return np.array(ends)
+
+    def counted(self, distance):
+        """What a distance counts as: itself, or the end of its ring."""
+        return self._ring_ends[self._ring_ends.searchsorted(distance)] if self.slack else distance
 
 
 @dataclass(frozen=True)
 class Sizes:
-    """How the work is divided: items per tile, requests and items per task, and tiles that a request starts with."""
+    """The most items per tile, requests per task and items per task; and the tiles that a request starts with."""
 
     tile: int = 32_000
     block: int = 32_000
@@ -67,19 +87,17 @@ class Sizes:
 
 
 _WIDENING = 8
+_TABLES_OF_CLAIMS = 16
 _REQUEST = ["probe_id", "zone", "market", "tick", "lat", "lon", "reach", "width"]
-_HELD = {
-    "item_id": "bigint",
-    "item_lat": "double",
-    "item_lon": "double",
-    "since": "bigint",
-    "until": "bigint",
-    "distance": "double",
-}
-_PROPOSAL = "probe_id bigint, tick bigint, status int, " + ", ".join(map(" ".join, _HELD.items()))
+_CLAIMED = ["market", "item_id", "since"]
+_PROPOSAL = (
+    "probe_id bigint, market string, tick bigint, status int, "
+    "item_id bigint, item_lat double, item_lon double, since bigint, distance double"
+)
 _POOL = "block string, item_id bigint, lat double, lon double, since bigint, until bigint, holder bigint"
 _SERVED = "turn bigint, item_id bigint, item_lat double, item_lon double, distance double, waited bigint"
 _NOBODY = 2**63 - 1
+_ODD_FACTOR = 0x2545F4914F6CDD1D
 _HOLDS, _FOUND_NONE, _NEEDS_TILES, _WAITS = range(4)
 
 
@@ -89,80 +107,78 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
     Requests have ``zone``, ``market``, ``tick``, ``lat``, ``lon`` and a unique ``turn`` that rises with ``tick``.
     Only requests of one market compete with each other, and a market lies within one zone. Returns one row per
     served request: ``turn``, ``item_id``, ``item_lat``, ``item_lon``, ``distance`` and ``waited`` ticks. Both
-    inputs are read several times and so should be stored tables.
+    inputs are read several times and so should be stored tables. No size has any effect on the result.
     """
-    summary = requests.selectExpr("count(*)", "min(tick)", "max(tick)", "bool_and(market = zone)")
-    (request_count, first_tick, last_tick, zones_are_markets), item_count = concurrently(summary.first, items.count)
+    request_count, first_tick, last_tick = requests.selectExpr("count(*)", "min(tick)", "max(tick)").first()
     if not request_count:
         return empty(requests.sparkSession, _SERVED)
-    probes = requests.selectExpr("turn AS probe_id", "zone", "market", "tick", "lat", "lon")
     present = items.where(f"until > {first_tick} AND since <= {last_tick + rule.patience}")
-    if zones_are_markets and request_count <= sizes.block and item_count <= sizes.pool:
-        state = _serve_one_block_per_zone(probes, present, rule)
-    else:
-        tiles = Tiles.build(present.withColumn("since", F.greatest("since", F.lit(first_tick))), sizes.tile)
-        state = _serve_in_passes(probes, tiles, rule, sizes)
-    return state.where(F.col("status") == _HOLDS).selectExpr(
+    tiles = Tiles.build(present.withColumn("since", F.greatest("since", F.lit(first_tick))), sizes.tile)
+    start = {"probe_id": F.col("turn"), "reach": F.lit(rule.reach), "width": F.lit(sizes.width).cast("bigint")}
+    least_block = int(requests.sparkSession.conf.get(LEAST_BLOCK_SETTING, str(_LEAST_BLOCK)))
+    block = min(sizes.block, max(least_block, math.ceil(request_count / task_count(requests))))
+    claims = _serve_in_passes(_route(requests.withColumns(start), tiles, rule), tiles, rule, sizes, block)
+    return claims.selectExpr(
         "probe_id AS turn", "item_id", "item_lat", "item_lon", "distance", "greatest(since - tick, 0) AS waited"
     )
 
 
-def _serve_one_block_per_zone(probes: DataFrame, items: DataFrame, rule: Rule) -> DataFrame:
-    """Input that fits one block, as a micro-batch does, needs no tiles and leaves nothing to dispute."""
-    askers = probes.selectExpr("zone", "probe_id", "tick", "lat", "lon", "double('inf') AS horizon", "0 AS horizon_id")
-    pool = items.select(*ITEM, F.lit(_NOBODY).alias("holder"))
-    return materialize(per_group_pair(askers, pool, ["zone"], partial(_proposals, rule), _PROPOSAL))
-
-
-def _serve_in_passes(probes: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes) -> DataFrame:
-    probes = probes.withColumns({"reach": F.lit(rule.reach), "width": F.lit(sizes.width).cast("bigint")})
-    state = materialize(_route(probes, tiles, rule, 0))
-    finest = len(tiles.levels)
-    serving, depth, waited_before = _with_area(state, finest), finest, math.inf
+def _serve_in_passes(routed: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes, block: int) -> DataFrame:
+    """The claim of each item's holder. A pass stores only the requests that it served or displaced."""
+    depth = finest = len(tiles.levels)
+    blocks = materialize(_blocks(_with_area(routed if is_small(routed) else materialize(routed), finest), block))
+    routes = first_routes = blocks.select(*routed.columns)
+    wider_routes, claims, recent, waited_before = routes.limit(0), [empty(routed.sparkSession, _PROPOSAL)], [], math.inf
     for pass_no in count(1):
-        blocks = materialize(_blocks(serving, sizes.block))
-        proposals = _propose(blocks, _pools(blocks, tiles, state), tiles, rule, sizes)
-        state = materialize(_accept(state, proposals, pass_no))
-        needs_tiles = F.col("status") == _NEEDS_TILES
-        unserved = state.where(F.col("status").isin(_NEEDS_TILES, _WAITS))
+        outcome = materialize(_accept(_propose(blocks, tiles, reduce(DataFrame.union, claims), rule, sizes)))
+        claims.append(outcome.where(F.col("status") == _HOLDS))
+        unserved, needs_tiles = outcome.where(F.col("status") != _HOLDS), F.col("status") == _NEEDS_TILES
         waiting, short, earliest = unserved.agg(F.count("*"), F.count_if(needs_tiles), F.min("probe_id")).first()
         log.info("pass %d at depth %d: %d requests wait, %d of them for more tiles", pass_no, depth, waiting, short)
         if not waiting:
-            return state
+            return claims[-1] if pass_no == 1 else _earliest(claims)
+        if len(claims) > _TABLES_OF_CLAIMS:
+            claims = [materialize(_earliest(claims))]
         if short:
-            wider = state.where(needs_tiles).withColumn("width", F.col("width") * _WIDENING)
-            state = state.where(~needs_tiles).unionByName(materialize(_route(wider, tiles, rule, pass_no)))
-        open_to_change = state.where((F.col("probe_id") >= earliest) & (F.col("status") != _FOUND_NONE))
-        stalled = waiting > waited_before / 2
+            short_sighted = routes.join(unserved.where(needs_tiles), "probe_id", "left_semi")
+            wider = _route(short_sighted.withColumn("width", F.col("width") * _WIDENING), tiles, rule)
+            wider_routes = materialize(_replaced(wider_routes, wider))
+            routes = _replaced(first_routes, wider_routes)
+        open_to_change, stalled = routes.where(F.col("probe_id") >= earliest), waiting > waited_before / 2
+        recent = [*recent[-2:], unserved] if stalled else [unserved]
+        block = min(sizes.block, 2 * block)
         if stalled:
             # Neighbours keep displacing each other across borders, so try larger areas. At depth 0 blocks follow the
             # turns alone and each pass settles one for good, which is worth keeping to once few blocks are left.
-            few_left = open_to_change.count() <= 2 * pass_no * sizes.block
+            few_left = open_to_change.count() <= 2 * pass_no * block
             depth = 0 if few_left else (depth - 1) % (finest + 1)
-        serving = _disturbed(_with_area(open_to_change, depth), max(pass_no - 2, 1) if stalled else pass_no)
-        waited_before = waiting
-
-
-def _route(probes: DataFrame, tiles: Tiles, rule: Rule, pass_no: int) -> DataFrame:
-    return tiles.nearest(probes.select(*_REQUEST), rule.metric, rule.patience).withColumns(
-        {
-            "home": F.coalesce(F.get("tiles", 0), "zone"),
-            "status": F.lit(_WAITS),
-            "last_waited": F.lit(pass_no),
-            **{name: F.lit(None).cast(kind) for name, kind in _HELD.items()},
-        }
-    )
+        disturbed = _disturbed(_with_area(open_to_change, depth), reduce(DataFrame.union, recent))
+        blocks, waited_before = materialize(_blocks(disturbed, block)), waiting
+
+
+def _earliest(claims: list[DataFrame]) -> DataFrame:
+    return first_per_key(reduce(DataFrame.union, claims), _CLAIMED, ["probe_id"])
+
 
+def _replaced(routes: DataFrame, newer: DataFrame) -> DataFrame:
+    return routes.join(newer, "probe_id", "left_anti").unionByName(newer)
 
-def _with_area(state: DataFrame, depth: int) -> DataFrame:
+
+def _route(probes: DataFrame, tiles: Tiles, rule: Rule) -> DataFrame:
+    routed = tiles.nearest(probes.select(*_REQUEST), rule.metric, rule.patience)
+    return routed.withColumn("home", F.coalesce(F.get("tiles", 0), "zone"))
+
+
+def _with_area(routes: DataFrame, depth: int) -> DataFrame:
     """A request's area is the tile at ``depth`` that holds its nearest tile."""
-    return state.withColumn("area", F.substring_index("home", "/", depth + 1))
+    return routes.withColumn("area", F.substring_index("home", "/", depth + 1))
 
 
-def _disturbed(placed: DataFrame, since_pass: int) -> DataFrame:
-    """Each area from its first request that has waited since a pass, as that one may push aside any later one."""
-    waited = placed.where(F.col("last_waited") >= since_pass)
-    firsts = materialize(waited.groupBy("market", "area").agg(F.min("probe_id").alias("first_turn")))
+def _disturbed(placed: DataFrame, unserved: DataFrame) -> DataFrame:
+    """Each area from its first unserved request on, as that one may push aside any later one."""
+    waited = placed.join(unserved, "probe_id", "left_semi")
+    firsts = waited.groupBy("market", "area").agg(F.min("probe_id").alias("first_turn"))
+    firsts = firsts if is_small(firsts) else materialize(firsts)
     return placed.join(firsts, ["market", "area"]).where("probe_id >= first_turn")
 
 
@@ -172,25 +188,19 @@ def _blocks(placed: DataFrame, size: int) -> DataFrame:
     return numbered.withColumn("block", F.expr(f"concat(market, '#', (number - 1) div {size})"))
 
 
-def _pools(blocks: DataFrame, tiles: Tiles, state: DataFrame) -> DataFrame:
-    """For each block the items of its requests' tiles and those its requests hold, each with its holder's turn."""
-    holds = F.col("status") == _HOLDS
-    holders = state.where(holds).select("market", "item_id", "since", F.col("probe_id").alias("holder"))
+def _propose(blocks: DataFrame, tiles: Tiles, claims: DataFrame, rule: Rule, sizes: Sizes) -> DataFrame:
+    """Serve each block from the items of its requests' tiles, each with the turn of its holder."""
+    askers = blocks.select("block", "market", "probe_id", "tick", "lat", "lon", "horizon", "horizon_id")
     visited = blocks.select("block", "market", F.explode("tiles").alias("tile")).distinct()
-    seen = (
-        tiles.items.join(visited, "tile")
-        .join(holders, ["market", "item_id", "since"], "left")
+    visited = visited if is_small(visited) else materialize(visited)
+    pools = (
+        salted_join(visited, tiles.items, ["tile"])
+        .join(claims.groupBy(*_CLAIMED).agg(F.min("probe_id").alias("holder")), _CLAIMED, "left")
         .selectExpr("block", "item_id", "lat", "lon", "since", "until", f"coalesce(holder, {_NOBODY}) AS holder")
     )
-    held = blocks.where(holds).select("block", "item_id", "item_lat", "item_lon", "since", "until", "probe_id")
-    return seen.union(held)
-
-
-def _propose(blocks: DataFrame, pools: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes) -> DataFrame:
-    askers = blocks.select("block", "probe_id", "tick", "lat", "lon", "horizon", "horizon_id")
-    visited = blocks.select("block", F.explode("tiles").alias("tile")).distinct()
-    pool_sizes = visited.join(tiles.levels[-1], "tile").groupBy("block").agg(F.sum("size").alias("size"))
-    pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
+    if tiles.size > sizes.pool:
+        pool_sizes = visited.join(tiles.levels[-1], "tile").groupBy("block").agg(F.sum("size").alias("size"))
+        pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
     return per_group_pair(askers, pools, ["block"], partial(_proposals, rule), _PROPOSAL)
 
 
@@ -213,34 +223,25 @@ def _thin(askers: DataFrame, pools: DataFrame, pool_sizes: DataFrame, rule: Rule
         pool_sizes = taken.groupBy("block").agg(F.count("*").alias("size"))
 
 
-def _accept(state: DataFrame, proposals: DataFrame, pass_no: int) -> DataFrame:
-    """Record the proposals, and leave each item to the earliest request that wants it."""
-    outcome = ["status", *_HELD]
-    merged = (
-        state.join(proposals.select("probe_id", F.struct(*outcome).alias("new")), "probe_id", "left")
-        .withColumn("new", F.coalesce("new", F.struct(*outcome)))
-        .select(*(name for name in state.columns if name not in outcome), "new.*")
-    )
+def _accept(proposals: DataFrame) -> DataFrame:
+    """Leave each item to the earliest request that wants it."""
     alone = F.when(F.col("status") != _HOLDS, F.col("probe_id"))
-    beaten = F.col("probe_id") > F.min("probe_id").over(Window.partitionBy("market", "item_id", "since", alone))
-    return merged.withColumn("status", F.when(beaten, _WAITS).otherwise(F.col("status"))).withColumn(
-        "last_waited", F.when(F.col("status") >= _NEEDS_TILES, pass_no).otherwise(F.col("last_waited"))
-    )
+    beaten = F.col("probe_id") > F.min("probe_id").over(Window.partitionBy(*_CLAIMED, alone))
+    return proposals.withColumn("status", F.when(beaten, _WAITS).otherwise(F.col("status")))
 
 
 def _proposals(rule: Rule, askers: Arrays, pool: Arrays) -> Arrays:
+    """A block's news: fresh claims, requests that need more tiles, and holders elsewhere whom it displaces."""
     askers, pool, picks, status = _serve_in_turn(rule, askers, pool)
     # The appended row is what requests without an item, whose pick is -1, get.
     item = {name: np.append(values, 0)[picks] for name, values in pool.items()}
-    return {
-        **item,
-        "probe_id": askers["probe_id"],
-        "tick": askers["tick"],
-        "status": status,
-        "item_lat": item["lat"],
-        "item_lon": item["lon"],
-        "distance": rule.metric.between(askers["lat"], askers["lon"], item["lat"], item["lon"]),
-    }
+    distance = rule.metric.between(askers["lat"], askers["lon"], item["lat"], item["lon"])
+    rows = askers | item | {"status": status, "item_lat": item["lat"], "item_lon": item["lon"], "distance": distance}
+    claims = (picks >= 0) & (item["holder"] != askers["probe_id"])
+    displaced = take(rows, claims & ~np.isin(item["holder"], [_NOBODY, *askers["probe_id"]]))
+    displaced |= {"probe_id": displaced["holder"], "status": np.full(len(displaced["holder"]), _WAITS)}
+    news = take(rows, claims | (status == _NEEDS_TILES))
+    return {name: np.concatenate([news[name], displaced[name]]) for name in rows}
 
 
 def _taken_items(rule: Rule, askers: Arrays, pool: Arrays) -> Arrays:
@@ -269,12 +270,11 @@ def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512):
         for place in range(start, min(start + stride, len(turns))):
             if picks[place] >= 0:
                 continue
-            choice, distance = _choose(rule, shelf, place, askers["lat"][place], askers["lon"][place], ticks[place])
-            horizon = rule.tolerated(askers["horizon"][place])
-            if horizon < np.inf and (
-                choice < 0
-                or shelf["since"][choice] > ticks[place]
-                or (distance, shelf["item_id"][choice]) >= (horizon, askers["horizon_id"][place])
+            asker = turns[place], askers["lat"][place], askers["lon"][place], ticks[place]
+            choice, distance = _choose(rule, shelf, place, *asker)
+            horizon = askers["horizon"][place], -math.inf if rule.slack else askers["horizon_id"][place]
+            if horizon[0] < np.inf and (
+                choice < 0 or shelf["since"][choice] > ticks[place] or (distance, shelf["item_id"][choice]) >= horizon
             ):
                 status[place] = _NEEDS_TILES
             elif choice < 0:
@@ -288,8 +288,11 @@ def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512):
     return askers, pool, picks, status
 
 
-def _choose(rule: Rule, shelf: Arrays, place: int, lat: float, lon: float, tick: int) -> tuple[int, float]:
-    """The best item open to a request, or -1. The shelf is sorted by latitude, so only a band of it is measured."""
+def _choose(rule: Rule, shelf: Arrays, place: int, turn: int, lat: float, lon: float, tick: int) -> tuple[int, float]:
+    """The best item open to a request, or -1, and what its distance counts as.
+
+    The shelf is sorted by latitude, so only a band of it is measured.
+    """
     lats = shelf["lat"]
     middle, half, radius = lats.searchsorted(lat), 256, rule.reach
     while True:
@@ -297,14 +300,21 @@ def _choose(rule: Rule, shelf: Arrays, place: int, lat: float, lon: float, tick:
         index = ((shelf["opens"][low:high] <= place) & (shelf["closes"][low:high] > place)).nonzero()[0] + low
         distance = rule.metric.between(lat, lon, lats[index], shelf["lon"][index])
         radius = (distance[shelf["since"][index] <= tick] if rule.patience else distance).min(initial=radius)
-        span = rule.metric.latitude_span(radius)
+        span = rule.metric.latitude_span(min(rule.counted(radius), rule.reach))
         if (low == 0 or lats[low - 1] < lat - span) and (high >= len(lats) or lats[high] > lat + span):
             break
         half *= 4
-    near = (distance <= min(rule.tolerated(radius), rule.reach)).nonzero()[0]
-    if len(near) > 1:
-        options = index[near]
-        displaces = (shelf["holder"][options] != _NOBODY) & (rule.tolerated(radius) > radius)
-        ready = np.maximum(shelf["since"][options], tick)
-        near = near[np.lexsort((shelf["item_id"][options], distance[near], displaces, ready))]
-    return (index[near[0]], distance[near[0]]) if len(near) else (-1, np.inf)
+    near = distance <= min(rule.counted(radius), rule.reach)
+    options, counted, best = index[near], rule.counted(distance[near]), 0
+    if len(options) > 1:
+        ids, ready = shelf["item_id"][options], np.maximum(shelf["since"][options], tick)
+        best = np.lexsort((_shuffled(ids, turn) if rule.slack else ids, counted, ready))[0]
+    return (options[best], counted[best]) if len(options) else (-1, np.inf)
+
+
+def _shuffled(ids: np.ndarray, seed: int) -> np.ndarray:
+    """Map ids one to one onto numbers whose order looks random, and differs from seed to seed."""
+    values = ids
+    for _ in range(3):
+        values = (values.view(np.uint64) ^ (values.view(np.uint64) >> 32)).view(np.int64) * _ODD_FACTOR + seed
+    return values

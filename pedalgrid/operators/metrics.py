@@ -49,11 +49,6 @@ class Metres(Degrees):
     def latitude_span(self, distance: float) -> float:
         return math.degrees(distance / EARTH_RADIUS_M) + 1e-6
 
-    def in_space(self, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-        """Positions as rows of three coordinates in metres from the Earth's centre."""
-        north, east = np.radians(lat), np.radians(lon)
-        return EARTH_RADIUS_M * np.c_[np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
-
 
 DEGREES = Degrees()
 METRES = Metres()

@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour and radius joins against items that come and go.
+"""Exact nearest-neighbour joins against items that come and go.
 
 See :mod:`pedalgrid.operators.tiles` for items and probes. A task compares a bounded share of one tile's visitors
 with that tile's items, so neither a dense city nor a probe far from everything makes a large task.
@@ -58,15 +58,6 @@ def nearest(probes: DataFrame, tiles: Tiles, reach: float = math.inf) -> DataFra
     return reduce(DataFrame.unionByName, settled).drop("wanted")
 
 
-def count_within(probes: DataFrame, tiles: Tiles, reach: float) -> DataFrame:
-    """``probe_id`` and how many ``items`` lie within ``reach`` degrees of it, inclusive. Zeros may be left out."""
-    visits = materialize(tiles.within_reach(probes.withColumn("reach", F.lit(reach))))
-    counts = per_group_pair(
-        *tiles.share_out(visits, _VISITS_PER_TASK), ["tile", "share"], _count_in_tile, "probe_id bigint, items bigint"
-    )
-    return counts.groupBy("probe_id").agg(F.sum("items").alias("items"))
-
-
 def _distance_tables(probes: Arrays, items: Arrays):
     """Yield a few probes, the items present around their time, and the distances, infinite where not visible."""
     probes = take(probes, np.argsort(probes["tick"]))
@@ -99,18 +90,3 @@ def _nearest_in_tile(probes: Arrays, items: Arrays) -> Arrays:
             }
         )
     return {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
-
-
-def _count_in_tile(probes: Arrays, items: Arrays) -> Arrays:
-    north, east = (
-        np.maximum(items[axis].max() - probes[axis], probes[axis] - items[axis].min()) for axis in ("lat", "lon")
-    )
-    # A probe that reaches the whole tile only needs to know how many of its items are present.
-    covers = DEGREES.between(0.0, 0.0, north, east) <= probes["reach"]
-    ticks = probes["tick"][covers]
-    arrived, left = (np.searchsorted(np.sort(items[end]), ticks, "right") for end in ("since", "until"))
-    ids, counts = [probes["probe_id"][covers]], [arrived - left]
-    for few, _, distance in _distance_tables(take(probes, ~covers), items):
-        ids.append(few["probe_id"])
-        counts.append(np.isfinite(distance).sum(axis=1))
-    return {"probe_id": np.concatenate(ids), "items": np.concatenate(counts)}

@@ -8,8 +8,8 @@ from pedalgrid.operators.ordered import along, following, latest, previous
 from pedalgrid.sources.folders import materialize
 
 
-def throttle(rows: DataFrame, key: str, pause: int) -> DataFrame:
-    """Add ``passed`` and ``passed_seq``, the last row to pass so far, to rows with ``ts`` and a unique ``seq``.
+def throttle(rows: DataFrame, key: str, pause: int, label: str = "seq") -> DataFrame:
+    """Add ``passed``, and as ``passed_seq`` the ``label`` of the last row to pass. Rows have a unique ``seq``.
 
     Each decision depends on the one before, but no key is walked through in one task. A row after ``pause``
     microseconds of quiet passes for certain. Inside a burst each row points to the one that would pass after it, and
@@ -33,4 +33,4 @@ def throttle(rows: DataFrame, key: str, pause: int) -> DataFrame:
         passing = passing.union(reached)
         hops = materialize(hops.join(hops.toDF("onto", "beyond"), "onto").selectExpr("seq", "beyond AS onto"))
     decided = materialize(rows.join(passing.withColumn("passed", F.lit(True)), "seq", "left").fillna({"passed": False}))
-    return along(decided, [key], ["ts", "seq"], passed_seq=latest(F.when(F.col("passed"), F.col("seq"))))
+    return along(decided, [key], ["ts", "seq"], passed_seq=latest(F.when(F.col("passed"), F.col(label))))

@@ -22,17 +22,20 @@ from pedalgrid.sources.folders import materialize
 ITEM = ["zone", "item_id", "lat", "lon", "since", "until"]
 _MAX_SIDE = 8
 _MAX_CHILDREN = _MAX_SIDE**2
+# The upper levels have so few tiles that a shuffle by tile would be a shuffle by a handful of keys.
+_MAX_BROADCAST_TILES = 100_000
 
 
 @dataclass(frozen=True)
 class Tiles:
-    """Items with their ``tile``, and the tiles of each level from coarse to fine.
+    """Items with their ``tile``, the tiles of each level from coarse to fine, and the ``size`` of all tiles together.
 
     A tile is named by its path, such as ``44:-1/07/12``. An item that lies across a cut in time is in both tiles.
     """
 
     items: DataFrame
     levels: list[DataFrame]
+    size: int
 
     @classmethod
     def build(cls, items: DataFrame, capacity: int) -> "Tiles":
@@ -40,11 +43,12 @@ class Tiles:
         placed = _at_root(items.selectExpr(*ITEM, "zone AS parent", "since AS first", "until - 1 AS last"))
         levels = []
         while True:
-            levels.append(materialize(_describe(placed)))
-            crowded = levels[-1].where(F.col("size") > capacity)
-            if crowded.isEmpty():
-                return cls(placed.select("tile", *ITEM), levels[1:] or levels)
-            placed = _cut(placed, crowded, capacity)
+            level = materialize(_describe(placed))
+            count, largest, total = level.agg(F.count("*"), F.max("size"), F.sum("size")).first()
+            levels.append(F.broadcast(level) if count <= _MAX_BROADCAST_TILES else level)
+            if not count or largest <= capacity:
+                return cls(placed.select("tile", *ITEM), levels[1:] or levels, total or 0)
+            placed = _cut(placed, levels[-1].where(F.col("size") > capacity), capacity)
             if len(levels) > 1:
                 placed = materialize(placed)
 
@@ -62,7 +66,7 @@ class Tiles:
             # A row without a tile stands for everything passed over, and keeps the least distance of that.
             found, passed_over = F.col("child").isNotNull(), F.col("tile").isNull()
             frontier = (
-                _join_children(frontier, level, metric, patience, "left")
+                _join_children(frontier, level, metric, patience)
                 .select(
                     *columns,
                     F.col("child").alias("tile"),
@@ -88,14 +92,6 @@ class Tiles:
             )
         )
 
-    def within_reach(self, probes: DataFrame) -> DataFrame:
-        """One row for each probe and each ``tile`` that may hold an item within its ``reach``."""
-        frontier = _at_root(spread(probes, "probe_id"))
-        for level in self.levels:
-            children = _join_children(frontier, level, DEGREES, 0, "inner")
-            frontier = children.select(*probes.columns, F.col("child").alias("tile"))
-        return frontier
-
     def share_out(self, visits: DataFrame, per_share: int) -> tuple[DataFrame, DataFrame]:
         """Visits and items, keyed by (``tile``, ``share``) so that a popular tile is worked on by many tasks."""
         shares = visits.groupBy("tile").agg(F.ceil(F.count("*") / per_share).cast("int").alias("shares"))
@@ -109,7 +105,7 @@ def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tile", F.explode(F.array("zone")))
 
 
-def _join_children(frontier: DataFrame, level: DataFrame, metric: Degrees, patience: int, how: str) -> DataFrame:
+def _join_children(frontier: DataFrame, level: DataFrame, metric: Degrees, patience: int) -> DataFrame:
     """Step from each row's tile to those of its at most ``_MAX_CHILDREN`` children that are in reach at its time."""
     children = level.select(
         "parent", F.col("tile").alias("child"), "south", "north", "west", "east", "earliest", "latest", "least_id"
@@ -117,7 +113,7 @@ def _join_children(frontier: DataFrame, level: DataFrame, metric: Degrees, patie
     # Rows without a tile get keys of their own, or they would all meet in one partition.
     key = F.coalesce("tile", F.concat(F.lit("/"), F.col("probe_id").cast("string")))
     present = (F.col("earliest") <= F.col("tick") + patience) & (F.col("tick") <= F.col("latest"))
-    return frontier.join(children, (key == F.col("parent")) & present & (metric.to_box() <= F.col("reach")), how)
+    return frontier.join(children, (key == F.col("parent")) & present & (metric.to_box() <= F.col("reach")), "left")
 
 
 def _describe(placed: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """The state of each bike: now, over time, and on the map."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
-from pedalgrid.operators.nearest import TILE_CAPACITY, count_within
+from pedalgrid.operators.circles import count_nearby_since
 from pedalgrid.operators.ordered import along, following, previous, running_sum
-from pedalgrid.operators.tiles import Tiles
+from pedalgrid.operators.skew import last_per_key
 from pedalgrid.plans import timeline
 from pedalgrid.sources import tables
 from pedalgrid.sources.folders import materialize, materialize_all
-from pedalgrid.sources.stores import MergedTable, Output
+from pedalgrid.sources.stores import MergedTable, Output, Versions
 
 IDLE_AFTER_S = 48 * 3600
 NEARBY = 0.005
@@ -37,44 +38,52 @@ def bike_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class StatusHistory:
-    """Each bike's states as validity intervals, extended load by load."""
+    """Each bike's states as validity intervals, built from loads that may come in any order and overlap.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _HISTORY, self._closed_if_ever)
+    A late row can fall inside a version, so the rows of each load are kept, and a bike's versions are made anew from
+    its earliest new row on. More rows never make fewer versions, so none has to be deleted.
+    """
 
-    @staticmethod
-    def _closed_if_ever(versions: DataFrame) -> DataFrame:
-        return versions.groupBy("bike_id", "version_no", *_STATE, "valid_from").agg(F.max("valid_to").alias("valid_to"))
+    def __init__(self, spark: SparkSession, path: str):
+        latest = partial(last_per_key, keys=["bike_id", "version_no"], order=["load_no"])
+        self._versions = MergedTable(spark, f"{path}/versions", f"{_HISTORY}, load_no int", latest, tiers=1)
+        self._loads = Versions(spark, f"{path}/loads", timeline.SCHEMA)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._versions.read().drop("load_no")
 
     def load(self, rows: DataFrame) -> None:
-        """Merge in the timeline rows that are later than the newest version, so that loading again adds nothing."""
-        still_open = materialize(self.read().where("valid_to IS NULL"))
-        newest = still_open.agg(F.max(clock.micros("valid_from"))).first()[0]
-        if newest is not None:
-            rows = rows.where(F.col("ts") > clock.from_micros(newest))
-        # Each open version goes first, and counts for as many versions as its number says.
-        seeds = still_open.selectExpr("bike_id", *_STATE, "valid_from AS ts", "-1 AS kind", "0L AS seq", "version_no")
-        loaded = with_state(rows).selectExpr("bike_id", *_STATE, *timeline.ORDER, "1L AS weight")
-        state = F.struct(*_STATE)
-        starts = timeline.follow(loaded.union(seeds), before=previous(state)).where(~state.eqNullSafe(F.col("before")))
-        versions = along(
-            materialize(starts.drop("before")),
-            ["bike_id"],
-            timeline.ORDER,
-            version_no=running_sum(F.col("weight")),
-            valid_to=following(F.col("ts")),
-        )
-        changed = versions.where("kind >= 0 OR valid_to IS NOT NULL")
-        self._table.upsert(changed.withColumnRenamed("ts", "valid_from"))
+        """Merge in the rows of a timeline that no earlier load had, after any load that was interrupted."""
+        known = self._loads.read().where(F.col("ts").between(*map(clock.from_micros, tables.time_span(rows))))
+        self._loads.commit(rows.join(known, ["kind", "seq"], "left_anti"))
+        for number in self._loads.numbers():
+            if number > self._versions.newest():
+                self._versions.upsert(self._rebuilt(number).withColumn("load_no", F.lit(number)), number)
+
+    def _rebuilt(self, number: int) -> DataFrame:
+        load = self._loads.read([number])
+        touched = materialize(load.groupBy("bike_id").agg(F.min("ts").alias("since")))
+        recent = self._loads.read(range(number)).where(F.col("ts") >= clock.from_micros(tables.time_span(load)[0]))
+        overtaken = recent.join(touched, "bike_id").where("ts >= since").drop("since")
+        stored = self._versions.read(keys=touched.select("bike_id")).join(touched, "bike_id")
+        # The version in force before a bike's new rows goes first, and counts for as many as its number says.
+        seeds = last_per_key(stored.where("valid_from < since"), ["bike_id"], ["version_no"])
+        seeds = seeds.selectExpr("bike_id", *_STATE, "valid_from AS ts", "-1 AS kind", "0L AS seq", "version_no")
+
+        def weighed(rows: DataFrame) -> DataFrame:
+            return with_state(rows).selectExpr("bike_id", *_STATE, *timeline.ORDER, "1L AS weight")
+
+        rows, state = weighed(load).union(materialize(weighed(overtaken).union(seeds))), F.struct(*_STATE)
+        starts = timeline.follow(rows, before=previous(state)).where(~state.eqNullSafe(F.col("before")))
+        measures = {"version_no": running_sum(F.col("weight")), "valid_to": following(F.col("ts"))}
+        versions = along(materialize(starts.drop("before")), ["bike_id"], timeline.ORDER, **measures)
+        return versions.withColumnRenamed("ts", "valid_from")
 
 
 def bike_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each bike's states as validity intervals, so that the map of any past moment can be looked up.
 
-    A run on an existing history merges in the later rows, closing the versions that they end.
+    A run on an existing history merges in the rows that it lacks, however late, closing the versions that they end.
     """
     history = StatusHistory(spark, Output(spark, output).path("history"))
     for load in timeline.backlog_and_last_day(timeline.read(spark, data_dir)):
@@ -118,19 +127,9 @@ def idle_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(clock.seconds_between("idle_since", timeline.end(rows)) >= IDLE_AFTER_S)
         .select("bike_id", "last.lat", "last.lon", "idle_since")
     )
-    # Here the requests are the items. Each is present up to its own time, for all bikes that were idle by then.
-    requests = tables.requests(spark, data_dir).withColumns(
-        {"zone": F.lit("all"), "item_id": F.col("seq"), "since": F.lit(-clock.FOREVER), "until": clock.micros("ts") + 1}
-    )
-    idle, requests = materialize_all(idle, requests)
-    probes = idle.select(
-        F.col("bike_id").alias("probe_id"),
-        F.lit("all").alias("zone"),
-        "lat",
-        "lon",
-        clock.micros("idle_since").alias("tick"),
-    )
-    nearby = count_within(probes, Tiles.build(requests, TILE_CAPACITY), NEARBY).toDF("bike_id", "requests_nearby")
+    idle, requests = materialize_all(idle, tables.requests(spark, data_dir).select("seq", "ts", "lat", "lon"))
+    probes = idle.selectExpr("bike_id AS probe_id", "lat", "lon", "idle_since AS ts")
+    nearby = count_nearby_since(probes, requests, NEARBY).toDF("bike_id", "requests_nearby")
     return idle.join(nearby, "bike_id", "left").fillna({"requests_nearby": 0})
 
 

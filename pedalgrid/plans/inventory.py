@@ -1,7 +1,8 @@
 """Load, export, version and check the inventory of bikes."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,17 @@ from pedalgrid.operators.ordered import along, previous
 from pedalgrid.operators.skew import first_per_key, last_per_key
 from pedalgrid.plans import timeline
 from pedalgrid.sources import files, tables
-from pedalgrid.sources.folders import materialize
-from pedalgrid.sources.stores import MergedTable, Output, PartitionedVersions, Versions
+from pedalgrid.sources.folders import FileSystem, materialize
+from pedalgrid.sources.stores import MergedTable, Output, supersede
 from pedalgrid.sources.topics import BROKER_ORDER
 
 # Two positions this many degrees apart, or less, are the same spot.
 SAME_SPOT = 0.001
 _SNAPSHOT = "snapshot_date date, bike_id bigint, lat double, lon double, reported_ts timestamp_ntz"
+_CHANGE = (
+    "batch_id bigint, bike_id bigint, change_type string, old_lat double, old_lon double, new_lat double, "
+    "new_lon double, run_no int"
+)
 _POSITION = (
     "bike_id bigint, by_sender struct<event_ts: timestamp_ntz, seq: bigint, lat: double, lon: double>, "
     "by_arrival struct<ts: timestamp_ntz, seq: bigint>"
@@ -45,11 +50,14 @@ def inventory_load(spark: SparkSession, data_dir: str, output: str | None = None
 def export(bikes: DataFrame, file_keys: Sequence[str], path: str) -> DataFrame:
     """Write bikes in the saved inventory format, one file per value of ``file_keys``, and return the files.
 
-    The export appears all at once as the newest ``version=N`` below ``path``, which replaces the one before.
+    ``path`` only ever holds one whole export. The one before moves to ``<path>_history``.
     """
-    bodies = materialize(files.inventory_bodies(bikes, file_keys))
-    versions = Versions(bikes.sparkSession, path, "body string")
-    versions.commit(bodies, partition_by=file_keys, file_format="text")
+    bodies, folders = materialize(files.inventory_bodies(bikes, file_keys)), FileSystem(bikes.sparkSession, path)
+    staging = folders.claim(path.rsplit("/", 1)[0], "_staging")
+    bodies.select("body", *file_keys).write.partitionBy(*file_keys).text(staging)
+    for written in folders.glob("/".join([staging, *("*=*" for _ in file_keys), "part-*"])):
+        folders.move(written, f"{written.rsplit('/', 1)[0]}/inventory.json")
+    supersede(folders, staging, path, f"{path}_history")
     return bodies
 
 
@@ -87,12 +95,23 @@ def inventory_after(changes: DataFrame, batch_id: int) -> DataFrame:
 def inventory_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the changes to the free bikes to a history from which any past inventory can be rebuilt.
 
-    Changes that the history holds already aren't added again.
+    Changes that the history holds already aren't added again. Where further rows have since altered a batch, a
+    correction is appended that supersedes or withdraws the stored change.
     """
     changes = changes_per_batch(timeline.read(spark, data_dir))
-    history = Versions(spark, Output(spark, output).path("history"), changes.schema)
-    history.commit(changes.join(history.read(), ["batch_id", "bike_id"], "left_anti"))
-    return history.read()
+    latest = partial(last_per_key, keys=["batch_id", "bike_id"], order=["run_no"])
+    history = MergedTable(spark, Output(spark, output).path("history"), _CHANGE, latest)
+
+    def current() -> DataFrame:
+        return history.read().where("change_type IS NOT NULL").select(*changes.columns)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("batch_id", "bike_id", F.struct(*changes.columns[2:]).alias(name))
+
+    compared = packed(changes, "now").join(packed(current(), "stored"), ["batch_id", "bike_id"], "full")
+    corrections = compared.where("NOT now <=> stored").select("batch_id", "bike_id", "now.*")
+    history.upsert(corrections.withColumn("run_no", F.lit(history.newest() + 1)))
+    return current()
 
 
 def daily_snapshots(rows: DataFrame) -> DataFrame:
@@ -112,14 +131,29 @@ def daily_snapshots(rows: DataFrame) -> DataFrame:
 def inventory_daily_snapshots(
     spark: SparkSession, data_dir: str, output: str | None = None, only_date: str | None = None
 ) -> DataFrame:
-    """Store the free bikes as they stood at the end of each day; with ``only_date``, replace just that day."""
-    snapshots, emptied = daily_snapshots(timeline.read(spark, data_dir)), []
+    """Store the free bikes as they stood at the end of each day; with ``only_date``, replace just that day.
+
+    ``snapshots`` holds the current version of each date, and ``snapshots_history`` those that were replaced.
+    """
+    rows, path = timeline.read(spark, data_dir), Output(spark, output).path("snapshots")
     if only_date:
-        day = date.fromisoformat(only_date)
-        snapshots, emptied = snapshots.where(F.col("snapshot_date") == day), [f"snapshot_date={day}"]
-    store = PartitionedVersions(spark, Output(spark, output).path("snapshots"), _SNAPSHOT, ["snapshot_date"])
-    store.commit(snapshots, emptied=emptied)
-    return store.newest()
+        days = [date.fromisoformat(only_date)]
+        snapshots = _snapshot_of(rows, days[0])
+    else:
+        days, snapshots = rows.agg(F.collect_set(F.to_date("ts"))).first()[0], daily_snapshots(rows)
+    folders = FileSystem(spark, path)
+    staging = folders.claim(path, "_staging")
+    snapshots.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(staging)
+    for day in days:
+        supersede(folders, *(f"{parent}/snapshot_date={day}" for parent in (staging, path, f"{path}_history")))
+    folders.discard(staging)
+    return spark.read.schema(_SNAPSHOT).parquet(path).select(*snapshots.columns)
+
+
+def _snapshot_of(rows: DataFrame, day: date) -> DataFrame:
+    known = rows.where(F.col("ts") < day + timedelta(days=1)).drop("user_id")
+    free = timeline.last_rows(known).where(timeline.is_location() & (F.to_date(timeline.end(known)) == day))
+    return free.select(F.lit(day).alias("snapshot_date"), "bike_id", "lat", "lon", F.col("ts").alias("reported_ts"))
 
 
 class PositionTable:

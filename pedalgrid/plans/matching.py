@@ -7,6 +7,7 @@ handed out once, which is the problem that :func:`pedalgrid.operators.assignment
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,20 +57,22 @@ class Matcher:
         return materialize(stays.withColumn("until", F.coalesce("until", F.lit(clock.FOREVER))).where("since < until"))
 
     def queue(self, requests: DataFrame) -> DataFrame:
-        """Requests, each given once, with their ``tick`` and a ``turn`` that rises in their order."""
-        placing = {"turn": F.monotonically_increasing_id(), "tick": self.tick()}
-        return materialize(requests.orderBy(*self.order).withColumns(placing))
+        """Requests, each given once, with their ``tick`` and a ``turn`` that counts them in their order from 1."""
+        return materialize(along(requests, [], self.order, turn=running_count()).withColumn("tick", self.tick()))
 
-    def serve(self, queue: DataFrame, stays: DataFrame, last_turn: int = clock.FOREVER) -> DataFrame:
-        """Add the ``ANSWER`` columns and ``waited`` to a queue; turns after ``last_turn`` are known to get nothing."""
+    def serve(self, queue: DataFrame, stays: DataFrame) -> DataFrame:
+        """Add the ``ANSWER`` columns and ``waited`` to a queue."""
+        return _answered(queue, self.hand_out(queue, stays))
+
+    def hand_out(self, queue: DataFrame, stays: DataFrame) -> DataFrame:
+        """The bike of each ``turn`` that gets one."""
         zone = geo.region_name() if self.by_region else F.lit("all")
-        served = assign(
-            queue.where(F.col("turn") <= last_turn).withColumns({"zone": zone, "market": zone}),
+        return assign(
+            queue.withColumns({"zone": zone, "market": zone}),
             stays.withColumns({"zone": zone, "item_id": F.col("bike_id")}),
             self.rule,
             self.sizes,
         ).withColumnsRenamed({"item_id": "bike_id", "item_lat": "bike_lat", "item_lon": "bike_lon"})
-        return queue.join(served, "turn", "left").withColumn("status", F.expr("nvl2(bike_id, 'matched', 'no_bike')"))
 
     def run(self, locations: DataFrame, requests: DataFrame, free_at_start: DataFrame | None = None) -> "Outcome":
         """Answer every request."""
@@ -77,6 +80,10 @@ class Matcher:
         return Outcome(self.serve(queue, stays), stays)
 
 
+def _answered(queue: DataFrame, served: DataFrame) -> DataFrame:
+    return queue.join(served, "turn", "left").withColumn("status", F.expr("nvl2(bike_id, 'matched', 'no_bike')"))
+
+
 @dataclass(frozen=True)
 class Outcome:
     """The answered requests of one run of the matcher, and the stays that they chose from."""
@@ -127,19 +134,29 @@ def match_with_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_replay_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history with less rework by accepting a nearly nearest bike; no bike goes to two riders.
 
-    A request that finds a bike nearly as near neither searches further tiles nor takes a bike that a later request
-    holds, which cuts short the chains of displacement between blocks.
+    Requests at one spot spread over all bikes that are about as near instead of wanting the same one, which cuts short
+    the chains of displacement between blocks. The answers don't depend on how the work is divided.
     """
     answers = _replay(spark, data_dir, Matcher(rule=NEARLY_NEAREST)).answers
     return answers.selectExpr(*_REQUEST, "bike_id", "distance")
 
 
 def clear_backlog(bikes: DataFrame, requests: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
-    """Serve all requests from bikes that never come back: as many of the first as there are bikes get one."""
-    matcher, bikes = Matcher(sizes=sizes), materialize(bikes)
-    stays = bikes.withColumns({"since": F.lit(-clock.FOREVER), "until": F.lit(clock.FOREVER)})
-    queue = materialize(along(requests, [], matcher.order, turn=running_count()).withColumn("tick", matcher.tick()))
-    return matcher.serve(queue, stays, last_turn=bikes.count())
+    """Serve all requests from bikes that never come back: as many of the first as there are bikes get one.
+
+    The last bikes are wanted from everywhere, which would chain all blocks together. So each stage hands out only half
+    of the bikes that are left, or one block, and the next one lays its tiles over the rest.
+    """
+    matcher, served, done = Matcher(sizes=sizes), [], 0
+    forever = {"since": F.lit(-clock.FOREVER), "until": F.lit(clock.FOREVER)}
+    stays, queue = concurrently(lambda: materialize(bikes.withColumns(forever)), lambda: matcher.queue(requests))
+    fleet, asked = concurrently(stays.count, queue.count)
+    while True:
+        last_turn = min(fleet, asked, done + max(sizes.block, (fleet - done) // 2))
+        served.append(matcher.hand_out(queue.where(F.col("turn").between(done + 1, last_turn)), stays))
+        if last_turn == min(fleet, asked):
+            return _answered(queue, reduce(DataFrame.union, served))
+        stays, done = materialize(stays.join(served[-1], "bike_id", "left_anti")), last_turn
 
 
 def match_single_batch(spark: SparkSession, data_dir: str) -> DataFrame:

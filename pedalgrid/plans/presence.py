@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo
 from pedalgrid.operators.ordered import along, following, previous, running_count, running_sum
-from pedalgrid.operators.skew import salted_join
+from pedalgrid.operators.skew import last_per_key, salted_join
 from pedalgrid.plans import timeline
 from pedalgrid.sources import tables
 from pedalgrid.sources.folders import materialize
@@ -94,6 +94,30 @@ def online_user_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listed_users(last_events: DataFrame) -> DataFrame:
+    """The users who are logged in, given each one's last login or disconnect."""
+    listed = last_events.where("kind = 'login'").withColumn("position", login_position())
+    return listed.selectExpr("user_id", "user_name", "avatar", "position.*", "ts AS login_ts")
+
+
+def map_snapshot(spark: SparkSession, data_dir: str, moment: str = "2025-03-20 17:30:00") -> DataFrame:
+    """List what a page that connects at a given moment is sent: every free bike and every logged-in user.
+
+    Rows up to and including the moment count. A user without a usable position is listed all the same.
+    """
+    so_far = F.col("ts") <= F.lit(moment).cast("timestamp_ntz")
+    bikes = timeline.last_rows(timeline.read(spark, data_dir).where(so_far).drop("user_id"))
+    doors = steps(tables.read(spark, data_dir, "presence_events").where(so_far & (F.col("kind") != "connect")))
+    users = listed_users(last_per_key(doors, ["user_id"], ORDER)).selectExpr(
+        "'user' AS kind", "user_id AS item_id", "lat", "lon", "login_ts AS since_ts", "user_name", "avatar"
+    )
+    return (
+        bikes.where(timeline.is_location())
+        .selectExpr("'bike' AS kind", "string(bike_id) AS item_id", "lat", "lon", "ts AS since_ts")
+        .unionByName(users, allowMissingColumns=True)
+    )
+
+
 def connect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each new visitor is shown on connecting: the free bikes and logged-in users of that moment.
 

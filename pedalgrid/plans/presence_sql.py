@@ -65,3 +65,13 @@ SELECT t1::DATE AS visit_date, count(t1) AS connected, count(t2) AS logged_in, c
        count(t4) AS served, count(t5) AS returned
 FROM e GROUP BY 1
 """
+
+MAP_SNAPSHOT = f"""
+WITH {TIMELINE}, {PRESENCE}, asked AS (SELECT TIMESTAMP '2025-03-20 17:30:00' AS moment)
+SELECT 'bike' AS kind, bike_id::VARCHAR AS item_id, lat, lon, since AS since_ts, NULL AS user_name, NULL AS avatar
+FROM stays JOIN asked ON since <= moment AND moment < until
+UNION ALL
+SELECT 'user', user_id, login_lat, login_lon, ts, user_name, avatar
+FROM logins JOIN asked ON ts <= moment AND moment < gone_ts
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY place DESC) = 1
+"""

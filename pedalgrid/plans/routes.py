@@ -1,133 +1,161 @@
-"""Walking routes along streets for the trips of a group."""
+"""Along the streets: walking routes for groups, the walk to the nearest bike, and the traffic that rides make."""
 
-import heapq
-import json
-import math
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalgrid.functions import clock
-from pedalgrid.operators.grouped import Arrays, per_group_pair, take
-from pedalgrid.operators.metrics import METRES
+from pedalgrid.functions import clock, geo
+from pedalgrid.operators.components import connected_components
 from pedalgrid.operators.nearest import TILE_CAPACITY, nearest
+from pedalgrid.operators.paths import nearest_origins, shortest_paths
 from pedalgrid.operators.skew import salted_join
 from pedalgrid.operators.tiles import Tiles
-from pedalgrid.sources.folders import materialize, materialize_all
+from pedalgrid.plans import rides, rooms, timeline
+from pedalgrid.sources import tables
+from pedalgrid.sources.folders import concurrently, materialize
+
+# A first guess of a way's length in metres: about twice the straight line, and a little more.
+_METRES_PER_DEGREE, _DETOUR_M = 220_000, 1_000
+
+
+@dataclass(frozen=True)
+class Streets:
+    """A street map: its junctions in tiles, and its ``ways`` as :mod:`pedalgrid.operators.paths` takes them."""
+
+    tiles: Tiles
+    ways: DataFrame
+
+    @classmethod
+    def build(cls, junctions: DataFrame, segments: DataFrame, one_way: Column, capacity: int) -> "Streets":
+        """The map of the segments that have a length and join two different junctions with usable positions."""
+        placed = junctions.where(geo.on_earth())
+        usable = segments.where("length_m > 0 AND from_id <> to_id")
+        for end in ("from_id", "to_id"):
+            usable = usable.join(placed.selectExpr(f"junction_id AS {end}"), end, "left_semi")
+        usable = materialize(usable)
+        ends = usable.selectExpr("explode(array(from_id, to_id)) AS junction_id")
+        used = placed.join(ends, "junction_id", "left_semi")
+        items = used.selectExpr("junction_id AS item_id", "lat", "lon", "'all' AS zone", "0L AS since")
+        tiles = Tiles.build(materialize(items.withColumn("until", F.lit(clock.FOREVER))), capacity)
+        ways = (
+            usable.selectExpr("*", "stack(2, from_id, to_id, true, to_id, from_id, false) AS (node, onto, forward)")
+            .where(F.col("forward") | ~one_way.eqNullSafe(True))
+            .join(tiles.items.selectExpr("item_id AS node", "tile"), "node")
+            .join(tiles.items.selectExpr("item_id AS onto", "tile AS onto_tile"), "onto")
+            .selectExpr("tile", "node", "onto", "onto_tile", "length_m AS length", "segment_id AS segment", "forward")
+        )
+        return cls(tiles, materialize(ways))
+
+    def junctions(self) -> DataFrame:
+        return self.tiles.items.selectExpr("item_id AS node", "lat", "lon", "tile")
+
+    def snap(self, places: DataFrame) -> DataFrame:
+        """For each distinct ``lat``, ``lon`` the nearest junction as ``node``, however far, ties to the smaller."""
+        spots = places.select("lat", "lon").dropna().distinct()
+        spots = materialize(spots.withColumn("probe_id", F.monotonically_increasing_id()))
+        found = nearest(spots.selectExpr("*", "'all' AS zone", "0 AS tick", "1 AS wanted"), self.tiles)
+        return materialize(spots.join(found, "probe_id").selectExpr("lat", "lon", "item_id AS node"))
+
+    def route(self, trips: DataFrame) -> DataFrame:
+        """Add the shortest way to trips that go from ``from_lat``, ``from_lon`` to ``to_lat``, ``to_lon``.
+
+        It leads from the junction ``from_node`` to ``to_node``. Its ``distance`` in metres, ``segments`` and ``nodes``,
+        listed from the end, are null if there is none. Trips between the same junctions share one search.
+        """
+        trips = materialize(trips)
+        snapped, parts = concurrently(
+            lambda: self.snap(trips.selectExpr("stack(2, from_lat, from_lon, to_lat, to_lon) AS (lat, lon)")),
+            lambda: connected_components(self.ways.selectExpr("node AS a", "onto AS b")),
+        )
+        for end in ("from", "to"):
+            ends = snapped.toDF(*(f"{end}_{name}" for name in snapped.columns))
+            trips = materialize(salted_join(trips, ends, ends.columns[:2], "left"))
+
+        # A search between unconnected parts of the map would go through all of one of them.
+        legs = trips.select("from_node", "to_node").distinct()
+        described = self.junctions().join(parts, "node").select("node", F.struct("lat", "lon", "tile", "component"))
+        for end in ("from", "to"):
+            legs = legs.join(described.toDF(f"{end}_node", f"{end}_at"), f"{end}_node")
+        guess = geo.distance("from_at.lat", "from_at.lon", "to_at.lat", "to_at.lon") * _METRES_PER_DEGREE + _DETOUR_M
+        searches = materialize(
+            legs.where("from_at.component = to_at.component")
+            .withColumns({"search": F.monotonically_increasing_id(), "guess": guess})
+            .selectExpr("search", "from_at.tile", "from_node AS node", "to_node AS target", "guess")
+        )
+        named = searches.selectExpr("search", "node AS from_node", "target AS to_node")
+        found = shortest_paths(self.ways, searches).join(named, "search").drop("search")
+        return salted_join(trips, found, ["from_node", "to_node"], "left")
+
 
-LONGEST_WALK_M = 15_000.0
-# A position farther than this many degrees from every junction is off the street map.
-ON_THE_MAP = 0.01
-_LEGS_PER_TASK = 2_000
-_LEG = ["start", "end"]
-_SQUARE = ["row", "col"]
+def read_streets(spark: SparkSession, data_dir: str, on_foot: bool, capacity: int = TILE_CAPACITY) -> Streets:
+    """The streets of walkers, who go both ways where they may walk, or of bikes, which keep to one-way streets."""
+    junctions, segments = (tables.read(spark, data_dir, f"street_{name}") for name in ("junctions", "segments"))
+    if on_foot:
+        return Streets.build(junctions, segments.where("walkable"), F.lit(False), capacity)
+    return Streets.build(junctions, segments, F.col("one_way"), capacity)
 
 
-def walking_routes(trips: DataFrame, streets: DataFrame, longest_walk_m: float = LONGEST_WALK_M) -> DataFrame:
-    """The shortest walk for each of :func:`pedalgrid.plans.rooms.trips`.
+def walking_routes(trips: DataFrame, streets: Streets) -> DataFrame:
+    """The shortest walk, however long, for each of :func:`pedalgrid.plans.rooms.trips`.
 
-    ``streets`` are straight segments, walkable both ways, between two junctions ``a`` and ``b``, each a struct of
-    ``id``, ``lat`` and ``lon``. A walk leads from the junction nearest the traveller to the one nearest the
-    destination, ``end_lat``, ``end_lon``. Its ``path`` is a JSON array of positions. ``status`` is ``routed``,
-    ``no_start`` for a traveller without a position, ``off_map``, or ``no_route`` if no walk is short enough.
+    A walk leads from the junction nearest the traveller to the one nearest the destination, ``end_lat``, ``end_lon``.
+    Its ``path`` is a JSON array of positions. ``status`` is ``routed``, ``no_start`` for a traveller without a
+    position, or ``no_route`` if no streets join the two.
     """
-    ways = streets.selectExpr("stack(2, a, b, b, a) AS (here, there)").selectExpr(
-        "here.id AS item_id", "here.lat", "here.lon", *(f"there.{part} AS next_{part}" for part in ("id", "lat", "lon"))
-    )
-    junctions = ways.select("item_id", "lat", "lon").distinct()
-    trips, ways, junctions = materialize_all(
-        trips.withColumn("trip", F.monotonically_increasing_id()),
-        ways,
-        junctions.selectExpr("*", "'all' AS zone", "0L AS since", f"{clock.FOREVER} AS until"),
-    )
-    ends = "stack(2, 2 * trip, from_lat, from_lon, 2 * trip + 1, to_lat, to_lon) AS (probe_id, lat, lon)"
-    probes = trips.selectExpr(ends, "'all' AS zone", "0 AS tick", "1 AS wanted").where("lat IS NOT NULL")
-    snapped = (
-        nearest(probes, Tiles.build(junctions, TILE_CAPACITY), ON_THE_MAP)
-        .groupBy(F.expr("probe_id div 2 AS trip"))
-        .agg(
-            F.expr("max(if(probe_id % 2 = 0, item_id, NULL)) AS start"),
-            F.expr("max(if(probe_id % 2 = 1, item_id, NULL)) AS end"),
-            *(F.expr(f"max(if(probe_id % 2 = 1, item_{axis}, NULL)) AS end_{axis}") for axis in ("lat", "lon")),
-        )
-    )
-    trips = materialize(trips.join(snapped, "trip", "left"))
-    walks = _shortest_walks(trips.select(*_LEG, "end_lat", "end_lon").dropna().distinct(), ways, longest_walk_m)
-    status = """CASE WHEN from_lat IS NULL THEN 'no_start' WHEN start IS NULL OR `end` IS NULL THEN 'off_map'
-                     WHEN path IS NULL THEN 'no_route' ELSE 'routed' END"""
-    return salted_join(trips, walks, _LEG, "left").selectExpr(
-        "seq", "user_id", "room_id", f"{status} AS status", "length_m", "end_lat", "end_lon", "path"
+    routed, leg = materialize(streets.route(trips).drop("segments")), ["from_node", "to_node"]
+    junctions = streets.junctions().drop("tile")
+    paths = (
+        routed.dropDuplicates(leg)
+        .selectExpr(*leg, "posexplode(reverse(nodes)) AS (step, node)")
+        .join(junctions, "node")
+        .groupBy(*leg)
+        .agg(F.expr("to_json(sort_array(collect_list(struct(step, array(lat, lon) AS point))).point) AS path"))
     )
+    ended = routed.join(junctions.toDF("to_node", "end_lat", "end_lon"), "to_node", "left").join(paths, leg, "left")
+    status = "CASE WHEN from_lat IS NULL THEN 'no_start' WHEN path IS NULL THEN 'no_route' ELSE 'routed' END AS status"
+    return ended.selectExpr("seq", "user_id", "room_id", status, "distance AS length_m", "end_lat", "end_lon", "path")
+
 
+def group_walking_routes(spark: SparkSession, data_dir: str, capacity: int = TILE_CAPACITY) -> DataFrame:
+    """Find each traveller's walking route along streets to the group's destination, with its path and end point."""
+    trips = rooms.trips(*(tables.read(spark, data_dir, name) for name in ("room_events", "presence_events")))
+    return walking_routes(trips, read_streets(spark, data_dir, True, capacity))
 
-def _shortest_walks(legs: DataFrame, ways: DataFrame, longest: float) -> DataFrame:
-    """Search each leg among the streets within walking distance of the square that it ends in.
 
-    The area bounds a task's streets, and a square in which many legs end is shared among several tasks.
+def street_bike_coverage(spark: SparkSession, data_dir: str, capacity: int = TILE_CAPACITY) -> DataFrame:
+    """Map how far it is to walk from every junction to a free bike, and where none can be reached.
+
+    A free bike stands at the junction nearest to it. Of equally far bikes, the smaller id is named.
     """
-    columns = math.floor(360 / METRES.latitude_span(longest))
-    side = 360 / columns
-
-    def placed(rows: DataFrame, lat: str, lon: str) -> DataFrame:
-        return rows.selectExpr("*", f"floor({lat} / {side}D) AS row", f"pmod(floor({lon} / {side}D), {columns}) AS col")
-
-    legs = placed(legs, "end_lat", "end_lon")
-    squares = materialize(legs.groupBy(*_SQUARE).agg(F.ceil(F.count("*") / _LEGS_PER_TASK).alias("shares")))
-    # Squares narrow towards the poles, so more of them lie within a walk.
-    across = f"ceil(1 / greatest(cos(radians((abs(row) + 2) * {side}D)), {2 / columns}D))"
-    around = (
-        squares.selectExpr("row AS home_row", "col AS home_col", "shares", f"{across} AS across")
-        .withColumn("row", F.expr("explode(sequence(home_row - 1, home_row + 1))"))
-        .withColumn("col", F.expr("explode(sequence(home_col - across, home_col + across))"))
-        .withColumn("col", F.pmod("col", F.lit(columns)))
-        .withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+    streets, bikes = concurrently(
+        lambda: read_streets(spark, data_dir, True, capacity),
+        lambda: materialize(timeline.free_bikes(timeline.read(spark, data_dir))),
     )
-    streets = placed(ways, "lat", "lon").join(around, _SQUARE)
-    return per_group_pair(
-        legs.join(squares, _SQUARE).withColumn("share", F.pmod(F.xxhash64(*_LEG), "shares")),
-        streets.selectExpr("home_row AS row", "home_col AS col", "share", *ways.columns),
-        [*_SQUARE, "share"],
-        partial(_walks_in_area, longest),
-        "start bigint, end bigint, length_m double, path string",
+    standing = salted_join(bikes, streets.snap(bikes), ["lat", "lon"]).groupBy("node")
+    stock = standing.agg(F.count("*").alias("bikes_here"), F.min("bike_id").alias("origin"))
+    junctions = materialize(streets.junctions().join(stock, "node", "left").fillna({"bikes_here": 0}))
+    walks = nearest_origins(streets.ways, junctions.where("bikes_here > 0"))
+    return (
+        junctions.drop("origin")
+        .join(walks, "node", "left")
+        .selectExpr("node AS junction_id", "lat", "lon", "bikes_here", "distance AS walk_m", "origin AS bike_id")
     )
 
 
-def _walks_in_area(longest: float, legs: Arrays, ways: Arrays) -> dict:
-    ways = take(ways, np.isin(ways["next_id"], ways["item_id"]))
-    ways = take(ways, np.lexsort((ways["next_id"], ways["item_id"])))
-    ids, first = np.unique(ways["item_id"], return_index=True)
-    lat, lon = ways["lat"][first], ways["lon"][first]
-    lengths = METRES.between(ways["lat"], ways["lon"], ways["next_lat"], ways["next_lon"])
-    steps = list(zip(np.searchsorted(ids, ways["next_id"]).tolist(), lengths.tolist()))
-    exits = [steps[low:high] for low, high in zip(first, [*first[1:], len(steps)])]
-    index, points = dict(zip(ids.tolist(), range(len(ids)))), METRES.in_space(lat, lon).tolist()
-
-    found = {"start": [], "end": [], "length_m": [], "path": []}
-    for start, end in zip(legs["start"].tolist(), legs["end"].tolist()):
-        if start in index and end in index and (walk := _search(exits, points, index[start], index[end], longest)):
-            length, path = walk
-            for name, value in zip(found, [start, end, length, json.dumps(np.c_[lat[path], lon[path]].tolist())]):
-                found[name].append(value)
-    return found
-
-
-def _search(exits: list, points: list, start: int, end: int, longest: float) -> tuple[float, list[int]] | None:
-    """A* (Hart, Nilsson and Raphael, 1968), guided by the straight line through the globe."""
-    came_from, frontier = {}, [(0.0, 0.0, start, start)]
-    while frontier and frontier[0][0] <= longest:
-        _, length, junction, source = heapq.heappop(frontier)
-        if junction in came_from:
-            continue
-        came_from[junction] = source
-        if junction == end:
-            path = [end]
-            while path[-1] != start:
-                path.append(came_from[path[-1]])
-            return length, path[::-1]
-        for onward, step in exits[junction]:
-            if onward not in came_from:
-                estimate = length + step + math.dist(points[onward], points[end])
-                heapq.heappush(frontier, (estimate, length + step, onward, junction))
-    return None
+def ride_street_load(spark: SparkSession, data_dir: str, capacity: int = TILE_CAPACITY) -> DataFrame:
+    """Estimate the bike traffic on each street by sending every returned ride along its shortest way.
+
+    The result has the segments that any ride takes, with the rides in each direction and the different riders.
+    """
+    streets = read_streets(spark, data_dir, False, capacity)
+    ends = "start_lat AS from_lat", "start_lon AS from_lon", "end_lat AS to_lat", "end_lon AS to_lon"
+    routed = streets.route(rides.returned_rides(timeline.read(spark, data_dir)).selectExpr("user_id", *ends))
+    steps = routed.selectExpr("user_id", "nodes", "posexplode(segments) AS (step, segment)")
+    loads = steps.selectExpr("user_id", "segment", "nodes[step + 1] < nodes[step] AS rising").groupBy("segment").agg(
+        F.count_if("rising").alias("up"), F.count("*").alias("rides"), F.count_distinct("user_id").alias("riders")
+    )
+    forward = "if(node < onto, up, rides - up)"
+    return loads.join(streets.ways.where("forward"), "segment").selectExpr(
+        "segment AS segment_id", f"{forward} AS rides_forward", f"rides - {forward} AS rides_backward", "riders"
+    )

@@ -16,9 +16,11 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "pedalgrid", local_cores: int | None = None) -> SparkSession:
+def build_session(
+    name: str = "pedalgrid", local_cores: int | None = None, settings: dict | None = None
+) -> SparkSession:
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores of this machine."""
-    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {}))
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")

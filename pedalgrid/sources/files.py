@@ -13,7 +13,6 @@ from pedalgrid.functions import clock, geo, wire
 from pedalgrid.functions import strict_json as js
 from pedalgrid.operators.skew import last_per_key, spread, spread_if_small
 from pedalgrid.sources.folders import FileSystem
-from pedalgrid.sources.stores import Versions
 
 RECORD_OF_FEED = {"locations": wire.LOCATION, "requests": wire.REQUEST}
 # Both feeds list their records under this name.
@@ -71,6 +70,7 @@ def feed_records(files: DataFrame) -> DataFrame:
         "file_id",
         "record_no",
         "feed",
+        F.col("ts").alias("file_ts"),
         (F.col("ts") + delay).alias("ts"),
         F.when(F.col("unusable"), F.col("body")).otherwise(js.json_text(F.col("element"))).alias("payload"),
     )
@@ -119,11 +119,8 @@ def saved_inventory(entries: DataFrame) -> DataFrame:
 
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved inventory in a folder of files; of a folder of exports, the newest one."""
-    exports = Versions(spark, folder, "body string")
-    numbers = exports.numbers()
-    current = exports.folder(numbers[-1]) if numbers else folder
-    return saved_inventory(inventory_entries(read_folder(spark.read, current)))
+    """The saved inventory in a folder of files."""
+    return saved_inventory(inventory_entries(read_folder(spark.read, folder)))
 
 
 def inventory_bodies(bikes: DataFrame, file_keys: Sequence[str]) -> DataFrame:

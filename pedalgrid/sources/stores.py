@@ -2,17 +2,18 @@
 
 A version is written under a hidden name and renamed into place, so readers see all of it or nothing, and writing
 a version that exists already does nothing. That makes every write safe to repeat after a crash. Nothing that an
-earlier run wrote is overwritten or removed; a newer version takes its place for readers.
+earlier run wrote is overwritten or removed: a newer version takes its place, or it moves to a history folder.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalgrid.sources.folders import FileSystem, concurrently, fresh_folder
+from pedalgrid.sources.folders import FileSystem, concurrently, fresh_folder, materialize
 
 
 def empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -49,8 +50,17 @@ class Output:
         return dict(zip(named, concurrently(*(partial(self.table, name, rows) for name, rows in named.items()))))
 
 
+def supersede(files: FileSystem, staged: str, current: str, history: str) -> None:
+    """Make a staged folder, if there is one, the current one. What was current becomes a version in ``history``."""
+    if files.exists(current):
+        number = max(map(_version_of, files.glob(f"{history}/version=*")), default=-1) + 1
+        files.move(current, f"{history}/version={number}")
+    if files.exists(staged):
+        files.move(staged, current)
+
+
 class Versions:
-    """Folders ``version=N``: an append-only log when all are read, a replaceable table when the newest is."""
+    """An append-only log in folders ``version=N``. A version without rows is not stored."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark, self.path, self.schema = spark, path, _struct(schema)
@@ -66,27 +76,22 @@ class Versions:
         found = sorted(map(_version_of, self._files.glob(f"{self.path}/version=*")))
         return [number for number in found if before is None or number < before]
 
-    def commit(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> int:
-        """Store the schema's columns of ``rows`` as the given version, or as the next one, and return its number."""
+    def commit(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store the schema's columns of ``rows`` as the given version, or as the next one."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
         if not self.has(number):
             staging = self._files.claim(self.path, "_staging")
-            kept = rows.select(*self.schema.names, *partition_by)
-            kept.write.partitionBy(*partition_by).format(file_format).save(staging)
-            self._files.move(staging, self.folder(number))
-        return number
+            if materialize(rows.select(*self.schema.names), staging).isEmpty():
+                self._files.discard(staging)
+            else:
+                self._files.move(staging, self.folder(number))
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all."""
-        folders = [self.folder(number) for number in (self.numbers() if numbers is None else numbers)]
+        folders = list(map(self.folder, self.numbers() if numbers is None else filter(self.has, numbers)))
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty(self.spark, self.schema)
 
-    def newest(self, before: int | None = None) -> DataFrame:
-        return self.read(self.numbers(before)[-1:])
-
     def expire(self, before: int) -> None:
         """Remove the older versions that this object wrote itself."""
         for number in self.numbers(before):
@@ -99,44 +104,72 @@ class MergedTable:
     ``merge`` reduces rows to one per key and must not depend on how they are ordered or grouped. Each upsert is
     stored as a delta; readers merge the newest snapshot with the deltas after it, and every ``compact_every``
     deltas are folded into a new snapshot. A delete is a row that ``merge`` keeps as a tombstone.
+
+    A table that keeps growing has ``tiers`` in between, each folding so many versions of the one below, so that neither
+    the files to open nor the rows to rewrite grow with its age. Whatever is folded is sorted by ``layout``, which lets
+    a filter on those columns skip most of it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 32,
+        compact_every: int = 16,
+        tiers: int = 0,
+        layout: Sequence[str] = (),
     ):
-        self._snapshots = Versions(spark, f"{path}/snapshots", schema)
-        self._deltas = Versions(spark, f"{path}/deltas", schema)
-        self._merge, self._compact_every = merge, compact_every
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, as a list of at most one, and the deltas that came after it."""
-        snapshot = self._snapshots.numbers(before)[-1:]
-        folded = max(snapshot, default=-1)
-        return snapshot, [number for number in self._deltas.numbers(before) if number > folded]
+        names = ["deltas", *(f"tier-{number + 1}" for number in range(tiers)), "snapshots"]
+        self._levels = [Versions(spark, f"{path}/{name}", schema) for name in names]
+        self._merge, self._compact_every, self._layout = merge, compact_every, layout
+
+    def _parts(self, before: int | None = None) -> list[list[int]]:
+        """For each level, the versions that no higher level has folded."""
+        parts = [self._levels[-1].numbers(before)[-1:]]
+        for level in reversed(self._levels[:-1]):
+            folded = max(chain(*parts), default=-1)
+            parts.insert(0, [number for number in level.numbers(before) if number > folded])
+        return parts
+
+    def newest(self) -> int:
+        """The number of the last version that changed anything, or -1."""
+        return max(chain(*self._parts()), default=-1)
+
+    def open_with(self, rows: DataFrame, number: int) -> None:
+        """Store the first snapshot, unless the table has rows already."""
+        if self.newest() < 0:
+            self._levels[-1].commit(self._folded(rows), number)
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply changes as the given version, or as the next one. A version applied again changes nothing."""
-        snapshot, deltas = self._parts()
-        newest = max(snapshot + deltas, default=-1)
+        newest = self.newest()
         number = newest + 1 if number is None else number
         if number <= newest:
             return
-        self._deltas.commit(self._merge(changes), number)
-        if len(deltas) + 1 >= self._compact_every:
-            self._snapshots.commit(self.read(), number)
-            for previous in snapshot:
-                self._snapshots.expire(before=previous)
-                self._deltas.expire(before=previous + 1)
-
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows, outdated ones included, which a filter can search without a shuffle."""
-        snapshot, deltas = self._parts(before)
-        return self._snapshots.read(snapshot).unionByName(self._deltas.read(deltas))
+        self._levels[0].commit(self._merge(changes), number)
+        for index, (level, above) in enumerate(pairwise(self._levels)):
+            numbers, *_, snapshot = self._parts()[index:]
+            if len(numbers) < self._compact_every:
+                break
+            # What is folded now stays until the next time, for readers and for a batch that is run again.
+            rows = level.read(numbers)
+            if above is self._levels[-1]:
+                rows = rows.union(above.read(snapshot))
+                above.expire(before=max(snapshot, default=0))
+            above.commit(self._folded(rows), numbers[-1])
+            level.expire(before=numbers[0])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).orderBy(*map(F.expr, self._layout)) if self._layout else self._merge(rows)
+
+    def unmerged(self, before: int | None = None, of_snapshot: Column | None = None) -> DataFrame:
+        """The stored rows, outdated ones included, which a filter can search without a shuffle.
+
+        With ``of_snapshot``, only those rows of the snapshot are read that meet it.
+        """
+        *newer, snapshot = (level.read(numbers) for level, numbers in zip(self._levels, self._parts(before)))
+        return reduce(DataFrame.union, newer, snapshot if of_snapshot is None else snapshot.where(of_snapshot))
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table now or as it stood before a version, all of it or only the rows of some keys."""
@@ -145,48 +178,30 @@ class MergedTable:
 
 
 class PartitionedVersions:
-    """Folders ``<partition columns>/version=N``, for tables that are read or replaced one partition at a time."""
+    """An append-only log in folders ``<partition columns>/version=N``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
         self.spark, self.path = spark, path
         self.schema, self.partition_by = _struct(schema), list(partition_by)
         self._files = FileSystem(spark, path)
+        self._partitions = "/".join(f"{column}=*" for column in partition_by)
 
-    def _folders(self, only: dict[str, Iterable]) -> list[str]:
-        levels = [
-            f"{column}={{{','.join(map(str, only[column]))}}}" if column in only else f"{column}=*"
-            for column in self.partition_by
-        ]
-        return self._files.glob("/".join([self.path, *levels, "version=*"]))
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # Spark files the empty string under the folder name for null.
-        return reader.parquet(*folders).select(*self.schema.names).fillna("", self.partition_by)
-
-    def commit(self, rows: DataFrame, number: int | None = None, emptied: Iterable[str] = ()) -> None:
-        """Add a version to each partition that has rows, and an empty one to those in ``emptied`` that have none."""
-        if number is None:
-            number = max(map(_version_of, self._folders({})), default=-1) + 1
+    def commit(self, rows: DataFrame, number: int) -> None:
+        """Add a version to each partition that has rows."""
         staging = self._files.claim(self.path, "_staging")
         laid_out = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         laid_out.write.partitionBy(*self.partition_by).parquet(staging)
-        for written in self._files.glob("/".join([staging, *(f"{column}=*" for column in self.partition_by)])):
+        for written in self._files.glob(f"{staging}/{self._partitions}"):
             partition = "/".join(written.split("/")[-len(self.partition_by) :])
             target = f"{self.path}/{partition}/version={number}"
             if not self._files.exists(target):
                 self._files.move(written, target)
-        for partition in emptied:
-            self._files.make_folder(f"{self.path}/{partition}/version={number}")
         self._files.discard(staging)
 
-    def read(self, before: int | None = None, **only: Iterable) -> DataFrame:
-        """All versions, or those before a number, of all partitions or of those with the given values."""
-        return self._load([path for path in self._folders(only) if before is None or _version_of(path) < before])
-
-    def newest(self) -> DataFrame:
-        """The newest version of every partition."""
-        by_partition = {path.rsplit("/", 1)[0]: path for path in sorted(self._folders({}), key=_version_of)}
-        return self._load(list(by_partition.values()))
+    def read(self) -> DataFrame:
+        folders = self._files.glob(f"{self.path}/{self._partitions}/version=*")
+        if not folders:
+            return empty(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # Spark files the empty string under the folder name for null.
+        return reader.parquet(*folders).select(*self.schema.names).fillna("", self.partition_by)

@@ -7,8 +7,10 @@ from pedalgrid.functions import clock, geo
 from pedalgrid.operators.skew import spread_if_small
 
 _LOGGED = "seq bigint, ts timestamp_ntz"
+_MESSAGE = "topic string, partition_no int, offset_no bigint, ts timestamp_ntz, payload string"
 SCHEMAS = {
-    "topic_messages": "topic string, partition_no int, offset_no bigint, ts timestamp_ntz, payload string",
+    "topic_messages": _MESSAGE,
+    "topic_arrivals": f"delivery_no bigint, arrived_ts timestamp_ntz, {_MESSAGE}",
     "inventory_files": "file_id bigint, ts timestamp_ntz, body string",
     "feed_files": "file_id bigint, ts timestamp_ntz, feed string, body string",
     "ui_messages": f"{_LOGGED}, user_id string, kind string, payload string",
@@ -23,6 +25,10 @@ SCHEMAS = {
         "event_type string, payload string"
     ),
     "chat_messages": f"{_LOGGED}, user_id string, room_id string, user_name string, message string",
+    "street_junctions": "junction_id bigint, lat double, lon double",
+    "street_segments": (
+        "segment_id bigint, from_id bigint, to_id bigint, length_m int, walkable boolean, one_way boolean"
+    ),
 }
 
 

@@ -1,4 +1,15 @@
-"""Topics, on a Kafka broker or in a folder. Both give streams with the columns of ``topic_messages``."""
+"""Topics, on a Kafka broker or in a folder.
+
+Both give streams with the columns of ``topic_messages``, a ``key`` whose messages stay in order, and three headers:
+
+===========  ======================================================================================================
+``origin``   ``<source>#<number>``: what the message stands for. A message that is sent again has the same origin.
+``sender``   the connection that a button press came from
+``sent_ts``  when the origin happened
+===========  ======================================================================================================
+
+Other producers need set none of these.
+"""
 
 import hashlib
 from collections.abc import Sequence
@@ -14,8 +25,14 @@ from pedalgrid.sources.stores import Versions, empty
 from pedalgrid.sources.tables import SCHEMAS
 
 MESSAGES = SCHEMAS["topic_messages"]
-MESSAGE_ID = ["topic", "partition_no", "offset_no"]
 BROKER_ORDER = ["ts", "partition_no", "offset_no"]
+# A subscriber takes a backlog in micro-batches of at most this size.
+MESSAGES_PER_BATCH = 5_000_000
+FILES_PER_BATCH = 10_000
+_HEADERS = {"origin": "string", "sender": "string", "sent_ts": "timestamp_ntz"}
+_OPTIONAL = {"key": "string"} | _HEADERS
+_STORED = ", ".join([MESSAGES, *map(" ".join, _OPTIONAL.items())])
+_ORIGIN = r"(?s)\A(.*)#(-?[0-9]+)\z"
 _KAFKA = "kafka://"
 
 
@@ -25,10 +42,11 @@ class Topics(Protocol):
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         """One stream of the messages of all these topics, from their beginning."""
 
-    def publish(self, topic: str, messages: DataFrame, writer: str, version: int) -> None:
-        """Append ``ts`` and ``payload`` to a topic, unless ``writer`` has published this version already.
+    def publish(self, topic: str, messages: DataFrame, writer: str, version: int, order: Sequence[str] = ()) -> None:
+        """Append ``ts``, ``payload`` and any key and headers, unless ``writer`` has published this version already.
 
-        A writer is named by any text; jobs use their own folder, which is what their versions are counted in.
+        Messages of one key follow each other by ``ts``, then by the columns ``order``. A writer is named by any text;
+        jobs use their own folder, which is what their versions are counted in.
         """
 
 
@@ -39,16 +57,41 @@ def open_topics(spark: SparkSession, address: str, folder: str) -> Topics:
     return FolderTopics(spark, address)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema, **options) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream."""
     FileSystem(spark, folder).make_folder(folder)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+
+
+def identified(messages: DataFrame) -> DataFrame:
+    """Add the ``source``, ``number`` and ``stamp`` that a message keeps when it is delivered or sent again.
+
+    A message without a well-formed ``origin`` gets its own place in its topic as that.
+    """
+    has_origin = F.regexp_extract("origin", _ORIGIN, 2).try_cast("bigint").isNotNull()
+    place = F.concat("topic", F.lit("/"), "partition_no", F.lit("#"), "offset_no")
+    return (
+        _completed(messages)
+        .withColumn("origin", F.when(has_origin, F.col("origin")).otherwise(place))
+        .withColumns(
+            {
+                "source": F.concat_ws(" ", "topic", F.regexp_extract("origin", _ORIGIN, 1)),
+                "number": F.substring_index("origin", "#", -1).cast("bigint"),
+                "stamp": F.coalesce("sent_ts", "ts"),
+            }
+        )
+    )
 
 
-def _folder_name(writer: str) -> str:
+def writer_name(writer: str) -> str:
     return "writer-" + hashlib.sha256(writer.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _completed(messages: DataFrame) -> DataFrame:
+    missing = [name for name in _OPTIONAL if name not in messages.columns]
+    return messages.selectExpr("*", *(f"CAST(NULL AS {_OPTIONAL[name]}) AS {name}" for name in missing))
+
+
 class FolderTopics:
     """Each topic is a folder of Parquet files. Publishing is atomic, so every message appears exactly once."""
 
@@ -56,33 +99,35 @@ class FolderTopics:
         self.spark, self.root = spark, root
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        return reduce(DataFrame.union, (folder_stream(self.spark, f"{self.root}/{name}", MESSAGES) for name in topics))
-
-    def publish(self, topic: str, messages: DataFrame, writer: str, version: int) -> None:
-        # Every task of every writer owns a partition, in which offsets rise with the version.
-        row_in_task = F.monotonically_increasing_id() % 2**33
-        numbered = messages.select(
-            F.lit(topic).alias("topic"),
-            (F.pmod(F.hash(F.lit(writer)), F.lit(2**30)) + F.spark_partition_id()).alias("partition_no"),
-            (row_in_task + version * 2**33).alias("offset_no"),
-            "ts",
-            "payload",
+        folders = (f"{self.root}/{name}" for name in topics)
+        streams = (folder_stream(self.spark, folder, _STORED, maxFilesPerTrigger=FILES_PER_BATCH) for folder in folders)
+        return reduce(DataFrame.union, streams)
+
+    def publish(self, topic: str, messages: DataFrame, writer: str, version: int, order: Sequence[str] = ()) -> None:
+        # Every task of every writer owns a partition, above those of any broker, in which offsets rise with the
+        # version. Sorted messages are therefore in broker order.
+        numbered = _completed(messages.orderBy("ts", *order) if order else messages).withColumns(
+            {
+                "topic": F.lit(topic),
+                "partition_no": 2**30 + F.pmod(F.hash(F.lit(writer)), F.lit(2**29)) + F.spark_partition_id(),
+                "offset_no": F.monotonically_increasing_id() % 2**33 + version * 2**33,
+            }
         )
-        Versions(self.spark, f"{self.root}/{topic}/{_folder_name(writer)}", MESSAGES).commit(numbered, version)
+        Versions(self.spark, f"{self.root}/{topic}/{writer_name(writer)}", _STORED).commit(numbered, version)
 
     def read(self, topic: str) -> DataFrame:
         """All messages that a topic holds now."""
         folder = f"{self.root}/{topic}"
         if not FileSystem(self.spark, folder).exists(folder):
-            return empty(self.spark, MESSAGES)
-        return self.spark.read.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(folder)
+            return empty(self.spark, _STORED)
+        return self.spark.read.schema(_STORED).option("recursiveFileLookup", "true").parquet(folder)
 
 
 class KafkaTopics:
     """Topics on a broker; needs the ``spark-sql-kafka`` package.
 
     Finished versions are noted in ``ledger`` and not sent again. Spark's Kafka sink has no transactions, so a failure
-    in the middle of a send can still repeat messages.
+    in the middle of a send can still repeat messages. The services here know those by their origin.
     """
 
     def __init__(self, spark: SparkSession, servers: str, ledger: str):
@@ -93,24 +138,37 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
         }
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, topic: str, messages: DataFrame, writer: str, version: int) -> None:
+    def publish(self, topic: str, messages: DataFrame, writer: str, version: int, order: Sequence[str] = ()) -> None:
         files = FileSystem(self.spark, self.ledger)
-        receipt = f"{self.ledger}/{topic}/{_folder_name(writer)}/version={version}"
+        receipt = f"{self.ledger}/{topic}/{writer_name(writer)}/version={version}"
         if not files.exists(receipt):
             options = {"kafka.bootstrap.servers": self.servers, "topic": topic}
-            messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
+            self.to_records(messages, order).write.format("kafka").options(**options).save()
             files.make_folder(receipt)
 
+    @staticmethod
+    def to_records(messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """The Kafka sink's columns. The broker keeps a key in order only if one producer sends all of it."""
+        headers = (f"named_struct('key', '{name}', 'value', binary(string({name})))" for name in _HEADERS)
+        present = f"filter(array({', '.join(headers)}), header -> header.value IS NOT NULL) AS headers"
+        in_order = _completed(messages).repartition(F.coalesce("key", "payload")).sortWithinPartitions("ts", *order)
+        return in_order.selectExpr("key", "payload AS value", present)
+
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        """The Kafka source's columns as those of ``topic_messages``."""
+        """The Kafka source's columns as those of a topic."""
+        values = {"payload": "value", "key": "key"}
+        values |= {name: f"get(filter(headers, header -> header.key = '{name}'), 0).value" for name in _HEADERS}
+        texts = {name: F.make_valid_utf8(F.expr(value).cast("string")) for name, value in values.items()}
         return records.select(
             "topic",
             F.col("partition").alias("partition_no"),
             F.col("offset").alias("offset_no"),
             clock.from_micros(F.unix_micros("timestamp")).alias("ts"),
-            F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
+            *(text.try_cast(_HEADERS.get(name, "string")).alias(name) for name, text in texts.items()),
         )

@@ -2,5 +2,5 @@
 
 A service keeps its checkpoint, state and output in one folder and resumes from it. Beside each service stands a
 function of ``(spark, data_dir)`` that replays stored tables through it and returns the final result. Its
-``output``, if given, is a new folder for the service.
+``output``, if given, is the folder of the service; a run into a used one resumes it with the rows added since.
 """

@@ -9,8 +9,8 @@ from pedalgrid.operators.skew import last_per_key, salted_join
 from pedalgrid.plans.chat import chat_line, world_chat
 from pedalgrid.plans.rooms import names_a_room
 from pedalgrid.sources.folders import materialize
-from pedalgrid.streaming.replay import Replay
-from pedalgrid.streaming.service import OrderedService, Progress
+from pedalgrid.streaming.replay import replay
+from pedalgrid.streaming.service import OrderedService, Progress, numbered
 
 BUBBLE_LASTS = 5 * clock.SECOND
 QUIET = 5 * clock.MINUTE
@@ -27,7 +27,7 @@ class ChatBubbles(OrderedService):
         self.bubbles = self.log("bubbles", f"seq bigint, user_id string, bubble string, {shown}")
 
     def prepare(self, chat: DataFrame) -> DataFrame:
-        return world_chat(chat).withColumn("bubble", chat_line())
+        return numbered(world_chat(chat)).withColumn("bubble", chat_line())
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         expiry = F.col("ts") + clock.duration(BUBBLE_LASTS)
@@ -47,7 +47,7 @@ class ChatBubbles(OrderedService):
 def chat_bubbles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show each world chat message over its sender's marker for five seconds, or until their next message."""
     service = ChatBubbles(spark, output)
-    Replay.of_tables(spark, data_dir, "chat_messages").run(service)
+    replay(service, data_dir, "chat_messages")
     return service.bubbles.read()
 
 
@@ -67,24 +67,27 @@ class RoomConversations(OrderedService):
         self._spoken = self.log("spoken", schema)
 
     def prepare(self, chat: DataFrame) -> DataFrame:
-        return chat.where(names_a_room()).withColumn("first_ts", F.lit(None).cast("timestamp_ntz"))
+        return numbered(chat.where(names_a_room())).withColumn("first_ts", F.lit(None).cast("timestamp_ntz"))
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         quiet_from = F.col("ts") + clock.duration(QUIET)
-        settled = rows.where(progress.is_settled()).withColumn("period", clock.period_no("ts", QUIET))
+        placing = {"period": clock.period_no("ts", QUIET), "counted": F.col("first_ts").isNotNull()}
+        settled = rows.where(progress.is_settled()).withColumns(placing)
         in_order = Window.partitionBy("room_id").orderBy("period")
         continues = F.col("opens") <= F.lag("quiet_from").over(in_order)
         periods = (
             settled.groupBy("room_id", "period")
             .agg(F.min(F.coalesce("first_ts", "ts")).alias("opens"), F.max(quiet_from).alias("quiet_from"))
+            # A late message joins the conversation that was carried past it.
+            .withColumn("opens", F.min("opens").over(Window.partitionBy("room_id").orderBy(F.desc("period"))))
             .withColumn("starts", F.when(continues, None).otherwise(F.col("opens")))
             .select("room_id", "period", F.max("starts").over(in_order).alias("first_ts"))
         )
         placed = materialize(salted_join(settled.drop("first_ts"), periods, ["room_id", "period"]).drop("period"))
-        speakers = placed.where(progress.is_new()).groupBy("room_id", "first_ts", "user_id")
+        speakers = placed.where("NOT counted").groupBy("room_id", "first_ts", "user_id")
         spoken = speakers.agg(F.max("ts").alias("last_ts"), F.count("*").alias("messages"))
         self._spoken.commit(spoken, progress.version)
-        recent = placed.where(clock.micros(quiet_from) >= min(progress.frontier, progress.now))
+        recent = placed.where(clock.micros(quiet_from) >= min(progress.frontier, progress.now)).drop("counted")
         return rows.where(~progress.is_settled()).unionByName(last_per_key(recent, ["room_id"], ["ts", "seq"]))
 
     def conversations(self) -> DataFrame:
@@ -102,5 +105,5 @@ class RoomConversations(OrderedService):
 def room_conversations_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut each room's chat into conversations that end after five quiet minutes."""
     service = RoomConversations(spark, output)
-    Replay.of_tables(spark, data_dir, "chat_messages").run(service)
+    replay(service, data_dir, "chat_messages")
     return service.conversations()

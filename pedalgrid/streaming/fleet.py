@@ -9,8 +9,8 @@ from pedalgrid.functions import clock, geo
 from pedalgrid.operators.ordered import following
 from pedalgrid.plans import timeline
 from pedalgrid.sources.folders import concurrently, materialize
-from pedalgrid.streaming.replay import Replay
-from pedalgrid.streaming.service import OrderedService, Progress
+from pedalgrid.streaming.replay import replay
+from pedalgrid.streaming.service import OrderedService, Progress, numbered
 
 SILENT_AFTER = 24 * clock.HOUR
 OVERDUE_AFTER = 2 * clock.HOUR
@@ -31,7 +31,16 @@ class TimelineService(OrderedService):
         """Store what follows from the rows that have just become settled."""
 
     def prepare(self, locations: DataFrame, notices: DataFrame) -> DataFrame:
-        return timeline.combine(locations, notices)
+        return numbered(timeline.combine(locations, notices), "kind")
+
+    def continued(self, settled: DataFrame, bikes: DataFrame, progress: Progress) -> DataFrame:
+        """The last rows of some bikes and, marked as ``fresh``, the settled rows that these haven't overtaken."""
+        earlier = materialize(self.last_rows.read(progress.version, keys=bikes.select("bike_id")))
+        if progress.any_late:
+            last = earlier.select("bike_id", F.struct(*timeline.ORDER).alias("last"))
+            current = F.col("last").isNull() | (F.col("last") < F.struct(*timeline.ORDER))
+            settled = materialize(settled.join(last, "bike_id", "left").where(current).drop("last"))
+        return earlier.withColumn("fresh", F.lit(False)).unionByName(settled.withColumn("fresh", F.lit(True)))
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         settled = rows.where(progress.is_settled())
@@ -53,13 +62,13 @@ class BikeAlerts(TimelineService):
         passed = clock.from_micros(min(progress.frontier, progress.now))
         falling_due = self.last_rows.unmerged(progress.version).where(progress.is_new(due) & (due < passed))
         concerned = settled.select("bike_id").union(falling_due.select("bike_id"))
-        rows = self.last_rows.read(progress.version, keys=concerned).unionByName(settled)
+        rows = self.continued(settled, concerned, progress)
         missed = materialize(
             timeline.follow(rows, cleared_ts=following(F.col("ts")))
             .where(due < F.coalesce("cleared_ts", passed))
             .withColumns({"alert": F.when(timeline.is_notice(), "overdue").otherwise("silent"), "due_ts": due})
         )
-        self.raised.commit(missed.where(progress.is_new("due_ts")), progress.version)
+        self.raised.commit(missed.where(F.col("fresh") | progress.is_new("due_ts")), progress.version)
         self.cleared.commit(missed.where("cleared_ts IS NOT NULL"), progress.version)
 
     def alerts(self) -> DataFrame:
@@ -70,7 +79,7 @@ class BikeAlerts(TimelineService):
 def bike_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when a parked bike falls silent for a day or a handed-out bike isn't back within two hours."""
     service = BikeAlerts(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_locations", "match_notices").run(service)
+    replay(service, data_dir, "bike_locations", "match_notices")
     return service.alerts()
 
 
@@ -87,8 +96,7 @@ class CellSupply(TimelineService):
         return moves.groupBy(*geo.CELL).agg(*(F.sum(name).alias(name) for name in ("arrivals", "departures")))
 
     def follow(self, settled: DataFrame, progress: Progress) -> None:
-        earlier = self.last_rows.read(before=progress.version, keys=settled.select("bike_id"))
-        moves = timeline.cell_moves(earlier.unionByName(settled)).where(progress.is_new())
+        moves = timeline.cell_moves(self.continued(settled, settled, progress)).where("fresh")
         counted = moves.selectExpr(*geo.CELL, "int(change > 0) AS arrivals", "int(change < 0) AS departures")
         self._cells.upsert(counted, progress.version)
 
@@ -99,5 +107,5 @@ class CellSupply(TimelineService):
 def cell_supply_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a live count of the free bikes per map cell as bikes arrive, move away and are taken."""
     service = CellSupply(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_locations", "match_notices").run(service)
+    replay(service, data_dir, "bike_locations", "match_notices")
     return service.cells()

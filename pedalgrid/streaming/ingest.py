@@ -9,9 +9,10 @@ from pedalgrid.functions import clock, wire
 from pedalgrid.plans import messages
 from pedalgrid.sources import files, tables
 from pedalgrid.sources.folders import concurrently, materialize
-from pedalgrid.sources.topics import MESSAGE_ID, MESSAGES, FolderTopics, Topics
-from pedalgrid.streaming.replay import Replay
-from pedalgrid.streaming.service import Deliveries, Service
+from pedalgrid.sources.stores import PartitionedVersions
+from pedalgrid.sources.topics import MESSAGES, Topics, identified, writer_name
+from pedalgrid.streaming.replay import replay
+from pedalgrid.streaming.service import OnceService, Service, numbered
 
 _RECORDS = "file_id bigint, record_no int, ts timestamp_ntz, bike_id bigint, user_id string, lat double, lon double"
 _BAD_RECORDS = "feed string, file_id bigint, record_no int, reason string, payload string"
@@ -20,7 +21,10 @@ _OFFSETS_PER_WORD = 62
 
 
 class FileIngest(Service):
-    """Publishes the records of one feed's files to a topic. The checkpoint remembers files, so none is sent twice."""
+    """Publishes the records of one feed's files to a topic, oldest file first and keyed by bike or user.
+
+    The checkpoint remembers files, so none is sent twice.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str | None, feed: str, topic: str, destination: Topics | None = None
@@ -28,7 +32,7 @@ class FileIngest(Service):
         super().__init__(spark, folder)
         self.feed, self.topic = feed, topic
         self.encode = {"locations": wire.location_message, "requests": wire.request_message}[feed]
-        self.destination = destination or FolderTopics(spark, f"{self.folder}/topics")
+        self.destination = destination or self.own_topics()
         self.published = self.log("records", f"{_RECORDS}, message string")
         self.quarantine = self.log("quarantine", _BAD_RECORDS)
 
@@ -38,11 +42,19 @@ class FileIngest(Service):
     def process(self, batch: DataFrame, version: int) -> None:
         records = materialize(batch)
         encoded = wire.valid(records).withColumn("message", self.encode())
-        outgoing = encoded.select(clock.now().alias("ts"), F.col("message").alias("payload"))
+        in_order = ["file_ts", "file_id", "record_no"]
+        outgoing = encoded.select(
+            *in_order,
+            clock.now().alias("ts"),
+            F.col("message").alias("payload"),
+            F.coalesce("user_id", F.col("bike_id").cast("string")).alias("key"),
+            F.format_string(f"{writer_name(self.folder)}/{version}/%d#%d", "file_id", "record_no").alias("origin"),
+            F.col("ts").alias("sent_ts"),
+        )
         concurrently(
             lambda: self.quarantine.commit(files.feed_rejects(records), version),
             lambda: self.published.commit(encoded, version),
-            lambda: self.destination.publish(self.topic, outgoing, self.folder, version),
+            lambda: self.destination.publish(self.topic, outgoing, self.folder, version, in_order),
         )
 
 
@@ -66,45 +78,44 @@ def request_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return records.select("file_id", "record_no", "user_id", "lat", "lon", "message")
 
 
-class UiGateway(Service):
-    """Publishes the valid button presses of map pages unchanged, and quarantines the others."""
+class UiGateway(OnceService):
+    """Publishes the valid button presses of map pages unchanged and in order, and quarantines the others."""
+
+    rejects = _PRESS
 
     def __init__(self, spark: SparkSession, folder: str | None = None, destination: Topics | None = None):
         super().__init__(spark, folder)
-        self.destination = destination or FolderTopics(spark, f"{self.folder}/topics")
-        self.presses = Deliveries(self, "presses", _PRESS, ["seq"])
-        self.quarantine = self.log("quarantine", _PRESS)
+        self.destination = destination or self.own_topics()
+        self.published = self.log("presses", _PRESS)
 
     def prepare(self, presses: DataFrame) -> DataFrame:
-        checked = messages.checked_presses(presses)
-        return checked.selectExpr("seq", "ts", "sender_id AS user_id", "topic", "status", "payload")
+        checked = messages.checked_presses(presses).withColumn("key", F.expr("coalesce(user_id, string(bike_id))"))
+        kept = checked.selectExpr("seq", "ts", "sender_id AS user_id", "topic", "status", "payload", "key")
+        return numbered(kept).withColumn("reason", F.expr("nullif(status, 'published')"))
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        fresh = self.presses.unseen(batch, version)
-        passed = fresh.where("status = 'published'")
-        concurrently(
-            partial(self.presses.record, fresh, version),
-            partial(self.quarantine.commit, fresh.where("status <> 'published'"), version),
-            *(
-                partial(self.destination.publish, topic, passed.where(F.col("topic") == topic), self.folder, version)
-                for topic in messages.TOPIC_OF_BUTTON.values()
-            ),
-        )
+    def consume(self, presses: DataFrame, version: int) -> None:
+        outgoing = presses.selectExpr("*", "'press#' || seq AS origin", "user_id AS sender", "ts AS sent_ts")
+
+        def publish(topic: str) -> None:
+            self.destination.publish(topic, outgoing.where(F.col("topic") == topic), self.folder, version, ["seq"])
+
+        sending = (partial(publish, topic) for topic in messages.TOPIC_OF_BUTTON.values())
+        concurrently(partial(self.published.commit, presses, version), *sending)
 
 
 def ui_gateway(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate and publish the requests and returns sent from the map page, holding back returns of no bike."""
     service = UiGateway(spark, output)
-    Replay.of_tables(spark, data_dir, "ui_messages").run(service)
-    return service.presses.read().drop("ts")
+    replay(service, data_dir, "ui_messages")
+    return service.published.read().union(service.quarantine.read()).drop("ts")
 
 
-class TopicArchive(Service):
+class TopicArchive(OnceService):
     """Stores every message once, unchanged, in folders by topic and date."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.archive = Deliveries(self, "archive", MESSAGES, MESSAGE_ID, folders=["topic"])
+        self.archive = PartitionedVersions(spark, f"{self.folder}/archive", f"{MESSAGES}, date date", ["topic", "date"])
         self._deliveries = self.table("deliveries", "topic string, partition_no int, deliveries bigint", self._added_up)
 
     @staticmethod
@@ -112,13 +123,15 @@ class TopicArchive(Service):
         return counts.groupBy("topic", "partition_no").agg(F.sum("deliveries").alias("deliveries"))
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
-        return topic_messages
+        # The archive is of the broker's log, in which a message that was sent again is one more.
+        return identified(topic_messages.drop("origin", "sent_ts"))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        concurrently(
-            lambda: self.archive.record(self.archive.unseen(batch, version), version),
-            lambda: self._deliveries.upsert(batch.withColumn("deliveries", F.lit(1)), version),
-        )
+        counted = batch.withColumn("deliveries", F.lit(1))
+        concurrently(partial(super().process, batch, version), partial(self._deliveries.upsert, counted, version))
+
+    def consume(self, topic_messages: DataFrame, version: int) -> None:
+        self.archive.commit(topic_messages.withColumn("date", F.to_date("ts")), version)
 
     def report(self) -> DataFrame:
         """Deliveries, messages and offset gaps per partition.
@@ -156,5 +169,5 @@ class TopicArchive(Service):
 def topic_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all topics in an archive, each message once, and report redeliveries and offset gaps per partition."""
     service = TopicArchive(spark, output)
-    Replay.of_tables(spark, data_dir, "topic_messages").run(service)
+    replay(service, data_dir, "topic_messages")
     return service.report()

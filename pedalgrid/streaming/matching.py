@@ -1,87 +1,163 @@
 """The live matcher: keep the inventory of free bikes, and answer each request with the nearest of them."""
 
-from functools import partial
+import math
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, wire
+from pedalgrid.operators.skew import input_bytes, last_per_key
 from pedalgrid.plans import inventory, messages
 from pedalgrid.plans.matching import ANSWER, Matcher
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import concurrently
-from pedalgrid.sources.topics import BROKER_ORDER, MESSAGES, FolderTopics, Topics
-from pedalgrid.streaming.replay import Replay
-from pedalgrid.streaming.service import OPENING_VERSION, OrderedService, Progress
+from pedalgrid.sources.folders import concurrently, materialize
+from pedalgrid.sources.topics import BROKER_ORDER, Topics, identified
+from pedalgrid.streaming.replay import Replay, replay
+from pedalgrid.streaming.service import OPENING_VERSION, OrderedService, Progress, numbered
 
 _RECORD = "record string, user_id string, bike_id bigint, lat double, lon double"
 _ANSWERED = (
-    "ts timestamp_ntz, user_id string, tick bigint, "
-    "status string, bike_id bigint, bike_lat double, bike_lon double, distance double"
+    "user_id string, tick bigint, status string, bike_id bigint, bike_lat double, bike_lon double, distance double"
 )
-_FLEET = "bike_id bigint, stay struct<since: bigint, lat: double, lon: double>, taken bigint"
+_FLEET = (
+    "bike_id bigint, state struct<version: bigint, tick: bigint, taken: boolean, lat: double, lon: double>, "
+    "reported_ts timestamp_ntz"
+)
+_BY_PLACE = ["floor(state.lat)", "floor(state.lon)", "floor(state.lat * 16)", "state.lon"]
+_MAX_SQUARES, _MAX_FINE_SQUARES = 64, 10_000
+_FINEST_SIDE, _WIDENING = 1 / 128, 32
+
+
+@dataclass(frozen=True)
+class Surroundings:
+    """The squares of the map in which a batch has requests, each with the margin around it that is searched."""
+
+    side: float
+    margins: dict[tuple[int, int], float]
+
+    @classmethod
+    def around(cls, squares: set[tuple[int, int]], side: float = _FINEST_SIDE) -> "Surroundings":
+        while len(squares) > _MAX_SQUARES:
+            squares, side = {(row // 2, col // 2) for row, col in squares}, 2 * side
+        return cls(side, dict.fromkeys(squares, 2 * _FINEST_SIDE))
+
+    @staticmethod
+    def square(side: float = _FINEST_SIDE) -> list[Column]:
+        return [F.floor(F.col(axis) / side) for axis in ("lat", "lon")]
+
+    def hold(self, lat: str, lon: str) -> Column:
+        """Whether a position is searched, as comparisons that a Parquet scan can skip pages by."""
+        boxes = (
+            " AND ".join(
+                f"{axis} >= {index * self.side - margin}D AND {axis} <= {(index + 1) * self.side + margin}D"
+                for axis, index in zip((lat, lon), square)
+            )
+            for square, margin in self.margins.items()
+        )
+        return F.expr(" OR ".join(boxes))
+
+    def widened(self, answers: DataFrame, farthest: float) -> "Surroundings":
+        """Widen the margins beyond which a nearer bike may stand; no request sees beyond ``farthest``."""
+        walk = F.max(F.coalesce("distance", F.lit(farthest))) * 1.001
+        margins = dict(self.margins)
+        for row, col, needed in answers.groupBy(*self.square(self.side)).agg(walk).collect():
+            margins[row, col] = max(margins[row, col], min(needed, margins[row, col] * _WIDENING))
+        return Surroundings(self.side, margins)
 
 
 class MatchingStream(OrderedService):
     """Runs the batch matcher on each stretch of settled ticks, starting from the stored inventory.
 
-    The inventory holds each bike's last stay and the last tick at which it was taken, so a step writes only the
-    bikes that changed. Answers are stored before the inventory, and a step that is run again keeps the stored ones.
+    The inventory is stored by place. A step reads only the bikes around its requests, widening until no nearer one can
+    have been missed, and writes only those that changed. Answers are stored before the inventory, and a step that is
+    run again keeps the stored ones.
+
+    A late request is answered by the step that receives it. A late location applies unless its bike has a newer one.
     """
 
     matcher: Matcher
-    request_id: str
+    # The columns that name and order a message.
+    message: str
+    keeps_newer_reports = True
+    # An inventory of no more than so many bytes for each request of a step is cheaper to read whole.
+    bytes_per_request = 50_000
 
     def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
+        self.row_schema, self.tick_length = f"{self.message}, {_RECORD}", self.matcher.tick_length
         super().__init__(spark, folder, delay)
-        self.tick_length = self.matcher.tick_length
-        self.answers = self.log("answers", f"{self.request_id}, {_ANSWERED}")
-        self._fleet = self.table("inventory", _FLEET, self._last_known)
+        self.answers = self.log("answers", f"{self.message}, {_ANSWERED}")
+        self._fleet = self.table("inventory", _FLEET, self._last_known, compact_every=64, layout=_BY_PLACE)
 
     @staticmethod
     def _last_known(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bike_id").agg(F.max("stay").alias("stay"), F.max("taken").alias("taken"))
+        return rows.groupBy("bike_id").agg(F.max("state").alias("state"), F.max("reported_ts").alias("reported_ts"))
+
+    @staticmethod
+    def _states(rows: DataFrame, version: int, taken: bool, ts: str = "CAST(NULL AS timestamp_ntz)") -> DataFrame:
+        state = f"struct({version}L AS version, tick, {taken} AS taken, lat, lon) AS state"
+        return rows.selectExpr("bike_id", state, f"{ts} AS reported_ts")
 
     def open_with(self, saved: DataFrame) -> None:
         """Start from a saved inventory. This has an effect only before the first start."""
-        stay = F.struct(F.lit(-clock.FOREVER).alias("since"), "lat", "lon").alias("stay")
-        self._fleet.upsert(saved.select("bike_id", stay, F.lit(None).cast("bigint").alias("taken")), OPENING_VERSION)
+        entries = saved.withColumn("tick", F.lit(-clock.FOREVER))
+        self._fleet.open_with(self._states(entries, OPENING_VERSION, taken=False), OPENING_VERSION)
 
-    def bikes(self, before: int | None = None) -> DataFrame:
+    def bikes(self, before: int | None = None, within: Surroundings | None = None) -> DataFrame:
         """Every bike that was ever free, where that last was, and whether it ``is_free``."""
-        is_free = "taken IS NULL OR taken < stay.since AS is_free"
-        return self._fleet.read(before).selectExpr("bike_id", "stay.lat", "stay.lon", is_free)
+        wanted = within.hold("state.lat", "state.lon") if within else F.lit(True)
+        known = self._last_known(self._fleet.unmerged(before, of_snapshot=wanted)).where(wanted)
+        return known.selectExpr("bike_id", "state.lat", "state.lon", "NOT state.taken AS is_free")
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        settled = rows.where(progress.is_settled())
-        self.match(settled, progress.version)
+        settled, version = rows.where(progress.is_settled()), progress.version
+        locations, requests = (settled.where(F.col("record") == kind) for kind in (wire.LOCATION, wire.REQUEST))
+        if progress.any_late and self.keeps_newer_reports:
+            locations = materialize(self._with_last_report(locations, version).where("ts >= nvl(reported_ts, ts)"))
+        if not self.answers.has(version):
+            self._answer(locations, requests.drop("bike_id"), version)
+        matches = self.answers.read([version]).where("status = 'matched'")
+        self.announce(matches, progress)
+        reports = locations.select("bike_id", "lat", "lon", *self.matcher.order, self.matcher.tick().alias("tick"))
+        reported = self._states(last_per_key(reports, ["bike_id"], self.matcher.order), version, False, "ts")
+        taken = self._states(matches.selectExpr("*", "bike_lat AS lat", "bike_lon AS lon"), version, True)
+        self._fleet.upsert(reported.union(taken), version)
         return rows.where(~progress.is_settled())
 
-    def match(self, records: DataFrame, version: int) -> None:
-        """Apply the locations and answer the requests of whole ticks."""
-        free = self.bikes(before=version).where("is_free")
-        requests = records.where(F.col("record") == wire.REQUEST).select(*self.matcher.order, "user_id", "lat", "lon")
-        outcome = self.matcher.run(records.where(F.col("record") == wire.LOCATION), requests, free)
-        self.answers.commit(outcome.answers, version)
-        answers = self.answers.read([version])
-        self.announce(answers, version)
-        new_stays = outcome.stays.where(F.col("since") > -clock.FOREVER)
-        reported = new_stays.selectExpr("bike_id", "struct(since, lat, lon) AS stay")
-        taken = answers.where("status = 'matched'").selectExpr("bike_id", "tick AS taken")
-        self._fleet.upsert(reported.unionByName(taken, allowMissingColumns=True), version)
+    def announce(self, matches: DataFrame, progress: Progress) -> None:
+        """Pass on a step's matches once they are stored."""
 
-    def announce(self, answers: DataFrame, version: int) -> None:
-        """Pass on a step's answers once they are stored."""
+    def _with_last_report(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.join(self._fleet.read(version, keys=rows.select("bike_id")).drop("state"), "bike_id", "left")
+
+    def _answer(self, locations: DataFrame, requests: DataFrame, version: int) -> None:
+        squares = requests.groupBy(*Surroundings.square()).count().take(_MAX_FINE_SQUARES)
+        if not squares:
+            return
+        affordable = self.bytes_per_request * sum(square["count"] for square in squares)
+        whole = len(squares) == _MAX_FINE_SQUARES or input_bytes(self._fleet.unmerged(version)) <= affordable
+        searched = None if whole else Surroundings.around({square[:2] for square in squares})
+
+        def stays() -> DataFrame:
+            return self.matcher.stays(locations, self.bikes(version, searched).where("is_free"))
+
+        queue, first_stays = concurrently(lambda: self.matcher.queue(requests), stays)
+        answers = self.matcher.serve(queue, first_stays)
+        farthest = math.hypot(1, 1) if self.matcher.by_region else math.hypot(180, 360)
+        while searched and (wider := searched.widened(answers, farthest)) != searched:
+            searched = wider
+            answers = self.matcher.serve(queue, stays())
+        self.answers.commit(answers, version)
 
 
 class MatchingService(MatchingStream):
-    """Matches the location and request topics in five-second batches and publishes to the result topic."""
+    """Matches the location and request topics in five-second batches of ``ts`` and publishes to the result topic."""
 
     idle_seconds = 15.0
     matcher = Matcher(order=BROKER_ORDER)
-    request_id = "partition_no int, offset_no bigint"
-    row_schema = f"{MESSAGES}, {_RECORD}, reason string"
+    message = "partition_no int, offset_no bigint, ts timestamp_ntz, origin string, stamp timestamp_ntz"
+    rejects = messages.REJECTS
 
     def __init__(
         self,
@@ -96,82 +172,119 @@ class MatchingService(MatchingStream):
         if len({location_topic, request_topic, result_topic} - {"", None}) < 3:
             raise ValueError("the location, request and result topics need three different names")
         super().__init__(spark, folder, delay)
-        self.destination = destination or FolderTopics(spark, f"{self.folder}/topics")
+        self.destination = destination or self.own_topics()
         self.record_of_topic = {location_topic: wire.LOCATION, request_topic: wire.REQUEST}
         self.result_topic = result_topic
-        self.quarantine = self.log("quarantine", messages.REJECTS)
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
-        return wire.decode_topics(topic_messages, self.record_of_topic).withColumn("payload", wire.rejected_payload())
+        decoded = wire.decode_topics(topic_messages, self.record_of_topic)
+        return identified(decoded.withColumn("payload", wire.rejected_payload()))
 
-    def match(self, records: DataFrame, version: int) -> None:
-        concurrently(
-            partial(self.quarantine.commit, messages.rejects(records), version),
-            partial(super().match, wire.valid(records), version),
-        )
+    def announce(self, matches: DataFrame, progress: Progress) -> None:
+        # A match is made as its batch closes, and never before the report that freed its bike.
+        made = clock.from_micros((F.col("tick") + 1) * self.tick_length - 1)
+        if progress.any_late:
+            matches, made = self._with_last_report(matches, progress.version), F.greatest(made, "reported_ts")
+        outgoing = matches.withColumn("ts", made).withColumn("payload", wire.match_message())
+        outgoing = outgoing.selectExpr("ts", "payload", "origin AS key", "origin", "stamp AS sent_ts")
+        self.destination.publish(self.result_topic, outgoing, self.folder, progress.version)
 
-    def announce(self, answers: DataFrame, version: int) -> None:
-        # A match is made as its batch closes, after all locations of that batch.
-        closing = clock.from_micros((F.col("tick") + 1) * self.tick_length - 1)
-        matches = answers.where("status = 'matched'").withColumn("ts", closing)
-        outgoing = matches.select("ts", wire.match_message().alias("payload"))
-        self.destination.publish(self.result_topic, outgoing, self.folder, version)
+
+class ArrivalMatcher(MatchingService):
+    """Matches in the order in which messages arrive, so that neither a lagging partition nor a wrong clock delays it.
+
+    A recorded stream states ``arrived_ts`` and ``delivery_no``. In a live one, a micro-batch arrives all at once.
+    """
+
+    idle_seconds = 0.0
+    matcher = Matcher(order=("ts", "delivery_no", "broker_ts", "partition_no", "offset_no"))
+    message = f"{MatchingService.message}, delivery_no bigint, broker_ts timestamp_ntz"
+    delivery_order = matcher.order
+    keeps_newer_reports = False
+
+    def prepare(self, topic_messages: DataFrame) -> DataFrame:
+        if "arrived_ts" not in topic_messages.columns:
+            arrival = {"arrived_ts": clock.now(), "delivery_no": F.lit(0).cast("bigint")}
+            topic_messages = topic_messages.withColumns(arrival)
+        return super().prepare(topic_messages).withColumns({"broker_ts": F.col("ts"), "ts": F.col("arrived_ts")})
 
 
 class ImmediateMatcher(MatchingStream):
-    """Answers each request from its own region as soon as the stream has moved past its very moment."""
+    """Answers each request from its own region, when running live in the very micro-batch that brings it."""
 
     trigger_interval = "0 seconds"
-    idle_seconds = 1.0
+    idle_seconds = 0.0
     matcher = Matcher(tick_length=1, by_region=True)
-    request_id = "seq bigint"
-    row_schema = f"seq bigint, ts timestamp_ntz, {_RECORD}"
+    message = "seq bigint, ts timestamp_ntz"
 
     def prepare(self, locations: DataFrame, requests: DataFrame) -> DataFrame:
         reports = tables.usable(locations, "bike_id").withColumn("record", F.lit(wire.LOCATION))
         asks = tables.usable(requests, "user_id").withColumn("record", F.lit(wire.REQUEST))
-        return reports.unionByName(asks, allowMissingColumns=True)
+        return numbered(reports.unionByName(asks, allowMissingColumns=True), "record")
 
 
 def matching_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: follow the location and request topics, and publish each request's nearest free bike."""
     service = MatchingService(spark, output)
-    service.open_with(inventory.read_saved(spark, data_dir))
-    Replay.of_tables(spark, data_dir, "topic_messages").run(service)
+    _opened(service, data_dir, "topic_messages").run(service)
     return service.answers.read().selectExpr("partition_no", "offset_no", "user_id", "tick AS batch_id", *ANSWER)
 
 
+def matching_late_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer every request whenever it arrives: a late message counts in the batch that receives it.
+
+    ``late`` marks the requests that were stamped before that batch began.
+    """
+    service = ArrivalMatcher(spark, output)
+    _opened(service, data_dir, "topic_arrivals", by="arrived_ts").run(service)
+    answers = service.answers.read().withColumn("late", clock.batch_id("broker_ts") < F.col("tick"))
+    return answers.selectExpr("partition_no", "offset_no", "user_id", "tick AS batch_id", "late", *ANSWER)
+
+
+def _opened(service: MatchingService, data_dir: str, log: str, **options) -> Replay:
+    """Give a service the saved inventory, and meanwhile get its replay ready."""
+    ready, _ = concurrently(
+        lambda: Replay.of_tables(service, data_dir, log, **options),
+        lambda: service.open_with(inventory.read_saved(service.spark, data_dir)),
+    )
+    return ready
+
+
 class _InterruptedService(MatchingService):
     """Stops at the worst moment for recovery: matches stored and published, inventory not yet updated."""
 
     interrupted = False
 
-    def announce(self, answers: DataFrame, version: int) -> None:
-        super().announce(answers, version)
+    def announce(self, matches: DataFrame, progress: Progress) -> None:
+        super().announce(matches, progress)
         self.interrupted = True
         raise InterruptedError("planned stop of the recovery drill")
 
 
 def matching_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: stop the matcher in mid-batch, restart it from what it stored, and report every bike."""
-    replay = Replay.of_tables(spark, data_dir, "topic_messages")
-    first_run = _InterruptedService(spark, output)
-    first_run.open_with(inventory.read_saved(spark, data_dir))
-    replay.release()
+    """A recovery drill: stop the matcher, then crash it in mid-batch, restart it each time, and report every bike.
+
+    Each run is a new service that knows only what the one before stored.
+    """
+    stopped = MatchingService(spark, output)
+    periods = _opened(stopped, data_dir, "topic_messages", periods=3)
+    periods.play_next(stopped)
+
+    crashing = _InterruptedService(spark, stopped.folder)
     try:
-        first_run.catch_up(*replay.streams)
+        periods.play_next(crashing)
     except StreamingQueryException:
-        if not first_run.interrupted:
+        if not crashing.interrupted:
             raise
 
-    second_run = MatchingService(spark, first_run.folder)
-    replay.run(second_run)
-    matched = second_run.answers.read().groupBy("bike_id").agg(F.count("*").alias("times_matched"))
-    return second_run.bikes().join(matched, "bike_id", "left").fillna({"times_matched": 0})
+    resumed = MatchingService(spark, stopped.folder)
+    periods.run(resumed)
+    matched = resumed.answers.read().groupBy("bike_id").agg(F.count("*").alias("times_matched"))
+    return resumed.bikes().join(matched, "bike_id", "left").fillna({"times_matched": 0})
 
 
 def match_immediate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match with low delay: answer each request from its own region without waiting for a five-second batch."""
     service = ImmediateMatcher(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_locations", "bike_requests").run(service)
+    replay(service, data_dir, "bike_locations", "bike_requests")
     return service.answers.read().select("seq", "user_id", *ANSWER)

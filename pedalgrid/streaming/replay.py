@@ -2,57 +2,72 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock
 from pedalgrid.operators.skew import spread_if_small, task_count
 from pedalgrid.session import setting
 from pedalgrid.sources import tables
-from pedalgrid.sources.folders import FileSystem, concurrently, shared_folder
+from pedalgrid.sources.folders import FileSystem, concurrently, materialize
 from pedalgrid.sources.topics import folder_stream
 from pedalgrid.streaming.service import Service
 
 
 class Replay:
-    """Logs cut at the same moments into periods of equal length, which appear in ``streams`` one at a time."""
+    """Logs cut at the same moments into periods of equal length, which appear in ``streams`` one at a time.
 
-    def __init__(self, *logs: DataFrame, periods: int = 2):
+    What has been played stays in the service's ``folder``. A later replay into it plays only the rows that the logs
+    have gained since, and the service resumes with those.
+    """
+
+    def __init__(self, folder: str, *logs: DataFrame, periods: int = 2, by: str = "ts"):
         spark = logs[0].sparkSession
-        root = shared_folder(spark)
-        self._files = FileSystem(spark, root)
-        self._folder = self._files.claim(root, "replay")
+        self._files = FileSystem(spark, folder)
+        self._held = self._files.claim(folder, "_held")
+        self._played = [f"{folder}/replayed/{index}" for index in range(len(logs))]
         self._waiting = list(range(periods))
         self._tasks = task_count(*logs)
 
-        times = reduce(DataFrame.union, (log.select("ts") for log in logs))
-        first, last = tables.time_span(times)
+        logs = list(map(self._unplayed, logs, self._played))
+        first, last = tables.time_span(reduce(DataFrame.union, (log.select(F.col(by).alias("ts")) for log in logs)))
         length = (last - first) // periods + 1
         self._last_period_from = first + (periods - 1) * length
-        period = F.call_function("div", clock.micros("ts") - first, F.lit(length))
-        writers = [spread_if_small(log, "ts").withColumn("period", period).write.partitionBy("period") for log in logs]
-        concurrently(*(partial(writer.parquet, f"{self._folder}/held/{index}") for index, writer in enumerate(writers)))
-        self.streams = [folder_stream(spark, f"{self._folder}/released/{n}", log.schema) for n, log in enumerate(logs)]
+        period = F.call_function("div", clock.micros(by) - first, F.lit(length))
+        writers = [spread_if_small(log, by).withColumn("period", period).write.partitionBy("period") for log in logs]
+        concurrently(*(partial(writer.parquet, f"{self._held}/{index}") for index, writer in enumerate(writers)))
+        self.streams = [folder_stream(spark, played, log.schema) for played, log in zip(self._played, logs)]
 
     @classmethod
-    def of_tables(cls, spark: SparkSession, data_dir: str, *names: str) -> "Replay":
-        return cls(*(tables.read(spark, data_dir, name) for name in names))
+    def of_tables(cls, service: Service, data_dir: str, *names: str, **options) -> "Replay":
+        return cls(service.folder, *(tables.read(service.spark, data_dir, name) for name in names), **options)
 
-    def release(self) -> None:
-        """Let the next period of every log appear."""
+    def play_next(self, service: Service) -> None:
+        """Let the next period of every log appear, and a service catch up with it."""
         period = self._waiting.pop(0)
-        for index in range(len(self.streams)):
-            held, released = (f"{self._folder}/{side}/{index}/period={period}" for side in ("held", "released"))
-            if self._files.exists(held):
-                self._files.move(held, released)
+        for index, played in enumerate(self._played):
+            if self._files.exists(held := f"{self._held}/{index}/period={period}"):
+                self._files.move(held, self._files.claim(played, "period"))
+        self.catch_up(service)
+
+    def catch_up(self, service: Service) -> None:
+        """Run a service on what has appeared so far."""
+        with setting(service.spark, "spark.sql.shuffle.partitions", str(self._tasks)):
+            service.catch_up(*self.streams)
 
     def run(self, service: Service) -> None:
         """Play the remaining periods into a service, which stops and resumes between them, and flush it."""
         service.last_batch_from = self._last_period_from
-        # Spark never merges the partitions of a state store, so their number has to suit the size of the logs.
-        with setting(service.spark, "spark.sql.shuffle.partitions", str(self._tasks)):
-            while self._waiting:
-                self.release()
-                service.catch_up(*self.streams)
-            service.finish()
-        self._files.discard(self._folder)
+        while self._waiting:
+            self.play_next(service)
+        service.finish()
+        self._files.discard(self._held)
+
+    def _unplayed(self, log: DataFrame, folder: str) -> DataFrame:
+        played = self._files.glob(f"{folder}/*")
+        return materialize(log.exceptAll(log.sparkSession.read.schema(log.schema).parquet(*played))) if played else log
+
+
+def replay(service: Service, data_dir: str, *names: str, **options) -> None:
+    """Play whole tables into a service."""
+    Replay.of_tables(service, data_dir, *names, **options).run(service)

@@ -1,23 +1,27 @@
 """Watch the stream of requests: demand, surges, repeated presses and answers."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from pedalgrid.functions import clock, geo
-from pedalgrid.operators.ordered import as_of
+from pedalgrid.functions import clock, geo, wire
+from pedalgrid.operators.ordered import along, as_of, running_count
+from pedalgrid.operators.skew import last_per_key
 from pedalgrid.operators.throttle import throttle
-from pedalgrid.session import setting
+from pedalgrid.plans import messages
 from pedalgrid.sources import tables
 from pedalgrid.sources.folders import concurrently, materialize
-from pedalgrid.streaming.replay import Replay
-from pedalgrid.streaming.service import OrderedService, Progress, Service
+from pedalgrid.sources.topics import Topics, identified
+from pedalgrid.streaming.replay import replay
+from pedalgrid.streaming.service import OnceService, OrderedService, Progress, numbered
 
 WINDOW = 5 * clock.MINUTE
 TOO_LATE = 10 * clock.MINUTE
 SURGE_WINDOWS = 3
 SURGE_RIDERS, SURGE_FACTOR = 5, 3
 PRESS_PAUSE = 5 * clock.SECOND
+PASSED_TOPIC = "bike-request-passed"
 ANSWER_WITHIN = 60 * clock.SECOND
 _REQUESTS = tables.SCHEMAS["bike_requests"]
 _CELL_WINDOW = ["window_start", *geo.CELL]
@@ -27,31 +31,33 @@ def _later(length: int, ts: str = "ts") -> Column:
     return F.col(ts) + clock.duration(length)
 
 
-class WindowCounts(Service):
-    """Counts distinct marks per map cell and window in Spark's state store, until the watermark passes the window.
+class WindowCounts(OnceService):
+    """Counts distinct marks per map cell and window, from requests that may arrive in any order.
 
-    Counts only grow. Each micro-batch appends those that it changed, so the highest stored one is current. Rows must
-    arrive in the order of ``ts`` to within ``delay`` microseconds, or the watermark may drop them.
+    The marks are stored by window. Each micro-batch counts anew the windows that it touches, however old, and appends
+    the result. Counts only grow, so the highest stored one is current.
     """
 
-    output_mode = "update"
     counts: tuple[str, str]
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.delay = delay
-        columns = ", ".join(f"{name} bigint" for name in self.counts)
-        self.updates = self.log("counts", f"window_start timestamp_ntz, cell_lat int, cell_lon int, {columns}")
+        window = "window_start timestamp_ntz, cell_lat int, cell_lon int"
+        self.updates = self.log("counts", ", ".join([window, *(f"{name} bigint" for name in self.counts)]))
+        marks = f"{window}, counter string, mark string"
+        self._marks = self.table("marks", marks, lambda rows: rows.distinct(), tiers=3, layout=["window_start"])
 
-    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
-        # Counts are stored as they change, so a micro-batch without input would have nothing to add.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            return super().start(*streams, **options)
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return numbered(tables.usable(requests, "user_id"))
 
-    def distinct(self, marks: DataFrame, open_for: int) -> DataFrame:
-        """Each mark once. Its ``window_start`` lies at most ``open_for`` microseconds before that of earlier marks."""
-        stamped = marks.withColumn("stamp", F.timestamp_micros(clock.micros("window_start")))
-        return stamped.withWatermark("stamp", f"{open_for + WINDOW + self.delay} microseconds").dropDuplicates()
+    def recount(self, marks: DataFrame, version: int) -> DataFrame:
+        """Store marks, each for one ``counter`` of a window, and return the counts of their windows."""
+        marks = materialize(marks.select(*_CELL_WINDOW, "counter", "mark").distinct())
+        span = map(clock.from_micros, tables.time_span(marks.withColumnRenamed("window_start", "ts")))
+        self._marks.upsert(marks, version)
+        known = self._marks.unmerged(version).where(F.col("window_start").between(*span))
+        groups = marks.union(known.join(marks, _CELL_WINDOW, "left_semi")).distinct().groupBy(*_CELL_WINDOW)
+        return groups.agg(*(F.count_if(F.col("counter") == name).alias(name) for name in self.counts))
 
     def windows(self) -> DataFrame:
         highest = (F.max(name).alias(name) for name in self.counts)
@@ -63,101 +69,117 @@ class DemandWindows(WindowCounts):
 
     counts = ("requests", "riders")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
-        super().__init__(spark, folder, delay)
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
         self.too_late = self.log("too_late", _REQUESTS)
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        # A request leaves one mark for itself and one for its rider. An overdue one passes through as a group of its
-        # own, in the window of its arrival.
+    def consume(self, requests: DataFrame, version: int) -> None:
         overdue = F.col("ts") > clock.event_time() + clock.duration(TOO_LATE)
-        counted_at = F.when(overdue, F.col("ts")).otherwise(clock.event_time())
-        marks = tables.usable(requests, "user_id").select(
-            clock.period_start(counted_at, WINDOW).alias("window_start"),
+        marks = requests.where(~overdue).select(
+            clock.period_start(clock.event_time(), WINDOW).alias("window_start"),
             *geo.cell(),
-            F.when(overdue, F.struct(*requests.columns)).alias("overdue"),
-            F.expr("stack(2, seq, NULL, NULL, user_id) AS (request, rider)"),
+            F.expr("stack(2, 'requests', string(seq), 'riders', user_id) AS (counter, mark)"),
+        )
+        concurrently(
+            lambda: self.updates.commit(self.recount(marks, version), version),
+            lambda: self.too_late.commit(requests.where(overdue), version),
         )
-        groups = self.distinct(marks, TOO_LATE).groupBy("stamp", *_CELL_WINDOW, "overdue")
-        return groups.agg(F.count("request").alias("requests"), F.count("rider").alias("riders"))
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        changed = materialize(batch)
-        self.updates.commit(changed.where("overdue IS NULL"), version)
-        self.too_late.commit(changed.where("overdue IS NOT NULL").select("overdue.*"), version)
 
 
 def demand_windows_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count requests live per map cell and five minutes, setting aside those that arrive too late."""
     service = DemandWindows(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_requests").run(service)
+    replay(service, data_dir, "bike_requests")
     return service.windows()
 
 
 class SurgeAlerts(WindowCounts):
     """Alerts when a cell's riders of a quarter of an hour are many more than those of the quarter before.
 
-    An alert is raised as soon as it holds, and its count is updated while the window lasts.
+    An alert is raised as soon as it holds, and its count is updated while the window lasts. Late requests of the
+    quarter before can withdraw it.
     """
 
     counts = ("riders", "riders_before")
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
+    def consume(self, requests: DataFrame, version: int) -> None:
         # A request marks its rider in the sliding windows that hold it, and in those whose quarter before does.
         steps_back = F.explode(F.sequence(F.lit(-SURGE_WINDOWS), F.lit(SURGE_WINDOWS - 1)))
-        start = clock.from_micros((clock.period_no("ts", WINDOW) - F.col("back")) * WINDOW)
-        marks = (
-            tables.usable(requests, "user_id")
-            .withColumn("back", steps_back)
-            .select(start.alias("window_start"), *geo.cell(), "user_id", (F.col("back") >= 0).alias("inside"))
+        marks = requests.withColumn("back", steps_back).select(
+            clock.from_micros((clock.period_no("ts", WINDOW) - F.col("back")) * WINDOW).alias("window_start"),
+            *geo.cell(),
+            F.when(F.col("back") >= 0, "riders").otherwise("riders_before").alias("counter"),
+            F.col("user_id").alias("mark"),
         )
-        inside = F.col("inside")
-        groups = self.distinct(marks, (2 * SURGE_WINDOWS - 1) * WINDOW).groupBy("stamp", *_CELL_WINDOW)
-        return groups.agg(F.count_if(inside).alias("riders"), F.count_if(~inside).alias("riders_before"))
+        self.updates.commit(self.recount(marks, version).where(F.col("riders") >= SURGE_RIDERS), version)
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        surges = F.col("riders") >= F.greatest(F.lit(SURGE_RIDERS), SURGE_FACTOR * F.col("riders_before"))
-        # The batch is computed even if its alerts are stored already, since that is what updates the state store.
-        self.updates.commit(materialize(batch.where(surges)), version)
+    def windows(self) -> DataFrame:
+        return super().windows().where(F.col("riders") >= SURGE_FACTOR * F.col("riders_before"))
 
 
 def demand_surge_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when the number of riders asking in a map cell jumps."""
     service = SurgeAlerts(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_requests").run(service)
+    replay(service, data_dir, "bike_requests")
     return service.windows()
 
 
 class RequestGate(OrderedService):
-    """Passes a rider's request on to ``clean_feed`` only five seconds or more after the last one that passed."""
-
-    row_schema = _REQUESTS
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, delay: int = 0):
+    """Publishes a rider's request to ``topic`` only five seconds or more after the last one that passed."""
+
+    row_schema = "source string, number bigint, origin string, ts timestamp_ntz, user_id string, payload string"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        delay: int = 0,
+        destination: Topics | None = None,
+        topic: str = PASSED_TOPIC,
+    ):
         super().__init__(spark, folder, delay)
-        self.decisions = self.log("decisions", f"{_REQUESTS}, passed boolean, passed_seq bigint")
-        self.clean_feed = self.log("clean_feed", _REQUESTS)
+        self.destination, self.topic = destination or self.own_topics(), topic
+        decision = "seq bigint, user_id string, ts timestamp_ntz, passed boolean, passed_seq bigint, origin string"
+        self.decisions = self.log("decisions", decision)
+        last = partial(last_per_key, keys=["user_id"], order=["version", "ts"])
+        self._last_passed = self.table("last_passed", f"{self.row_schema}, version bigint", last)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return tables.usable(requests, "user_id")
+        sent_as = {"origin": F.concat(F.lit("request#"), "seq"), "payload": wire.request_message()}
+        return numbered(tables.usable(requests, "user_id")).withColumns(sent_as)
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        # A passed request is carried while it holds others back; being its rider's first row, it passes again.
-        decided = materialize(throttle(rows.where(progress.is_settled()), "user_id", PRESS_PAUSE))
+        # Each rider's last passed request joins the new ones; being the rider's first row, it passes again.
+        settled, version = rows.where(progress.is_settled()), progress.version
+        earlier = materialize(self._last_passed.read(version, keys=settled.select("user_id")))
+        in_order = ["ts", "source", "number"]
+        queue = materialize(along(earlier.unionByName(settled, True), [], in_order, seq=running_count()))
+        decided = materialize(throttle(queue, "user_id", PRESS_PAUSE, label="number").where("version IS NULL"))
         passed = decided.where("passed").select(*rows.columns)
+        outgoing = passed.selectExpr("*", "user_id AS key", "ts AS sent_ts")
         concurrently(
-            lambda: self.decisions.commit(decided.where(progress.is_new()), progress.version),
-            lambda: self.clean_feed.commit(passed.where(progress.is_new()), progress.version),
+            lambda: self.decisions.commit(decided.withColumn("seq", F.col("number")), version),
+            lambda: self.destination.publish(self.topic, outgoing, self.folder, version, in_order[1:]),
+            lambda: self._last_passed.upsert(passed.withColumn("version", F.lit(version).cast("bigint")), version),
         )
-        holding_back = clock.micros(_later(PRESS_PAUSE)) > min(progress.frontier, progress.now)
-        return rows.where(~progress.is_settled()).union(passed.where(holding_back))
+        return rows.where(~progress.is_settled())
+
+
+class TopicGate(RequestGate):
+    """The gate in front of the live matcher, which reads the request topic and keeps no request waiting."""
+
+    idle_seconds = 0.0
+    rejects = messages.REJECTS
+
+    def prepare(self, topic_messages: DataFrame) -> DataFrame:
+        return identified(wire.decode_topics(topic_messages, {wire.REQUEST_TOPIC: wire.REQUEST}))
 
 
 def request_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hold back repeated presses of the request button before they reach the matcher."""
     service = RequestGate(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_requests").run(service)
-    return service.decisions.read().select("seq", "user_id", "ts", "passed", "passed_seq")
+    replay(service, data_dir, "bike_requests")
+    return service.decisions.read().drop("origin")
 
 
 class RequestOutcomes(OrderedService):
@@ -176,7 +198,7 @@ class RequestOutcomes(OrderedService):
 
     def prepare(self, requests: DataFrame, notices: DataFrame) -> DataFrame:
         both = requests.unionByName(notices.where("bike_id IS NOT NULL"), allowMissingColumns=True)
-        return tables.usable(both, "user_id")
+        return numbered(tables.usable(both, "user_id").withColumn("is_notice", F.isnotnull("bike_id")), "is_notice")
 
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         requests, notices = rows.where("bike_id IS NULL"), rows.where("bike_id IS NOT NULL")
@@ -200,5 +222,5 @@ class RequestOutcomes(OrderedService):
 def request_outcomes_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch requests and notices together, to measure answer times and catch requests that get no answer."""
     service = RequestOutcomes(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_requests", "match_notices").run(service)
+    replay(service, data_dir, "bike_requests", "match_notices")
     return service.outcomes.read()

@@ -12,17 +12,21 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalgrid.functions import clock
-from pedalgrid.sources.folders import FileSystem, fresh_folder, materialize, scratch_scope
-from pedalgrid.sources.stores import MergedTable, PartitionedVersions, Versions
+from pedalgrid.functions import clock, wire
+from pedalgrid.operators.skew import first_per_key
+from pedalgrid.sources.folders import FileSystem, concurrently, fresh_folder, materialize, scratch_scope
+from pedalgrid.sources.stores import MergedTable, Versions
+from pedalgrid.sources.topics import FolderTopics
 
 OPENING_VERSION = 0
 _STEPS_KEPT = 3
+_SEEN = "source string, word bigint, bits bigint, stamp timestamp_ntz"
 
 
 class Service(ABC):
@@ -30,7 +34,8 @@ class Service(ABC):
 
     output_mode = "append"
     trigger_interval = "5 seconds"
-    # Only new rows move a stream's clock. A service that sets this flushes after so many seconds without any.
+    # Only new rows move a stream's clock. A service that sets this flushes after so many seconds without any,
+    # and with 0 it holds nothing back in the first place.
     idle_seconds = math.inf
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -63,6 +68,8 @@ class Service(ABC):
 
     def run(self, *streams: DataFrame, stop: threading.Event) -> None:
         """Process the streams until ``stop`` is set, and let the micro-batch then under way store its output."""
+        if not self.idle_seconds:
+            self.last_batch_from = -clock.FOREVER
         query, self._last_batch_at = self.start(*streams), time.monotonic()
         try:
             while not query.awaitTermination(1):
@@ -79,9 +86,13 @@ class Service(ABC):
         """An append-only table in the service's folder."""
         return Versions(self.spark, f"{self.folder}/{name}", schema)
 
-    def table(self, name: str, schema: str, merge) -> MergedTable:
+    def table(self, name: str, schema: str, merge, **options) -> MergedTable:
         """A keyed table in the service's folder."""
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return MergedTable(self.spark, f"{self.folder}/{name}", schema, merge, **options)
+
+    def own_topics(self) -> FolderTopics:
+        """Where the service publishes unless it is given a destination."""
+        return FolderTopics(self.spark, f"{self.folder}/topics")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Micro-batches get the odd versions, which leaves the even ones for the opening state and for flushes.
@@ -90,18 +101,64 @@ class Service(ABC):
             self._last_batch_at = time.monotonic()
 
 
+def numbered(log: DataFrame, kind: str | None = None) -> DataFrame:
+    """Identify the rows of a log by their ``seq``; those of several logs by a column that tells the ``kind`` too."""
+    source = F.col(kind).cast("string") if kind else F.lit("log")
+    return log.withColumns({"source": source, "number": F.col("seq"), "stamp": F.col("ts")})
+
+
+class OnceService(Service):
+    """A service that takes each message once, however much later it is delivered or sent again.
+
+    Its stream has a ``source``, ``number`` and ``stamp`` that are the same in every delivery. What was seen is stored
+    as one bit per number, in words that are sorted by their latest stamp, so a micro-batch reads only the recent ones.
+    Nothing is held in memory, and no watermark has to drop old rows.
+    """
+
+    delivery_order: Sequence[str] = ("ts",)
+    # If set, the rows that have a ``reason`` go to a quarantine of this schema.
+    rejects: str | None = None
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self._seen = self.table("seen", _SEEN, self._merged_words, tiers=3, layout=["stamp"])
+        self.quarantine = self.rejects and self.log("quarantine", self.rejects)
+
+    @abstractmethod
+    def consume(self, rows: DataFrame, version: int) -> None:
+        """Store what follows from the valid messages of a micro-batch that weren't delivered before."""
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        fresh = materialize(first_per_key(batch, ["source", "number"], self.delivery_order))
+        if self._seen.newest() >= 0:
+            earliest = fresh.agg(clock.micros("min(stamp)")).first()[0] or 0
+            seen = self._seen.unmerged(version).where(F.col("stamp") >= clock.from_micros(earliest))
+            known = F.expr("source = seen_in AND shiftright(number, 6) = word AND getbit(bits, int(number & 63)) = 1")
+            fresh = materialize(fresh.join(seen.selectExpr("source AS seen_in", "word", "bits"), known, "left_anti"))
+        bit = "shiftright(number, 6) AS word", "shiftleft(1L, int(number & 63)) AS bits"
+        actions = [partial(self._seen.upsert, fresh.selectExpr("source", *bit, "stamp"), version)]
+        if self.quarantine:
+            actions.append(partial(self.quarantine.commit, wire.invalid(fresh), version))
+        concurrently(partial(self.consume, wire.valid(fresh) if self.quarantine else fresh, version), *actions)
+
+    @staticmethod
+    def _merged_words(words: DataFrame) -> DataFrame:
+        return words.groupBy("source", "word").agg(F.bit_or("bits").alias("bits"), F.max("stamp").alias("stamp"))
+
+
 @dataclass(frozen=True)
 class Progress:
     """One step of an ordered service, in microseconds.
 
-    All rows before ``frontier`` have arrived, and those before ``previous`` were dealt with by earlier steps.
-    ``now`` is the greatest ``ts`` seen.
+    The step settles the time before ``frontier``, as earlier ones did up to ``previous``. ``now`` is the greatest
+    ``ts`` of any valid row, and ``any_late`` tells whether a row from before ``previous`` has only just arrived.
     """
 
     version: int
     previous: int
     frontier: int
     now: int
+    any_late: bool = False
 
     def is_settled(self, ts: Column | str = "ts") -> Column:
         """Whether everything up to and including a time has arrived."""
@@ -112,12 +169,13 @@ class Progress:
         return clock.micros(ts) >= self.previous
 
 
-class OrderedService(Service):
+class OrderedService(OnceService):
     """A service whose result depends on the order of its rows by ``ts``.
 
     A micro-batch may end anywhere, even between two rows of one moment, so rows are carried over until the stream's
     clock has passed them by ``delay`` microseconds. The result is then the same however the stream is cut. A row that
-    arrives later than that is set aside in ``late``, redeliveries of old rows included.
+    arrives later than that is not lost: the step that receives it deals with it at once, though what earlier steps have
+    put out stays as it is. So does every row after one whose clock ran far ahead, until ``ts`` has caught up.
     """
 
     row_schema: str
@@ -127,25 +185,28 @@ class OrderedService(Service):
         super().__init__(spark, folder)
         self.delay = delay
         self.idle_seconds += delay / clock.SECOND
-        self.late = self.log("late", self.row_schema)
         self._carried = self.log("carried", self.row_schema)
-        self._files, self._steps = FileSystem(spark, self.folder), f"{self.folder}/steps"
+        self._files = FileSystem(spark, self.folder)
+        self._begun, self._done = f"{self.folder}/steps/begun", f"{self.folder}/steps/done"
 
     @abstractmethod
     def advance(self, rows: DataFrame, progress: Progress) -> DataFrame:
         """Store what is certain by now, given each carried and new row once, and return the rows to carry on."""
 
-    def process(self, batch: DataFrame, version: int) -> None:
+    def consume(self, rows: DataFrame, version: int) -> None:
         last = self._last_step(before=version)
-        carried, previous = self._carried.newest(before=version), self._reached(last)
-        arrived = batch.select(*carried.columns).withColumn("is_late", clock.micros("ts") < previous)
-        rows = materialize(carried.withColumn("is_late", F.lit(False)).union(arrived).distinct())
-        now, any_late = rows.agg(F.greatest(clock.micros(F.max("ts")), F.lit(last.now)), F.bool_or("is_late")).first()
-        if any_late:
-            self.late.commit(rows.where("is_late"), version)
-        passed = (now - self.delay) // self.tick_length * self.tick_length
-        frontier = clock.FOREVER if now >= self.last_batch_from else max(previous, passed)
-        self._step(rows.where("NOT is_late").drop("is_late"), Progress(version, previous, frontier, now))
+        carried, previous = self._carried.read([last.version]), min(last.frontier, self._tick_end(last.now))
+        oldest, newest = rows.agg(clock.micros("min(ts)"), clock.micros("max(ts)")).first()
+        now = last.now if newest is None else max(last.now, newest)
+        if now >= self.last_batch_from:
+            frontier = clock.FOREVER
+        elif newest is not None and newest < previous:
+            # The clock has run ahead of the stream, so waiting for it to move on could take any time.
+            frontier = self._tick_end(now)
+        else:
+            frontier = max(previous, self._tick_end(now - self.delay) - self.tick_length)
+        progress = Progress(version, previous, frontier, now, oldest is not None and oldest < previous)
+        self._step(carried.union(rows.select(*carried.columns)), progress)
 
     def finish(self) -> None:
         with scratch_scope(self.spark):
@@ -154,61 +215,39 @@ class OrderedService(Service):
                 flush = Progress(last.version + 1, last.frontier, clock.FOREVER, last.now)
                 self._step(self._carried.read([last.version]), flush)
 
-    def _reached(self, step: Progress) -> int:
-        return min(step.frontier, (step.now // self.tick_length + 1) * self.tick_length)
+    def _tick_end(self, moment: int) -> int:
+        return (moment // self.tick_length + 1) * self.tick_length
+
+    def _steps(self) -> list[int]:
+        return sorted(int(path.rsplit("/", 1)[1]) for path in self._files.glob(f"{self._begun}/[0-9]*"))
 
     def _last_step(self, before: float = math.inf) -> Progress:
         """The last step that was begun. An interrupted flush, which Spark knows nothing of, is completed here."""
-        begun = (int(path.rsplit("/", 1)[1]) for path in self._files.glob(f"{self._steps}/[0-9]*"))
-        version = max((version for version in begun if version < before), default=OPENING_VERSION)
+        version = max((version for version in self._steps() if version < before), default=OPENING_VERSION)
         if version == OPENING_VERSION:
             return Progress(version, -clock.FOREVER, -clock.FOREVER, -clock.FOREVER)
         step = self._recorded(version)
-        if not self._carried.has(version):
+        if not self._files.exists(f"{self._done}/{version}"):
             if version % 2:
                 raise RuntimeError("the last micro-batch was interrupted; resume the stream first")
-            self._step(self._carried.newest(), step)
+            self._step(self._carried.read([version - 1]), step)
         return step
 
     def _recorded(self, version: int) -> Progress:
-        return Progress(**json.loads(self._files.read_text(f"{self._steps}/{version}")))
+        return Progress(**json.loads(self._files.read_text(f"{self._begun}/{version}")))
 
     def _step(self, rows: DataFrame, progress: Progress) -> None:
         # A step is recorded before it stores anything and redone as recorded, even if the delay has been changed since.
-        # It is complete once the rows to carry on are stored.
-        record = f"{self._steps}/{progress.version}"
-        if self._files.exists(record):
+        begun, done = (f"{folder}/{progress.version}" for folder in (self._begun, self._done))
+        if self._files.exists(done):
+            return
+        if self._files.exists(begun):
             progress = self._recorded(progress.version)
         else:
-            self._files.write_text(record, json.dumps(asdict(progress)))
+            self._files.write_text(begun, json.dumps(asdict(progress)))
         self._carried.commit(self.advance(rows, progress), progress.version)
-        for version in self._carried.numbers()[:-_STEPS_KEPT]:
-            self._files.discard(f"{self._steps}/{version}")
+        self._files.write_text(done, "")
+        for version in self._steps()[:-_STEPS_KEPT]:
+            self._files.discard(f"{self._begun}/{version}")
+            self._files.discard(f"{self._done}/{version}")
             self._carried.expire(before=version + 1)
-
-
-class Deliveries:
-    """A dated record of messages, which tells first deliveries from repeats however much later those come.
-
-    A repeat has the ``ts`` of its original, so a micro-batch is compared only with the stored rows of its own
-    dates. Nothing is held in memory, and no watermark has to drop old rows.
-    """
-
-    def __init__(self, service: Service, name: str, schema: str, identity: Sequence[str], folders: Sequence[str] = ()):
-        self._identity = list(identity)
-        self._store = PartitionedVersions(
-            service.spark, f"{service.folder}/{name}", f"{schema}, date date", [*folders, "date"]
-        )
-
-    def unseen(self, batch: DataFrame, version: int) -> DataFrame:
-        """The messages of a micro-batch that no earlier one recorded, each once."""
-        arrived = materialize(batch.distinct())
-        dates, earliest = arrived.agg(F.collect_set(F.to_date("ts")), clock.micros(F.min("ts"))).first()
-        known = self._store.read(before=version, date=dates).where(F.col("ts") >= clock.from_micros(earliest or 0))
-        return arrived.join(known, self._identity, "left_anti")
-
-    def record(self, messages: DataFrame, version: int) -> None:
-        self._store.commit(messages.withColumn("date", F.to_date("ts")), version)
-
-    def read(self) -> DataFrame:
-        return self._store.read().drop("date")

@@ -3,7 +3,6 @@
 Each keeps the last event per key, removals as tombstones, so rows may arrive in any order.
 """
 
-from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,38 +13,23 @@ from pedalgrid.operators.skew import last_per_key, salted_join
 from pedalgrid.plans import inventory, messages, presence, rooms, timeline
 from pedalgrid.sources import tables
 from pedalgrid.sources.folders import concurrently
-from pedalgrid.sources.topics import BROKER_ORDER, MESSAGE_ID, MESSAGES
-from pedalgrid.streaming.replay import Replay
-from pedalgrid.streaming.service import OPENING_VERSION, Deliveries, Service
+from pedalgrid.sources.topics import BROKER_ORDER, Topics, identified
+from pedalgrid.streaming import feeds
+from pedalgrid.streaming.replay import replay
+from pedalgrid.streaming.service import OPENING_VERSION, OnceService, Service, numbered
 
-_SEEN = "topic string, partition_no int, offset_no bigint, ts timestamp_ntz"
+BIKE_FEED_TOPIC, USER_FEED_TOPIC = "bike-feed", "user-feed"
 _REPORT = "bike_id bigint, ts timestamp_ntz, partition_no int, offset_no bigint, lat double, lon double"
 
 
-class TopicConsumer(Service):
+class TopicConsumer(OnceService):
     """A service that takes each valid message of some topics once, and quarantines the invalid ones."""
 
     record_of_topic: dict[str, str]
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self._seen = Deliveries(self, "seen", _SEEN, MESSAGE_ID)
-        self.quarantine = self.log("quarantine", messages.REJECTS)
+    rejects = messages.REJECTS
 
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
-        return wire.decode_topics(topic_messages, self.record_of_topic)
-
-    @abstractmethod
-    def consume(self, records: DataFrame, version: int) -> None:
-        """Store what follows from the valid messages of a micro-batch that weren't delivered before."""
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        fresh = self._seen.unseen(batch, version)
-        concurrently(
-            lambda: self._seen.record(fresh, version),
-            lambda: self.quarantine.commit(wire.invalid(fresh), version),
-            lambda: self.consume(wire.valid(fresh), version),
-        )
+        return identified(wire.decode_topics(topic_messages, self.record_of_topic))
 
 
 class InventoryService(TopicConsumer):
@@ -79,26 +63,27 @@ def inventory_service(spark: SparkSession, data_dir: str, output: str | None = N
     """Upsert the stream of reports and returns into the stored inventory, one current position per bike."""
     service = InventoryService(spark, output)
     service.open_with(inventory.read_saved(spark, data_dir))
-    Replay.of_tables(spark, data_dir, "topic_messages").run(service)
+    replay(service, data_dir, "topic_messages")
     return service.bikes()
 
 
 class AvailabilityService(TopicConsumer):
-    """Keeps the map of free bikes, and forwards the messages that change it to a feed for map pages."""
+    """Keeps the map of free bikes, and forwards the messages that change it to a topic for map pages."""
 
     record_of_topic = wire.RECORD_OF_TOPIC
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, destination: Topics | None = None):
         super().__init__(spark, folder)
-        self.page_feed = self.log("page_feed", MESSAGES)
+        self.destination = destination or self.own_topics()
         last = partial(last_per_key, keys=["bike_id"], order=["ts", "removed", "partition_no", "offset_no"])
         self._bikes = self.table("map", f"{_REPORT}, removed boolean", last)
 
     def consume(self, records: DataFrame, version: int) -> None:
         changes = records.where(F.col("record") != wire.REQUEST)
         removed = (F.col("record") == wire.MATCH).alias("removed")
+        forwarded = changes.withColumns({"key": feeds.bike_key(), "origin": F.concat_ws("#", "source", "number")})
         concurrently(
-            lambda: self.page_feed.commit(changes, version),
+            lambda: self.destination.publish(BIKE_FEED_TOPIC, forwarded, self.folder, version),
             lambda: self._bikes.upsert(changes.select("bike_id", *BROKER_ORDER, "lat", "lon", removed), version),
         )
 
@@ -109,7 +94,7 @@ class AvailabilityService(TopicConsumer):
 def availability_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow all three topics and keep the map of free bikes, adding reported bikes and removing matched ones."""
     service = AvailabilityService(spark, output)
-    Replay.of_tables(spark, data_dir, "topic_messages").run(service)
+    replay(service, data_dir, "topic_messages")
     return service.bikes()
 
 
@@ -135,38 +120,39 @@ class HeldBikeService(Service):
 def held_bike_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep, for every rider, the bike they hold now: set by a match, cleared by their return."""
     service = HeldBikeService(spark, output)
-    Replay.of_tables(spark, data_dir, "bike_locations", "match_notices").run(service)
+    replay(service, data_dir, "bike_locations", "match_notices")
     return service.held()
 
 
-class PresenceService(Service):
-    """Keeps the list of logged-in users, and a feed of logins and disconnects for map pages."""
+class PresenceService(OnceService):
+    """Keeps the list of logged-in users, and publishes logins and disconnects to a topic for map pages."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, destination: Topics | None = None):
         super().__init__(spark, folder)
-        events = tables.SCHEMAS["presence_events"]
-        self.page_feed = Deliveries(self, "page_feed", events, ["seq"])
+        self.destination = destination or self.own_topics()
         last = partial(last_per_key, keys=["user_id"], order=presence.ORDER)
-        self._users = self.table("users", f"{events}, step int", last)
+        self._users = self.table("users", f"{tables.SCHEMAS['presence_events']}, step int", last)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return presence.steps(events.where("kind <> 'connect'"))
+        return numbered(presence.steps(events.where("kind <> 'connect'")))
 
-    def process(self, batch: DataFrame, version: int) -> None:
+    def consume(self, events: DataFrame, version: int) -> None:
+        told = feeds.user_events(events).selectExpr(
+            "ts", "feed_key AS key", "to_json(struct(event, message)) AS payload", "'presence#' || seq AS origin"
+        )
         concurrently(
-            lambda: self._users.upsert(batch, version),
-            lambda: self.page_feed.record(self.page_feed.unseen(batch, version), version),
+            lambda: self._users.upsert(events, version),
+            lambda: self.destination.publish(USER_FEED_TOPIC, told, self.folder, version),
         )
 
     def users(self) -> DataFrame:
-        listed = self._users.read().where("kind = 'login'").withColumn("position", presence.login_position())
-        return listed.selectExpr("user_id", "user_name", "avatar", "position.*", "ts AS login_ts")
+        return presence.listed_users(self._users.read())
 
 
 def presence_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the list of logged-in users with name, avatar and position; a disconnect takes a user off it."""
     service = PresenceService(spark, output)
-    Replay.of_tables(spark, data_dir, "presence_events").run(service)
+    replay(service, data_dir, "presence_events")
     return service.users()
 
 
@@ -210,5 +196,5 @@ class RoomService(Service):
 def room_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every room's leader and members as users create rooms, accept invitations and disconnect."""
     service = RoomService(spark, output)
-    Replay.of_tables(spark, data_dir, "room_events", "presence_events").run(service)
+    replay(service, data_dir, "room_events", "presence_events")
     return service.rooms()
