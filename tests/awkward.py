@@ -149,10 +149,36 @@ class _Maker(random.Random):
         body = self.damaged("{" + ", ".join(f'"{key}": {self.pair()}' for key in keys) + "}")
         return {"file_id": file_id, "ts": at(-3_600 * self.randint(1, 3)), "body": body}
 
+    def arrivals(self, messages: list[dict]) -> list[dict]:
+        """The messages as a consumer gets them: most at once, some minutes or days late, and a few a day early."""
+        numbers, lags = self.sample(range(10 * len(messages)), len(messages)), [0, 0, 0, 2.5, 5, 300, 86_400]
+        return [
+            row | {"delivery_no": number, "arrived_ts": row["ts"] + timedelta(seconds=lag)}
+            for row, number in zip(messages, numbers)
+            for lag in [self.rarely([-86_400, *lags], self.choice(lags))]
+        ]
+
+    def streets(self) -> dict[str, list[dict]]:
+        """A grid with many equally short ways, one-way and broken streets, an island and roads to far places."""
+        places = [(44 + 0.002 * (n // 11 - 5), 0.002 * (n % 11 - 5)) for n in range(121)]
+        places += [*_FAR, (44.0, 0.0), *_OFF_THE_MAP]
+        ids = [*self.sample(range(-500, 500), len(places)), 777, None]
+        links = [(n, m) for n in range(121) for m in (n + 1, n + 11) if m < 121 and (m % 11 or m == n + 11)]
+        links = self.sample(links, 190) + self.sample(links, 30) + [(0, 121), (121, 122), (122, 120), (125, 126)] * 2
+        links += [(60, 60), *((61, n) for n in range(127, len(ids)))]
+        segments = [
+            dict(zip(["from_id", "to_id"], self.sample([ids[a], ids[b]], 2)))
+            | {"segment_id": number, "length_m": self.rarely([None, 0, -5, 1, 2**31 - 1], self.choice([200, 200, 400]))}
+            | {"walkable": self.rarely([False, None], True), "one_way": self.choice([True, False, False, False, None])}
+            for number, (a, b) in zip(self.sample(range(-500, 500), len(links)), links)
+        ]
+        junctions = [{"junction_id": id_, "lat": lat, "lon": lon} for id_, (lat, lon) in zip(ids, places)]
+        return {"street_junctions": junctions, "street_segments": segments}
+
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     make = _Maker(seed)
-    return {
+    made = {
         "bike_locations": make.log(450, lambda ts: make.sighting(ts, riders=0.4)),
         "bike_requests": make.log(400, lambda ts: make.sighting(ts, riders=0.95)),
         "match_notices": make.log(220, lambda ts: make.sighting(ts, riders=0.9)),
@@ -164,3 +190,4 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "feed_files": [make.feed_file(file_id) for file_id in range(-2, 50)],
         "inventory_files": [make.inventory_file(file_id) for file_id in range(20)],
     }
+    return made | {"topic_arrivals": make.arrivals(made["topic_messages"])} | make.streets()

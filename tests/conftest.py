@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from pedalgrid.operators.assignment import LEAST_BLOCK_SETTING
 from pedalgrid.operators.skew import SMALL_INPUT_SETTING
 from pedalgrid.session import build_session, setting
 from tests import awkward
@@ -14,7 +15,7 @@ def pytest_addoption(parser):
         default="awkward",
         help="the tables to run the jobs on, by commas: awkward, empty, or folders below TEST_DATA_DIR such as sf0.01",
     )
-    parser.addoption("--as-if-large", action="store_true", help="split hot keys in every test, however small its input")
+    parser.addoption("--small-plans", action="store_true", help="let small input skip the handling of hot keys")
 
 
 def pytest_generate_tests(metafunc):
@@ -23,13 +24,22 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(pytestconfig):
-    session = build_session("pedalgrid-tests", local_cores=4)
+def spark(pytestconfig, tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
+        # The tests run thousands of tiny queries, which the quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("pedalgrid-tests", local_cores=3, settings=settings)
     # A zone whose clocks change within the test data shows up any result that depends on the session's zone.
     session.conf.set("spark.sql.session.timeZone", "Europe/Paris")
     session.sparkContext.setLogLevel("OFF")
-    if pytestconfig.getoption("as_if_large"):
+    if not pytestconfig.getoption("small_plans"):
+        # Every job runs on the plans of large input: hot keys are split, and the matcher serves several blocks.
         session.conf.set(SMALL_INPUT_SETTING, 0)
+        session.conf.set(LEAST_BLOCK_SETTING, 60)
     return session
 
 
@@ -40,13 +50,22 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def as_micro_batches(spark):
+    """Use the plans that small input gets in production, for tests that are about many small steps."""
+    with setting(spark, SMALL_INPUT_SETTING, str(2**23)), setting(spark, LEAST_BLOCK_SETTING, "1000"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data(request, spark, tmp_path_factory):
     """The tables that ``--tables`` selects."""
     if request.param not in ("awkward", "empty"):
         return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
     rows = awkward.tables() if request.param == "awkward" else {}
-    return Dataset.build(spark, tmp_path_factory.mktemp(request.param), **rows)
+    dataset = Dataset.build(spark, tmp_path_factory.mktemp(request.param), **rows)
+    dataset.rich = bool(rows)
+    return dataset
 
 
 @pytest.fixture(scope="session")

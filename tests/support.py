@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from pedalgrid.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 27)
+# The columns that each job's consumers rely on.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 def at(seconds: float) -> datetime:
@@ -37,6 +40,8 @@ class Dataset:
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, str(folder)
+        # Whether the tables are so rich that every job must return something.
+        self.rich = False
         self._database = duckdb.connect()
         for name in SCHEMAS:
             self._database.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
@@ -50,7 +55,11 @@ class Dataset:
         return cls(spark, folder)
 
     def run(self, job, **options) -> list[dict]:
-        return rows_of(job(self.spark, self.folder, **options))
+        result = job(self.spark, self.folder, **options)
+        columns, rows = ", ".join(map(" ".join, result.dtypes)), rows_of(result)
+        assert columns == COLUMNS.get(job.__name__, columns)
+        assert rows or not self.rich, f"{job.__name__} returned nothing"
+        return rows
 
     def table(self, name: str) -> list[dict]:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()

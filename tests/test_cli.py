@@ -1,14 +1,17 @@
 """The command line, from files through topics and the matcher to the map."""
 
 import json
+import os
 
 import pytest
 
 from pedalgrid import cli
-from pedalgrid.sources.topics import FolderTopics, KafkaTopics
-from pedalgrid.streaming.views import AvailabilityService
+from pedalgrid.sources.topics import FolderTopics, KafkaTopics, identified
+from pedalgrid.streaming.views import AvailabilityService, InventoryService
 from tests.support import at, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_micro_batches")
+
 
 def test_files_flow_through_the_matcher_to_the_map(spark, tmp_path):
     bodies = {
@@ -36,6 +39,19 @@ def test_files_flow_through_the_matcher_to_the_map(spark, tmp_path):
     assert [row["bike_id"] for row in rows_of(on_map)] == [3]
 
 
+def test_the_newer_of_two_files_wins(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, age, others, lat in [("small", 100, 0, 1.0), ("large", 200, 500, 2.0)]:
+        records = [{"id": bike, "latitude": lat, "longitude": 1.0} for bike in range(7, 8 + others)]
+        (tmp_path / "inbox" / name).write_text(json.dumps({"bike-location": records}))
+        os.utime(tmp_path / "inbox" / name, (age, age))
+    topics, once = f"{tmp_path}/topics", ["--once", "--state"]
+    cli.main(["ingest", "locations", f"{tmp_path}/inbox", "bikes-locations", topics, *once, f"{tmp_path}/ingest"])
+    cli.main(["serve", "inventory", topics, *once, f"{tmp_path}/inventory"])
+    assert InventoryService(spark, f"{tmp_path}/inventory").bikes().where("bike_id = 7").first()["lat"] == 2.0
+    assert FolderTopics(spark, topics).read("bikes-locations").where("key = '7'").count() == 2
+
+
 def test_a_report_is_written_to_the_output_folder(data, tmp_path):
     cli.main(["run", "bike_status", data.folder, str(tmp_path)])
     assert "holder_id" in data.spark.read.parquet(f"{tmp_path}/bike_status").columns
@@ -65,7 +81,21 @@ def test_missing_and_misplaced_arguments_are_refused(spark, arguments):
 def test_kafka_records_become_topic_messages(spark):
     records = spark.sql(
         """SELECT 't' AS topic, 2 AS partition, 9L AS offset, TIMESTAMP '2025-03-27 00:00:01Z' AS timestamp,
-        X'7B7DFF' AS value"""
+        X'7B7DFF' AS value, binary(NULL) AS key, CAST(NULL AS array<struct<key: string, value: binary>>) AS headers"""
     )
     expected = {"topic": "t", "partition_no": 2, "offset_no": 9, "ts": at(1), "payload": "{}�"}
+    expected |= dict.fromkeys(["key", "origin", "sender", "sent_ts"])
     assert rows_of(KafkaTopics.from_records(records)) == [expected]
+
+
+def test_a_message_that_is_sent_to_kafka_again_keeps_its_identity(spark):
+    outgoing = spark.createDataFrame(
+        [(at(5), "{}", "asks/2#9", "asks/2#9", at(1.000001))],
+        "ts timestamp_ntz, payload string, key string, origin string, sent_ts timestamp_ntz",
+    )
+    records = KafkaTopics.to_records(outgoing)
+    assert records.columns == ["key", "value", "headers"]
+    twice = records.selectExpr("*", "'t' AS topic", "0 AS partition", "explode(array(4L, 8L)) AS offset")
+    received = identified(KafkaTopics.from_records(twice.selectExpr("*", "timestamp_seconds(offset) AS timestamp")))
+    identities = rows_of(received.select("key", "source", "number", "stamp"))
+    assert identities == [{"key": "asks/2#9", "source": "t asks/2", "number": 9, "stamp": at(1.000001)}] * 2

@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pedalgrid.plans import matching
-from pedalgrid.sources import files
+from pedalgrid.operators.assignment import Sizes
+from pedalgrid.plans import inventory, matching
+from pedalgrid.sources import files, tables
 from pedalgrid.sources.topics import BROKER_ORDER, FolderTopics
 from pedalgrid.streaming import matching as live
 from tests import loops
@@ -53,6 +54,13 @@ def test_single_batch(data):
     assert_same(data.run(matching.match_single_batch), loops.match(*_logs(data), tick=lambda ts: 0)[0])
 
 
+def test_backlog_in_stages_of_small_blocks(data):
+    bikes = inventory.last_positions(tables.read(data.spark, data.folder, "bike_locations"))
+    sizes = Sizes(block=bikes.count() // 3 + 1)
+    cleared = matching.clear_backlog(bikes, tables.requests(data.spark, data.folder), sizes)
+    assert_same(rows_of(cleared.select("seq", *matching.ANSWER)), loops.match(*_logs(data), tick=lambda ts: 0)[0])
+
+
 def test_regions(data):
     answers, _ = loops.match(*_logs(data), by_region=True)
     expected = [row | dict(zip(["region_lat", "region_lon"], loops.region_of(row))) for row in answers]
@@ -116,3 +124,18 @@ def test_recovery_ends_like_an_unbroken_run(data, tmp_path):
 
 def test_immediate_stream(data):
     assert_same(data.run(live.match_immediate_stream), loops.match(*_logs(data), tick=lambda ts: ts, by_region=True)[0])
+
+
+def test_late_messages_count_in_the_batch_that_receives_them(data, tmp_path):
+    newest_first = sorted(data.table("topic_arrivals"), key=lambda row: (row["arrived_ts"], row["delivery_no"]))[::-1]
+    records = [
+        row
+        | loops.decode(loops.parse(row["payload"]), loops.RECORD_OF_TOPIC[row["topic"]])
+        | {"ts": row["arrived_ts"], "late": loops.batch_of(row["ts"]) < loops.batch_of(row["arrived_ts"])}
+        for row in loops.once(newest_first, "topic", "partition_no", "offset_no")
+        if row["topic"] in loops.RECORD_OF_TOPIC
+    ]
+    answers, _ = _match_records(data, records, ("ts", "delivery_no"))
+    assert_same(data.run(live.matching_late_messages, output=str(tmp_path)), answers)
+    published = rows_of(FolderTopics(data.spark, f"{tmp_path}/topics").read("bike-requested"))
+    _assert_published((row["payload"] for row in published), answers)

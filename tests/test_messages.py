@@ -46,6 +46,14 @@ def test_very_long_text_is_read_to_its_end(spark):
     assert [tuple(row.values()) for row in decoded] == [(7, 2.5, None), (None, None, "malformed")]
 
 
+def test_minus_zero_is_a_number_but_no_id(spark):
+    # Payloads made up for the test.
+    payloads = ['{"id": -0, "coordinate": [1, 2]}', r'{"n": -0.5, "id": "a\": -0,", "coordinate": [-0 , 1e-0]}']
+    table = frame(spark, [{"payload": payload} for payload in payloads], "payload string")
+    decoded = rows_of(wire.decode(table, F.lit(wire.REQUEST)).select("user_id", "lat", "lon", "reason"))
+    assert [tuple(row.values()) for row in decoded] == [(None, 1, 2, "bad_id"), ('a": -0,', 0, 1, None)]
+
+
 def test_republished_matches_read_back_exactly(data, tmp_path):
     notices = {row["seq"]: row for row in loops.usable(data, "match_notices", "bike_id") if row["user_id"] is not None}
     result = data.run(messages.match_messages, output=str(tmp_path))
@@ -115,8 +123,8 @@ def test_export_loads_back_as_the_last_positions(data, tmp_path):
         held = {bike["bike_id"]: [bike["lat"], bike["lon"]] for bike in regions[row["region_lat"], row["region_lon"]]}
         assert json.loads(row["body"]) == {str(bike): position for bike, position in held.items()}
         assert (row["bikes"], row["min_bike_id"], row["max_bike_id"]) == (len(held), min(held), max(held))
-    written = files.read_folder(data.spark.read, f"{tmp_path}/export/version=0")
-    assert written.count() == len(regions)
+    written = files.read_folder(data.spark.read, f"{tmp_path}/export")
+    assert written.count() == len(list(tmp_path.glob("export/*/*/*.json"))) == len(regions)
     assert_same(rows_of(files.saved_inventory(files.inventory_entries(written)).select("bike_id", "lat", "lon")), bikes)
 
 
@@ -148,4 +156,4 @@ def test_availability_follows_locations_and_matches(data, tmp_path):
     changes = [row for row in loops.topic_records(data) if row["reason"] is None and row["record"] != "request"]
     on_map = [row | {"reported_ts": row["ts"]} for row in loops.valid(loops.once(changes, "bike_id"), "location")]
     assert_same(data.run(views.availability_service, output=str(tmp_path)), on_map)
-    assert_same(rows_of(views.AvailabilityService(data.spark, str(tmp_path)).page_feed.read()), changes)
+    assert _payloads(data.spark, tmp_path, views.BIKE_FEED_TOPIC) == Counter(row["payload"] for row in changes)

@@ -1,15 +1,18 @@
 """Group travel, offers to parties and optimal batches."""
 
+import random
 from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from pedalgrid.plans import offers, rooms, timeline
+from pedalgrid.plans.fleet import idle_bikes
+from pedalgrid.plans.fleet_sql import IDLE_BIKES
 from pedalgrid.plans.rooms_sql import ROOMS
 from pedalgrid.sources import tables
 from tests import loops
-from tests.support import assert_same, frame, rows_of
+from tests.support import Dataset, assert_same, at, frame, rows_of
 
 
 def _trips(data) -> list[dict]:
@@ -89,4 +92,20 @@ def test_optimal_batches(data):
 def test_optimal_batches_in_parts_and_from_few_candidates(data):
     stays = timeline.free_stays(timeline.read(data.spark, data.folder))
     requests = tables.requests(data.spark, data.folder)
-    _assert_least_total_walk(data, rows_of(offers.least_total_walk(requests, stays, spare=1, crowd=3)))
+    _assert_least_total_walk(data, rows_of(offers.least_total_walk(requests, stays, spare=1)))
+
+
+def test_one_very_dense_spot(spark, tmp_path):
+    rng = random.Random(0)
+
+    def near_the_spot(seq: int, second: float) -> dict:
+        north, east = (rng.gauss(0, 0.003) * (seq % 3 > 0) for _ in range(2))
+        return {"seq": seq, "ts": at(second), "bike_id": seq, "user_id": "kim", "lat": 44.5 + north, "lon": 0.5 + east}
+
+    bikes = [near_the_spot(seq, rng.choice([0, 0, 50, 200_000])) for seq in range(240)]
+    crowd = [near_the_spot(seq, 100) for seq in range(90)]
+    data = Dataset.build(spark, tmp_path / "crowd", bike_locations=bikes, bike_requests=crowd)
+    _assert_least_total_walk(data, data.run(offers.match_optimal_batches))
+    throng = [near_the_spot(seq, rng.randrange(100)) for seq in range(30_000)]
+    data = Dataset.build(spark, tmp_path / "throng", bike_locations=bikes, bike_requests=throng)
+    assert_same(data.run(idle_bikes), data.sql(IDLE_BIKES))

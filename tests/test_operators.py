@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pedalgrid.functions import clock
 from pedalgrid.operators import ordered
 from pedalgrid.operators.assignment import Rule, Sizes, assign
+from pedalgrid.operators.circles import count_nearby_since
 from pedalgrid.operators.components import connected_components
 from pedalgrid.operators.metrics import METRES
-from pedalgrid.operators.nearest import count_within, nearest
+from pedalgrid.operators.nearest import nearest
+from pedalgrid.operators.skew import landmark_count, landmarks, without_floods
 from pedalgrid.operators.throttle import throttle
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.operators.transport import cheapest_transport
@@ -91,6 +93,20 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert len(loads) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(loads) < sum(loads) / 2
 
 
+def test_landmarks_are_thinned_without_being_changed(spark):
+    rows = spark.range(50_000, numPartitions=30)
+    picked = landmarks(rows, thin_from_bytes=0).collect()
+    assert len(picked) == landmark_count(rows) and picked == landmarks(rows).collect()
+
+
+def test_a_flood_of_one_row_is_thinned_before_the_window(spark):
+    rows = spark.range(30_000).selectExpr("0 AS key", "if(id % 3 = 0, 0, id div 3) AS place")
+    thinned = without_floods(rows, copies=2_000)
+    assert (thinned.where("place = 0").count(), thinned.distinct().count()) == (1, 10_000)
+    followed = ordered.along_distinct(rows, ["key"], ["place"], before=ordered.previous(F.col("place")))
+    assert_same(rows_of(followed), [{"key": 0, "place": n, "before": n - 1 if n else None} for n in range(10_000)])
+
+
 def test_tiles_are_bounded_and_searched_exactly(spark):
     items, probes = _town(1)
     tiles, probe_table = Tiles.build(frame(spark, items, ITEMS), capacity=12), frame(spark, probes, PROBES)
@@ -102,9 +118,18 @@ def test_tiles_are_bounded_and_searched_exactly(spark):
         for choice, (_, distance, bike, item) in enumerate(_options(probe, items)[: probe["wanted"]], 1)
     ]
     assert_same(rows_of(nearest(probe_table, tiles)), expected)
-    counts = [probe | {"items": len(_options(probe, items, Rule(reach=0.005)))} for probe in probes]
-    counted = count_within(probe_table, tiles, 0.005).where("items > 0")
-    assert_same(rows_of(counted), [row for row in counts if row["items"]])
+
+
+def test_counts_in_circles_are_exact_on_the_rim(spark):
+    rng, schema = random.Random(0), "seq bigint, probe_id bigint, ts timestamp_ntz, lat double, lon double"
+    events = [{"seq": n, "probe_id": n, "ts": at(rng.randrange(9))} | _spot(rng) for n in range(900)]
+    expected = [
+        probe | {"events": sum(e["ts"] >= probe["ts"] and loops.degrees(e, *place) <= 0.005 for e in events)}
+        for probe in events[:150]
+        for place in [(probe["lat"], probe["lon"])]
+    ]
+    counted = count_nearby_since(frame(spark, events[:150], schema), frame(spark, events, schema), 0.005, few=8)
+    assert_same(rows_of(counted), [row | {"events": int(row["events"])} for row in expected])
 
 
 @pytest.mark.parametrize(
@@ -117,7 +142,7 @@ def test_tiles_are_bounded_and_searched_exactly(spark):
     ],
     ids=["plain", "waiting", "across the date line", "thinned pools"],
 )
-def test_assignment_in_blocks_equals_the_serial_loop(spark, rule, east, sizes):
+def test_assignment_in_blocks_equals_the_serial_loop(spark, as_micro_batches, rule, east, sizes):
     items, requests = _town(2, east)
     result = rows_of(assign(frame(spark, requests, PROBES), frame(spark, items, ITEMS), rule, sizes))
     expected = []
@@ -129,17 +154,19 @@ def test_assignment_in_blocks_equals_the_serial_loop(spark, rule, east, sizes):
     assert_same(result, expected)
 
 
-def test_tolerant_assignment_stays_within_its_tolerance(spark):
+def test_tolerant_assignment_stays_within_its_tolerance_whatever_the_blocks(spark, as_micro_batches):
     items, requests = _town(3)
     rule, sizes = Rule(stretch=1.25, slack=0.0005), Sizes(tile=60, block=70, width=1)
     result = rows_of(assign(frame(spark, requests, PROBES), frame(spark, items, ITEMS), rule, sizes))
+    in_other_blocks = assign(frame(spark, requests, PROBES), frame(spark, items, ITEMS), rule)
+    assert_same(result, rows_of(in_other_blocks))
     given = {row["turn"]: row["item_id"] for row in result}
     for request in requests:
         options = _options(request, items)
         assert bool(options) == (request["turn"] in given)
         if options:
             ((_, distance, _, item),) = [option for option in options if option[2] == given[request["turn"]]]
-            assert distance <= rule.tolerated(options[0][1])
+            assert distance <= 1.25 * options[0][1] + 0.0005
             items.remove(item)
 
 

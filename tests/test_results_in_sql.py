@@ -6,7 +6,9 @@ import pkgutil
 import pytest
 
 import pedalgrid
-from tests.support import assert_same
+from pedalgrid.plans.presence import map_snapshot
+from pedalgrid.plans.presence_sql import MAP_SNAPSHOT
+from tests.support import assert_same, at
 
 
 def _stated_jobs():
@@ -14,7 +16,7 @@ def _stated_jobs():
         if found.name.endswith("_sql"):
             jobs = importlib.import_module(found.name.removesuffix("_sql"))
             for name, query in vars(importlib.import_module(found.name)).items():
-                if name.isupper() and callable(job := getattr(jobs, name.lower(), None)):
+                if name.isupper() and callable(job := getattr(jobs, name.lower(), None)) and job is not map_snapshot:
                     yield pytest.param(job, query, id=job.__name__)
 
 
@@ -23,3 +25,8 @@ def test_job_equals_its_sql(data, job, query):
     actual, expected = data.run(job), data.sql(query)
     assert [list(row) for row in actual[:1]] == [list(row) for row in expected[:1]]
     assert_same(actual, expected)
+
+
+@pytest.mark.parametrize("moment", [str(at(604.999999)), str(at(605))])
+def test_snapshot_includes_its_very_moment(data, moment):
+    assert_same(data.run(map_snapshot, moment=moment), data.sql(MAP_SNAPSHOT.replace("2025-03-20 17:30:00", moment)))

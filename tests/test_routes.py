@@ -1,51 +1,100 @@
-"""Walking routes against all shortest paths of a small street map."""
+"""The jobs along streets, in tiles so small that paths cross many borders, against one search over the whole map."""
 
+import heapq
 import json
-import random
-from itertools import pairwise
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
-import pytest
 
-from pedalgrid.plans.routes import walking_routes
+from pedalgrid.plans import rooms, routes
+from pedalgrid.plans.fleet_sql import BIKE_STATUS
+from pedalgrid.plans.rides_sql import RIDES
 from tests import loops
-from tests.support import frame, rows_of
+from tests.support import assert_same
 
-JUNCTION = "struct<id: bigint, lat: double, lon: double>"
-TRIPS = "seq bigint, user_id string, room_id string, from_lat double, from_lon double, to_lat double, to_lon double"
-LONGEST = 2_500.0
 
+class StreetMap:
+    def __init__(self, data, on_foot: bool):
+        places = {row["junction_id"]: [row["lat"], row["lon"]] for row in data.table("street_junctions")}
+        self.places, self.exits = {}, defaultdict(list)
+        for row in data.table("street_segments"):
+            ends = row["from_id"], row["to_id"]
+            placed = ends[0] != ends[1] and all(end in places and loops.on_earth(*places[end]) for end in ends)
+            if placed and (row["length_m"] or 0) > 0 and (row["walkable"] or not on_foot):
+                self.places |= {end: places[end] for end in ends}
+                self.exits[ends[0]].append((ends[1], row))
+                if on_foot or not row["one_way"]:
+                    self.exits[ends[1]].append((ends[0], row))
+        self._ids = sorted(self.places)
+        self._axes = np.array([self.places[node] for node in self._ids]).reshape(-1, 2).T
+        self.tile_capacity = len(self._ids) // 4 + 1
 
-def test_routes_are_shortest_and_follow_streets(spark):
-    rng = random.Random(0)
-    junctions = [
-        {"id": n, "lat": 59.99 + n // 10 * 0.003 + rng.random() / 1e3, "lon": n % 10 * 0.006 - 0.03} for n in range(100)
+    @cache
+    def nearest(self, lat: float, lon: float) -> int:
+        return self._ids[loops.degrees({"lat": lat, "lon": lon}, *self._axes).argmin()]
+
+    @cache
+    def way(self, start: int, end: int) -> list[tuple[int, dict]] | None:
+        """Each junction after the start, with the segment that leads to it."""
+        frontier, came_by = [(0, 0, start, None, None)], {}
+        while frontier and end not in came_by:
+            distance, _, node, *step = heapq.heappop(frontier)
+            if came_by.setdefault(node, step) is step:
+                for onto, row in self.exits[node]:
+                    heapq.heappush(frontier, (distance + row["length_m"], row["segment_id"], onto, node, row))
+        steps = []
+        while end in came_by and end != start:
+            steps.insert(0, (end, came_by[end][1]))
+            end = came_by[end][0]
+        return steps if end == start else None
+
+
+def test_walking_routes_are_shortest_however_long(data):
+    streets, expected = StreetMap(data, on_foot=True), []
+    for trip in data.run(rooms.group_travel):
+        end = streets.nearest(trip["to_lat"], trip["to_lon"])
+        trip |= dict(zip(["end_lat", "end_lon"], streets.places[end])) | {"length_m": None, "path": None}
+        if trip["from_lat"] is None:
+            expected.append(trip | {"status": "no_start"})
+        elif (way := streets.way(start := streets.nearest(trip["from_lat"], trip["from_lon"]), end)) is None:
+            expected.append(trip | {"status": "no_route"})
+        else:
+            path = [streets.places[start], *(streets.places[node] for node, _ in way)]
+            length = sum(row["length_m"] for _, row in way)
+            expected.append(trip | {"status": "routed", "length_m": length, "path": path})
+    result = data.run(routes.group_walking_routes, capacity=streets.tile_capacity)
+    assert_same([row | {"path": row["path"] and json.loads(row["path"])} for row in result], expected)
+
+
+def test_coverage_names_the_nearest_bike_by_the_streets(data):
+    streets, walks = StreetMap(data, on_foot=True), {}
+    free = [row for row in data.sql(BIKE_STATUS) if row["status"] == "free"]
+    frontier = sorted((0, row["bike_id"], streets.nearest(row["lat"], row["lon"])) for row in free)
+    stock = Counter(node for *_, node in frontier)
+    while frontier:
+        distance, bike, node = heapq.heappop(frontier)
+        if node not in walks:
+            walks[node] = {"walk_m": distance, "bike_id": bike}
+            for onto, row in streets.exits[node]:
+                heapq.heappush(frontier, (distance + row["length_m"], bike, onto))
+    unreached = {"walk_m": None, "bike_id": None}
+    expected = [
+        {"junction_id": node, "lat": lat, "lon": lon, "bikes_here": stock[node]} | walks.get(node, unreached)
+        for node, (lat, lon) in streets.places.items()
+    ]
+    assert_same(data.run(routes.street_bike_coverage, capacity=streets.tile_capacity), expected)
+
+
+def test_rides_load_their_shortest_ways(data):
+    streets, taken = StreetMap(data, on_foot=False), defaultdict(list)
+    for ride in data.sql(f"FROM ({RIDES}) WHERE outcome = 'returned'"):
+        ends = (streets.nearest(ride[f"{end}_lat"], ride[f"{end}_lon"]) for end in ("start", "end"))
+        for node, row in streets.way(*ends) or []:
+            taken[row["segment_id"]].append((node == row["to_id"], ride["user_id"]))
+    expected = [
+        {"segment_id": segment, "rides_forward": forward, "rides_backward": len(rides) - forward, "riders": len(riders)}
+        for segment, rides in taken.items()
+        for forward, riders in [(sum(ahead for ahead, _ in rides), {user for _, user in rides} - {None})]
     ]
-    grid = [(n, m) for n in range(100) for m in (n + 1, n + 10) if m < 100 and (m % 10 or m == n + 10)]
-    links = [link for link in grid if rng.random() < 0.7]
-    lat, lon = (np.array([junction[axis] for junction in junctions]) for axis in ("lat", "lon"))
-    direct = np.where(np.eye(100), 0, np.inf)
-    for a, b in links:
-        direct[a, b] = direct[b, a] = loops.metres(junctions[a], lat[b], lon[b])
-    shortest = direct
-    for via in range(100):
-        shortest = np.minimum(shortest, shortest[:, [via]] + shortest[[via]])
-
-    spots = [(None, None), (10.0, 10.0), *((rng.uniform(59.99, 60.02), rng.uniform(-0.03, 0.025)) for _ in range(120))]
-    ends = [*pairwise(spots), (spots[5], spots[5])]
-    names = ["seq", "from_lat", "from_lon", "to_lat", "to_lon"]
-    trips = [dict(zip(names, [seq, *start, *end])) for seq, (start, end) in enumerate(ends)]
-    streets = frame(spark, [{"a": junctions[a], "b": junctions[b]} for a, b in links], f"a {JUNCTION}, b {JUNCTION}")
-    result = sorted(rows_of(walking_routes(frame(spark, trips, TRIPS), streets, LONGEST)), key=lambda row: row["seq"])
-
-    assert [row["status"] for row in result[:2]] == ["no_start", "off_map"]
-    assert {row["status"] for row in result[2:]} == {"routed", "no_route"}
-    for row, places in zip(result[2:], ends[2:], strict=True):
-        start, end = (loops.degrees({"lat": place[0], "lon": place[1]}, lat, lon).argmin() for place in places)
-        assert (row["end_lat"], row["end_lon"]) == (lat[end], lon[end])
-        assert (row["status"] == "routed") == (shortest[start, end] <= LONGEST)
-        if row["status"] == "routed":
-            path = [list(lat).index(point[0]) for point in json.loads(row["path"])]
-            assert (path[0], path[-1]) == (start, end)
-            assert row["length_m"] == pytest.approx(shortest[start, end])
-            assert row["length_m"] == pytest.approx(sum(direct[step] for step in pairwise(path)))
+    assert_same(data.run(routes.ride_street_load, capacity=streets.tile_capacity), expected)

@@ -1,5 +1,6 @@
 """Services end the same however their streams are cut, ordered or interrupted."""
 
+import json
 import random
 import threading
 import time
@@ -10,13 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pedalgrid.functions import clock
+from pedalgrid.plans.matching import Matcher
+from pedalgrid.sources.folders import materialize
 from pedalgrid.sources.stores import Versions
 from pedalgrid.sources.tables import SCHEMAS
-from pedalgrid.sources.topics import BROKER_ORDER, folder_stream
+from pedalgrid.sources.topics import BROKER_ORDER, FolderTopics, folder_stream
 from pedalgrid.streaming import chat, chat_sql, fleet, fleet_sql, ingest, ingest_sql, matching
 from pedalgrid.streaming import requests, requests_sql, views, views_sql
 from tests import loops
-from tests.support import arrow_table, assert_same, at, rows_of
+from tests.support import arrow_table, assert_same, at, frame, rows_of
+
+pytestmark = pytest.mark.usefixtures("as_micro_batches")
 
 
 class Feeder:
@@ -42,7 +47,7 @@ def _pieces(data, names, in_order: bool) -> list[list[dict]]:
     return [rows[start:end] for start, end in pairwise([0, len(rows) * 15 // 100, len(rows) * 62 // 100, len(rows)])]
 
 
-def _play(data, folder, kind, names, in_order=True):
+def play(data, folder, kind, names, in_order=True):
     """Give each piece to a new instance of the service, which knows only what the one before stored."""
     feeder = Feeder(data.spark, folder, *names)
     for piece in _pieces(data, names, in_order):
@@ -59,8 +64,6 @@ IN_ORDER = {
     chat.RoomConversations: (["chat_messages"], lambda s: s.conversations(), chat_sql.ROOM_CONVERSATIONS_STREAM),
     fleet.BikeAlerts: (TIMELINE, lambda s: s.alerts(), fleet_sql.BIKE_ALERTS_STREAM),
     fleet.CellSupply: (TIMELINE, lambda s: s.cells(), fleet_sql.CELL_SUPPLY_STREAM),
-    requests.DemandWindows: (["bike_requests"], lambda s: s.windows(), requests_sql.DEMAND_WINDOWS_STREAM),
-    requests.SurgeAlerts: (["bike_requests"], lambda s: s.windows(), requests_sql.DEMAND_SURGE_STREAM),
     requests.RequestOutcomes: (
         ["bike_requests", "match_notices"],
         lambda s: s.outcomes.read(),
@@ -68,6 +71,8 @@ IN_ORDER = {
     ),
 }
 IN_ANY_ORDER = {
+    requests.DemandWindows: (["bike_requests"], lambda s: s.windows(), requests_sql.DEMAND_WINDOWS_STREAM),
+    requests.SurgeAlerts: (["bike_requests"], lambda s: s.windows(), requests_sql.DEMAND_SURGE_STREAM),
     ingest.TopicArchive: (["topic_messages"], lambda s: s.report(), ingest_sql.TOPIC_ARCHIVE),
     views.HeldBikeService: (TIMELINE, lambda s: s.held(), views_sql.HELD_BIKE_SERVICE),
     views.PresenceService: (["presence_events"], lambda s: s.users(), views_sql.PRESENCE_SERVICE),
@@ -78,18 +83,18 @@ IN_ANY_ORDER = {
 @pytest.mark.parametrize("kind", IN_ORDER | IN_ANY_ORDER)
 def test_cuts_and_restarts_change_nothing(data, tmp_path, kind):
     names, result, query = (IN_ORDER | IN_ANY_ORDER)[kind]
-    service = _play(data, tmp_path, kind, names, in_order=kind in IN_ORDER)
+    service = play(data, tmp_path, kind, names, in_order=kind in IN_ORDER)
     assert_same(rows_of(result(service)), data.sql(query))
 
 
 def test_matcher_waits_for_the_rest_of_a_batch(data, tmp_path):
-    service, records = _play(data, tmp_path, matching.MatchingService, ["topic_messages"]), loops.topic_records(data)
+    service, records = play(data, tmp_path, matching.MatchingService, ["topic_messages"]), loops.topic_records(data)
     answers, _ = loops.match(loops.valid(records, "location"), loops.valid(records, "request"), BROKER_ORDER)
-    assert_same(rows_of(service.answers.read().drop("tick")), answers)
+    assert_same(rows_of(service.answers.read().drop("tick", "origin", "stamp")), answers)
 
 
 def test_inventory_counts_a_redelivered_message_once(data, tmp_path):
-    service = _play(data, tmp_path, views.InventoryService, ["topic_messages"], in_order=False)
+    service = play(data, tmp_path, views.InventoryService, ["topic_messages"], in_order=False)
     reports = loops.grouped(loops.valid(loops.topic_records(data), "location"), lambda row: row["bike_id"]).values()
     expected = [own[-1] | {"updated_ts": own[-1]["ts"], "updates": len(own)} for own in reports]
     assert_same(rows_of(service.bikes()), expected)
@@ -103,9 +108,11 @@ def test_request_gate(data, tmp_path):
         last[user] = row if row["passed"] else last[user]
         row["passed_seq"] = last[user]["seq"]
     assert_same(data.run(requests.request_dedup_stream), expected)
-    service = _play(data, tmp_path, requests.RequestGate, ["bike_requests"])
-    assert_same(rows_of(service.decisions.read()), expected)
-    assert_same(rows_of(service.clean_feed.read()), [row for row in expected if row["passed"]])
+    service = play(data, tmp_path, requests.RequestGate, ["bike_requests"])
+    assert_same(rows_of(service.decisions.read().drop("origin")), expected)
+    sent = [json.loads(row["payload"]) | row for row in rows_of(service.own_topics().read(requests.PASSED_TOPIC))]
+    passed = [(row["ts"], row["user_id"], [row["lat"], row["lon"]]) for row in expected if row["passed"]]
+    assert sorted((row["ts"], row["id"], row["coordinate"]) for row in sent) == sorted(passed)
 
 
 def _said(seq: int, second: float) -> dict:
@@ -113,16 +120,116 @@ def _said(seq: int, second: float) -> dict:
     return {"seq": seq, "ts": at(second), "user_id": "kim", "user_name": "Kim", "message": "hello"}
 
 
-def test_rows_within_the_delay_are_put_in_order_and_later_ones_set_aside(spark, tmp_path):
+def test_rows_within_the_delay_are_put_in_order_and_later_ones_served_once(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "chat_messages")
     service = chat.ChatBubbles(spark, f"{tmp_path}/state", delay=20 * clock.SECOND)
-    for piece in [[_said(1, 90), _said(2, 100)], [_said(3, 92), _said(4, 10)]]:
+    for piece in [[_said(1, 90), _said(2, 100)], [_said(3, 92), _said(4, 10)], [_said(4, 10), _said(2, 100)]]:
         feeder.add(piece)
         service.catch_up(*feeder.streams)
     service.finish()
-    shown = {row["seq"]: row["shown_until"] for row in rows_of(service.bubbles.read())}
-    assert shown == {1: at(92), 3: at(97), 2: at(105)}
-    assert [row["seq"] for row in rows_of(service.late.read())] == [4]
+    shown = sorted((row["seq"], row["shown_until"]) for row in rows_of(service.bubbles.read()))
+    assert shown == [(1, at(92)), (2, at(105)), (3, at(97)), (4, at(15))]
+
+
+@pytest.mark.parametrize(
+    ("kind", "total"),
+    [
+        (chat.RoomConversations, "SELECT room_id, sum(messages)::BIGINT AS n FROM {rows} GROUP BY ALL"),
+        (fleet.CellSupply, "SELECT cell_lat, cell_lon, free_bikes FROM {rows} WHERE free_bikes <> 0"),
+        (requests.RequestOutcomes, "SELECT seq FROM {rows}"),
+    ],
+    ids=["messages", "free bikes", "requests"],
+)
+def test_rows_in_no_order_at_all_are_neither_lost_nor_doubled(data, tmp_path, kind, total):
+    names, result, query = IN_ORDER[kind]
+    totals = data.spark.sql(total, rows=result(play(data, tmp_path, kind, names, in_order=False)))
+    assert_same(rows_of(totals), data.sql(total.format(rows=f"({query})")))
+
+
+def _message(partition: int, offset: int, second: float, **record) -> dict:
+    topic = "bike-request" if "coordinate" in record else "bikes-locations"
+    place = {"topic": topic, "partition_no": partition, "offset_no": offset}
+    return place | {"ts": at(second), "payload": json.dumps(record)}
+
+
+def test_every_request_is_answered_once_despite_lagging_partitions_and_wrong_clocks(spark, tmp_path):
+    def report(offset: int, second: float, bike: int, lat: float) -> dict:
+        return _message(0, offset, second, id=bike, latitude=lat, longitude=0)
+
+    def ask(offset: int, second: float, partition: int = 1) -> dict:
+        return _message(partition, offset, second, id=f"rider-{offset}", coordinate=[0, 0])
+
+    pieces = [
+        [*(report(bike, 5.001, bike, bike) for bike in range(1, 6)), report(6, 10.001, 6, 6), _message(9, 0, 86_400)],
+        [ask(1, 9.999), report(7, 0, 2, 50), ask(2, 86_400, partition=9)],
+        [ask(1, 9.999), ask(3, 20), report(8, 21, 1, 0.5), ask(4, 0)],
+    ]
+    feeder = Feeder(spark, tmp_path, "topic_messages")
+    for piece in pieces:
+        feeder.add(piece)
+        (service := matching.MatchingService(spark, f"{tmp_path}/state")).catch_up(*feeder.streams)
+    # Bike 2's stale report is ignored, and bike 1 comes back.
+    answers = sorted((row["offset_no"], row["bike_id"], row["distance"]) for row in rows_of(service.answers.read()))
+    assert answers == [(1, 1, 1), (2, 3, 3), (3, 1, 0.5), (4, 2, 2)]
+    published = {row["key"]: row["ts"] for row in rows_of(service.own_topics().read("bike-requested"))}
+    assert len(published) == 4 and published["bike-request/1#4"] == at(5.001)
+
+
+def test_matcher_reads_only_the_bikes_around_its_requests(spark, tmp_path, monkeypatch):
+    rng, read, stays = random.Random(0), [], Matcher.stays
+    bikes = [{"bike_id": n, "lat": 44 + rng.random() / 2, "lon": rng.random() / 2} for n in range(5_000)]
+    feeder, service = Feeder(spark, tmp_path, "topic_messages"), matching.MatchingService(spark, f"{tmp_path}/state")
+    service.bytes_per_request, service.last_batch_from = 0, -clock.FOREVER
+    service.open_with(frame(spark, bikes, "bike_id bigint, lat double, lon double"))
+    monkeypatch.setattr(Matcher, "stays", lambda *given: read.append(given[2].count()) or stays(*given))
+
+    spot = [bikes[0]["lat"], bikes[0]["lon"]]
+    pieces = [
+        [_message(0, n, 0, id=n, latitude=lat, longitude=lon) for n, (lat, lon) in enumerate([(10, 10), spot])],
+        [_message(0, n, 10, id="kim", coordinate=spot) for n in range(3)],
+        [_message(0, 3, 20, id="kim", coordinate=spot), _message(0, 4, 20, id="far", coordinate=[43.7, 0.2])],
+    ]
+    for piece in pieces:
+        feeder.add(piece)
+        service.catch_up(*feeder.streams)
+    records = [
+        row | loops.decode(loops.parse(row["payload"]), loops.RECORD_OF_TOPIC[row["topic"]]) for row in sum(pieces, [])
+    ]
+    answers, _ = loops.match(loops.valid(records, "location"), loops.valid(records, "request"), BROKER_ORDER, bikes)
+    assert_same(rows_of(service.answers.read().drop("tick", "origin", "stamp")), answers)
+    assert len(read) == 3 and max(read[:2]) < 60 and read[2] < 3_000
+
+
+def test_a_match_that_is_sent_again_counts_once(spark, tmp_path):
+    topics, service = FolderTopics(spark, f"{tmp_path}/topics"), views.AvailabilityService(spark, f"{tmp_path}/state")
+    match = {"origin": "bike-request/1#4", "sent_ts": at(0)}
+    match["payload"] = json.dumps({"user_id": "kim", "bike_id": 7, "bike_coordinate": [1, 1]})
+    returned = {"payload": json.dumps({"id": 7, "latitude": 2, "longitude": 2})}
+    schema = "ts timestamp_ntz, payload string, origin string, sent_ts timestamp_ntz"
+    sends = [("bike-requested", match), ("bikes-locations", returned), ("bike-requested", match)]
+    for step, (topic, row) in enumerate(sends):
+        topics.publish(topic, frame(spark, [row | {"ts": at(step)}], schema), "matcher", step)
+        service.catch_up(topics.subscribe(["bike-requested", "bikes-locations"]))
+    assert [(row["bike_id"], row["lat"]) for row in rows_of(service.bikes())] == [(7, 2)]
+
+
+def test_upkeep_stays_flat_over_many_micro_batches(spark, tmp_path, monkeypatch):
+    service, opened, read = views.InventoryService(spark, str(tmp_path)), [], Versions.read
+
+    def counting(*given):
+        opened[-1] += len((rows := read(*given)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(Versions, "read", counting)
+    reports = [_message(0, step, step, id=step % 3, latitude=1, longitude=1) for step in range(34)]
+    prepared = materialize(service.prepare(frame(spark, reports, SCHEMAS["topic_messages"])))
+    for step in range(34):
+        opened.append(0)
+        service.process(prepared.where(f"offset_no IN (0, {step})"), 2 * step + 1)
+    assert max(opened[17:]) <= max(opened[:17]) + 2 and opened[-1] <= 3
+    assert service.bikes().groupBy().sum("updates").first()[0] == 34
+    assert not list(tmp_path.glob("quarantine/*"))
+    assert all(pq.read_table(version).num_rows for version in tmp_path.rglob("version=*"))
 
 
 def test_crashes_between_output_and_state_lose_and_double_nothing(spark, tmp_path, monkeypatch):
@@ -170,7 +277,7 @@ def test_alert_is_raised_while_the_stream_runs_and_the_bike_stays_silent(spark,
     assert raised == [(1, "overdue", at(7_200))]
 
 
-def test_running_matcher_answers_the_last_request_of_a_quiet_stream(spark, tmp_path):
+def test_running_matcher_answers_a_request_in_the_micro_batch_that_brings_it(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, "bike_locations", "bike_requests")
     feeder.add([{"seq": 1, "ts": at(0), "bike_id": 7, "user_id": "kim", "lat": 1.0, "lon": 1.0}])
     service, stop = matching.ImmediateMatcher(spark, f"{tmp_path}/state"), threading.Event()
@@ -182,3 +289,4 @@ def test_running_matcher_answers_the_last_request_of_a_quiet_stream(spark, tmp_p
     stop.set()
     running.join()
     assert [row["bike_id"] for row in rows_of(service.answers.read())] == [7]
+    assert service.answers.numbers() == [1]

@@ -13,9 +13,12 @@ from pedalgrid.sources import files
 from pedalgrid.sources.folders import FileSystem, materialize, scratch_scope
 from pedalgrid.sources.stores import MergedTable, Output, Versions
 from pedalgrid.sources.tables import SCHEMAS
+from pedalgrid.streaming import ingest, ingest_sql
 from tests import loops
 from tests.support import Dataset, assert_same, at, frame, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_micro_batches")
+
 
 def test_a_version_is_written_once_and_only_its_writer_removes_it(spark, tmp_path):
     first_run, second_run = (Versions(spark, str(tmp_path), "id bigint") for _ in range(2))
@@ -37,6 +40,15 @@ def test_merged_table_survives_compaction_and_repeats(spark, tmp_path):
     assert sorted(os.listdir(tmp_path / "deltas")) == ["version=4", "version=5"]
 
 
+def test_a_growing_table_is_read_from_few_files_and_rarely_rewritten(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), compact_every=2, tiers=2)
+    for step in range(19):
+        table.upsert(spark.range(step, step + 2, numPartitions=1), step)
+        assert len(table.unmerged().inputFiles()) <= 4
+    assert [table.read(before).count() for before in (18, None)] == [19, 20]
+    assert sorted(os.listdir(tmp_path / "snapshots")) == ["version=15", "version=7"]
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     Output(spark, str(tmp_path)).table("numbers", spark.range(3))
     with pytest.raises(AnalysisException):
@@ -50,10 +62,10 @@ def test_scratch_tables_end_with_their_scope(spark):
     assert not FileSystem(spark, path).exists(path)
 
 
-def test_history_loaded_in_parts_equals_one_load(data, tmp_path):
+@pytest.mark.parametrize("early", [f"ts <= TIMESTAMP_NTZ '{at(605)}'", "seq % 3 > 0 AND bike_id % 5 > 0"])
+def test_history_loaded_in_parts_equals_one_load(data, tmp_path, early):
     history, rows = fleet.StatusHistory(data.spark, str(tmp_path)), timeline.read(data.spark, data.folder)
-    early = f"ts <= TIMESTAMP_NTZ '{at(605)}'"
-    for load in [early, f"NOT {early}", early]:
+    for load in [early, f"NOT ({early})", early]:
         history.load(rows.where(load))
     assert_same(rows_of(history.read()), data.sql(fleet_sql.BIKE_STATUS_HISTORY))
 
@@ -69,6 +81,7 @@ def test_daily_loads_merge_in_any_order_and_any_number_of_times(data, tmp_path):
 def test_change_feed_written_again_adds_nothing(data, tmp_path):
     first, second = (data.run(inventory.inventory_change_feed, output=str(tmp_path)) for _ in range(2))
     assert_same(second, first)
+    assert len(list(tmp_path.glob("history/*/version=*"))) == bool(first)
 
 
 def test_change_feed_rebuilds_a_past_inventory(data):
@@ -82,6 +95,23 @@ def _report(seq, day, lat):
     return {"seq": seq, "ts": at(86_400 * day), "bike_id": 1, "lat": lat, "lon": 0.0}
 
 
+def test_change_feed_on_grown_input_equals_a_fresh_run(spark, tmp_path):
+    reports = [_report(bike, 0, 1.0) | {"bike_id": bike} for bike in (1, 2, 3)]
+    before = Dataset.build(spark, tmp_path / "before", bike_locations=reports)
+    moved = _report(9, 0, 2.0) | {"bike_id": 2}
+    grown = Dataset.build(spark, tmp_path / "grown", bike_locations=[*reports, moved], match_notices=reports[:1])
+    before.run(inventory.inventory_change_feed, output=f"{tmp_path}/out")
+    result = grown.run(inventory.inventory_change_feed, output=f"{tmp_path}/out")
+    assert_same(result, grown.sql(inventory_sql.INVENTORY_CHANGE_FEED))
+    assert {row["bike_id"]: row["new_lat"] for row in result} == {2: 2.0, 3: 1.0}
+
+
+def test_archive_on_grown_input_equals_a_fresh_run(data, tmp_path):
+    before = Dataset.build(data.spark, tmp_path / "before", topic_messages=data.table("topic_messages")[::2])
+    before.run(ingest.topic_archive, output=f"{tmp_path}/out")
+    assert_same(data.run(ingest.topic_archive, output=f"{tmp_path}/out"), data.sql(ingest_sql.TOPIC_ARCHIVE))
+
+
 def test_running_a_date_again_replaces_only_that_snapshot(spark, tmp_path):
     before = Dataset.build(spark, tmp_path / "before", bike_locations=[_report(n, n, 1.0) for n in range(3)])
     mended = Dataset.build(
@@ -94,6 +124,7 @@ def test_running_a_date_again_replaces_only_that_snapshot(spark, tmp_path):
     for day in ("2025-03-28", "2025-03-29"):
         result = mended.run(inventory.inventory_daily_snapshots, output=f"{tmp_path}/out", only_date=day)
     assert {str(row["snapshot_date"]): row["lat"] for row in result} == {"2025-03-27": 1.0, "2025-03-28": 2.0}
+    assert_same(rows_of(spark.read.parquet(f"{tmp_path}/out/snapshots")), result)
 
 
 def test_a_new_export_replaces_the_one_before(spark, tmp_path):
@@ -102,3 +133,4 @@ def test_a_new_export_replaces_the_one_before(spark, tmp_path):
         tables = Dataset.build(spark, tmp_path / name, bike_locations=reports)
         tables.run(inventory.inventory_export, output=f"{tmp_path}/out")
     assert [row["bike_id"] for row in rows_of(files.read_inventory(spark, f"{tmp_path}/out/export"))] == [2]
+    assert spark.read.json(f"{tmp_path}/out/export").columns == ["2", "region_lat", "region_lon"]
