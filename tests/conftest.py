@@ -51,9 +51,16 @@ def as_if_large(spark):
 
 
 @pytest.fixture
-def as_micro_batches(spark):
-    """Use the plans that small input gets in production, for tests that are about many small steps."""
-    with setting(spark, SMALL_INPUT_SETTING, str(2**23)), setting(spark, LEAST_BLOCK_SETTING, "1000"):
+def plain_plans(spark):
+    """Let small input skip the handling of hot keys, for jobs of many steps whose operators other tests cover."""
+    with setting(spark, SMALL_INPUT_SETTING, str(2**23)):
+        yield
+
+
+@pytest.fixture
+def as_micro_batches(spark, plain_plans):
+    """Use the plans and blocks that small input gets in production, for tests that are about many small steps."""
+    with setting(spark, LEAST_BLOCK_SETTING, "1000"):
         yield
 
 

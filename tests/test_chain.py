@@ -15,7 +15,7 @@ def _in_broker_order(rows: list[dict]) -> list[dict]:
     return sorted(rows, key=lambda row: [row[name] for name in BROKER_ORDER])
 
 
-def test_from_a_button_press_to_the_held_bike_and_its_return(data, tmp_path):
+def test_from_a_button_press_to_the_held_bike_and_its_return(data, tmp_path, plain_plans):
     presses = [
         row | {"sender": row["user_id"], "partition_no": 2**31, "offset_no": row["seq"]} | row["decoded"]
         for row in loops.presses(data)

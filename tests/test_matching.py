@@ -54,7 +54,7 @@ def test_single_batch(data):
     assert_same(data.run(matching.match_single_batch), loops.match(*_logs(data), tick=lambda ts: 0)[0])
 
 
-def test_backlog_in_stages_of_small_blocks(data):
+def test_backlog_in_stages_of_small_blocks(data, plain_plans):
     bikes = inventory.last_positions(tables.read(data.spark, data.folder, "bike_locations"))
     sizes = Sizes(block=bikes.count() // 3 + 1)
     cleared = matching.clear_backlog(bikes, tables.requests(data.spark, data.folder), sizes)
@@ -113,7 +113,7 @@ def test_service_publishes_each_match_once(data, tmp_path):
     assert_same(quarantined, [row for row in records if row["reason"] and row["record"] != "match"])
 
 
-def test_recovery_ends_like_an_unbroken_run(data, tmp_path):
+def test_recovery_ends_like_an_unbroken_run(data, tmp_path, plain_plans):
     answers, fleet = _match_records(data, loops.topic_records(data), BROKER_ORDER)
     times = Counter(row["bike_id"] for row in answers)
     expected = [bike | {"times_matched": times[bike["bike_id"]]} for bike in fleet.bikes()]
@@ -122,11 +122,11 @@ def test_recovery_ends_like_an_unbroken_run(data, tmp_path):
     _assert_published((row["payload"] for row in published), answers)
 
 
-def test_immediate_stream(data):
+def test_immediate_stream(data, plain_plans):
     assert_same(data.run(live.match_immediate_stream), loops.match(*_logs(data), tick=lambda ts: ts, by_region=True)[0])
 
 
-def test_late_messages_count_in_the_batch_that_receives_them(data, tmp_path):
+def test_late_messages_count_in_the_batch_that_receives_them(data, tmp_path, plain_plans):
     newest_first = sorted(data.table("topic_arrivals"), key=lambda row: (row["arrived_ts"], row["delivery_no"]))[::-1]
     records = [
         row

@@ -50,7 +50,7 @@ class StreetMap:
         return steps if end == start else None
 
 
-def test_walking_routes_are_shortest_however_long(data):
+def test_walking_routes_are_shortest_however_long(data, plain_plans):
     streets, expected = StreetMap(data, on_foot=True), []
     for trip in data.run(rooms.group_travel):
         end = streets.nearest(trip["to_lat"], trip["to_lon"])

@@ -4,6 +4,7 @@ import json
 import random
 import threading
 import time
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pedalgrid.functions import clock
 from pedalgrid.plans.matching import Matcher
 from pedalgrid.sources.folders import materialize
-from pedalgrid.sources.stores import Versions
+from pedalgrid.sources.stores import MergedTable, Versions
 from pedalgrid.sources.tables import SCHEMAS
 from pedalgrid.sources.topics import BROKER_ORDER, FolderTopics, folder_stream
 from pedalgrid.streaming import chat, chat_sql, fleet, fleet_sql, ingest, ingest_sql, matching
@@ -214,6 +215,7 @@ def test_a_match_that_is_sent_again_counts_once(spark, tmp_path):
 
 
 def test_upkeep_stays_flat_over_many_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pedalgrid.streaming.service.MergedTable", partial(MergedTable, compact_every=3))
     service, opened, read = views.InventoryService(spark, str(tmp_path)), [], Versions.read
 
     def counting(*given):
@@ -221,13 +223,13 @@ def test_upkeep_stays_flat_over_many_micro_batches(spark, tmp_path, monkeypatch)
         return rows
 
     monkeypatch.setattr(Versions, "read", counting)
-    reports = [_message(0, step, step, id=step % 3, latitude=1, longitude=1) for step in range(34)]
+    reports = [_message(0, step, step, id=step % 3, latitude=1, longitude=1) for step in range(19)]
     prepared = materialize(service.prepare(frame(spark, reports, SCHEMAS["topic_messages"])))
-    for step in range(34):
+    for step in range(19):
         opened.append(0)
         service.process(prepared.where(f"offset_no IN (0, {step})"), 2 * step + 1)
-    assert max(opened[17:]) <= max(opened[:17]) + 2 and opened[-1] <= 3
-    assert service.bikes().groupBy().sum("updates").first()[0] == 34
+    assert max(opened[9:]) <= max(opened[:9]) + 2 and opened[-1] <= 3
+    assert service.bikes().groupBy().sum("updates").first()[0] == 19
     assert not list(tmp_path.glob("quarantine/*"))
     assert all(pq.read_table(version).num_rows for version in tmp_path.rglob("version=*"))
 
