@@ -137,7 +137,7 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     rows = rows.withColumn("_place", F.struct(*order))
     marks = landmarks(rows.select(*keys, "_place"))
-    cuts = marks.groupBy(*keys).agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    cuts = marks.groupBy(*keys).agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
     if keys:
         rows = rows.join(F.broadcast(cuts.where("size(_cuts) > 1")), list(keys), "left")
     else:
