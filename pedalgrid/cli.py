@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import pedalgrid
+from pedalgrid import models, plans, streaming
 from pedalgrid.functions import clock, wire
 from pedalgrid.session import build_session
 from pedalgrid.sources import files, tables
@@ -49,8 +49,8 @@ SERVICES = {
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``(spark, data_dir)`` in the packages of jobs, except the readers of their input."""
     found = {}
-    for module in pkgutil.walk_packages(pedalgrid.__path__, "pedalgrid."):
-        if module.name.split(".")[1] in ("plans", "models", "streaming"):
+    for package in (plans, models, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
                 if takes_tables and not name.startswith(("_", "read")):
