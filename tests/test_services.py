@@ -219,16 +219,17 @@ def test_upkeep_stays_flat_over_many_micro_batches(spark, tmp_path, monkeypatch)
     service, opened, read = views.InventoryService(spark, str(tmp_path)), [], Versions.read
 
     def counting(*given):
-        opened[-1] += len((rows := read(*given)).inputFiles())
+        opened[-1].extend((rows := read(*given)).inputFiles())
         return rows
 
     monkeypatch.setattr(Versions, "read", counting)
     reports = [_message(0, step, step, id=step % 3, latitude=1, longitude=1) for step in range(19)]
     prepared = materialize(service.prepare(frame(spark, reports, SCHEMAS["topic_messages"])))
     for step in range(19):
-        opened.append(0)
+        opened.append([])
         service.process(prepared.where(f"offset_no IN (0, {step})"), 2 * step + 1)
-    assert max(opened[9:]) <= max(opened[:9]) + 2 and opened[-1] <= 3
+    counts = list(map(len, opened))
+    assert max(counts[9:]) <= max(counts[:9]) + 2 and counts[-1] <= 3
     assert service.bikes().groupBy().sum("updates").first()[0] == 19
     assert not list(tmp_path.glob("quarantine/*"))
     assert all(pq.read_table(version).num_rows for version in tmp_path.rglob("version=*"))
