@@ -100,11 +100,12 @@ def _remaining_pairs(entries: DataFrame, members: DataFrame, percent: int) -> Da
     """Filter the pairs of groups in different components, then expand them into pairs of members."""
     partner_kinds = F.expr("explode(if(strong, array(true, false), array(true)))")
     sides = [F.struct(f"{side}.group", f"{side}.component") for side in "xy"]
+    suits = F.expr("x.partner_strong = y.strong AND (NOT y.stray OR x.leader < y.leader)")
     group_pairs = (
         entries.where("stray")
         .withColumn("partner_strong", partner_kinds)
         .alias("x")
-        .join(entries.alias("y"), _promising(percent) & (F.col("x.partner_strong") == F.col("y.strong")))
+        .join(entries.alias("y"), _promising(percent) & suits)
         .select(F.greatest(*sides).alias("one"), F.least(*sides).alias("other"))
         .distinct()
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.llm import corpus
@@ -22,6 +22,7 @@ from pedalgrid.llm import words as w
 from pedalgrid.llm.linking import similar_components
 from pedalgrid.sources.folders import materialize
 
+_CROWD = 8
 _SPAN = ["doc_id", "first_word", "n_words"]
 
 
@@ -158,12 +159,11 @@ def _excerpts(words: w.Words, matching: Matching) -> tuple[np.ndarray, dict]:
 
 def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, matching: Matching) -> DataFrame:
     """The components of distinct paragraphs. Only those that collide with another have their shingles fetched."""
-    distinct = materialize(
-        paragraphs.groupBy("node").agg(F.min(F.struct(*_SPAN, "size", "bands")).alias("first")).select("node", "first.*")
-    )
+    first = F.min(F.struct(*_SPAN, "size", "bands")).alias("first")
+    distinct = materialize(paragraphs.groupBy("node").agg(first).select("node", "first.*"))
     banded = distinct.selectExpr("explode(bands) AS bucket", "node AS group", "size", "size AS reach")
     collisions = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    postings = materialize(banded.join(collisions, "bucket", "left_semi"))
+    postings = materialize(banded.join(collisions, "bucket"))
     wanted = (
         distinct.join(postings.selectExpr("group AS node"), "node", "left_semi")
         .groupBy("doc_id")
@@ -181,7 +181,22 @@ def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, matching: Match
 
     schema = "node bigint, group bigint, size bigint, shingles array<bigint>"
     sets = materialize(texts.join(wanted, "doc_id").mapInArrow(fetch, schema).dropDuplicates(["node"]))
-    return similar_components(sets, postings, matching.percent)
+    crowded = F.col("count") > _CROWD
+    in_crowds = sets.join(postings.where(crowded), "group", "left_semi")
+    postings = postings.where(~crowded).drop("count").unionByName(_rare_shingles(in_crowds, matching.percent))
+    return similar_components(sets, materialize(postings), matching.percent)
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Split crowded buckets without losing a pair: two similar paragraphs share one of the rarest shingles of each.
+
+    Thousands of variants of a paragraph collide with each other, though most pairs of them fall short of the threshold.
+    """
+    shingles = materialize(sets.select("group", "size", F.explode("shingles").alias("bucket")))
+    shared = materialize(shingles.groupBy("bucket").count().where("count > 1"))
+    reach = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("count"), "bucket"))
+    ranked = shingles.join(shared, "bucket").select("bucket", "group", "size", reach.alias("reach"))
+    return ranked.where(f"100L * reach >= {percent} * size")
 
 
 def _word_ranges(slab: pa.RecordBatch, words: w.Words) -> tuple[np.ndarray, np.ndarray]:
