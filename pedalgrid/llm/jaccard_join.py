@@ -7,7 +7,7 @@ Most shingles belong to one set only. They lead the order and can match nothing,
 number, and a set whose prefix holds nothing else takes no further part.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,19 @@ from pyspark.sql import functions as F
 
 from pedalgrid.llm import corpus
 from pedalgrid.llm.linking import similar_components
-from pedalgrid.llm.words import as_lists, bounds_of, fold, mix, owners, run_bounds, shingle_sets, slabs, split_words
-from pedalgrid.operators.skew import spread, task_count
+from pedalgrid.llm.words import (
+    as_lists,
+    bounds_of,
+    fold,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    shingle_sets,
+    slabs,
+    split_words,
+)
+from pedalgrid.operators.skew import spread, spread_together, task_count
 from pedalgrid.sources.folders import materialize
 
 SHINGLE_WORDS = 5
@@ -27,8 +38,10 @@ PERCENT = 80
 HOT_SETS = 500
 _MAX_HOT_SHINGLES = 2**20
 _HOT_IN_SLAB = 4
-_SHINGLES_PER_BUCKET = 2_000_000
-_PARCEL_BYTES = 8 * 2**20
+_SHINGLES_PER_BUCKET = 2**20
+_SLAB_BYTES = 8 * 2**20
+# While a shingle is counted, its lowest bits give way to the number of its set among those of one home.
+_SET_NO = 2**16 - 1
 # Equal sets are recognised by these two columns, and are handled once.
 _SET = ["digest", "size"]
 
@@ -42,7 +55,7 @@ def jaccard_components(
     Words are split at ASCII white space, with A-Z lowered. A document's set is its distinct shingles; a text of fewer
     words is one shingle, and one without words, or null, is empty and linked with nothing. Two documents are linked
     if their intersection is at least ``percent`` of their union. Repeated rows each get the same result. Shingles are
-    compared by 64-bit hashes.
+    compared by 48-bit hashes.
 
     Shingles seen in at least ``hot_sets`` sets are salted while counting, which does not change the result.
     """
@@ -52,16 +65,9 @@ def jaccard_components(
     census = materialize(_census(texts, shingle_words))
     members = census.where("doc_id IS NOT NULL")
     nodes = materialize(members.where("size > 0").groupBy(*_SET).agg(F.min("doc_id").alias("node")))
-    buckets = max(task_count(texts), (nodes.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_BUCKET + 1)
-    shared = _shared_shingles(texts, shingle_words, buckets, _hot_shingles(census, hot_sets))
-
-    shared_prefix = F.size("shingles") - F.expr(f"({percent} * size + 99) div 100") + 1
-    sets = materialize(
-        shared.where(shared_prefix > 0)
-        .join(nodes, _SET)
-        .select("node", "size", "shingles", F.slice("shingles", 1, shared_prefix.cast("int")).alias("prefix"))
-        .withColumn("group", F.xxhash64("size", "prefix"))
-    )
+    hot = _hot_shingles(census, hot_sets)
+    prefixed = _prefixed_sets(texts, nodes, shingle_words, percent, hot, *_homes_and_buckets(members))
+    sets = materialize(prefixed.withColumn("group", F.xxhash64("size", "prefix")))
     postings = materialize(
         sets.select("group", "size", "prefix", F.size("shingles").alias("shared"))
         .distinct()
@@ -80,30 +86,38 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return corpus.only(docs.dropDuplicates(["doc_id"]), firsts)
 
 
-def _sets(slab: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, ...]:
-    """Each row's digest and size; and the shingles of the distinct sets, each with the row that it came from."""
-    parts = [shingle_sets(split_words(part["text"]), shingle_words) for part in slabs([slab])]
-    shingles = np.concatenate([values for values, _ in parts])
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-    digests = fold(np.add, mix(shingles), bounds_of(sizes)).view(np.int64)
-    is_first = np.zeros(len(sizes), bool)
-    is_first[np.unique(np.stack([digests, sizes]), axis=1, return_index=True)[1]] = True
-    rows = owners(bounds_of(sizes * is_first))
-    return digests, sizes, shingles[np.repeat(is_first, sizes)].view(np.int64), rows
+def _sets(batches: Iterable[pa.RecordBatch], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all rows, and how many each has."""
+    shingles, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for slab in slabs(batches):
+        values, bounds = shingle_sets(split_words(slab["text"]), shingle_words)
+        shingles.append(values)
+        sizes.append(np.diff(bounds))
+    return np.concatenate(shingles).view(np.int64), np.concatenate(sizes)
 
 
 def _census(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's set. Rows without ``doc_id`` instead hold a shingle that is common in a slab, and its count."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, _PARCEL_BYTES):
-            digests, sizes, shingles, _ = _sets(slab, shingle_words)
-            yield pa.record_batch({"doc_id": slab["doc_id"], "digest": digests, "size": sizes})
-            shingles, counts = np.unique(shingles, return_counts=True)
+        for slab in slabs(batches, _SLAB_BYTES):
+            shingles, sizes = _sets([slab], shingle_words)
+            digests = fold(np.add, mix(shingles.view(np.uint64)), bounds_of(sizes)).view(np.int64)
+            lengths = pc.binary_length(slab["text"]).cast(pa.int64())
+            yield pa.record_batch({"doc_id": slab["doc_id"], "bytes": lengths, "digest": digests, "size": sizes})
+            is_first = np.isin(np.arange(len(slab)), np.unique(digests, return_index=True)[1])
+            shingles, counts = np.unique(shingles[np.repeat(is_first, sizes)] & ~_SET_NO, return_counts=True)
             common = {"digest": shingles[counts >= _HOT_IN_SLAB], "size": counts[counts >= _HOT_IN_SLAB]}
-            yield pa.record_batch({"doc_id": pa.nulls(len(common["size"]), pa.int64())} | common)
+            yield pa.record_batch(dict.fromkeys(["doc_id", "bytes"], pa.nulls(len(common["size"]), "int64")) | common)
+
+    return texts.mapInArrow(tally, "doc_id bigint, bytes bigint, digest bigint, size bigint")
 
-    return texts.mapInArrow(tally, "doc_id bigint, digest bigint, size bigint")
+
+def _homes_and_buckets(members: DataFrame) -> tuple[int, int]:
+    """Into how many parts of bounded size the documents and the shingles are dealt."""
+    count, size, shingles = (value or 0 for value in members.agg(F.count("*"), F.sum("bytes"), F.sum("size")).first())
+    homes = max(size // _SLAB_BYTES, 2 * count // _SET_NO) + 1
+    return max(homes, task_count(members)), max(shingles // _SHINGLES_PER_BUCKET + 1, task_count(members))
 
 
 def _hot_shingles(census: DataFrame, hot_sets: int) -> Broadcast:
@@ -117,64 +131,62 @@ def _hot_shingles(census: DataFrame, hot_sets: int) -> Broadcast:
 def _hot_counts(shingles: np.ndarray, hot: Broadcast) -> np.ndarray:
     """The count of each shingle that is hot, and 0 for the others."""
     known, counts = hot.value
-    places = pc.index_in(shingles, pa.array(known, pa.int64())).fill_null(len(known))
+    places = pc.index_in(shingles & ~_SET_NO, pa.array(known, pa.int64())).fill_null(len(known))
     return np.append(counts, 0)[places.to_numpy()]
 
 
-def _shared_shingles(texts: DataFrame, shingle_words: int, buckets: int, hot: Broadcast) -> DataFrame:
-    """For each set, the ``shingles`` that another set has too, from rare to common.
+def _prefixed_sets(
+    texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int, hot: Broadcast, homes: int, buckets: int
+) -> DataFrame:
+    """The sets that may have a partner: the ``shingles`` that they share, from rare to common, and their ``prefix``.
 
-    Shingles go to buckets of bounded size in parcels, at little more than eight bytes each, and are counted there. A
-    hot one has its count already and goes to any bucket.
+    Each set has a home. Its shingles go from there to buckets in parcels, at eight bytes each, and those that another
+    set has too come back with their counts. A hot shingle has its count already and goes to any bucket.
     """
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, _PARCEL_BYTES):
-            digests, sizes, shingles, rows = _sets(slab, shingle_words)
-            bucket = np.where(_hot_counts(shingles, hot) > 0, digests[rows], shingles) % buckets
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            bucket, rows = bucket[order], rows[order]
-            parcels, runs = run_bounds(bucket), run_bounds(bucket, rows)
-            run_rows, parcel_runs = rows[runs[:-1]], np.searchsorted(runs, parcels)
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[parcels[:-1]],
-                    "shingles": as_lists(shingles[order], parcels),
-                    "digests": as_lists(digests[run_rows], parcel_runs),
-                    "sizes": as_lists(sizes[run_rows].astype(np.int32), parcel_runs),
-                    "runs": as_lists(np.diff(runs).astype(np.int32), parcel_runs),
-                }
-            )
+    def send(rows: pa.Table, residents: pa.Table) -> pa.Table:
+        places = pc.index_in(residents.sort_by("node")["node"], rows["doc_id"].combine_chunks())
+        shingles, sizes = _sets(rows.take(places).to_batches(), shingle_words)
+        set_nos = owners(bounds_of(sizes))
+        salts = rows["doc_id"].take(places).to_numpy()[set_nos] * (_hot_counts(shingles, hot) > 0)
+        bucket = (shingles + salts) % buckets
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        parcels = run_bounds(bucket[order])
+        home = np.repeat(rows["home"].to_numpy()[:1], len(parcels) - 1)
+        entries = as_lists((shingles & ~_SET_NO | set_nos)[order], parcels)
+        return pa.table({"bucket": bucket[order[parcels[:-1]]], "home": home, "entries": entries})
 
     def count(parcels: pa.Table) -> pa.Table:
-        shingles, digests, sizes, runs = (
-            pc.list_flatten(parcels[name]).to_numpy() for name in ("shingles", "digests", "sizes", "runs")
-        )
-        order = np.argsort(shingles)
-        times = np.diff(run_bounds(shingles[order]))
-        order = order[np.repeat(times > 1, times) | (_hot_counts(shingles, hot) > 0)[order]]
-        run = owners(bounds_of(runs))[order]
-        found = np.stack([digests[run], sizes[run], shingles[order]])
-        found = found[:, np.lexsort(found[::-1])]
-        digests, sizes, shingles = found[:, run_bounds(*found)[:-1]]
-        _, kinds, times = np.unique(shingles, return_inverse=True, return_counts=True)
-        known = _hot_counts(shingles, hot)
-        counts = np.where(known > 0, known, times[kinds])
-        digests, sizes, shingles, counts = (values[counts > 1] for values in (digests, sizes, shingles, counts))
-        bounds = run_bounds(digests, sizes)
-        lists = {"counts": as_lists(counts, bounds), "shingles": as_lists(shingles, bounds)}
-        return pa.table({"digest": digests[bounds[:-1]], "size": sizes[bounds[:-1]]} | lists)
-
-    parcel = "bucket bigint, shingles array<bigint>, digests array<bigint>, sizes array<int>, runs array<int>"
-    ranked = F.flatten(F.transform("parts", lambda part: F.arrays_zip(part["counts"], part["shingles"])))
-    return (
-        spread(texts.mapInArrow(pack, parcel), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count, "digest bigint, size bigint, counts array<bigint>, shingles array<bigint>")
-        .groupBy(*_SET)
-        .agg(F.collect_list(F.struct("counts", "shingles")).alias("parts"))
-        .select(*_SET, F.sort_array(ranked)["shingles"].alias("shingles"))
-    )
+        entries = pc.list_flatten(parcels["entries"]).to_numpy()
+        _, kinds, times = np.unique(entries & ~_SET_NO, return_inverse=True, return_counts=True)
+        known = _hot_counts(entries, hot)
+        counts = np.where(known > 0, known, times[kinds]).clip(max=2**31 - 1).astype(np.int32)
+        bounds = bounds_of(counts > 1)[bounds_of(pc.list_value_length(parcels["entries"]).to_numpy())]
+        shared = {"entries": as_lists(entries[counts > 1], bounds), "counts": as_lists(counts[counts > 1], bounds)}
+        return pa.table({"home": parcels["home"]} | shared).filter(np.diff(bounds) > 0)
+
+    def receive(parcels: pa.Table, residents: pa.Table) -> pa.Table:
+        entries, counts = (pc.list_flatten(parcels[name]).to_numpy() for name in ("entries", "counts"))
+        residents = residents.select(["node", "size"]).sort_by("node")
+        shingles = entries[np.lexsort((entries, counts, entries & _SET_NO))] & ~_SET_NO
+        bounds = bounds_of(np.bincount(entries & _SET_NO, minlength=len(residents)))
+        least_overlap = (percent * residents["size"].to_numpy() + 99) // 100
+        lengths = np.maximum(np.diff(bounds) - least_overlap + 1, 0)
+        prefix = as_lists(shingles[ranges(bounds[:-1], lengths)], bounds_of(lengths))
+        sets = residents.append_column("shingles", as_lists(shingles, bounds)).append_column("prefix", prefix)
+        return sets.filter(lengths > 0)
+
+    def at_home(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+        residents = nodes.select(F.pmod(F.xxhash64("node"), F.lit(homes)).alias("home"), "node", "size")
+        rows, residents = spread_together(rows, residents, ["home"])
+        return rows.groupBy("home").cogroup(residents.groupBy("home")).applyInArrow(function, schema)
+
+    housed = texts.withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(homes)))
+    sent = spread(at_home(housed, send, "bucket bigint, home bigint, entries array<bigint>"), "bucket")
+    counted = sent.groupBy("bucket").applyInArrow(count, "home bigint, entries array<bigint>, counts array<int>")
+    # Storing what little comes back frees the two large shuffles.
+    shared = materialize(counted)
+    return at_home(shared, receive, "node bigint, size bigint, shingles array<bigint>, prefix array<bigint>")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
