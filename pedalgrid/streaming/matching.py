@@ -193,7 +193,8 @@ class MatchingService(MatchingStream):
 class ArrivalMatcher(MatchingService):
     """Matches in the order in which messages arrive, so that neither a lagging partition nor a wrong clock delays it.
 
-    A recorded stream states ``arrived_ts`` and ``delivery_no``. In a live one, a micro-batch arrives all at once.
+    A recorded stream states ``arrived_ts`` and ``delivery_no``. In a live one, a micro-batch arrives all at once and
+    none of it is held back.
     """
 
     idle_seconds = 0.0
@@ -205,7 +206,7 @@ class ArrivalMatcher(MatchingService):
     def prepare(self, topic_messages: DataFrame) -> DataFrame:
         if "arrived_ts" not in topic_messages.columns:
             arrival = {"arrived_ts": clock.now(), "delivery_no": F.lit(0).cast("bigint")}
-            topic_messages = topic_messages.withColumns(arrival)
+            topic_messages, self.last_batch_from = topic_messages.withColumns(arrival), -clock.FOREVER
         return super().prepare(topic_messages).withColumns({"broker_ts": F.col("ts"), "ts": F.col("arrived_ts")})
 
 

@@ -25,7 +25,7 @@ def test_files_flow_through_the_matcher_to_the_map(spark, tmp_path):
     topics = f"{tmp_path}/topics"
 
     def run(*arguments):
-        cli.main([*arguments, "--state", f"{tmp_path}/state/{arguments[1]}", "--once", "--flush"])
+        cli.main([*arguments, "--state", f"{tmp_path}/state/{arguments[1]}", "--once"])
 
     for _ in range(2):
         run("ingest", "locations", f"{tmp_path}/locations", "bikes-locations", topics)
