@@ -5,7 +5,9 @@ finds in one step per byte. Phrases times the logarithm of the labelled text's l
 entropy. The language with the least wins.
 """
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +32,19 @@ _LETTERS = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in r
 
 
 class Automaton(NamedTuple):
-    """One language. ``steps[state + symbols[byte]]`` is twice the next state, plus 1 if a new phrase starts."""
+    """One language. ``steps[state + symbols[byte]]`` is twice the next state, plus 1 if a new phrase starts.
+
+    Most steps restart at the root, so the table travels compressed to a small part of its size.
+    """
 
     lang: str
     sample_bytes: int
     symbols: bytes
     steps: bytes
 
+    def table(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.steps), "<i4")
+
 
 def learn_languages(
     labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, total_sample_bytes: int = TOTAL_SAMPLE_BYTES
@@ -81,8 +89,9 @@ def identify_languages(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Automaton(*fields) for fields in model.value]
+        table_of = cache(Automaton.table)
         for slab in slabs(batches):
-            yield pa.record_batch({"doc_id": slab["doc_id"]} | _verdicts(slab["text"], known))
+            yield pa.record_batch({"doc_id": slab["doc_id"]} | _verdicts(slab["text"], known, table_of))
 
     schema = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(predict, schema)
@@ -135,10 +144,12 @@ def _automaton(lang: str, sample: np.ndarray) -> Automaton:
     steps = np.where(targets > 0, targets, targets[0] + 1)
     steps[0] |= 1
     steps[:, _PADDING] = 0
-    return Automaton(lang, len(sample), symbols.tobytes(), steps.tobytes())
+    return Automaton(lang, len(sample), symbols.tobytes(), zlib.compress(steps.tobytes()))
 
 
-def count_phrases(codes: np.ndarray, bounds: np.ndarray, automata: list[Automaton]) -> np.ndarray:
+def count_phrases(
+    codes: np.ndarray, bounds: np.ndarray, automata: list[Automaton], table_of: Callable = Automaton.table
+) -> np.ndarray:
     """How many phrases each text (rows) needs in each language (columns)."""
     lengths = np.diff(bounds)
     block_bounds = bounds_of(-(-lengths // _BLOCK))
@@ -148,7 +159,7 @@ def count_phrases(codes: np.ndarray, bounds: np.ndarray, automata: list[Automato
 
     phrases = np.empty((len(lengths), len(automata)), np.int64)
     for column, automaton in enumerate(automata):
-        steps = np.frombuffer(automaton.steps, "<i4")
+        steps = table_of(automaton)
         first, *rest = np.frombuffer(by_step.translate(automaton.symbols), np.uint8).reshape(_BLOCK, -1)
         step, count = steps.take(first), np.ones(block_bounds[-1], np.int32)
         for symbols in rest:
@@ -158,12 +169,13 @@ def count_phrases(codes: np.ndarray, bounds: np.ndarray, automata: list[Automato
     return phrases
 
 
-def _verdicts(texts: pa.Array, automata: list[Automaton]) -> dict[str, pa.Array]:
+def _verdicts(texts: pa.Array, automata: list[Automaton], table_of: Callable) -> dict[str, pa.Array]:
     decided = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False) & bool(automata)
     winner, score, entropy = np.full(len(texts), len(automata)), np.zeros(len(texts)), np.zeros(len(texts))
     if decided.any():
         codes, bounds = _letters(texts.filter(decided))
-        bits = count_phrases(codes, bounds, automata) * np.log2([each.sample_bytes + 1 for each in automata])
+        phrases = count_phrases(codes, bounds, automata, table_of)
+        bits = phrases * np.log2([each.sample_bytes + 1 for each in automata])
         least = bits.min(axis=1, keepdims=True)
         winner[decided], entropy[decided] = bits.argmin(axis=1), least[:, 0] / np.diff(bounds)
         # The noise in a sum of code lengths grows with its square root.
