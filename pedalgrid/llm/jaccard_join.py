@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.llm import corpus
-from pedalgrid.llm.linking import similar_components
+from pedalgrid.llm.linking import similar_components, similar_pairs
 from pedalgrid.llm.words import (
     as_lists,
     bounds_of,
@@ -59,6 +59,37 @@ def jaccard_components(
 
     Shingles seen in at least ``hot_sets`` sets are salted while counting, which does not change the result.
     """
+    members, nodes, sets, postings = _indexed(docs, shingle_words, percent, hot_sets)
+    labelled = nodes.join(similar_components(sets, postings, percent), "node", "left")
+    return members.join(labelled, _SET, "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
+    )
+
+
+@corpus.stored
+def jaccard_links(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, hot_sets: int = HOT_SETS
+) -> DataFrame:
+    """The links behind :func:`jaccard_components`, each once: ``doc_id``, a smaller ``other_id`` and their ``jaccard``.
+
+    Documents with equal sets form a class, which the least id represents. Each other member has one link, to that
+    representative, with a similarity of 1. All further links are between representatives, and none of those is left
+    out, so n different near copies of one text give about n * n / 2 rows; to remove them, the components are enough.
+    Repeated rows count once. Rows without an id or without words have no links.
+    """
+    members, nodes, sets, postings = _indexed(docs, shingle_words, percent, hot_sets)
+    copies = members.join(nodes, _SET).where("doc_id > node").select("doc_id", "node", F.lit(1.0)).distinct()
+    return copies.union(similar_pairs(sets, postings, percent)).toDF("doc_id", "other_id", "jaccard")
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """Keep one row of the document with the least id in each component, with all its columns."""
+    firsts = jaccard_components(docs, **options).where("doc_id = component_id")
+    return corpus.only(docs.dropDuplicates(["doc_id"]), firsts)
+
+
+def _indexed(docs: DataFrame, shingle_words: int, percent: int, hot_sets: int) -> tuple[DataFrame, ...]:
+    """Each document's set, each distinct set's ``node``, the sets that may have a partner, and their postings."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = corpus.texts(docs)
@@ -74,16 +105,7 @@ def jaccard_components(
         .select("group", "size", "shared", F.posexplode("prefix").alias("place", "bucket"))
         .selectExpr("bucket", "group", "size", "shared - place AS reach")
     )
-    labelled = nodes.join(similar_components(sets, postings, percent), "node", "left")
-    return members.join(labelled, _SET, "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of the document with the least id in each component, with all its columns."""
-    firsts = jaccard_components(docs, **options).where("doc_id = component_id")
-    return corpus.only(docs.dropDuplicates(["doc_id"]), firsts)
+    return members, nodes, sets, postings
 
 
 def _sets(batches: Iterable[pa.RecordBatch], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Components of similar sets, from buckets of candidates.
+"""Components and pairs of similar sets, from buckets of candidates.
 
 Any two sets that share a bucket may be similar, but a bucket of a million near copies must not give all its pairs.
 Sets are therefore first compared with one pivot per bucket, which joins most near copies in a linear number of
@@ -49,14 +49,42 @@ def similar_components(sets: DataFrame, postings: DataFrame, percent: int, few_s
     return labels if last.isEmpty() else _least_labels([*links, last])
 
 
+def similar_pairs(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Each link behind :func:`similar_components` once: the greater node ``a``, the other ``b``, and their ``jaccard``.
+
+    Of two linked groups the smaller is strong, so the many entries that merely share a passage never meet each other.
+    """
+    in_order = F.expr("x.size < y.size OR (x.size = y.size AND x.group <= y.group)")
+    group_pairs = materialize(
+        postings.where(_strong(percent))
+        .alias("x")
+        .join(postings.alias("y"), _within_reach(percent) & in_order)
+        .selectExpr("x.group AS one", "y.group AS other")
+        .distinct()
+    )
+    members = sets.select("group", "node")
+    half_way = materialize(group_pairs.join(members.toDF("one", "a"), "one"))
+    pairs = half_way.join(members.toDF("other", "b"), "other").where("one <> other OR a > b")
+    return _similar(pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b"), sets, percent)
+
+
 def _enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
     return (100 + percent) * overlap.cast("bigint") >= percent * (size.cast("bigint") + other_size)
 
 
-def _promising(percent: int) -> Column:
+def _strong(percent: int) -> Column:
+    """Whether an entry can reach a partner of its own size."""
+    return _enough(F.col("reach"), F.col("size"), F.col("size"), percent)
+
+
+def _within_reach(percent: int) -> Column:
     """The length and position filter on two entries ``x`` and ``y`` of a bucket."""
-    within_reach = _enough(F.least("x.reach", "y.reach"), F.col("x.size"), F.col("y.size"), percent)
-    return (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & within_reach
+    reach = F.least("x.reach", "y.reach")
+    return (F.col("x.bucket") == F.col("y.bucket")) & _enough(reach, F.col("x.size"), F.col("y.size"), percent)
+
+
+def _promising(percent: int) -> Column:
+    return (F.col("x.component") != F.col("y.component")) & _within_reach(percent)
 
 
 def _first_pairs(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
@@ -80,9 +108,7 @@ def _unsettled(members: DataFrame, postings: DataFrame, percent: int) -> tuple[D
     component, and ``strong`` if it can reach a partner of its own size; of two linked entries, the smaller is strong.
     """
     units = members.groupBy("group", "component").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    size = F.col("size")
-    entries = postings.join(units, "group").withColumn("strong", _enough(F.col("reach"), size, size, percent))
-    entries = materialize(entries)
+    entries = materialize(postings.join(units, "group").withColumn("strong", _strong(percent)))
     buckets = materialize(
         entries.groupBy("bucket", "component")
         .agg(F.sum("n").alias("n"), F.max("strong").alias("strong"))
@@ -113,15 +139,16 @@ def _remaining_pairs(entries: DataFrame, members: DataFrame, percent: int) -> Da
     return group_pairs.join(by_unit.toDF("one", "a"), "one").join(by_unit.toDF("other", "b"), "other").select("a", "b")
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sets.select("node", "size", "shingles").toDF(side, f"size_{side}", f"shingles_{side}"), side)
+    overlap, size_a, size_b = F.size(F.array_intersect("shingles_a", "shingles_b")), F.col("size_a"), F.col("size_b")
+    jaccard = overlap / (size_a + size_b - overlap)
+    return pairs.where(_enough(overlap, size_a, size_b, percent)).select("a", "b", jaccard.alias("jaccard"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    content = sets.select("node", "size", "shingles")
-    both = (
-        pairs.distinct()
-        .join(content.toDF("a", "size_a", "shingles_a"), "a")
-        .join(content.toDF("b", "size_b", "shingles_b"), "b")
-    )
-    overlap = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return materialize(both.where(_enough(overlap, F.col("size_a"), F.col("size_b"), percent)).select("a", "b"))
+    return materialize(_similar(pairs.distinct(), sets, percent).select("a", "b"))
 
 
 def _least_labels(links: list[DataFrame]) -> DataFrame:

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import pytest
 
 from pedalgrid.llm import jaccard_join, linking
@@ -38,8 +40,24 @@ def test_odd_rows_against_all_pairs(spark, percent, hot_sets):
     assert_same(rows_of(result), expected)
 
 
-def test_no_rows(spark):
-    assert rows_of(jaccard_join.jaccard_components(table(spark, []))) == []
+@pytest.mark.parametrize(("percent", "hot_sets"), [(80, 500), (55, 5)])
+def test_links_against_all_pairs(spark, percent, hot_sets):
+    docs, firsts, expected = _corpus(), {}, []
+    for id_, own in sorted({(row["doc_id"], frozenset(shingles_of(row["text"]))) for row in identified(docs)}):
+        if own and firsts.setdefault(own, id_) < id_:
+            expected.append({"doc_id": id_, "other_id": firsts[own], "jaccard": 1.0})
+    for earlier, later in combinations(firsts, 2):
+        common = len(earlier & later)
+        union = len(earlier) + len(later) - common
+        if 100 * common >= percent * union:
+            expected.append({"doc_id": firsts[later], "other_id": firsts[earlier], "jaccard": common / union})
+    assert {row["jaccard"] for row in expected} > {0.8, 1.0}
+    assert_same(rows_of(jaccard_join.jaccard_links(table(spark, docs), percent=percent, hot_sets=hot_sets)), expected)
+
+
+@pytest.mark.parametrize("join", [jaccard_join.jaccard_components, jaccard_join.jaccard_links])
+def test_no_rows(spark, join):
+    assert rows_of(join(table(spark, []))) == []
 
 
 def _link_one_bucket(spark, monkeypatch, sets: dict, **options) -> tuple[dict, int]:
