@@ -8,7 +8,7 @@ counts as empty, long texts are read whole, rows without ``doc_id`` go, and no r
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalgrid.llm import corpus, decontamination, jaccard_join, mixing, quality, token_shards
-from pedalgrid.sources.folders import fresh_folder, materialize
+from pedalgrid.sources.folders import FileSystem, fresh_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_documents(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Store every row, repeats included, as indexed token ids, and report each one's place as read from the files."""
-    return token_shards.encode_and_read_back(docs)
+    return token_shards.encode_and_read_back(docs, folder)
 
 
 STAGES = [
@@ -45,9 +45,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored as Parquet in the shared folder."""
-    docs, folder = corpus.read(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing their results in ``output`` or in a new folder in the shared one.
+
+    Each stage leaves Parquet in ``<stage>/rows``, and the last its token files in ``<stage>/shards``. A stage's folder
+    appears whole or not at all, and a run into the same ``output`` skips the stages that are there. That resumes an
+    interrupted run; changed input needs a new ``output``.
+    """
+    output = output or fresh_folder(spark, "corpus")
+    docs, files = corpus.read(spark, sf_dir, "documents"), FileSystem(spark, output)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if not files.exists(f"{output}/{name}"):
+            staging = files.claim(output, "staging")
+            options = {"folder": f"{staging}/shards"} if stage is write_token_ids else {}
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir, **options).write.parquet(f"{staging}/rows")
+            files.move(staging, f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}/rows")
     return docs
