@@ -1,9 +1,11 @@
+import zlib
 from collections import Counter
 from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from pedalgrid.llm.token_shards import TokenShards
 from pedalgrid.sources.folders import materialize
 from tests.llm.prose import Writer, store, table, with_odd_rows, words_of
 from tests.llm.test_token_shards import encoded
@@ -47,6 +49,24 @@ def test_each_stage_takes_effect_and_keeps_all_columns(spark, tmp_path, planted)
     assert_same(tokens, encoded(kept[-1]))
 
 
+def test_an_interrupted_run_resumes_and_leaves_its_token_files(spark, tmp_path, monkeypatch, planted):
+    def crash(*_):
+        raise InterruptedError
+
+    folder, output, stages = store(tmp_path / "tables", **planted), f"{tmp_path}/out", corpus_pipeline.STAGES
+    crashing = [(name, crash) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + crashing[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + stages[2:])
+    result = rows_of(corpus_pipeline.run(spark, folder, output))
+
+    assert_same(result, encoded(rows_of(spark.read.parquet(f"{output}/source_mixing/rows"))))
+    assert set() < {row["doc_id"] for row in result} & set(range(346)) <= CLEAN
+    shards = TokenShards.open(f"{output}/token_id_output/shards")
+    assert all(zlib.crc32(shards.get(row["doc_id"], row["copy"]).astype("<u4")) == row["ids_crc32"] for row in result)
+
+
 def test_no_rows_pass_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, store(tmp_path))
     assert result.columns[:4] == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
