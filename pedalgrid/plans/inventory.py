@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo, wire
@@ -92,18 +92,35 @@ def inventory_after(changes: DataFrame, batch_id: int) -> DataFrame:
     return last.where("change_type <> 'delete'").selectExpr("bike_id", "new_lat AS lat", "new_lon AS lon")
 
 
-def inventory_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _one_date(rows: DataFrame, day: date) -> tuple[DataFrame, Column]:
+    """A timeline with each bike's past reduced to its last row and its future left out, and that date's batches."""
+    opening = timeline.last_rows(rows.where(F.col("ts") < day))
+    during = rows.where((F.col("ts") >= day) & (F.col("ts") < day + timedelta(days=1)))
+    per_day = clock.DAY // clock.BATCH
+    first = (day - date(1970, 1, 1)).days * per_day
+    return opening.union(during), F.col("batch_id").between(first, first + per_day - 1)
+
+
+def inventory_change_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, only_date: str | None = None
+) -> DataFrame:
     """Append the changes to the free bikes to a history from which any past inventory can be rebuilt.
 
     Changes that the history holds already aren't added again. Where further rows have since altered a batch, a
     correction is appended that supersedes or withdraws the stored change.
+
+    With ``only_date``, just that date's changes are computed, compared and returned. Earlier rows are scanned for each
+    bike's last, but not sorted. A late row also alters its bike's next change, so run the dates from its own onwards.
     """
-    changes = changes_per_batch(timeline.read(spark, data_dir))
+    rows, wanted = timeline.read(spark, data_dir).drop("user_id"), F.lit(True)
+    if only_date:
+        rows, wanted = _one_date(rows, date.fromisoformat(only_date))
+    changes = changes_per_batch(rows).where(wanted)
     latest = partial(last_per_key, keys=["batch_id", "bike_id"], order=["run_no"])
     history = MergedTable(spark, Output(spark, output).path("history"), _CHANGE, latest)
 
     def current() -> DataFrame:
-        return history.read().where("change_type IS NOT NULL").select(*changes.columns)
+        return history.read().where(wanted).where("change_type IS NOT NULL").select(*changes.columns)
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("batch_id", "bike_id", F.struct(*changes.columns[2:]).alias(name))

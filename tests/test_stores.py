@@ -84,6 +84,16 @@ def test_change_feed_written_again_adds_nothing(data, tmp_path):
     assert len(list(tmp_path.glob("history/*/version=*"))) == bool(first)
 
 
+def test_change_feed_written_date_by_date_equals_one_run(data, tmp_path):
+    feed = partial(data.run, inventory.inventory_change_feed, output=str(tmp_path))
+    days = {str(row["ts"].date()) for name in ("bike_locations", "match_notices") for row in data.table(name)}
+    by_date = [row for day in sorted(days, reverse=True) for row in feed(only_date=day)]
+    assert_same(by_date, data.sql(inventory_sql.INVENTORY_CHANGE_FEED))
+    versions = set(tmp_path.glob("history/*/version=*"))
+    assert_same(feed(), by_date)
+    assert set(tmp_path.glob("history/*/version=*")) == versions
+
+
 def test_change_feed_rebuilds_a_past_inventory(data):
     changes, end_of_batch = inventory.changes_per_batch(timeline.read(data.spark, data.folder)), at(604.999999)
     ((_, bikes),) = loops.fleet_over_time(data, [end_of_batch])
