@@ -5,6 +5,7 @@ with that tile's items, so neither a dense city nor a probe far from everything
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,6 +21,8 @@ TILE_CAPACITY = 10_000
 _VISITS_PER_TASK = 20_000
 _WIDENING = 16
 _PROBES_AT_ONCE = 64
+_PROBES_PER_ERA = 1_024
+_FIRST_LOOK = 128
 _PROBE = ["probe_id", "zone", "lat", "lon", "tick", "wanted"]
 _FOUND = "probe_id bigint, wanted bigint, item_id bigint, item_lat double, item_lon double, distance double"
 
@@ -58,21 +61,48 @@ def nearest(probes: DataFrame, tiles: Tiles, reach: float = math.inf) -> DataFra
     return reduce(DataFrame.unionByName, settled).drop("wanted")
 
 
-def _distance_tables(probes: Arrays, items: Arrays):
-    """Yield a few probes, the items present around their time, and the distances, infinite where not visible."""
-    probes = take(probes, np.argsort(probes["tick"]))
-    for start in range(0, len(probes["tick"]), _PROBES_AT_ONCE):
-        few = take(probes, slice(start, start + _PROBES_AT_ONCE))
-        near = take(items, (items["since"] <= few["tick"][-1]) & (items["until"] > few["tick"][0]))
-        tick, reach = few["tick"][:, None], few["reach"][:, None]
-        distance = DEGREES.between(few["lat"][:, None], few["lon"][:, None], near["lat"], near["lon"])
-        distance[(near["since"] > tick) | (near["until"] <= tick) | (distance > reach)] = np.inf
-        yield few, near, distance
+def _huddles(probes: Arrays) -> Iterator[Arrays]:
+    """A few probes at a time that are close in time and on the map: eras are cut into strips, and those into boxes."""
+    eras = np.searchsorted(np.sort(probes["tick"]), probes["tick"]) // _PROBES_PER_ERA
+    by_lat = np.lexsort((probes["lat"], eras))
+    for era in np.split(by_lat, np.flatnonzero(np.diff(eras[by_lat])) + 1):
+        for strip in np.array_split(era, math.ceil(math.sqrt(len(era) / _PROBES_AT_ONCE))):
+            by_lon = strip[np.argsort(probes["lon"][strip])]
+            for box in np.array_split(by_lon, math.ceil(len(strip) / _PROBES_AT_ONCE)):
+                yield take(probes, box)
+
+
+def _distances(few: Arrays, items: Arrays) -> np.ndarray:
+    """From each probe to each item, infinite where the item is absent or out of reach."""
+    tick, reach = few["tick"][:, None], few["reach"][:, None]
+    distance = DEGREES.between(few["lat"][:, None], few["lon"][:, None], items["lat"], items["lon"])
+    distance[(items["since"] > tick) | (items["until"] <= tick) | (distance > reach)] = np.inf
+    return distance
+
+
+def _worth_measuring(few: Arrays, items: Arrays) -> Arrays:
+    """The items that a huddle might choose.
+
+    The items closest to its bounding box show how far any probe has to look at most. Whatever is farther from the box
+    than that is farther from every probe.
+    """
+    present = np.flatnonzero((items["since"] <= few["tick"].max()) & (items["until"] > few["tick"].min()))
+    most = few["wanted"].max()
+    if len(present) > 2 * (most + _FIRST_LOOK):
+        lat, lon = items["lat"][present], items["lon"][present]
+        in_box = lat.clip(few["lat"].min(), few["lat"].max()), lon.clip(few["lon"].min(), few["lon"].max())
+        gap = DEGREES.between(*in_box, lat, lon)
+        closest = present[np.argpartition(gap, most + _FIRST_LOOK)[: most + _FIRST_LOOK]]
+        enough = np.partition(_distances(few, take(items, closest)), most - 1)[:, most - 1]
+        present = present[gap <= np.minimum(enough, few["reach"]).max()]
+    return take(items, present)
 
 
 def _nearest_in_tile(probes: Arrays, items: Arrays) -> Arrays:
     pieces = []
-    for few, near, distance in _distance_tables(probes, items):
+    for few in _huddles(probes):
+        near = _worth_measuring(few, items)
+        distance = _distances(few, near)
         most = min(few["wanted"].max(), distance.shape[1])
         bound = np.partition(distance, most - 1)[:, [most - 1]] if most else 0.0
         probe, item = np.nonzero((distance <= bound) & (distance < np.inf))
