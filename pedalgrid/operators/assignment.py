@@ -125,7 +125,7 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
 
 def _serve_in_passes(routed: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes, block: int) -> DataFrame:
     """The claim of each item's holder. A pass stores only the requests that it served or displaced."""
-    depth = finest = len(tiles.levels)
+    depth = finest = max((tile.count("/") for tile in tiles.boxes["tile"]), default=0) or 1
     blocks = materialize(_blocks(_with_area(routed if is_small(routed) else materialize(routed), finest), block))
     routes = first_routes = blocks.select(*routed.columns)
     wider_routes, claims, recent, waited_before = routes.limit(0), [empty(routed.sparkSession, _PROPOSAL)], [], math.inf
@@ -199,7 +199,8 @@ def _propose(blocks: DataFrame, tiles: Tiles, claims: DataFrame, rule: Rule, siz
         .selectExpr("block", "item_id", "lat", "lon", "since", "until", f"coalesce(holder, {_NOBODY}) AS holder")
     )
     if tiles.size > sizes.pool:
-        pool_sizes = visited.join(tiles.levels[-1], "tile").groupBy("block").agg(F.sum("size").alias("size"))
+        tile_sizes = tiles.items.groupBy("tile").agg(F.count("*").alias("size"))
+        pool_sizes = visited.join(tile_sizes, "tile").groupBy("block").agg(F.sum("size").alias("size"))
         pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
     return per_group_pair(askers, pools, ["block"], partial(_proposals, rule), _PROPOSAL)
 

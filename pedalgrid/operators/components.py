@@ -3,7 +3,7 @@
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalgrid.operators.grouped import Arrays, per_group
@@ -44,6 +44,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return labels
 
 
+def components_by_tile(links: DataFrame) -> DataFrame:
+    """:func:`connected_components` of links that come in bounded groups of neighbours, named by ``tile``.
+
+    Each tile is first reduced to its own connected pieces, which leaves only the ties between pieces to contract.
+    """
+    node_type = links.schema["a"].dataType.simpleString()
+    local = per_group(links, ["tile"], _label, f"node {node_type}, component {node_type}")
+    pieces = materialize(local.withColumn("piece", F.min("component").over(Window.partitionBy("node"))).distinct())
+    joined = connected_components(pieces.selectExpr("component AS a", "piece AS b")).toDF("piece", "component")
+    labelled = salted_join(pieces.where("component = piece").drop("component"), joined, ["piece"], "left")
+    return labelled.selectExpr("node", "coalesce(component, piece) AS component")
+
+
 def _label(links: Arrays) -> Arrays:
     nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
     a, b = np.split(ends, 2)

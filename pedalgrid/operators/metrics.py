@@ -1,16 +1,14 @@
-"""Ways to measure distance, each as a lower bound for Spark to prune tiles with and exactly for use in tasks."""
+"""Ways to measure distance, each exactly and as a lower bound to prune tiles with."""
 
 import math
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def _outside(value: str, low: str, high: str) -> Column:
-    return F.greatest(F.col(low) - F.col(value), F.col(value) - F.col(high), F.lit(0.0))
+def _outside(value, low, high) -> np.ndarray:
+    return np.maximum(np.maximum(low - value, value - high), 0.0)
 
 
 class Degrees:
@@ -20,10 +18,10 @@ class Degrees:
         north, east = other_lat - lat, other_lon - lon
         return np.sqrt(north * north + east * east)
 
-    def to_box(self) -> Column:
-        """No point in the box ``south``, ``north``, ``west``, ``east`` is nearer than this to ``lat``, ``lon``."""
-        north, east = _outside("lat", "south", "north"), _outside("lon", "west", "east")
-        return F.sqrt(north * north + east * east)
+    def to_box(self, lat, lon, south, north, west, east) -> np.ndarray:
+        """No point in the box is nearer than this to ``lat``, ``lon``."""
+        up, across = _outside(lat, south, north), _outside(lon, west, east)
+        return np.sqrt(up * up + across * across)
 
     def latitude_span(self, distance: float) -> float:
         """No point within this distance differs by more degrees of latitude, rounding included."""
@@ -38,13 +36,13 @@ class Metres(Degrees):
         haversine = north * north + np.cos(np.radians(lat)) * np.cos(np.radians(other_lat)) * east * east
         return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1.0)))
 
-    def to_box(self) -> Column:
-        other_way = 360 - F.greatest(F.col("east") - F.col("lon"), F.col("lon") - F.col("west"))
-        north = F.sin(F.radians(_outside("lat", "south", "north")) / 2)
-        east = F.sin(F.radians(F.least(_outside("lon", "west", "east"), other_way)) / 2)
-        narrowest = F.cos(F.radians(F.greatest(F.abs("south"), F.abs("north"))))
-        haversine = north * north + F.cos(F.radians("lat")) * narrowest * east * east
-        return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)) * (1 - 1e-9)))
+    def to_box(self, lat, lon, south, north, west, east) -> np.ndarray:
+        other_way = 360 - np.maximum(east - lon, lon - west)
+        up = np.sin(np.radians(_outside(lat, south, north)) / 2)
+        across = np.sin(np.radians(np.minimum(_outside(lon, west, east), other_way)) / 2)
+        narrowest = np.cos(np.radians(np.maximum(np.abs(south), np.abs(north))))
+        haversine = up * up + np.cos(np.radians(lat)) * narrowest * across * across
+        return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1.0) * (1 - 1e-9)))
 
     def latitude_span(self, distance: float) -> float:
         return math.degrees(distance / EARTH_RADIUS_M) + 1e-6

@@ -5,117 +5,121 @@ An *item* stands at ``lat``, ``lon`` for the ticks ``since <= tick < until``; ty
 
 A fixed grid would put a whole city centre into one cell. Here any tile that holds more than ``capacity`` items is
 cut again: by time while few items would lie across a cut, otherwise by place, and by id if all stand at one
-spot. Each step is an aggregate and a join, and leaves a table of that level's tiles with their bounding boxes.
+spot. Each step is an aggregate and a join over the items of the crowded tiles. The tiles' bounding boxes, one row for
+thousands of items, are handed to the tasks, so that a probe learns its tiles without a join or a sort.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalgrid.functions.clock import FOREVER
+from pedalgrid.operators.boxes import EDGES, nearest_boxes
+from pedalgrid.operators.grouped import Arrays, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
-from pedalgrid.operators.skew import salted_join, spread
 from pedalgrid.sources.folders import materialize
 
 ITEM = ["zone", "item_id", "lat", "lon", "since", "until"]
+_BOX = ["tile", "zone", "size", *EDGES, "earliest", "latest", "least_id"]
 _MAX_SIDE = 8
 _MAX_CHILDREN = _MAX_SIDE**2
-# The upper levels have so few tiles that a shuffle by tile would be a shuffle by a handful of keys.
-_MAX_BROADCAST_TILES = 100_000
+_BATCHES_AT_ONCE = 16
+_VISITS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
 class Tiles:
-    """Items with their ``tile``, the tiles of each level from coarse to fine, and the ``size`` of all tiles together.
+    """Items with their ``tile``, and the tiles' :mod:`~pedalgrid.operators.boxes` in the order of their names.
 
     A tile is named by its path, such as ``44:-1/07/12``. An item that lies across a cut in time is in both tiles.
     """
 
     items: DataFrame
-    levels: list[DataFrame]
-    size: int
+    boxes: Arrays
+
+    @property
+    def size(self) -> int:
+        """The size of all tiles together."""
+        return int(self.boxes["size"].sum())
 
     @classmethod
     def build(cls, items: DataFrame, capacity: int) -> "Tiles":
         """Tile ``items``, which are read several times and so should be a stored table."""
-        placed = _at_root(items.selectExpr(*ITEM, "zone AS parent", "since AS first", "until - 1 AS last"))
-        levels = []
-        while True:
-            level = materialize(_describe(placed))
-            count, largest, total = level.agg(F.count("*"), F.max("size"), F.sum("size")).first()
-            levels.append(F.broadcast(level) if count <= _MAX_BROADCAST_TILES else level)
-            if not count or largest <= capacity:
-                return cls(placed.select("tile", *ITEM), levels[1:] or levels, total or 0)
-            placed = _cut(placed, levels[-1].where(F.col("size") > capacity), capacity)
-            if len(levels) > 1:
+        placed = _at_root(items.selectExpr(*ITEM, "since AS first", "until - 1 AS last"))
+        settled, boxes = [], []
+        for depth in count():
+            level = _describe(placed).toArrow()
+            full = level["size"].to_numpy() > capacity
+            boxes.append(level.filter(~full).select(_BOX))
+            if not full.any():
+                settled.append(placed.select("tile", *ITEM))
+                leaves = pa.concat_tables(boxes, promote_options="default").sort_by("tile")
+                return cls(reduce(DataFrame.union, settled), {name: leaves[name].to_numpy() for name in _BOX})
+            crowded = F.broadcast(items.sparkSession.createDataFrame(level.filter(full)))
+            if not full.all():
+                settled.append(placed.join(crowded, "tile", "left_anti").select("tile", *ITEM))
+            placed = _cut(placed, crowded, capacity)
+            if depth:
                 placed = materialize(placed)
 
-    def nearest(self, probes: DataFrame, metric: Degrees = DEGREES, patience: int = 0) -> DataFrame:
-        """Give each probe up to ``width`` near ``tiles`` among those within its ``reach``.
+    def nearest(self, probes: DataFrame, metric: Degrees = DEGREES, patience: int = 0, named: bool = True) -> DataFrame:
+        """Give each probe the ``width`` nearest ``tiles`` within its ``reach``, by name or by their row of ``boxes``.
 
-        Probes also have a unique ``probe_id``. Every item in reach that is in none of these tiles ranks at or after
-        (``horizon``, ``horizon_id``) by distance and id, so whatever is found before that is certain to be the best.
-        With ``patience``, items that appear up to so many ticks later count too.
+        Every item in reach that is in none of these tiles ranks at or after (``horizon``, ``horizon_id``) by distance
+        and id, so whatever is found before that is certain to be the best. With ``patience``, items that appear up to
+        so many ticks later count too.
         """
-        columns = probes.columns
-        by_nearness = Window.partitionBy("probe_id").orderBy("gap", "gap_id", "tile")
-        frontier = _at_root(spread(probes, "probe_id")).selectExpr("*", "0D AS gap", "0L AS gap_id")
-        for level in self.levels:
-            # A row without a tile stands for everything passed over, and keeps the least distance of that.
-            found, passed_over = F.col("child").isNotNull(), F.col("tile").isNull()
-            frontier = (
-                _join_children(frontier, level, metric, patience)
-                .select(
-                    *columns,
-                    F.col("child").alias("tile"),
-                    F.when(found, metric.to_box()).when(passed_over, F.col("gap")).otherwise(math.inf).alias("gap"),
-                    F.coalesce("least_id", "gap_id").alias("gap_id"),
-                )
-                .withColumn("place", F.row_number().over(by_nearness))
-                .where(F.col("place") <= F.col("width") + 1)
-                .withColumn("tile", F.when(F.col("place") <= F.col("width"), F.col("tile")))
-            )
-        has_tile = F.col("tile").isNotNull()
-        return (
-            frontier.groupBy(*columns)
-            .agg(
-                F.sort_array(F.collect_list(F.when(has_tile, F.struct("place", "tile"))))["tile"].alias("tiles"),
-                F.min(F.when(~has_tile, F.struct("gap", "gap_id"))).alias("unseen"),
-            )
-            .select(
-                *columns,
-                "tiles",
-                F.coalesce("unseen.gap", F.lit(math.inf)).alias("horizon"),
-                F.coalesce("unseen.gap_id", F.lit(0)).alias("horizon_id"),
-            )
-        )
+        added = StructType.fromDDL(f"tiles array<{'string' if named else 'int'}>, horizon double, horizon_id bigint")
+        locate = partial(_locate, self.boxes, metric, patience, named)
+        return probes.mapInArrow(locate, StructType([*probes.schema, *added]))
 
     def share_out(self, visits: DataFrame, per_share: int) -> tuple[DataFrame, DataFrame]:
         """Visits and items, keyed by (``tile``, ``share``) so that a popular tile is worked on by many tasks."""
         shares = visits.groupBy("tile").agg(F.ceil(F.count("*") / per_share).cast("int").alias("shares"))
-        dealt = salted_join(visits, shares, ["tile"]).withColumn("share", F.pmod(F.hash("probe_id"), "shares"))
+        shares = F.broadcast(materialize(shares))
+        dealt = visits.join(shares, "tile").withColumn("share", F.pmod(F.hash("probe_id"), "shares"))
         copied = self.items.join(shares, "tile").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
         return dealt.drop("shares", "zone"), copied.drop("shares", "zone")
 
 
+def _locate(
+    boxes: Arrays, metric: Degrees, patience: int, named: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    names, least_ids = pa.array(boxes["tile"], pa.string()), np.append(boxes["least_id"], 0)
+    in_zone = pd.Series(boxes["zone"]).groupby(boxes["zone"]).indices
+    while several := list(islice(batches, _BATCHES_AT_ONCE)):
+        table = pa.Table.from_batches(several).combine_chunks()
+        probes = {name: table[name].to_numpy() for name in ("lat", "lon", "tick", "reach")}
+        kinds = table.select(["zone", "width"]).to_pandas()
+        kinds["placed"] = np.isfinite(probes["lat"] + probes["lon"] + probes["tick"])
+        for (zone, width, placed), alike in kinds.groupby(list(kinds), dropna=False).indices.items():
+            among = in_zone[zone] if placed and zone in in_zone else np.arange(0)
+            wanted = min(int(width), len(among)) + 1
+            for rows in np.array_split(alike, len(alike) * wanted // _VISITS_AT_ONCE + 1):
+                numbers, gaps = nearest_boxes(take(probes, rows), boxes, among, wanted, metric, patience)
+                found = gaps[:, :-1] < np.inf
+                tiles, ends = pa.array(numbers[:, :-1][found]), np.append(0, found.sum(1).cumsum())
+                added = {
+                    "tiles": pa.ListArray.from_arrays(ends.astype(np.int32), names.take(tiles) if named else tiles),
+                    "horizon": pa.array(gaps[:, -1]),
+                    "horizon_id": pa.array(least_ids[numbers[:, -1]]),
+                }
+                yield from pa.table(dict(zip(table.column_names, table.take(rows).columns)) | added).to_batches()
+
+
 def _at_root(rows: DataFrame) -> DataFrame:
     # Behind a generator even a constant zone stays a join key, so the first level is a hash join like the others.
     return rows.withColumn("tile", F.explode(F.array("zone")))
 
 
-def _join_children(frontier: DataFrame, level: DataFrame, metric: Degrees, patience: int) -> DataFrame:
-    """Step from each row's tile to those of its at most ``_MAX_CHILDREN`` children that are in reach at its time."""
-    children = level.select(
-        "parent", F.col("tile").alias("child"), "south", "north", "west", "east", "earliest", "latest", "least_id"
-    )
-    # Rows without a tile get keys of their own, or they would all meet in one partition.
-    key = F.coalesce("tile", F.concat(F.lit("/"), F.col("probe_id").cast("string")))
-    present = (F.col("earliest") <= F.col("tick") + patience) & (F.col("tick") <= F.col("latest"))
-    return frontier.join(children, (key == F.col("parent")) & present & (metric.to_box() <= F.col("reach")), "left")
-
-
 def _describe(placed: DataFrame) -> DataFrame:
     lasting = f"last = {FOREVER - 1}"
     measures = [
@@ -136,7 +140,7 @@ def _describe(placed: DataFrame) -> DataFrame:
         "min(item_id) AS least_id",
         "max(item_id) AS greatest_id",
     ]
-    return placed.groupBy("tile", "parent").agg(*map(F.expr, measures))
+    return placed.groupBy("tile", "zone").agg(*map(F.expr, measures))
 
 
 def _slice(value: str, low: str, high: str, slices: str) -> str:
@@ -155,7 +159,7 @@ def _bulk(axis: str, low: str, high: str) -> list[str]:
 
 
 def _cut(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
-    """Move every item one level down. A tile that isn't crowded becomes its own only child."""
+    """The items of the crowded tiles, moved one level down."""
     cuts = (
         crowded.selectExpr(
             "*",
@@ -184,16 +188,14 @@ def _cut(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
     children = f"""CASE cut_by
         WHEN 'time' THEN sequence({first}, {last})
         WHEN 'place' THEN array({row} * side + {column})
-        WHEN 'id' THEN array({_slice("item_id", "least_id", "greatest_id", "wanted")})
-        ELSE array(0) END"""
+        ELSE array({_slice("item_id", "least_id", "greatest_id", "wanted")}) END"""
     return (
-        placed.join(cuts.withColumn("period", F.expr("(last_arrival - earliest) div periods + 1")), "tile", "left")
+        placed.join(cuts.withColumn("period", F.expr("(last_arrival - earliest) div periods + 1")), "tile")
         .withColumn("child", F.explode(F.expr(children)))
         .withColumn("opens", F.expr("if(cut_by = 'time', earliest + child * period, NULL)"))
         .selectExpr(
             *ITEM,
             "concat(tile, '/', lpad(child, 2, '0')) AS tile",
-            "tile AS parent",
             "greatest(first, opens) AS first",
             "if(opens + period <= last_arrival, least(last, opens + period - 1), last) AS last",
         )

@@ -1,13 +1,16 @@
 """Along the streets: walking routes for groups, the walk to the nearest bike, and the traffic that rides make."""
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo
-from pedalgrid.operators.components import connected_components
+from pedalgrid.operators.components import components_by_tile
 from pedalgrid.operators.nearest import TILE_CAPACITY, nearest
+from pedalgrid.operators.patches import paths_in_patches
 from pedalgrid.operators.paths import nearest_origins, shortest_paths
 from pedalgrid.operators.skew import salted_join
 from pedalgrid.operators.tiles import Tiles
@@ -17,6 +20,10 @@ from pedalgrid.sources.folders import concurrently, materialize
 
 # A first guess of a way's length in metres: about twice the straight line, and a little more.
 _METRES_PER_DEGREE, _DETOUR_M = 220_000, 1_000
+# A task searches the junctions of at most so many tiles. In a larger network it first tries a few around the start.
+_TILES_PER_PATCH, _FIRST_PATCH = 36, 9
+_LEG = ["node", "target"]
+_WAY = [*_LEG, "distance", "segments", "nodes"]
 
 
 @dataclass(frozen=True)
@@ -25,6 +32,7 @@ class Streets:
 
     tiles: Tiles
     ways: DataFrame
+    capacity: int
 
     @classmethod
     def build(cls, junctions: DataFrame, segments: DataFrame, one_way: Column, capacity: int) -> "Streets":
@@ -45,7 +53,7 @@ class Streets:
             .join(tiles.items.selectExpr("item_id AS onto", "tile AS onto_tile"), "onto")
             .selectExpr("tile", "node", "onto", "onto_tile", "length_m AS length", "segment_id AS segment", "forward")
         )
-        return cls(tiles, materialize(ways))
+        return cls(tiles, materialize(ways), capacity)
 
     def junctions(self) -> DataFrame:
         return self.tiles.items.selectExpr("item_id AS node", "lat", "lon", "tile")
@@ -66,27 +74,59 @@ class Streets:
         trips = materialize(trips)
         snapped, parts = concurrently(
             lambda: self.snap(trips.selectExpr("stack(2, from_lat, from_lon, to_lat, to_lon) AS (lat, lon)")),
-            lambda: connected_components(self.ways.selectExpr("node AS a", "onto AS b")),
+            self._networks,
         )
         for end in ("from", "to"):
             ends = snapped.toDF(*(f"{end}_{name}" for name in snapped.columns))
             trips = materialize(salted_join(trips, ends, ends.columns[:2], "left"))
 
         # A search between unconnected parts of the map would go through all of one of them.
-        legs = trips.select("from_node", "to_node").distinct()
-        described = self.junctions().join(parts, "node").select("node", F.struct("lat", "lon", "tile", "component"))
-        for end in ("from", "to"):
-            legs = legs.join(described.toDF(f"{end}_node", f"{end}_at"), f"{end}_node")
-        guess = geo.distance("from_at.lat", "from_at.lon", "to_at.lat", "to_at.lon") * _METRES_PER_DEGREE + _DETOUR_M
-        searches = materialize(
-            legs.where("from_at.component = to_at.component")
-            .withColumns({"search": F.monotonically_increasing_id(), "guess": guess})
-            .selectExpr("search", "from_at.tile", "from_node AS node", "to_node AS target", "guess")
-        )
-        named = searches.selectExpr("search", "node AS from_node", "target AS to_node")
-        found = shortest_paths(self.ways, searches).join(named, "search").drop("search")
+        legs = trips.selectExpr("from_node AS node", "to_node AS target").distinct().join(parts, "node")
+        legs = legs.join(parts.selectExpr("node AS target", "component"), ["target", "component"], "left_semi")
+        found = self._shortest(materialize(legs), parts).withColumnsRenamed({"node": "from_node", "target": "to_node"})
         return salted_join(trips, found, ["from_node", "to_node"], "left")
 
+    def _networks(self) -> DataFrame:
+        """Each junction's ``tile`` and ``component``, and whether that is small enough to be searched ``whole``."""
+        parts = components_by_tile(self.ways.selectExpr("xxhash64(tile) AS tile", "node AS a", "onto AS b"))
+        parts = materialize(parts.join(self.junctions().select("node", "tile"), "node"))
+        large = parts.groupBy("component").count().where(F.col("count") > _TILES_PER_PATCH * self.capacity)
+        sized = parts.join(F.broadcast(materialize(large)), "component", "left")
+        return sized.selectExpr("node", "tile", "component", "count IS NULL AS whole")
+
+    def _shortest(self, legs: DataFrame, parts: DataFrame) -> DataFrame:
+        """The shortest way of each leg that has one. Only those that fit no patch are passed from tile to tile."""
+        networks = parts.where("whole").selectExpr("node", "component AS patch")
+        ways = self.ways.join(networks, "node").selectExpr("*", "true AS starts_inside", "true AS ends_inside")
+        found = [paths_in_patches(ways, legs.where("whole").selectExpr(*_LEG, "component AS patch"))]
+        legs = legs.where("NOT whole").select(*_LEG, "tile")
+        for width in (_FIRST_PATCH, _TILES_PER_PATCH):
+            if legs.isEmpty():
+                break
+            found.append(paths_in_patches(self._ways_around(legs, width), legs.withColumnRenamed("tile", "patch")))
+            legs = materialize(legs.join(found[-1].where("NOT certain"), _LEG, "left_semi"))
+        else:
+            found += [] if legs.isEmpty() else [self._across_tiles(legs)]
+        return reduce(DataFrame.union, (paths.select(*_WAY) for paths in found)).where("distance IS NOT NULL")
+
+    def _ways_around(self, legs: DataFrame, width: int) -> DataFrame:
+        """As a patch for each tile in which a leg starts, the ways of the ``width`` tiles nearest to its middle."""
+        middles = self.junctions().groupBy("tile").agg(F.median("lat").alias("lat"), F.median("lon").alias("lon"))
+        probes = middles.join(legs.select("tile").distinct(), "tile").withColumnRenamed("tile", "patch")
+        probes = probes.selectExpr("*", "'all' AS zone", "0L AS tick", f"{width} AS width")
+        members = self.tiles.nearest(probes.withColumn("reach", F.lit(math.inf)))
+        members = materialize(members.selectExpr("patch", "explode(tiles) AS member"))
+        touching = self.ways.selectExpr("*", "explode(array_distinct(array(tile, onto_tile))) AS member")
+        inside = "tile = member AS starts_inside", "onto_tile = member AS ends_inside"
+        return touching.join(members, "member").selectExpr("*", *inside)
+
+    def _across_tiles(self, legs: DataFrame) -> DataFrame:
+        for end in _LEG:
+            legs = legs.join(self.junctions().drop("tile").toDF(end, f"{end}_lat", f"{end}_lon"), end)
+        guess = geo.distance("node_lat", "node_lon", "target_lat", "target_lon") * _METRES_PER_DEGREE + _DETOUR_M
+        searches = materialize(legs.withColumns({"search": F.monotonically_increasing_id(), "guess": guess}))
+        return shortest_paths(self.ways, searches).join(searches.select("search", *_LEG), "search")
+
 
 def read_streets(spark: SparkSession, data_dir: str, on_foot: bool, capacity: int = TILE_CAPACITY) -> Streets:
     """The streets of walkers, who go both ways where they may walk, or of bikes, which keep to one-way streets."""
@@ -119,8 +159,9 @@ def walking_routes(trips: DataFrame, streets: Streets) -> DataFrame:
 
 def group_walking_routes(spark: SparkSession, data_dir: str, capacity: int = TILE_CAPACITY) -> DataFrame:
     """Find each traveller's walking route along streets to the group's destination, with its path and end point."""
-    trips = rooms.trips(*(tables.read(spark, data_dir, name) for name in ("room_events", "presence_events")))
-    return walking_routes(trips, read_streets(spark, data_dir, True, capacity))
+    logs = [tables.read(spark, data_dir, name) for name in ("room_events", "presence_events")]
+    trips, streets = concurrently(lambda: rooms.trips(*logs), lambda: read_streets(spark, data_dir, True, capacity))
+    return walking_routes(trips, streets)
 
 
 def street_bike_coverage(spark: SparkSession, data_dir: str, capacity: int = TILE_CAPACITY) -> DataFrame:

@@ -2,16 +2,18 @@
 
 import heapq
 import json
+import random
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pytest
 
 from pedalgrid.plans import rooms, routes
 from pedalgrid.plans.fleet_sql import BIKE_STATUS
 from pedalgrid.plans.rides_sql import RIDES
 from tests import loops
-from tests.support import assert_same
+from tests.support import Dataset, assert_same, frame, rows_of
 
 
 class StreetMap:
@@ -67,6 +69,41 @@ def test_walking_routes_are_shortest_however_long(data, plain_plans):
     assert_same([row | {"path": row["path"] and json.loads(row["path"])} for row in result], expected)
 
 
+def _grid(spark, folder, rows: int, columns: int) -> Dataset:
+    """Made-up streets of two lengths, so that many ways tie, and some of them one-way."""
+    rng, count = random.Random(0), rows * columns
+    junctions = [{"junction_id": n, "lat": n // columns / 1000, "lon": n % columns / 1000} for n in range(count)]
+    pairs = [(n, n + 1) for n in range(count) if (n + 1) % columns] + [(n - columns, n) for n in range(columns, count)]
+    segments = [
+        {"segment_id": number, "length_m": rng.choice([100, 200]), "walkable": True, "one_way": rng.random() < 0.2}
+        | dict(zip(["from_id", "to_id"], rng.sample(pair, 2)))
+        for number, pair in enumerate(rng.sample(pairs, len(pairs)))
+    ]
+    return Dataset.build(spark, folder, street_junctions=junctions, street_segments=segments)
+
+
+def _assert_routed(data, legs, on_foot: bool, capacity: int):
+    streets, expected = StreetMap(data, on_foot), []
+    ends = ["from_lat", "from_lon", "to_lat", "to_lon"]
+    trips = [dict(zip(ends, streets.places[start] + streets.places[end])) for start, end in legs]
+    for start, end in legs:
+        way, path = streets.way(start, end), (None, None, None)
+        if way is not None:
+            nodes, segments = [node for node, _ in way[::-1]], [row["segment_id"] for _, row in way[::-1]]
+            path = sum(row["length_m"] for _, row in way), segments, [*nodes, start]
+        expected.append((start, end, *path))
+    table = frame(data.spark, trips, ", ".join(f"{name} double" for name in ends))
+    routed = routes.read_streets(data.spark, data.folder, on_foot, capacity).route(table)
+    result = rows_of(routed.select("from_node", "to_node", "distance", "segments", "nodes"))
+    assert sorted(tuple(row.values()) for row in result) == sorted(expected)
+
+
+def test_walks_through_a_town_need_no_pass_for_each_border(spark, tmp_path, plain_plans, monkeypatch):
+    monkeypatch.setattr(routes, "shortest_paths", lambda *_: pytest.fail("a walk was passed from tile to tile"))
+    legs = [(start, end) for start in range(0, 144, 13) for end in range(0, 144, 5)]
+    _assert_routed(_grid(spark, tmp_path, 12, 12), legs, on_foot=True, capacity=20)
+
+
 def test_coverage_names_the_nearest_bike_by_the_streets(data):
     streets, walks = StreetMap(data, on_foot=True), {}
     free = [row for row in data.sql(BIKE_STATUS) if row["status"] == "free"]
