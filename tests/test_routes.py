@@ -104,6 +104,16 @@ def test_walks_through_a_town_need_no_pass_for_each_border(spark, tmp_path, plai
     _assert_routed(_grid(spark, tmp_path, 12, 12), legs, on_foot=True, capacity=20)
 
 
+def test_rides_in_a_network_larger_than_a_patch(spark, tmp_path, plain_plans, monkeypatch):
+    passed_on, tile_by_tile = [], routes.shortest_paths
+    monkeypatch.setattr(routes, "_FIRST_PATCH", 2)
+    monkeypatch.setattr(routes, "_TILES_PER_PATCH", 3)
+    monkeypatch.setattr(routes, "shortest_paths", lambda *rows: passed_on.append(rows[1].count()) or tile_by_tile(*rows))
+    legs = [(start, start + step) for start in range(0, 130, 3) for step in (0, 1, 13)]
+    _assert_routed(_grid(spark, tmp_path, 12, 12), legs, on_foot=False, capacity=40)
+    assert 0 < sum(passed_on) < len(legs) / 2
+
+
 def test_coverage_names_the_nearest_bike_by_the_streets(data):
     streets, walks = StreetMap(data, on_foot=True), {}
     free = [row for row in data.sql(BIKE_STATUS) if row["status"] == "free"]
