@@ -4,17 +4,17 @@ The rule reads as one long loop, but its result is the only stable matching in w
 and items prefer early requests. Deferred acceptance (Gale and Shapley, 1962) reaches that matching whatever the
 order of the proposals, so it can run in parallel:
 
-1. Items are divided into bounded tiles, and each request is told its nearest tiles and the horizon beyond them.
-2. Requests are cut into bounded blocks of neighbours. A task serves one block in turn from the items of its
-   tiles, skipping items that an earlier request holds. A request proposes only if its choice lies before its
-   horizon; otherwise it asks for more tiles.
-3. An item proposed to from several blocks goes to the earliest request. The losers, and the later requests around
-   them, are served again, until nobody is left waiting.
+1. Items are divided into bounded tiles, by place where possible, and each waiting request is told its nearest tiles.
+2. Waiting requests are cut into bounded blocks of neighbours. A task serves one block in turn from the items of all
+   its tiles, skipping items that an earlier request holds. A request proposes only if no other tile could hold a
+   better item; otherwise it asks for more tiles. A holder who is displaced is served again by the same task.
+3. An item proposed to from several blocks goes to the earliest request. The losers wait for the next pass.
 
 An item's holder only ever gets earlier, so nothing that a request has skipped can become its choice again, and the
 result equals the serial loop exactly. It also means that claims need only be appended: an item's holder is the earliest
 request that ever claimed it. Long chains of displacement are followed inside a task; a new pass is needed only where a
-chain leaves its block. No task sees more than one block and ``Sizes.pool`` items.
+chain leaves the task's tiles, and moves only the items and claims around those who wait. No task sees more than one
+block and ``Sizes.pool`` items with their claims.
 """
 
 import logging
@@ -24,13 +24,15 @@ from functools import cached_property, partial, reduce
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalgrid.operators.boxes import nearest_boxes
 from pedalgrid.operators.grouped import Arrays, per_group_pair, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
 from pedalgrid.operators.ordered import along, running_count
-from pedalgrid.operators.skew import first_per_key, is_small, salted_join, task_count
+from pedalgrid.operators.skew import first_per_key, salted_join, task_count
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.sources.folders import materialize
 from pedalgrid.sources.stores import empty
@@ -88,13 +90,21 @@ class Sizes:
 
 _WIDENING = 8
 _TABLES_OF_CLAIMS = 16
-_REQUEST = ["probe_id", "zone", "market", "tick", "lat", "lon", "reach", "width"]
+_TILES_TO_PLAN_BY = 64
+_MAX_BROADCAST_VISITS = 200_000
+_REQUEST = ["probe_id", "zone", "market", "tick", "lat", "lon", "width"]
 _CLAIMED = ["market", "item_id", "since"]
+# The columns of a pool, and what they are called in a claim.
+_ITEM = {"site": "site", "item_id": "item_id", "lat": "item_lat", "lon": "item_lon", "since": "since", "until": "until"}
+_HOLDER = {"holder": "probe_id"} | {f"holder_{name}": name for name in ("tick", "lat", "lon", "width")}
 _PROPOSAL = (
-    "probe_id bigint, market string, tick bigint, status int, "
-    "item_id bigint, item_lat double, item_lon double, since bigint, distance double"
+    "probe_id bigint, zone string, market string, tick bigint, lat double, lon double, width bigint, status int, "
+    "site int, item_id bigint, item_lat double, item_lon double, since bigint, until bigint, distance double"
+)
+_POOL = (
+    "block string, site int, item_id bigint, lat double, lon double, since bigint, until bigint, "
+    "holder bigint, holder_tick bigint, holder_lat double, holder_lon double, holder_width bigint"
 )
-_POOL = "block string, item_id bigint, lat double, lon double, since bigint, until bigint, holder bigint"
 _SERVED = "turn bigint, item_id bigint, item_lat double, item_lon double, distance double, waited bigint"
 _NOBODY = 2**63 - 1
 _ODD_FACTOR = 0x2545F4914F6CDD1D
@@ -113,96 +123,120 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
     if not request_count:
         return empty(requests.sparkSession, _SERVED)
     present = items.where(f"until > {first_tick} AND since <= {last_tick + rule.patience}")
-    tiles = Tiles.build(present.withColumn("since", F.greatest("since", F.lit(first_tick))), sizes.tile)
-    start = {"probe_id": F.col("turn"), "reach": F.lit(rule.reach), "width": F.lit(sizes.width).cast("bigint")}
+    tiles = Tiles.build(present.withColumn("since", F.greatest("since", F.lit(first_tick))), sizes.tile, True)
+    start = {"probe_id": F.col("turn"), "width": F.lit(sizes.width).cast("bigint")}
     least_block = int(requests.sparkSession.conf.get(LEAST_BLOCK_SETTING, str(_LEAST_BLOCK)))
     block = min(sizes.block, max(least_block, math.ceil(request_count / task_count(requests))))
-    claims = _serve_in_passes(_route(requests.withColumns(start), tiles, rule), tiles, rule, sizes, block)
+    claims = _serve_in_passes(requests.withColumns(start), tiles, rule, sizes, block)
     return claims.selectExpr(
         "probe_id AS turn", "item_id", "item_lat", "item_lon", "distance", "greatest(since - tick, 0) AS waited"
     )
 
 
-def _serve_in_passes(routed: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes, block: int) -> DataFrame:
+def _serve_in_passes(waiting: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes, block: int) -> DataFrame:
     """The claim of each item's holder. A pass stores only the requests that it served or displaced."""
-    depth = finest = max((tile.count("/") for tile in tiles.boxes["tile"]), default=0) or 1
-    blocks = materialize(_blocks(_with_area(routed if is_small(routed) else materialize(routed), finest), block))
-    routes = first_routes = blocks.select(*routed.columns)
-    wider_routes, claims, recent, waited_before = routes.limit(0), [empty(routed.sparkSession, _PROPOSAL)], [], math.inf
+    claims, roomy = [], max(sizes.width, sizes.pool * len(tiles.sites) // (4 * tiles.size + 1))
     for pass_no in count(1):
-        outcome = materialize(_accept(_propose(blocks, tiles, reduce(DataFrame.union, claims), rule, sizes)))
+        # The longer a chain of displacement has run, the more room it gets to end in.
+        width = F.greatest("width", F.lit(min(roomy, sizes.width * 2 ** max(pass_no - 2, 0))))
+        probes = waiting.select(*_REQUEST).withColumns({"reach": F.lit(rule.reach), "width": width})
+        routed = tiles.nearest(probes, rule.metric, rule.patience, named=False)
+        routed = materialize(routed.where("size(tiles) > 0").select(*_REQUEST, "tiles"))
+        if (askers := _blocks(routed, tiles, block, sizes.pool)) is None:
+            break
+        outcome = materialize(_accept(_propose(askers, tiles, claims, rule, sizes), each_once=pass_no == 1))
         claims.append(outcome.where(F.col("status") == _HOLDS))
-        unserved, needs_tiles = outcome.where(F.col("status") != _HOLDS), F.col("status") == _NEEDS_TILES
-        waiting, short, earliest = unserved.agg(F.count("*"), F.count_if(needs_tiles), F.min("probe_id")).first()
-        log.info("pass %d at depth %d: %d requests wait, %d of them for more tiles", pass_no, depth, waiting, short)
-        if not waiting:
-            return claims[-1] if pass_no == 1 else _earliest(claims)
+        waiting = outcome.where(F.col("status") >= _NEEDS_TILES)
+        left, short = waiting.agg(F.count("*"), F.count_if(F.col("status") == _NEEDS_TILES)).first()
+        log.info("pass %d: %d requests wait, %d of them for more tiles", pass_no, left, short)
+        if not left:
+            break
         if len(claims) > _TABLES_OF_CLAIMS:
-            claims = [materialize(_earliest(claims))]
-        if short:
-            short_sighted = routes.join(unserved.where(needs_tiles), "probe_id", "left_semi")
-            wider = _route(short_sighted.withColumn("width", F.col("width") * _WIDENING), tiles, rule)
-            wider_routes = materialize(_replaced(wider_routes, wider))
-            routes = _replaced(first_routes, wider_routes)
-        open_to_change, stalled = routes.where(F.col("probe_id") >= earliest), waiting > waited_before / 2
-        recent = [*recent[-2:], unserved] if stalled else [unserved]
-        block = min(sizes.block, 2 * block)
-        if stalled:
-            # Neighbours keep displacing each other across borders, so try larger areas. At depth 0 blocks follow the
-            # turns alone and each pass settles one for good, which is worth keeping to once few blocks are left.
-            few_left = open_to_change.count() <= 2 * pass_no * block
-            depth = 0 if few_left else (depth - 1) % (finest + 1)
-        disturbed = _disturbed(_with_area(open_to_change, depth), reduce(DataFrame.union, recent))
-        blocks, waited_before = materialize(_blocks(disturbed, block)), waiting
+            claims[1:] = [materialize(_earliest(claims[1:]))]
+        block = min(sizes.block, 4 * block)
+    return _earliest(claims) if claims else empty(waiting.sparkSession, _PROPOSAL)
 
 
 def _earliest(claims: list[DataFrame]) -> DataFrame:
-    return first_per_key(reduce(DataFrame.union, claims), _CLAIMED, ["probe_id"])
-
-
-def _replaced(routes: DataFrame, newer: DataFrame) -> DataFrame:
-    return routes.join(newer, "probe_id", "left_anti").unionByName(newer)
-
-
-def _route(probes: DataFrame, tiles: Tiles, rule: Rule) -> DataFrame:
-    routed = tiles.nearest(probes.select(*_REQUEST), rule.metric, rule.patience)
-    return routed.withColumn("home", F.coalesce(F.get("tiles", 0), "zone"))
-
-
-def _with_area(routes: DataFrame, depth: int) -> DataFrame:
-    """A request's area is the tile at ``depth`` that holds its nearest tile."""
-    return routes.withColumn("area", F.substring_index("home", "/", depth + 1))
-
-
-def _disturbed(placed: DataFrame, unserved: DataFrame) -> DataFrame:
-    """Each area from its first unserved request on, as that one may push aside any later one."""
-    waited = placed.join(unserved, "probe_id", "left_semi")
-    firsts = waited.groupBy("market", "area").agg(F.min("probe_id").alias("first_turn"))
-    firsts = firsts if is_small(firsts) else materialize(firsts)
-    return placed.join(firsts, ["market", "area"]).where("probe_id >= first_turn")
-
-
-def _blocks(placed: DataFrame, size: int) -> DataFrame:
-    """Cut each market's requests, sorted by area and turn, into blocks."""
-    numbered = along(placed, ["market"], ["area", "probe_id"], number=running_count())
-    return numbered.withColumn("block", F.expr(f"concat(market, '#', (number - 1) div {size})"))
-
-
-def _propose(blocks: DataFrame, tiles: Tiles, claims: DataFrame, rule: Rule, sizes: Sizes) -> DataFrame:
-    """Serve each block from the items of its requests' tiles, each with the turn of its holder."""
-    askers = blocks.select("block", "market", "probe_id", "tick", "lat", "lon", "horizon", "horizon_id")
-    visited = blocks.select("block", "market", F.explode("tiles").alias("tile")).distinct()
-    visited = visited if is_small(visited) else materialize(visited)
-    pools = (
-        salted_join(visited, tiles.items, ["tile"])
-        .join(claims.groupBy(*_CLAIMED).agg(F.min("probe_id").alias("holder")), _CLAIMED, "left")
-        .selectExpr("block", "item_id", "lat", "lon", "since", "until", f"coalesce(holder, {_NOBODY}) AS holder")
+    return first_per_key(reduce(DataFrame.union, claims), _CLAIMED, ["probe_id"]) if claims[1:] else claims[0]
+
+
+def _blocks(routed: DataFrame, tiles: Tiles, size: int, pool: int) -> DataFrame | None:
+    """Give the requests, if there are any, a ``block``: a market's in one district, cut by turn if they are many."""
+    homed = routed.withColumn("home", F.get("tiles", 0))
+    demand = (
+        homed.select("home", F.explode(F.slice("tiles", 1, _TILES_TO_PLAN_BY)).alias("tile"))
+        .groupBy("home")
+        .agg(F.count_if(F.col("tile") == F.col("home")).alias("requests"), F.collect_set("tile").alias("tiles"))
+        .toArrow()
+        .sort_by("home")
     )
-    if tiles.size > sizes.pool:
-        tile_sizes = tiles.items.groupBy("tile").agg(F.count("*").alias("size"))
-        pool_sizes = visited.join(tile_sizes, "tile").groupBy("block").agg(F.sum("size").alias("size"))
+    if not demand.num_rows:
+        return None
+    requests = demand["requests"].to_numpy()
+    districts = _districts(requests, demand["tiles"].to_numpy(), tiles.boxes["size"], size, pool)
+    plan = pa.table({"home": demand["home"], "district": districts, "hot": requests > size})
+    placed = homed.join(F.broadcast(routed.sparkSession.createDataFrame(plan)), "home")
+    numbered = placed.where("NOT hot").withColumn("number", F.lit(1))
+    if requests.max() > size:
+        hot = along(placed.where("hot"), ["market", "district"], ["probe_id"], number=running_count())
+        numbered = numbered.unionByName(materialize(hot))
+    return numbered.selectExpr(f"concat(market, '#', district, '#', (number - 1) div {size}) AS block", *routed.columns)
+
+
+def _districts(requests: np.ndarray, wanted: np.ndarray, tile_sizes: np.ndarray, size: int, pool: int) -> list[int]:
+    """Join runs of neighbouring home tiles while their requests fit a block and the tiles they want fit a pool."""
+    districts, district, asking, pooled, seen = [], 0, 0, 0, np.full(len(tile_sizes), -1)
+    for more, tiles in zip(requests.tolist(), wanted):
+        alone, added = tile_sizes[tiles].sum(), tile_sizes[tiles[seen[tiles] != district]].sum()
+        # Those who fill most of a pool alone share one that has to be thinned, rather than each getting a copy.
+        if asking and (asking + more > size or pooled + added > (pool if alone <= 0.75 * pool else 3 * alone)):
+            district, asking, pooled, added = district + 1, 0, 0, alone
+        asking, pooled, seen[tiles] = asking + more, pooled + added, district
+        districts.append(district)
+    return districts
+
+
+def _propose(askers: DataFrame, tiles: Tiles, claims: list[DataFrame], rule: Rule, sizes: Sizes) -> DataFrame:
+    """Serve each block from a pool of the items of its requests' tiles, and of the claims on those."""
+    described = {name: tiles.boxes[name] for name in ("tile", "size", "earliest", "latest")}
+    described |= {"number": np.arange(len(tiles.sites), dtype=np.int32), "site": tiles.sites}
+    visited = materialize(
+        askers.select("block", "market", "tick", "probe_id", F.explode("tiles").alias("number"))
+        .groupBy("block", "market")
+        .agg(*map(F.expr, ["min(tick) AS opening", "min(probe_id) AS first_turn", "collect_set(number) AS numbers"]))
+        .selectExpr("block", "market", "opening", "first_turn", "explode(numbers) AS number")
+        .join(F.broadcast(askers.sparkSession.createDataFrame(pa.table(described))), "number")
+    )
+    pool_sizes = visited.groupBy("block").agg(F.sum("size").alias("size"), F.count("*").alias("visits"))
+    largest, visits = pool_sizes.agg(F.max("size"), F.sum("visits")).first()
+
+    def looked_up(places: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+        few = visits <= _MAX_BROADCAST_VISITS
+        found = rows.join(F.broadcast(places), list(keys)) if few else salted_join(places, rows, keys)
+        return found.where("until > opening")
+
+    pools = looked_up(visited, tiles.items, "tile").select("block", *_ITEM)
+    if claims:
+        sites = visited.groupBy("block", "market", "site", "first_turn").agg(
+            F.min(F.greatest("opening", "earliest")).alias("opening"), F.max("latest").alias("latest")
+        )
+        held = looked_up(sites, reduce(DataFrame.union, claims), "market", "site").where("since <= latest")
+        as_items = held.selectExpr("block", *(f"{source} AS {name}" for name, source in (_ITEM | _HOLDER).items()))
+        pools = pools.withColumns(dict.fromkeys(_HOLDER, F.lit(0)) | {"holder": F.lit(_NOBODY)}).unionByName(as_items)
+    askers = askers.withColumn("thinned", F.lit(False))
+    if largest > sizes.pool:
+        large = materialize(pool_sizes.where(F.col("size") > sizes.pool).selectExpr("block", "true AS thinned"))
+        askers = askers.drop("thinned").join(large, "block", "left").fillna({"thinned": False})
+        if claims:
+            # A thinned pool serves only those it was thinned for, so the first holders who may be displaced join in.
+            holders = first_per_key(held.join(large, "block"), ["block", *_CLAIMED], ["probe_id"])
+            later = materialize(holders.where("probe_id > first_turn").select("block", "thinned", *_REQUEST))
+            later = along(later, ["block"], ["probe_id"], number=running_count())
+            later = later.where(F.col("number") <= sizes.block).withColumn("tiles", F.array().cast("array<int>"))
+            askers = materialize(askers.unionByName(later.drop("number")))
         pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
-    return per_group_pair(askers, pools, ["block"], partial(_proposals, rule), _PROPOSAL)
+    return per_group_pair(askers, pools, ["block"], partial(_proposals, rule, tiles.boxes), _PROPOSAL)
 
 
 def _thin(askers: DataFrame, pools: DataFrame, pool_sizes: DataFrame, rule: Rule, limit: int) -> DataFrame:
@@ -218,45 +252,73 @@ def _thin(askers: DataFrame, pools: DataFrame, pool_sizes: DataFrame, rule: Rule
             return pools
         copied = askers.join(shares, "block").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
         dealt = pools.join(shares, "block").withColumn("share", F.pmod(F.hash("item_id", "since"), "shares"))
-        named = copied.withColumn("name", F.col("block"))
+        named = copied.withColumn("name", F.col("block")).drop("tiles")
         taken = materialize(per_group_pair(named, dealt, ["block", "share"], partial(_taken_items, rule), _POOL))
-        pools = pools.join(shares, "block", "left_anti").unionByName(taken)
-        pool_sizes = taken.groupBy("block").agg(F.count("*").alias("size"))
+        pools = pools.join(shares, "block", "left_anti").unionByName(taken.select(*pools.columns))
+        pool_sizes = taken.groupBy("block").agg(F.count("*").alias("size")).join(shares, "block")
+        # The same number of shares would leave the same items again.
+        pool_sizes = pool_sizes.where(F.col("size") <= (F.col("shares") - 1).cast("bigint") * limit)
 
 
-def _accept(proposals: DataFrame) -> DataFrame:
-    """Leave each item to the earliest request that wants it."""
+def _accept(proposals: DataFrame, each_once: bool) -> DataFrame:
+    """Leave each item to the earliest request that wants it, and each request with the best that any block got it."""
     alone = F.when(F.col("status") != _HOLDS, F.col("probe_id"))
     beaten = F.col("probe_id") > F.min("probe_id").over(Window.partitionBy(*_CLAIMED, alone))
-    return proposals.withColumn("status", F.when(beaten, _WAITS).otherwise(F.col("status")))
-
+    judged = proposals.withColumn("status", F.when(beaten, _WAITS).otherwise(F.col("status")))
+    if each_once:
+        return judged
+    place = F.row_number().over(Window.partitionBy("probe_id").orderBy("status", F.desc("width")))
+    return judged.withColumn("place", place).where("place = 1").drop("place")
+
+
+def _proposals(rule: Rule, boxes: Arrays, block: Arrays, pool: Arrays) -> Arrays:
+    """A block's news: what became of its requests, and of the holders whom they displace."""
+    pool, zone, market = _with_holders(pool), block["zone"][0], block["market"][0]
+    later = (pool["holder"] > block["probe_id"].min()) & (pool["holder"] != _NOBODY) & ~block["thinned"][0]
+    askers = _in_turn({name: np.append(block[name], pool[held][later]) for held, name in _HOLDER.items()})
+    unseen = boxes["zone"] == zone
+    unseen[np.concatenate(block["tiles"])] = False
+    probes = askers | {"reach": np.full(len(askers["tick"]), rule.reach)}
+    beyond, horizon = nearest_boxes(probes, boxes, np.flatnonzero(unseen), 1, rule.metric, rule.patience)
+    sighted = askers | {"horizon": horizon[:, 0], "horizon_id": boxes["least_id"][beyond[:, 0]]}
+    picks, status = _serve_in_turn(rule, sighted, pool)
 
-def _proposals(rule: Rule, askers: Arrays, pool: Arrays) -> Arrays:
-    """A block's news: fresh claims, requests that need more tiles, and holders elsewhere whom it displaces."""
-    askers, pool, picks, status = _serve_in_turn(rule, askers, pool)
     # The appended row is what requests without an item, whose pick is -1, get.
-    item = {name: np.append(values, 0)[picks] for name, values in pool.items()}
-    distance = rule.metric.between(askers["lat"], askers["lon"], item["lat"], item["lon"])
-    rows = askers | item | {"status": status, "item_lat": item["lat"], "item_lon": item["lon"], "distance": distance}
-    claims = (picks >= 0) & (item["holder"] != askers["probe_id"])
-    displaced = take(rows, claims & ~np.isin(item["holder"], [_NOBODY, *askers["probe_id"]]))
-    displaced |= {"probe_id": displaced["holder"], "status": np.full(len(displaced["holder"]), _WAITS)}
-    news = take(rows, claims | (status == _NEEDS_TILES))
-    return {name: np.concatenate([news[name], displaced[name]]) for name in rows}
-
-
-def _taken_items(rule: Rule, askers: Arrays, pool: Arrays) -> Arrays:
-    _, pool, picks, _ = _serve_in_turn(rule, {**askers, "horizon": np.full(len(askers["tick"]), np.inf)}, pool)
+    item = {claimed: np.append(pool[name], 0)[picks] for name, claimed in _ITEM.items()}
+    distance = rule.metric.between(askers["lat"], askers["lon"], item["item_lat"], item["item_lon"])
+    routed = np.isin(askers["probe_id"], block["probe_id"][[len(tiles) > 0 for tiles in block["tiles"]]])
+    width = askers["width"] * np.where(routed & (status == _NEEDS_TILES), _WIDENING, 1)
+    rows = askers | item | {"status": status, "distance": distance, "width": width}
+    holders = {name: np.append(pool[held], 0)[picks] for held, name in _HOLDER.items()}
+    changed = take(rows, (picks < 0) | (holders["probe_id"] != askers["probe_id"]))
+    elsewhere = (picks >= 0) & ~np.isin(holders["probe_id"], np.append(askers["probe_id"], _NOBODY))
+    displaced = take(rows | holders | {"status": np.full(len(picks), _WAITS)}, elsewhere)
+    news = {name: np.append(changed[name], displaced[name]) for name in rows}
+    return news | {"zone": pa.repeat(zone, len(news["tick"])), "market": pa.repeat(market, len(news["tick"]))}
+
+
+def _taken_items(rule: Rule, block: Arrays, pool: Arrays) -> Arrays:
+    askers, pool = _in_turn(block), _with_holders(pool)
+    boundless = np.full(len(askers["tick"]), np.inf)
+    picks, _ = _serve_in_turn(rule, askers | {"horizon": boundless, "horizon_id": boundless}, pool)
     return {**take(pool, picks[picks >= 0]), "block": askers["name"][picks >= 0]}
 
 
-def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512):
-    """Serve one block. Returns both sides as sorted here, and each request's index into the pool and status."""
-    askers = take(askers, np.argsort(askers["probe_id"]))
-    pool = take(pool, np.lexsort((pool["since"], pool["item_id"], pool["lat"])))
-    repeats = np.flatnonzero((np.diff(pool["item_id"]) == 0) & (np.diff(pool["since"]) == 0))
-    pool = {name: np.delete(values, repeats) for name, values in pool.items()}
+def _in_turn(askers: Arrays) -> Arrays:
+    return take(askers, np.unique(askers["probe_id"], return_index=True)[1])
+
+
+def _with_holders(pool: Arrays) -> Arrays:
+    """Each item once, with the earliest request that claimed it, sorted by latitude."""
+    unclaimed = np.zeros(len(pool["lat"]), np.int64)
+    pool = dict.fromkeys(_HOLDER, unclaimed) | {"holder": unclaimed + _NOBODY} | pool
+    order = np.lexsort((pool["holder"], pool["since"], pool["item_id"], pool["lat"]))
+    repeats = np.flatnonzero((np.diff(pool["item_id"][order]) == 0) & (np.diff(pool["since"][order]) == 0)) + 1
+    return take(pool, np.delete(order, repeats))
+
 
+def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Serve requests that are sorted by turn. Returns each one's index into the pool and status."""
     # An item is open to the requests at the places opens <= place < closes of the block.
     turns, ticks = askers["probe_id"], askers["tick"]
     opens = np.searchsorted(ticks, pool["since"] - rule.patience)
@@ -266,8 +328,10 @@ def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512):
     picks[closes[held] - 1] = held
 
     for start in range(0, len(turns), stride):
-        live = np.flatnonzero((opens < start + stride) & (closes > start))
-        shelf = take({**pool, "opens": opens, "closes": closes}, live)
+        if picks[start : start + stride].min() >= 0:
+            continue
+        live = np.flatnonzero((opens < start + stride) & (closes > start) & (opens < closes))
+        shelf = take({name: pool[name] for name in _ITEM} | {"opens": opens, "closes": closes}, live)
         for place in range(start, min(start + stride, len(turns))):
             if picks[place] >= 0:
                 continue
@@ -286,7 +350,7 @@ def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512):
                     picks[closes[item] - 1] = -1
                 picks[place] = item
                 closes[item] = shelf["closes"][choice] = 0
-    return askers, pool, picks, status
+    return picks, status
 
 
 def _choose(rule: Rule, shelf: Arrays, place: int, turn: int, lat: float, lon: float, tick: int) -> tuple[int, float]:

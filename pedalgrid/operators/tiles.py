@@ -11,7 +11,7 @@ thousands of items, are handed to the tasks, so that a probe learns its tiles wi
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import count, islice
 
 import numpy as np
@@ -31,6 +31,7 @@ ITEM = ["zone", "item_id", "lat", "lon", "since", "until"]
 _BOX = ["tile", "zone", "size", *EDGES, "earliest", "latest", "least_id"]
 _MAX_SIDE = 8
 _MAX_CHILDREN = _MAX_SIDE**2
+_MANY_AT_ONCE = 64
 _BATCHES_AT_ONCE = 16
 _VISITS_AT_ONCE = 2**21
 
@@ -39,7 +40,8 @@ _VISITS_AT_ONCE = 2**21
 class Tiles:
     """Items with their ``tile``, and the tiles' :mod:`~pedalgrid.operators.boxes` in the order of their names.
 
-    A tile is named by its path, such as ``44:-1/07/12``. An item that lies across a cut in time is in both tiles.
+    A tile is named by its path, such as ``44:-1/07/t12``. An item that lies across a cut in time, which is marked by a
+    ``t``, is in both tiles.
     """
 
     items: DataFrame
@@ -50,9 +52,17 @@ class Tiles:
         """The size of all tiles together."""
         return int(self.boxes["size"].sum())
 
+    @cached_property
+    def sites(self) -> np.ndarray:
+        """A number for each tile, which is the same for all tiles that can have an item in common."""
+        return np.unique([tile.split("/t")[0] for tile in self.boxes["tile"]], return_inverse=True)[1].astype(np.int32)
+
     @classmethod
-    def build(cls, items: DataFrame, capacity: int) -> "Tiles":
-        """Tile ``items``, which are read several times and so should be a stored table."""
+    def build(cls, items: DataFrame, capacity: int, whole_histories: bool = False) -> "Tiles":
+        """Tile ``items``, which are read several times and so should be a stored table.
+
+        With ``whole_histories``, a tile is cut by place rather than by time as long as many items stand in it at once.
+        """
         placed = _at_root(items.selectExpr(*ITEM, "since AS first", "until - 1 AS last"))
         settled, boxes = [], []
         for depth in count():
@@ -66,7 +76,7 @@ class Tiles:
             crowded = F.broadcast(items.sparkSession.createDataFrame(level.filter(full)))
             if not full.all():
                 settled.append(placed.join(crowded, "tile", "left_anti").select("tile", *ITEM))
-            placed = _cut(placed, crowded, capacity)
+            placed = _cut(placed, crowded, capacity, whole_histories)
             if depth:
                 placed = materialize(placed)
 
@@ -158,7 +168,7 @@ def _bulk(axis: str, low: str, high: str) -> list[str]:
     ]
 
 
-def _cut(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
+def _cut(placed: DataFrame, crowded: DataFrame, capacity: int, whole_histories: bool) -> DataFrame:
     """The items of the crowded tiles, moved one level down."""
     cuts = (
         crowded.selectExpr(
@@ -168,9 +178,10 @@ def _cut(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
             "south < north OR west < east AS scattered",
         )
         .withColumn("affordable", F.expr("floor(try_divide(span, 3 * (mean_life + lasting_share * span)))"))
+        .withColumn("populous", F.expr(f"{whole_histories} AND scattered AND size / {3 * _MANY_AT_ONCE} >= affordable"))
         .selectExpr(
             "tile",
-            """CASE WHEN affordable >= 2 THEN 'time' WHEN scattered THEN 'place'
+            """CASE WHEN affordable >= 2 AND NOT populous THEN 'time' WHEN scattered THEN 'place'
                     WHEN least_id < greatest_id THEN 'id' ELSE 'time' END AS cut_by""",
             "int(least(wanted, greatest(affordable, 2))) AS periods",
             f"int(least({_MAX_SIDE}, ceil(sqrt(2 * wanted)))) AS side",
@@ -195,7 +206,7 @@ def _cut(placed: DataFrame, crowded: DataFrame, capacity: int) -> DataFrame:
         .withColumn("opens", F.expr("if(cut_by = 'time', earliest + child * period, NULL)"))
         .selectExpr(
             *ITEM,
-            "concat(tile, '/', lpad(child, 2, '0')) AS tile",
+            "concat(tile, if(cut_by = 'time', '/t', '/'), lpad(child, 2, '0')) AS tile",
             "greatest(first, opens) AS first",
             "if(opens + period <= last_arrival, least(last, opens + period - 1), last) AS last",
         )
