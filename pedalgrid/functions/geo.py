@@ -28,6 +28,12 @@ def distance(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: C
     return F.sqrt(squared_distance(lat1, lon1, lat2, lon2))
 
 
+def to_box() -> Column:
+    """No point in the box ``south``, ``north``, ``west``, ``east`` is nearer than this to ``lat``, ``lon``."""
+    north, east = F.expr("greatest(south - lat, lat - north, 0D)"), F.expr("greatest(west - lon, lon - east, 0D)")
+    return F.sqrt(north * north + east * east)
+
+
 def cell(lat: Column | str = "lat", lon: Column | str = "lon", prefix: str = "") -> list[Column]:
     """The two numbers of the map cell, a hundredth of a degree wide, that holds a position."""
     return [

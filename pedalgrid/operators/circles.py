@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import geo
-from pedalgrid.operators.metrics import DEGREES
 from pedalgrid.operators.ordered import along, running_count
 from pedalgrid.operators.skew import salted_join
 from pedalgrid.sources.folders import materialize
@@ -52,7 +51,7 @@ def _classified(visits: DataFrame, events: DataFrame, reach: float, few: float)
     corner = F.expr("greatest(lat - south, north - lat)"), F.expr("greatest(lon - west, east - lon)")
     lies = F.when(geo.distance(*corner, F.lit(0), F.lit(0)) <= reach, "inside").when(F.col("size") <= few, "rim")
     visits = visits.select("probe_id", "lat", "lon", "ts", *_CELL)
-    touching = salted_join(visits, cells, _CELL).where(DEGREES.to_box() <= reach)
+    touching = salted_join(visits, cells, _CELL).where(geo.to_box() <= reach)
     return touching.select(*visits.columns, "size", lies.otherwise("crowded").alias("lies"))
 
 
