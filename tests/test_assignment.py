@@ -32,3 +32,13 @@ def test_a_chain_of_displacement_is_followed_from_the_one_request_that_waits(spa
     result = rows_of(assign(*_street(spark, bikes, riders), Rule(), Sizes(block=1)))
     assert sorted((row["turn"], row["item_id"]) for row in result) == [(n, n) for n in range(13)]
     assert [askers.count() for askers, *_ in passes] == [13, 1]
+
+
+def test_a_later_pass_moves_only_the_bikes_and_claims_around_the_conflict(spark, as_micro_batches, monkeypatch):
+    bikes, riders = np.arange(200) / 100, [*(np.arange(0, 200, 2) / 100), 0.0, 0.0, 0.0]
+    passes = _calls(monkeypatch, "per_group_pair")
+    result = rows_of(assign(*_street(spark, bikes, riders), Rule(), Sizes(tile=30, block=3, width=2)))
+    assert [row["item_id"] for row in sorted(result, key=lambda row: row["turn"])] == [*range(0, 200, 2), 1, 3, 5]
+    assert passes[1:]
+    for askers, pool, *_ in passes[1:]:
+        assert askers.count() <= 3 and pool.where("lon > 0.5").isEmpty()
