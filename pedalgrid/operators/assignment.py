@@ -163,11 +163,13 @@ def _earliest(claims: list[DataFrame]) -> DataFrame:
 
 def _blocks(routed: DataFrame, tiles: Tiles, size: int, pool: int) -> DataFrame | None:
     """Give the requests, if there are any, a ``block``: a market's in one district, cut by turn if they are many."""
-    homed = routed.withColumn("home", F.get("tiles", 0))
+    # Requests that look over much of the map share a home, or each of their blocks would get a copy of it.
+    far_sighted = F.size("tiles") > max(len(tiles.sites) // _WIDENING, _TILES_TO_PLAN_BY)
+    homed = routed.withColumn("home", F.when(far_sighted, -1).otherwise(F.get("tiles", 0)))
     demand = (
-        homed.select("home", F.explode(F.slice("tiles", 1, _TILES_TO_PLAN_BY)).alias("tile"))
+        homed.select("home", F.posexplode(F.slice("tiles", 1, _TILES_TO_PLAN_BY)).alias("place", "tile"))
         .groupBy("home")
-        .agg(F.count_if(F.col("tile") == F.col("home")).alias("requests"), F.collect_set("tile").alias("tiles"))
+        .agg(F.count_if(F.col("place") == 0).alias("requests"), F.collect_set("tile").alias("tiles"))
         .toArrow()
         .sort_by("home")
     )
@@ -370,11 +372,16 @@ def _choose(rule: Rule, shelf: Arrays, place: int, turn: int, lat: float, lon: f
             break
         half *= 4
     near = distance <= min(rule.counted(radius), rule.reach)
-    options, counted, best = index[near], rule.counted(distance[near]), 0
-    if len(options) > 1:
-        ids, ready = shelf["item_id"][options], np.maximum(shelf["since"][options], tick)
-        best = np.lexsort((_shuffled(ids, turn) if rule.slack else ids, counted, ready))[0]
-    return (options[best], counted[best]) if len(options) else (-1, np.inf)
+    options, distance = index[near], distance[near]
+    if not len(options):
+        return -1, np.inf
+    if rule.patience:
+        ready = np.maximum(shelf["since"][options], tick)
+        options, distance = options[ready == ready.min()], distance[ready == ready.min()]
+    counted = rule.counted(distance.min())
+    options = options[distance <= counted]
+    ids = shelf["item_id"][options]
+    return options[(_shuffled(ids, turn) if rule.slack and len(ids) > 1 else ids).argmin()], counted
 
 
 def _shuffled(ids: np.ndarray, seed: int) -> np.ndarray:

@@ -5,6 +5,7 @@ import numpy as np
 from pedalgrid.functions.clock import FOREVER
 from pedalgrid.operators import assignment
 from pedalgrid.operators.assignment import Rule, Sizes, assign
+from pedalgrid.operators.tiles import Tiles
 from tests.support import frame, rows_of
 
 _ITEMS = "zone string, item_id bigint, lat double, lon double, since bigint, until bigint"
@@ -42,3 +43,11 @@ def test_a_later_pass_moves_only_the_bikes_and_claims_around_the_conflict(spark,
     assert passes[1:]
     for askers, pool, *_ in passes[1:]:
         assert askers.count() <= 3 and pool.where("lon > 0.5").isEmpty()
+
+
+def test_requests_that_see_the_whole_map_share_one_copy_of_it(spark, plain_plans):
+    requests, items = _street(spark, np.arange(400) / 100, [-40.0, 0.5, 1.5, 2.5, 40.0])
+    tiles = Tiles.build(items, 5)
+    probes = requests.selectExpr("*", "turn AS probe_id", "1000 AS width", "double('inf') AS reach")
+    blocks = assignment._blocks(tiles.nearest(probes, named=False), tiles, size=100, pool=200)
+    assert (blocks.count(), blocks.select("block").distinct().count()) == (5, 1)
