@@ -51,3 +51,12 @@ def test_requests_that_see_the_whole_map_share_one_copy_of_it(spark, plain_plans
     probes = requests.selectExpr("*", "turn AS probe_id", "1000 AS width", "double('inf') AS reach")
     blocks = assignment._blocks(tiles.nearest(probes, named=False), tiles, size=100, pool=200)
     assert (blocks.count(), blocks.select("block").distinct().count()) == (5, 1)
+
+
+def test_requests_learn_their_tiles_without_a_shuffle_or_a_sort(spark):
+    requests, items = _street(spark, np.arange(200) / 100, [0.5, 1.5])
+    probes = requests.selectExpr("*", "turn AS probe_id", "3 AS width", "double('inf') AS reach")
+    routed = Tiles.build(items, 30).nearest(probes)
+    assert [len(row["tiles"]) for row in routed.collect()] == [3, 3]
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
