@@ -60,3 +60,11 @@ def test_requests_learn_their_tiles_without_a_shuffle_or_a_sort(spark):
     assert [len(row["tiles"]) for row in routed.collect()] == [3, 3]
     plan = routed._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_a_busy_neighbourhood_keeps_its_whole_history_in_one_tile(spark):
+    place = "id % 20 / 1e3 AS lat", "id % 400 div 20 / 1e3 AS lon"
+    stays = spark.range(40_000).selectExpr("'all' AS zone", "id % 400 AS item_id", *place, "id div 400 AS since")
+    tiles = Tiles.build(stays.selectExpr("*", "since + 1 AS until"), 10_000, whole_histories=True)
+    assert tiles.size == 40_000 and tiles.boxes["size"].max() <= 10_000
+    assert set(zip(tiles.boxes["earliest"], tiles.boxes["latest"])) == {(0, 99)}
