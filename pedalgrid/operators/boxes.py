@@ -34,7 +34,8 @@ def nearest_boxes(
     def measure(rows: np.ndarray, near: Arrays) -> None:
         few = take(probes, rows[:, None])
         gap = metric.to_box(few["lat"], few["lon"], *(near[edge] for edge in EDGES))
-        gap[(near["earliest"] > few["tick"] + patience) | (near["latest"] < few["tick"]) | (gap > few["reach"])] = np.inf
+        absent = (near["earliest"] > few["tick"] + patience) | (near["latest"] < few["tick"])
+        gap[absent | (gap > few["reach"])] = np.inf
         best = np.argsort(gap, kind="stable")[:, :wanted]
         numbers[rows, : best.shape[1]] = near["number"][best]
         gaps[rows, : best.shape[1]] = np.take_along_axis(gap, best, 1)

@@ -1,10 +1,13 @@
 """How much work the matcher's assignment does, on made-up towns."""
 
 import numpy as np
+import pytest
 
 from pedalgrid.functions.clock import FOREVER
 from pedalgrid.operators import assignment
 from pedalgrid.operators.assignment import Rule, Sizes, assign
+from pedalgrid.operators.boxes import EDGES, nearest_boxes
+from pedalgrid.operators.metrics import DEGREES
 from pedalgrid.operators.tiles import Tiles
 from tests.support import frame, rows_of
 
@@ -68,3 +71,23 @@ def test_a_busy_neighbourhood_keeps_its_whole_history_in_one_tile(spark):
     tiles = Tiles.build(stays.selectExpr("*", "since + 1 AS until"), 10_000, whole_histories=True)
     assert tiles.size == 40_000 and tiles.boxes["size"].max() <= 10_000
     assert set(zip(tiles.boxes["earliest"], tiles.boxes["latest"])) == {(0, 99)}
+
+
+def _assert_nearest_boxes(metric, reach: float, patience: int):
+    rng, count = np.random.default_rng(0), 1_500
+    south, west, earliest = rng.uniform(60, 61, count), rng.uniform(0, 1, count), rng.integers(0, 300, count)
+    boxes = dict(zip(EDGES, [south, south + 0.02, west, west + 0.02]))
+    boxes |= {"earliest": earliest, "latest": earliest + 100, "least_id": np.arange(count)}
+    probes = {"lat": rng.uniform(60, 61, count), "lon": rng.uniform(0, 1, count), "tick": rng.integers(0, 420, count)}
+    probes["reach"] = np.full(count, reach)
+    lat, lon, tick = (probes[name][:, None] for name in ("lat", "lon", "tick"))
+    every = metric.to_box(lat, lon, *(boxes[edge] for edge in EDGES))
+    every[(every > reach) | (earliest > tick + patience) | (boxes["latest"] < tick)] = np.inf
+    numbers, gaps = nearest_boxes(probes, boxes, np.arange(count), 4, metric, patience)
+    assert np.allclose(gaps, np.sort(every)[:, :4], rtol=1e-12, atol=0)
+    assert (numbers == np.argsort(every, kind="stable")[:, :4])[gaps < np.inf].all()
+
+
+@pytest.mark.parametrize("reach", [0.01, np.inf])
+def test_a_waiting_request_is_told_the_tiles_that_fill_in_time(reach):
+    _assert_nearest_boxes(DEGREES, reach, patience=60)
