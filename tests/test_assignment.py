@@ -7,7 +7,7 @@ from pedalgrid.functions.clock import FOREVER
 from pedalgrid.operators import assignment
 from pedalgrid.operators.assignment import Rule, Sizes, assign
 from pedalgrid.operators.boxes import EDGES, nearest_boxes
-from pedalgrid.operators.metrics import DEGREES
+from pedalgrid.operators.metrics import DEGREES, METRES
 from pedalgrid.operators.tiles import Tiles
 from tests.support import frame, rows_of
 
@@ -91,3 +91,8 @@ def _assert_nearest_boxes(metric, reach: float, patience: int):
 @pytest.mark.parametrize("reach", [0.01, np.inf])
 def test_a_waiting_request_is_told_the_tiles_that_fill_in_time(reach):
     _assert_nearest_boxes(DEGREES, reach, patience=60)
+
+
+@pytest.mark.parametrize("reach", [500.0, np.inf])
+def test_the_nearest_tiles_over_the_ground(reach):
+    _assert_nearest_boxes(METRES, reach, patience=0)
