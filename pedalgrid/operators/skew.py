@@ -55,6 +55,11 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     return spread(rows, *keys) if is_small(rows) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a side of a join that grows with the input off the driver, however small its compressed files look."""
+    return rows.hint("merge")
+
+
 def landmark_count(rows: DataFrame) -> int:
     """How many rows :func:`landmarks` picks at most."""
     return min(MAX_LANDMARKS, _LANDMARKS_PER_PARTITION * shuffle_partitions(rows) - 1)

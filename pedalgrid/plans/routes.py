@@ -1,7 +1,7 @@
 """Along the streets: walking routes for groups, the walk to the nearest bike, and the traffic that rides make."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pedalgrid.operators.components import components_by_tile
 from pedalgrid.operators.nearest import TILE_CAPACITY, nearest
 from pedalgrid.operators.patches import paths_in_patches
 from pedalgrid.operators.paths import nearest_origins, shortest_paths
-from pedalgrid.operators.skew import salted_join
+from pedalgrid.operators.skew import never_broadcast, salted_join
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.plans import rides, rooms, timeline
 from pedalgrid.sources import tables
@@ -46,11 +46,14 @@ class Streets:
         used = placed.join(ends, "junction_id", "left_semi")
         items = used.selectExpr("junction_id AS item_id", "lat", "lon", "'all' AS zone", "0L AS since")
         tiles = Tiles.build(materialize(items.withColumn("until", F.lit(clock.FOREVER))), capacity)
+        tiles = replace(tiles, items=materialize(tiles.items))
+        for end in ("from", "to"):
+            tiled = tiles.items.selectExpr(f"item_id AS {end}_id", f"tile AS {end}_tile")
+            usable = usable.join(never_broadcast(tiled), f"{end}_id")
+        ahead, back = "from_id, from_tile, to_id, to_tile, true", "to_id, to_tile, from_id, from_tile, false"
         ways = (
-            usable.selectExpr("*", "stack(2, from_id, to_id, true, to_id, from_id, false) AS (node, onto, forward)")
+            usable.selectExpr("*", f"stack(2, {ahead}, {back}) AS (node, tile, onto, onto_tile, forward)")
             .where(F.col("forward") | ~one_way.eqNullSafe(True))
-            .join(tiles.items.selectExpr("item_id AS node", "tile"), "node")
-            .join(tiles.items.selectExpr("item_id AS onto", "tile AS onto_tile"), "onto")
             .selectExpr("tile", "node", "onto", "onto_tile", "length_m AS length", "segment_id AS segment", "forward")
         )
         return cls(tiles, materialize(ways), capacity)
@@ -96,7 +99,7 @@ class Streets:
 
     def _shortest(self, legs: DataFrame, parts: DataFrame) -> DataFrame:
         """The shortest way of each leg that has one. Only those that fit no patch are passed from tile to tile."""
-        networks = parts.where("whole").selectExpr("node", "component AS patch")
+        networks = never_broadcast(parts.where("whole").selectExpr("node", "component AS patch"))
         ways = self.ways.join(networks, "node").selectExpr("*", "true AS starts_inside", "true AS ends_inside")
         found = [paths_in_patches(ways, legs.where("whole").selectExpr(*_LEG, "component AS patch"))]
         legs = legs.where("NOT whole").select(*_LEG, "tile")
@@ -189,14 +192,16 @@ def ride_street_load(spark: SparkSession, data_dir: str, capacity: int = TILE_CA
 
     The result has the segments that any ride takes, with the rides in each direction and the different riders.
     """
-    streets = read_streets(spark, data_dir, False, capacity)
     ends = "start_lat AS from_lat", "start_lon AS from_lon", "end_lat AS to_lat", "end_lon AS to_lon"
-    routed = streets.route(rides.returned_rides(timeline.read(spark, data_dir)).selectExpr("user_id", *ends))
-    steps = routed.selectExpr("user_id", "nodes", "posexplode(segments) AS (step, segment)")
+    streets, trips = concurrently(
+        lambda: read_streets(spark, data_dir, False, capacity),
+        lambda: materialize(rides.returned_rides(timeline.read(spark, data_dir)).selectExpr("user_id", *ends)),
+    )
+    steps = streets.route(trips).selectExpr("user_id", "nodes", "posexplode(segments) AS (step, segment)")
     loads = steps.selectExpr("user_id", "segment", "nodes[step + 1] < nodes[step] AS rising").groupBy("segment").agg(
         F.count_if("rising").alias("up"), F.count("*").alias("rides"), F.count_distinct("user_id").alias("riders")
     )
     forward = "if(node < onto, up, rides - up)"
-    return loads.join(streets.ways.where("forward"), "segment").selectExpr(
+    return loads.join(never_broadcast(streets.ways.where("forward")), "segment").selectExpr(
         "segment AS segment_id", f"{forward} AS rides_forward", f"rides - {forward} AS rides_backward", "riders"
     )

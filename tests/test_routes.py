@@ -145,3 +145,11 @@ def test_rides_load_their_shortest_ways(data):
         for forward, riders in [(sum(ahead for ahead, _ in rides), {user for _, user in rides} - {None})]
     ]
     assert_same(data.run(routes.ride_street_load, capacity=streets.tile_capacity), expected)
+
+
+def test_the_street_map_is_not_broadcast_to_the_searches(spark, tmp_path, plain_plans, monkeypatch):
+    maps, search = [], routes.paths_in_patches
+    monkeypatch.setattr(routes, "paths_in_patches", lambda ways, legs: maps.append(ways) or search(ways, legs))
+    _assert_routed(_grid(spark, tmp_path, 4, 4), [(0, 15), (15, 0), (3, 12)], on_foot=False, capacity=20)
+    plan = maps[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [node" in plan and "BroadcastHashJoin [node" not in plan
