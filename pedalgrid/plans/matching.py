@@ -16,6 +16,7 @@ from pedalgrid.functions import clock, geo, wire
 from pedalgrid.operators.assignment import Rule, Sizes, assign
 from pedalgrid.operators.metrics import METRES
 from pedalgrid.operators.ordered import along, following, running_count
+from pedalgrid.operators.skew import never_broadcast
 from pedalgrid.plans import inventory
 from pedalgrid.sources import files, tables
 from pedalgrid.sources.folders import concurrently, materialize, materialize_all
@@ -53,7 +54,7 @@ class Matcher:
         if free_at_start is not None:
             first_reports = reports.groupBy("bike_id").agg(F.min("since").alias("until"))
             opening = free_at_start.select("bike_id", "lat", "lon", F.lit(-clock.FOREVER).alias("since"))
-            stays = stays.unionByName(opening.join(first_reports, "bike_id", "left"))
+            stays = stays.unionByName(opening.join(never_broadcast(first_reports), "bike_id", "left"))
         return materialize(stays.withColumn("until", F.coalesce("until", F.lit(clock.FOREVER))).where("since < until"))
 
     def queue(self, requests: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ class Matcher:
 
 
 def _answered(queue: DataFrame, served: DataFrame) -> DataFrame:
-    return queue.join(served, "turn", "left").withColumn("status", F.expr("nvl2(bike_id, 'matched', 'no_bike')"))
+    answers = queue.join(never_broadcast(served), "turn", "left")
+    return answers.withColumn("status", F.expr("nvl2(bike_id, 'matched', 'no_bike')"))
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class Outcome:
         taken = self.answers.groupBy("bike_id").agg(F.max(F.col("tick") + F.col("waited")).alias("taken"))
         return (
             self.stays.where(F.col("until") == clock.FOREVER)
-            .join(taken, "bike_id", "left")
+            .join(never_broadcast(taken), "bike_id", "left")
             .where("taken IS NULL OR taken < since")
             .select("bike_id", "lat", "lon")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, wire
-from pedalgrid.operators.skew import input_bytes, last_per_key
+from pedalgrid.operators.skew import input_bytes, last_per_key, never_broadcast
 from pedalgrid.plans import inventory, messages
 from pedalgrid.plans.matching import ANSWER, Matcher
 from pedalgrid.sources import tables
@@ -281,7 +281,7 @@ def matching_recovery(spark: SparkSession, data_dir: str, output: str | None = N
     resumed = MatchingService(spark, stopped.folder)
     periods.run(resumed)
     matched = resumed.answers.read().groupBy("bike_id").agg(F.count("*").alias("times_matched"))
-    return resumed.bikes().join(matched, "bike_id", "left").fillna({"times_matched": 0})
+    return resumed.bikes().join(never_broadcast(matched), "bike_id", "left").fillna({"times_matched": 0})
 
 
 def match_immediate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
