@@ -25,13 +25,13 @@ from pedalgrid.functions.clock import FOREVER
 from pedalgrid.operators.boxes import EDGES, nearest_boxes
 from pedalgrid.operators.grouped import Arrays, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
+from pedalgrid.operators.squares import MANY_AT_ONCE, cut_into_squares
 from pedalgrid.sources.folders import materialize
 
 ITEM = ["zone", "item_id", "lat", "lon", "since", "until"]
 _BOX = ["tile", "zone", "size", *EDGES, "earliest", "latest", "least_id"]
 _MAX_SIDE = 8
 _MAX_CHILDREN = _MAX_SIDE**2
-_MANY_AT_ONCE = 64
 _BATCHES_AT_ONCE = 16
 _VISITS_AT_ONCE = 2**21
 
@@ -62,6 +62,7 @@ class Tiles:
         """Tile ``items``, which are read several times and so should be a stored table.
 
         With ``whole_histories``, a tile is cut by place rather than by time as long as many items stand in it at once.
+        All those cuts are made in the first step, by :mod:`~pedalgrid.operators.squares`, which stores no item again.
         """
         placed = _at_root(items.selectExpr(*ITEM, "since AS first", "until - 1 AS last"))
         settled, boxes = [], []
@@ -76,9 +77,12 @@ class Tiles:
             crowded = F.broadcast(items.sparkSession.createDataFrame(level.filter(full)))
             if not full.all():
                 settled.append(placed.join(crowded, "tile", "left_anti").select("tile", *ITEM))
-            placed = _cut(placed, crowded, capacity, whole_histories)
             if depth:
-                placed = materialize(placed)
+                placed = materialize(_cut(placed, crowded, capacity, whole_histories))
+            elif whole_histories:
+                placed = cut_into_squares(placed, level.filter(full), capacity // 3 + 1)
+            else:
+                placed = _cut(placed, crowded, capacity, whole_histories)
 
     def nearest(self, probes: DataFrame, metric: Degrees = DEGREES, patience: int = 0, named: bool = True) -> DataFrame:
         """Give each probe the ``width`` nearest ``tiles`` within its ``reach``, by name or by their row of ``boxes``.
@@ -178,7 +182,7 @@ def _cut(placed: DataFrame, crowded: DataFrame, capacity: int, whole_histories:
             "south < north OR west < east AS scattered",
         )
         .withColumn("affordable", F.expr("floor(try_divide(span, 3 * (mean_life + lasting_share * span)))"))
-        .withColumn("populous", F.expr(f"{whole_histories} AND scattered AND size / {3 * _MANY_AT_ONCE} >= affordable"))
+        .withColumn("populous", F.expr(f"{whole_histories} AND scattered AND size / {3 * MANY_AT_ONCE} >= affordable"))
         .selectExpr(
             "tile",
             """CASE WHEN affordable >= 2 AND NOT populous THEN 'time' WHEN scattered THEN 'place'
