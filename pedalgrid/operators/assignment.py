@@ -7,14 +7,15 @@ order of the proposals, so it can run in parallel:
 1. Items are divided into bounded tiles, by place where possible, and each waiting request is told its nearest tiles.
 2. Waiting requests are cut into bounded blocks of neighbours. A task serves one block in turn from the items of all
    its tiles, skipping items that an earlier request holds. A request proposes only if no other tile could hold a
-   better item; otherwise it asks for more tiles. A holder who is displaced is served again by the same task.
+   better item; otherwise it asks for more tiles. A holder who is displaced is served again by the same task. Where
+   items come and go, a block has whole :mod:`~pedalgrid.operators.towns`, or one period of a large town.
 3. An item proposed to from several blocks goes to the earliest request. The losers wait for the next pass.
 
 An item's holder only ever gets earlier, so nothing that a request has skipped can become its choice again, and the
 result equals the serial loop exactly. It also means that claims need only be appended: an item's holder is the earliest
 request that ever claimed it. Long chains of displacement are followed inside a task; a new pass is needed only where a
-chain leaves the task's tiles, and moves only the items and claims around those who wait. No task sees more than one
-block and ``Sizes.pool`` items with their claims.
+chain leaves the task's tiles or period, and moves only the items and claims around those who wait. No task sees more
+than one block and ``Sizes.pool`` items with their claims.
 """
 
 import logging
@@ -28,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalgrid.functions.clock import FOREVER
 from pedalgrid.operators.boxes import nearest_boxes
 from pedalgrid.operators.grouped import Arrays, per_group_pair, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
 from pedalgrid.operators.ordered import along, running_count
 from pedalgrid.operators.skew import first_per_key, salted_join, task_count
 from pedalgrid.operators.tiles import Tiles
+from pedalgrid.operators.towns import EVERYWHERE, Towns
 from pedalgrid.sources.folders import materialize
 from pedalgrid.sources.stores import empty
 
@@ -119,7 +122,8 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
     served request: ``turn``, ``item_id``, ``item_lat``, ``item_lon``, ``distance`` and ``waited`` ticks. Both
     inputs are read several times and so should be stored tables. No size has any effect on the result.
     """
-    request_count, first_tick, last_tick = requests.selectExpr("count(*)", "min(tick)", "max(tick)").first()
+    summary = requests.selectExpr("count(*)", "min(tick)", "max(tick)", "every(market = zone)")
+    request_count, first_tick, last_tick, zone_wide = summary.first()
     if not request_count:
         return empty(requests.sparkSession, _SERVED)
     present = items.where(f"until > {first_tick} AND since <= {last_tick + rule.patience}")
@@ -127,13 +131,15 @@ def assign(requests: DataFrame, items: DataFrame, rule: Rule = Rule(), sizes: Si
     start = {"probe_id": F.col("turn"), "width": F.lit(sizes.width).cast("bigint")}
     least_block = int(requests.sparkSession.conf.get(LEAST_BLOCK_SETTING, str(_LEAST_BLOCK)))
     block = min(sizes.block, max(least_block, math.ceil(request_count / task_count(requests))))
-    claims = _serve_in_passes(requests.withColumns(start), tiles, rule, sizes, block)
+    # Each of many small markets would get its own copy of a town.
+    towns = Towns.of(tiles.boxes, sizes.pool) if zone_wide else Towns.none(tiles.boxes)
+    claims = _serve_in_passes(requests.withColumns(start), tiles, towns, rule, sizes, block)
     return claims.selectExpr(
         "probe_id AS turn", "item_id", "item_lat", "item_lon", "distance", "greatest(since - tick, 0) AS waited"
     )
 
 
-def _serve_in_passes(waiting: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes, block: int) -> DataFrame:
+def _serve_in_passes(waiting: DataFrame, tiles: Tiles, towns: Towns, rule: Rule, sizes: Sizes, block: int) -> DataFrame:
     """The claim of each item's holder. A pass stores only the requests that it served or displaced."""
     claims, roomy = [], max(sizes.width, sizes.pool * len(tiles.sites) // (4 * tiles.size + 1))
     for pass_no in count(1):
@@ -142,9 +148,9 @@ def _serve_in_passes(waiting: DataFrame, tiles: Tiles, rule: Rule, sizes: Sizes,
         probes = waiting.select(*_REQUEST).withColumns({"reach": F.lit(rule.reach), "width": width})
         routed = tiles.nearest(probes, rule.metric, rule.patience, named=False)
         routed = materialize(routed.where("size(tiles) > 0").select(*_REQUEST, "tiles"))
-        if (askers := _blocks(routed, tiles, block, sizes.pool)) is None:
+        if (askers := _blocks(routed, tiles, block, sizes.pool, towns, sizes.block)) is None:
             break
-        outcome = materialize(_accept(_propose(askers, tiles, claims, rule, sizes), each_once=pass_no == 1))
+        outcome = materialize(_accept(_propose(askers, tiles, towns, claims, rule, sizes), each_once=pass_no == 1))
         claims.append(outcome.where(F.col("status") == _HOLDS))
         waiting = outcome.where(F.col("status") >= _NEEDS_TILES)
         left, short = waiting.agg(F.count("*"), F.count_if(F.col("status") == _NEEDS_TILES)).first()
@@ -161,32 +167,52 @@ def _earliest(claims: list[DataFrame]) -> DataFrame:
     return first_per_key(reduce(DataFrame.union, claims), _CLAIMED, ["probe_id"]) if claims[1:] else claims[0]
 
 
-def _blocks(routed: DataFrame, tiles: Tiles, size: int, pool: int) -> DataFrame | None:
-    """Give the requests, if there are any, a ``block``: a market's in one district, cut by turn if they are many."""
+def _blocks(
+    routed: DataFrame, tiles: Tiles, size: int, pool: int, towns: Towns | None = None, town_size: int = 0
+) -> DataFrame | None:
+    """Give the requests, if there are any, a ``block``: a market's in one district, cut by turn if they are many.
+
+    A district is a few towns or one period of a town, and ``closing`` is its last tick. The requests of a town with
+    several tiles stay together up to ``town_size``.
+    """
+    spark, towns = routed.sparkSession, towns or Towns.none(tiles.boxes)
+    homes = np.append(EVERYWHERE, towns.of_tile)
+    calendar = {name: getattr(towns, name)[homes] for name in ("start", "length", "periods")}
+    calendar = spark.createDataFrame(pa.table(calendar | {"nearest": np.arange(len(homes)) - 1, "home": homes}))
     # Requests that look over much of the map share a home, or each of their blocks would get a copy of it.
     far_sighted = F.size("tiles") > max(len(tiles.sites) // _WIDENING, _TILES_TO_PLAN_BY)
-    homed = routed.withColumn("home", F.when(far_sighted, -1).otherwise(F.get("tiles", 0)))
+    homed = (
+        routed.withColumn("nearest", F.when(far_sighted, -1).otherwise(F.get("tiles", 0)))
+        .join(F.broadcast(calendar), "nearest")
+        .withColumn("period", F.expr("least(greatest((tick - start) div length, 0), periods - 1)"))
+    )
     demand = (
-        homed.select("home", F.posexplode(F.slice("tiles", 1, _TILES_TO_PLAN_BY)).alias("place", "tile"))
-        .groupBy("home")
+        homed.select("home", "period", F.posexplode(F.slice("tiles", 1, _TILES_TO_PLAN_BY)).alias("place", "tile"))
+        .groupBy("home", "period")
         .agg(F.count_if(F.col("place") == 0).alias("requests"), F.collect_set("tile").alias("tiles"))
         .toArrow()
         .sort_by("home")
     )
     if not demand.num_rows:
         return None
-    requests = demand["requests"].to_numpy()
-    districts = _districts(requests, demand["tiles"].to_numpy(), tiles.boxes["size"], size, pool)
-    plan = pa.table({"home": demand["home"], "district": districts, "hot": requests > size})
-    placed = homed.join(F.broadcast(routed.sparkSession.createDataFrame(plan)), "home")
+    home, period, requests, wanted = (column.to_numpy() for column in demand.columns)
+    districts, whole = np.arange(len(home)) + len(home), towns.periods[home] == 1
+    wanted = [np.union1d(near, np.flatnonzero(towns.of_tile == town)) for town, near in zip(home[whole], wanted[whole])]
+    districts[whole] = _districts(requests[whole], wanted, tiles.boxes["size"], size, pool)
+    most = np.where(towns.tiles[home] > 1, max(size, town_size), size)
+    ends = towns.start[home] + (period + 1) * towns.length[home] - 1
+    plan = {"home": home, "period": period, "district": districts, "most": most, "hot": requests > most}
+    plan["closing"] = np.where(period + 1 < towns.periods[home], ends, FOREVER)
+    placed = homed.join(F.broadcast(spark.createDataFrame(pa.table(plan))), ["home", "period"])
     numbered = placed.where("NOT hot").withColumn("number", F.lit(1))
-    if requests.max() > size:
+    if plan["hot"].any():
         hot = along(placed.where("hot"), ["market", "district"], ["probe_id"], number=running_count())
         numbered = numbered.unionByName(materialize(hot))
-    return numbered.selectExpr(f"concat(market, '#', district, '#', (number - 1) div {size}) AS block", *routed.columns)
+    block = "concat(market, '#', district, '#', (number - 1) div most) AS block"
+    return numbered.selectExpr(block, "home", "closing", *routed.columns)
 
 
-def _districts(requests: np.ndarray, wanted: np.ndarray, tile_sizes: np.ndarray, size: int, pool: int) -> list[int]:
+def _districts(requests: np.ndarray, wanted: list, tile_sizes: np.ndarray, size: int, pool: int) -> list[int]:
     """Join runs of neighbouring home tiles while their requests fit a block and the tiles they want fit a pool."""
     districts, district, asking, pooled, seen = [], 0, 0, 0, np.full(len(tile_sizes), -1)
     for more, tiles in zip(requests.tolist(), wanted):
@@ -199,16 +225,23 @@ def _districts(requests: np.ndarray, wanted: np.ndarray, tile_sizes: np.ndarray,
     return districts
 
 
-def _propose(askers: DataFrame, tiles: Tiles, claims: list[DataFrame], rule: Rule, sizes: Sizes) -> DataFrame:
-    """Serve each block from a pool of the items of its requests' tiles, and of the claims on those."""
+def _propose(
+    askers: DataFrame, tiles: Tiles, towns: Towns, claims: list[DataFrame], rule: Rule, sizes: Sizes
+) -> DataFrame:
+    """Serve each block from a pool of the items of its requests' tiles and towns, and of the claims on those."""
     described = {name: tiles.boxes[name] for name in ("tile", "size", "earliest", "latest")}
     described |= {"number": np.arange(len(tiles.sites), dtype=np.int32), "site": tiles.sites}
+    # A number below -1 stands for all the tiles of a town.
+    by_town = described | {"number": (-2 - towns.of_tile).astype(np.int32)}
+    described = askers.sparkSession.createDataFrame(pa.concat_tables(map(pa.table, (described, by_town))))
     visited = materialize(
-        askers.select("block", "market", "tick", "probe_id", F.explode("tiles").alias("number"))
-        .groupBy("block", "market")
+        askers.withColumn("number", F.expr("explode(array_append(tiles, int(-2 - home)))"))
+        .groupBy("block", "market", "closing")
         .agg(*map(F.expr, ["min(tick) AS opening", "min(probe_id) AS first_turn", "collect_set(number) AS numbers"]))
-        .selectExpr("block", "market", "opening", "first_turn", "explode(numbers) AS number")
-        .join(F.broadcast(askers.sparkSession.createDataFrame(pa.table(described))), "number")
+        .selectExpr("block", "market", "opening", "closing", "first_turn", "explode(numbers) AS number")
+        .join(F.broadcast(described), "number")
+        .drop("number")
+        .distinct()
     )
     pool_sizes = visited.groupBy("block").agg(F.sum("size").alias("size"), F.count("*").alias("visits"))
     largest, visits = pool_sizes.agg(F.max("size"), F.sum("visits")).first()
@@ -216,11 +249,15 @@ def _propose(askers: DataFrame, tiles: Tiles, claims: list[DataFrame], rule: Rul
     def looked_up(places: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
         few = visits <= _MAX_BROADCAST_VISITS
         found = rows.join(F.broadcast(places), list(keys)) if few else salted_join(places, rows, keys)
-        return found.where("until > opening")
+        return found.where(f"until > opening AND since - {rule.patience} <= closing")
 
     pools = looked_up(visited, tiles.items, "tile").select("block", *_ITEM)
+    if largest > sizes.pool:
+        # A period has only a part of its tiles' items.
+        pool_sizes = materialize(pools.groupBy("block").agg(F.count("*").alias("size")))
+        largest = pool_sizes.agg(F.max("size")).first()[0] or 0
     if claims:
-        sites = visited.groupBy("block", "market", "site", "first_turn").agg(
+        sites = visited.groupBy("block", "market", "site", "first_turn", "closing").agg(
             F.min(F.greatest("opening", "earliest")).alias("opening"), F.max("latest").alias("latest")
         )
         held = looked_up(sites, reduce(DataFrame.union, claims), "market", "site").where("since <= latest")
@@ -236,9 +273,10 @@ def _propose(askers: DataFrame, tiles: Tiles, claims: list[DataFrame], rule: Rul
             later = materialize(holders.where("probe_id > first_turn").select("block", "thinned", *_REQUEST))
             later = along(later, ["block"], ["probe_id"], number=running_count())
             later = later.where(F.col("number") <= sizes.block).withColumn("tiles", F.array().cast("array<int>"))
+            later = later.withColumns({"home": F.lit(EVERYWHERE), "closing": F.lit(FOREVER)})
             askers = materialize(askers.unionByName(later.drop("number")))
         pools = _thin(askers, pools, pool_sizes, rule, sizes.pool)
-    return per_group_pair(askers, pools, ["block"], partial(_proposals, rule, tiles.boxes), _PROPOSAL)
+    return per_group_pair(askers, pools, ["block"], partial(_proposals, rule, tiles.boxes, towns), _PROPOSAL)
 
 
 def _thin(askers: DataFrame, pools: DataFrame, pool_sizes: DataFrame, rule: Rule, limit: int) -> DataFrame:
@@ -273,12 +311,13 @@ def _accept(proposals: DataFrame, each_once: bool) -> DataFrame:
     return judged.withColumn("place", place).where("place = 1").drop("place")
 
 
-def _proposals(rule: Rule, boxes: Arrays, block: Arrays, pool: Arrays) -> Arrays:
+def _proposals(rule: Rule, boxes: Arrays, towns: Towns, block: Arrays, pool: Arrays) -> Arrays:
     """A block's news: what became of its requests, and of the holders whom they displace."""
     pool, zone, market = _with_holders(pool), block["zone"][0], block["market"][0]
     later = (pool["holder"] > block["probe_id"].min()) & (pool["holder"] != _NOBODY) & ~block["thinned"][0]
+    later &= pool["holder_tick"] <= block["closing"].min()
     askers = _in_turn({name: np.append(block[name], pool[held][later]) for held, name in _HOLDER.items()})
-    unseen = boxes["zone"] == zone
+    unseen = (boxes["zone"] == zone) & ~np.isin(towns.of_tile, block["home"])
     unseen[np.concatenate(block["tiles"])] = False
     probes = askers | {"reach": np.full(len(askers["tick"]), rule.reach)}
     beyond, horizon = nearest_boxes(probes, boxes, np.flatnonzero(unseen), 1, rule.metric, rule.patience)
@@ -289,7 +328,9 @@ def _proposals(rule: Rule, boxes: Arrays, block: Arrays, pool: Arrays) -> Arrays
     item = {claimed: np.append(pool[name], 0)[picks] for name, claimed in _ITEM.items()}
     distance = rule.metric.between(askers["lat"], askers["lon"], item["item_lat"], item["item_lon"])
     routed = np.isin(askers["probe_id"], block["probe_id"][[len(tiles) > 0 for tiles in block["tiles"]]])
-    width = askers["width"] * np.where(routed & (status == _NEEDS_TILES), _WIDENING, 1)
+    # Whoever found nothing certain in a whole town has to look past its tiles.
+    in_town = towns.tiles[block["home"][block["home"] != EVERYWHERE]].max(initial=1) - 1
+    width = np.where(routed & (status == _NEEDS_TILES), askers["width"] * _WIDENING + in_town, askers["width"])
     rows = askers | item | {"status": status, "distance": distance, "width": width}
     holders = {name: np.append(pool[held], 0)[picks] for held, name in _HOLDER.items()}
     changed = take(rows, (picks < 0) | (holders["probe_id"] != askers["probe_id"]))

@@ -29,7 +29,8 @@ from pedalgrid.operators.squares import MANY_AT_ONCE, cut_into_squares
 from pedalgrid.sources.folders import materialize
 
 ITEM = ["zone", "item_id", "lat", "lon", "since", "until"]
-_BOX = ["tile", "zone", "size", *EDGES, "earliest", "latest", "least_id"]
+_CONTENTS = ["mean_lat", "mean_lon", "spread_lat", "spread_lon", "last_arrival", "mean_life", "lasting_share"]
+_BOX = ["tile", "zone", "size", *EDGES, "earliest", "latest", "least_id", *_CONTENTS]
 _MAX_SIDE = 8
 _MAX_CHILDREN = _MAX_SIDE**2
 _BATCHES_AT_ONCE = 16
