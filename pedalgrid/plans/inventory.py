@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalgrid.functions import clock, geo, wire
 from pedalgrid.operators.ordered import along, previous
-from pedalgrid.operators.skew import first_per_key, last_per_key
+from pedalgrid.operators.skew import first_per_key, last_per_key, spread
 from pedalgrid.plans import timeline
 from pedalgrid.sources import files, tables
 from pedalgrid.sources.folders import FileSystem, materialize
@@ -31,7 +31,8 @@ _POSITION = (
 
 def read_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory that the matcher last saved."""
-    return files.saved_inventory(files.inventory_entries(tables.read(spark, data_dir, "inventory_files")))
+    saved = spread(tables.read(spark, data_dir, "inventory_files"), "file_id")
+    return files.saved_inventory(files.inventory_entries(saved))
 
 
 def last_positions(locations: DataFrame) -> DataFrame:

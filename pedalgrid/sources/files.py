@@ -90,9 +90,10 @@ def inventory_entries(files: DataFrame) -> DataFrame:
         .withColumns({"unusable": F.col("document").isNull(), "body": F.expr("if(document IS NULL, body, NULL)")})
         .selectExpr("file_id", "ts", "unusable", "body", "posexplode_outer(document) AS (entry_no, name, value)")
         .where("unusable OR entry_no IS NOT NULL")
-        .withColumn("pair", F.transform(F.slice(js.elements(F.col("value")), 1, 2), js.number))
-        .withColumns({"bike_id": wire.bike_id(F.col("name")), "lat": F.get("pair", 0), "lon": F.get("pair", 1)})
     )
+    paired = js.with_computed(entries, pair=js.elements(F.col("value")))
+    position = {axis: js.number(F.get("pair", place)) for place, axis in enumerate(("lat", "lon"))}
+    entries = js.with_computed(paired, bike_id=wire.bike_id(F.col("name")), **position)
     reason = (
         F.when(F.col("unusable"), "unusable_file")
         .when(F.col("bike_id").isNull(), "bad_id")

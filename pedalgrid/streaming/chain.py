@@ -13,7 +13,7 @@ from pedalgrid.sources.folders import concurrently, fresh_folder
 from pedalgrid.sources.topics import FolderTopics
 from pedalgrid.streaming.ingest import UiGateway
 from pedalgrid.streaming.matching import MatchingService
-from pedalgrid.streaming.replay import replay
+from pedalgrid.streaming.replay import Replay
 from pedalgrid.streaming.requests import PASSED_TOPIC, TopicGate
 from pedalgrid.streaming.views import TopicConsumer
 
@@ -94,6 +94,9 @@ def live_ride_chain(spark: SparkSession, data_dir: str, output: str | None = Non
     matched request or the next return that they send.
     """
     chain = RideChain(spark, output)
-    chain.matcher.open_with(inventory.read_saved(spark, data_dir))
-    replay(chain, data_dir, "ui_messages", "topic_messages")
+    ready, _ = concurrently(
+        lambda: Replay.of_tables(chain, data_dir, "ui_messages", "topic_messages"),
+        lambda: chain.matcher.open_with(inventory.read_saved(spark, data_dir)),
+    )
+    ready.run(chain)
     return chain.requests()
