@@ -69,17 +69,17 @@ def identified(messages: DataFrame) -> DataFrame:
     A message without a well-formed ``origin`` gets its own place in its topic as that.
     """
     has_origin = F.regexp_extract("origin", _ORIGIN, 2).try_cast("bigint").isNotNull()
-    place = F.concat("topic", F.lit("/"), "partition_no", F.lit("#"), "offset_no")
-    return (
-        _completed(messages)
-        .withColumn("origin", F.when(has_origin, F.col("origin")).otherwise(place))
-        .withColumns(
-            {
-                "source": F.concat_ws(" ", "topic", F.regexp_extract("origin", _ORIGIN, 1)),
-                "number": F.substring_index("origin", "#", -1).cast("bigint"),
-                "stamp": F.coalesce("sent_ts", "ts"),
-            }
-        )
+    partition = F.concat("topic", F.lit("/"), "partition_no")
+    has_place = F.expr("topic IS NOT NULL AND partition_no IS NOT NULL AND offset_no IS NOT NULL")
+    source = F.when(has_origin, F.regexp_extract("origin", _ORIGIN, 1)).when(has_place, partition)
+    number = F.when(has_origin, F.substring_index("origin", "#", -1).cast("bigint")).when(has_place, F.col("offset_no"))
+    return _completed(messages).withColumns(
+        {
+            "origin": F.when(has_origin, F.col("origin")).otherwise(F.concat(partition, F.lit("#"), "offset_no")),
+            "source": F.concat_ws(" ", "topic", source),
+            "number": number,
+            "stamp": F.coalesce("sent_ts", "ts"),
+        }
     )
 
 

@@ -129,7 +129,8 @@ class OnceService(Service):
         """Store what follows from the valid messages of a micro-batch that weren't delivered before."""
 
     def process(self, batch: DataFrame, version: int) -> None:
-        fresh = materialize(first_per_key(batch, ["source", "number"], self.delivery_order))
+        # The rows are sorted by these keys, which is quick only if the first one tells most of them apart.
+        fresh = materialize(first_per_key(batch, ["number", "source"], self.delivery_order))
         if self._seen.newest() >= 0:
             earliest = fresh.agg(clock.micros("min(stamp)")).first()[0] or 0
             seen = self._seen.unmerged(version).where(F.col("stamp") >= clock.from_micros(earliest))
