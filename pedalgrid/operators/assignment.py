@@ -34,6 +34,7 @@ from pedalgrid.operators.boxes import nearest_boxes
 from pedalgrid.operators.grouped import Arrays, per_group_pair, take
 from pedalgrid.operators.metrics import DEGREES, Degrees
 from pedalgrid.operators.ordered import along, running_count
+from pedalgrid.operators.shortlists import shortlists
 from pedalgrid.operators.skew import first_per_key, salted_join, task_count
 from pedalgrid.operators.tiles import Tiles
 from pedalgrid.operators.towns import EVERYWHERE, Towns
@@ -92,6 +93,7 @@ class Sizes:
 
 
 _WIDENING = 8
+_RANKED_AT_ONCE, _WORTH_RANKING = 256, 16
 _TABLES_OF_CLAIMS = 16
 _TILES_TO_PLAN_BY = 64
 _MAX_BROADCAST_VISITS = 200_000
@@ -375,11 +377,22 @@ def _serve_in_turn(rule: Rule, askers: Arrays, pool: Arrays, stride: int = 512)
             continue
         live = np.flatnonzero((opens < start + stride) & (closes > start) & (opens < closes))
         shelf = take({name: pool[name] for name in _ITEM} | {"opens": opens, "closes": closes}, live)
+        ranked, misses = {}, _WORTH_RANKING
         for place in range(start, min(start + stride, len(turns))):
             if picks[place] >= 0:
                 continue
-            asker = turns[place], askers["lat"][place], askers["lon"][place], ticks[place]
-            choice, distance = _choose(rule, shelf, place, *asker)
+            if misses >= _WORTH_RANKING and not (rule.patience or rule.slack):
+                unserved, misses = np.flatnonzero(picks[place : start + stride] < 0)[:_RANKED_AT_ONCE] + place, 0
+                if len(unserved) >= _WORTH_RANKING:
+                    ranked = shortlists(shelf, askers, unserved, rule.metric, rule.reach)
+            # Items only ever close, so the first of a shortlist that is still open is the best of all.
+            for choice, distance in ranked.get(place, ()):
+                if choice < 0 or shelf["closes"][choice]:
+                    break
+            else:
+                asker = turns[place], askers["lat"][place], askers["lon"][place], ticks[place]
+                choice, distance = _choose(rule, shelf, place, *asker)
+                misses += 1
             horizon = askers["horizon"][place], -math.inf if rule.slack else askers["horizon_id"][place]
             if horizon[0] < np.inf and (
                 choice < 0 or shelf["since"][choice] > ticks[place] or (distance, shelf["item_id"][choice]) >= horizon
