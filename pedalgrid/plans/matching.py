@@ -105,7 +105,9 @@ class Outcome:
 
 
 def _replay(spark: SparkSession, data_dir: str, matcher: Matcher) -> Outcome:
-    return matcher.run(tables.locations(spark, data_dir), tables.requests(spark, data_dir))
+    # A copy of a location ends the other's stay in the tick in which it began, so copies need no shuffle of their own.
+    locations = tables.usable(tables.read(spark, data_dir, "bike_locations"), "bike_id")
+    return matcher.run(locations, tables.requests(spark, data_dir))
 
 
 def match_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
